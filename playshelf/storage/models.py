@@ -1,0 +1,66 @@
+"""Saved models: the hand-over from training to serving."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playshelf.operators.model import FactorModel
+from playshelf.operators.scaling import GroupScalerModel
+from playshelf.storage.folders import Folder
+from playshelf.storage.tables import Commit, CommittedFolder
+
+
+class ModelStore(CommittedFolder):
+    """A folder that holds one current model: vectors, rank, id offset and, if given, the scaler."""
+
+    def publish(self, model: FactorModel, scaler: GroupScalerModel | None = None, **notes) -> FactorModel:
+        """Save `model` in place of the earlier one, and return it as saved.
+
+        The written vectors are validated before the commit, so neither a bad model nor a stopped
+        save ever takes the earlier model away.
+        """
+        part = self._new_part()
+        folder = self.folder / part
+        user_idx = (F.col("user_id") - model.id_offset).alias("user_idx")
+        model.users.select(user_idx, "features").write.parquet((folder / "user_factors").path)
+        model.games.select("app_id", "features").write.parquet((folder / "game_factors").path)
+        if scaler is not None:
+            scaler.save((folder / "scaler").path)
+        notes = {**notes, "rank": model.rank, "id_offset": model.id_offset, "vector_type": model.vector_type}
+        saved = self._open(folder, notes)
+        saved.validate()
+        self._commit([part], notes)
+        return saved
+
+    def load(self, commit: Commit | None = None) -> FactorModel:
+        """The current model, or the one of an earlier commit."""
+        commit = commit or self.current()
+        return self._open(self.folder / commit.parts[0], commit.notes)
+
+    def load_scaler(self) -> GroupScalerModel:
+        return _load_scaler(self.folder / self.current().parts[0] / "scaler")
+
+    @staticmethod
+    def _open(folder: Folder, notes: dict) -> FactorModel:
+        def vectors(name: str, key: str) -> DataFrame:
+            schema = f"{key} bigint, features {notes['vector_type']}"
+            return folder.spark.read.schema(schema).parquet((folder / name).path)
+
+        return FactorModel.from_compact(
+            vectors("user_factors", "user_idx"), vectors("game_factors", "app_id"), notes["rank"], notes["id_offset"]
+        )
+
+
+class ScalerStore(CommittedFolder):
+    """A folder that holds one current scaler."""
+
+    def publish(self, scaler: GroupScalerModel) -> None:
+        part = self._new_part()
+        scaler.save((self.folder / part).path)
+        self._commit([part], {})
+
+    def load(self) -> GroupScalerModel:
+        return _load_scaler(self.folder / self.current().parts[0])
+
+
+def _load_scaler(folder: Folder) -> GroupScalerModel:
+    return GroupScalerModel.read().session(folder.spark).load(folder.path)
