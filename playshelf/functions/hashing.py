@@ -5,19 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DRAW_RANGE = 2**32
 
+def falls_in_top(share: float, tag: str, seed: int, keys: Sequence[str]) -> Column:
+    """True for about `share` of the keys: those whose draw lies in the top part of its range."""
+    return _draw(tag, seed, keys) >= f"{int(2**32 * (1 - share)):08x}" if share > 0 else F.lit(False)
 
-def draw(tag: str, seed: int, keys: Sequence[str]) -> Column:
-    """A number below `DRAW_RANGE`: the first 32 bits of the MD5 of 'tag:seed:key:key'.
 
-    Other systems can compute the same number. Different tags give independent draws.
-    """
-    text = F.concat_ws(":", F.lit(f"{tag}:{seed}"), *keys)
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+def bucket(n_buckets: int, tag: str, seed: int, keys: Sequence[str]) -> Column:
+    """The key's draw modulo `n_buckets`."""
+    return (F.conv(_draw(tag, seed, keys), 16, 10).cast("bigint") % n_buckets).cast("int")
 
 
 def exponential_draw(seed: int, keys: Sequence[str | Column]) -> Column:
     """An exponentially distributed number with mean 1."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11)
     return -F.log((bits + 1) / float(2**53))
+
+
+def _draw(tag: str, seed: int, keys: Sequence[str]) -> Column:
+    """The first eight hex digits of the MD5 of 'tag:seed:key:key', which other systems can compute too.
+
+    Different tags give independent draws.
+    """
+    return F.substring(F.md5(F.concat_ws(":", F.lit(f"{tag}:{seed}"), *keys)), 1, 8)

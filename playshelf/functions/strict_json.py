@@ -1,36 +1,17 @@
-"""JSON parsing that accepts one complete, valid value and nothing else."""
+"""A strict test for JSON, which Spark's own parsers lack."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def once(value: Column) -> Column:
-    """`value`, computed a single time per row.
+def is_json(text: str) -> Column:
+    """Whether a column holds exactly one complete, valid JSON value. Never null.
 
-    Spark copies a column's expression into every filter on it, which would repeat a costly parse.
-    It doesn't look through a generator.
+    Spark's parsers stop after the first value and ignore what follows. So the text is put into an
+    array ahead of a marker that it cannot contain, its own hash, and the parser must find just these two.
     """
-    return F.explode(F.array(value))
-
-
-def parse_payload(df: DataFrame, schema: str, column: str = "payload") -> DataFrame:
-    """Add `is_json`, which says whether the text is exactly one JSON value, and that value as `body`.
-
-    Members that are missing or of another type than in `schema` are null. So is the whole `body`
-    if the text isn't JSON or has another shape.
-    """
-    # from_json stops after the first value and ignores what follows. Enclosing the text makes it
-    # read on, and only a single value is valid both inside an array and as an object's member.
-    as_element = F.concat(F.lit("["), column, F.lit("]"))
-    as_member = F.concat(F.lit('{"body":'), column, F.lit(',"closed":true}'))
-    envelope = F.when(
-        F.size(F.from_json(as_element, "array<string>", _STANDARD_JSON)) == 1,
-        F.from_json(as_member, f"body {schema}, closed boolean", _STANDARD_JSON),
-    )
-    return (
-        df.withColumn("_envelope", once(envelope))
-        .selectExpr("*", "_envelope.closed IS TRUE AS is_json", "if(_envelope.closed, _envelope.body, NULL) AS body")
-        .drop("_envelope")
-    )
+    marker = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")), "array<string>", _STANDARD_JSON)
+    return F.get(elements, 1).eqNullSafe(marker)

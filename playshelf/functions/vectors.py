@@ -1,20 +1,19 @@
-"""Arithmetic on vector columns."""
+"""Arithmetic on vector columns, in double precision."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A sum written out term by term is compiled and runs several times faster than a lambda. With more
+# terms than this, the generated method grows too large for the JVM to compile and gets slower instead.
+_MAX_WRITTEN_TERMS = 32
+
 
 def dot(left: str, right: str, length: int) -> Column:
-    """The dot product in double precision, written out term by term so that Spark compiles it."""
-    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(length)) + " + 0D")
+    return _sum_over_pairs("double({x}) * {y}", left, right, length)
 
 
 def squared_distance(left: str, right: str, length: int) -> Column:
-    return F.expr(" + ".join(f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(length)))
-
-
-def norm(vector: str, length: int) -> Column:
-    return F.sqrt(dot(vector, vector, length))
+    return _sum_over_pairs("pow(double({x}) - {y}, 2)", left, right, length)
 
 
 def is_zero(vector: str) -> Column:
@@ -24,4 +23,12 @@ def is_zero(vector: str) -> Column:
 
 def is_well_formed(vector: str, length: int) -> Column:
     """Whether the vector has `length` values, all of them finite. Never null."""
-    return F.expr(f"coalesce(size({vector}) = {length} AND forall({vector}, x -> abs(x) < double('inf')), false)")
+    all_finite = f"forall({vector}, x -> abs(x) < double('inf'))"
+    return F.expr(f"(size({vector}) = {length} AND {all_finite}) IS TRUE")
+
+
+def _sum_over_pairs(term: str, left: str, right: str, length: int) -> Column:
+    if length > _MAX_WRITTEN_TERMS:
+        terms = f"zip_with({left}, {right}, (x, y) -> {term.format(x='x', y='y')})"
+        return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")
+    return F.expr(" + ".join(["0D", *(term.format(x=f"get({left}, {i})", y=f"get({right}, {i})") for i in range(length))]))

@@ -1,7 +1,5 @@
 """Ways to get vectors from scaled playtime: a fit from scratch, a refit, and folding in newcomers."""
 
-from collections.abc import Callable
-
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +20,18 @@ class SweepSolver:
     It copes with a game that holds much of all rows, and is the default for that reason.
     """
 
-    def __init__(self, scaled: DataFrame):
-        self._matrix = RatingMatrix(scaled)
+    def __init__(self, scaled: DataFrame, concurrent_fits: int = 1):
+        self._matrix = RatingMatrix(scaled, concurrent_fits)
 
     def fit(self, settings: FitSettings = DEFAULT_SETTINGS) -> FactorModel:
-        """Start from random users and end with solving them, as MLlib does. Vectors are floats."""
+        """Start from random users and end with solving them, as MLlib does. Vectors are floats.
+
+        The user vectors are solved whenever they are read, so save the model to use it more than once.
+        """
         sweeps = warm_sweeps(self._matrix, None, settings)
         for iteration in range(settings.iterations):
             sweeps.sweep(random_users=iteration == 0)
-        return FactorModel(sweeps.users(), sweeps.games(), settings.rank).cast("array<float>").staged()
+        return FactorModel(sweeps.users(), sweeps.games(), settings.rank).cast("array<float>")
 
 
 class MllibSolver:
@@ -40,14 +41,15 @@ class MllibSolver:
     suits a very large catalog in which no game dominates.
     """
 
-    def __init__(self, scaled: DataFrame):
+    def __init__(self, scaled: DataFrame, concurrent_fits: int = 1):
         self._rows = stage(scaled.select(compact_id(F.col("user_id")).alias("user_idx"), "app_id", "z"))
+        cores = scaled.sparkSession.sparkContext.defaultParallelism // concurrent_fits
+        self._n_blocks = max(2, cores, self._rows.count() // _ROWS_PER_MLLIB_BLOCK)
 
     def fit(self, settings: FitSettings = DEFAULT_SETTINGS) -> FactorModel:
         spark = self._rows.sparkSession
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir((shared_folder(spark) / "checkpoints").path)
-        n_blocks = max(spark.sparkContext.defaultParallelism, self._rows.count() // _ROWS_PER_MLLIB_BLOCK)
         estimator = ALS(
             userCol="user_idx",
             itemCol="app_id",
@@ -58,13 +60,13 @@ class MllibSolver:
             alpha=float(settings.alpha),
             maxIter=settings.iterations,
             seed=settings.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
+            numUserBlocks=self._n_blocks,
+            numItemBlocks=self._n_blocks,
         )
         return FactorModel.from_mllib(estimator.fit(self._rows)).staged()
 
 
-Solver = Callable[[DataFrame], SweepSolver | MllibSolver]
+Solver = type[SweepSolver] | type[MllibSolver]
 
 
 def warm_sweeps(matrix: RatingMatrix, games: DataFrame | None, settings: FitSettings = DEFAULT_SETTINGS) -> Sweeps:

@@ -17,8 +17,8 @@ def played(playtime: DataFrame, min_minutes: int = MIN_MINUTES) -> DataFrame:
 
 
 def interactions(playtime: DataFrame, min_minutes: int = MIN_MINUTES, id_offset: int = USER_ID_OFFSET) -> DataFrame:
-    """The played rows whose ids a model can hold, with the compact `user_idx`."""
-    return with_compact_id(played(playtime, min_minutes).where(ids_fit_model(id_offset)), id_offset)
+    """The played rows whose ids a model can hold."""
+    return played(playtime, min_minutes).where(ids_fit_model(id_offset))
 
 
 def out_of_range(playtime: DataFrame, min_minutes: int = MIN_MINUTES, id_offset: int = USER_ID_OFFSET) -> DataFrame:

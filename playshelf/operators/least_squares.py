@@ -27,6 +27,7 @@ from playshelf.operators.interactions import PAIR
 
 CELL_SUMS = ["abs_z", "liked_z", "n_liked"]
 EQUATION_SCHEMA = "id bigint, equation binary"
+_CELLS_IN_CACHE = 2048
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     return gram.reshape(rank, rank)
 
 
-def solve_equations(partials: DataFrame, gram: np.ndarray) -> DataFrame:
+def solve_equations(partials: DataFrame, gram: np.ndarray, n_tasks: int | None = None) -> DataFrame:
     """Add up each id's partial equations, add `gram` on the left, and solve: (id, features, loss).
 
     The losses of all ids add up to the training loss of the whole model after this half-step.
@@ -128,8 +129,8 @@ def solve_equations(partials: DataFrame, gram: np.ndarray) -> DataFrame:
             loss = constant - np.einsum("ij,ij->i", right, vectors)
             yield pa.record_batch({"id": ids, "features": to_lists(vectors), "loss": loss})
 
-    grouped = partials.repartition("id").sortWithinPartitions("id")
-    return grouped.mapInArrow(kernel, "id bigint, features array<double>, loss double")
+    grouped = partials.repartition(n_tasks, "id") if n_tasks else partials.repartition("id")
+    return grouped.sortWithinPartitions("id").mapInArrow(kernel, "id bigint, features array<double>, loss double")
 
 
 def equation_width(rank: int) -> int:
@@ -141,16 +142,17 @@ def equations(vectors: np.ndarray, vector_nos: np.ndarray, cells: Cells, lengths
     """The packed equation of each run of cells, without G. Cell i belongs to `vectors[vector_nos[i]]`."""
     rank = vectors.shape[1]
     rows, columns = np.triu_indices(rank)
-    squared_lengths = np.einsum("ij,ij->i", vectors, vectors)
     packed = np.zeros((len(lengths), equation_width(rank)))
+    root_weights = np.sqrt(cells.weight)
     for runs, positions in equally_long_runs(lengths, lengths > 0):
-        weight, target, penalty = cells.at(positions)
-        fixed = vectors[vector_nos[positions]]
-        left = (fixed * weight[:, :, None]).mT @ fixed
-        left[:, range(rank), range(rank)] += penalty.sum(axis=1, keepdims=True)
-        packed[runs, : len(rows)] = left[:, rows, columns]
-        packed[runs, len(rows) : -1] = (target[:, None, :] @ fixed)[:, 0]
-        packed[runs, -1] = (target + penalty * squared_lengths[vector_nos[positions]]).sum(axis=1)
+        fixed = vectors.take(vector_nos[positions], axis=0)
+        packed[runs, len(rows) : -1] = (cells.target[positions][:, None, :] @ fixed)[:, 0]
+        fixed *= root_weights[positions, None]
+        packed[runs, : len(rows)] = (fixed.mT @ fixed)[:, rows, columns]
+    run_nos = np.repeat(np.arange(len(lengths)), lengths)
+    loss_terms = cells.target + cells.penalty * np.einsum("ij,ij->i", vectors, vectors)[vector_nos]
+    packed[:, np.flatnonzero(rows == columns)] += np.bincount(run_nos, cells.penalty, len(lengths))[:, None]
+    packed[:, -1] = np.bincount(run_nos, loss_terms, len(lengths))
     return packed
 
 
@@ -167,10 +169,10 @@ def solve_runs(vectors: np.ndarray, vector_nos: np.ndarray, cells: Cells, length
     solved = np.zeros((len(lengths), rank))
     for runs, positions in equally_long_runs(lengths, penalties > 0):
         weight, target = cells.weight[positions, None], cells.target[positions, None]
-        fixed = rotated[vector_nos[positions]]
+        fixed = rotated.take(vector_nos[positions], axis=0)
         diagonal = eigenvalues + penalties[runs, None]
         if positions.shape[1] < rank:
-            damped = (fixed / diagonal[:, None, :]).mT
+            damped = (fixed * (1 / diagonal)[:, None, :]).mT
             small = weight * (fixed @ damped) + np.eye(positions.shape[1])
             solved[runs] = (damped @ np.linalg.solve(small, target))[:, :, 0]
         else:
@@ -187,7 +189,11 @@ def equally_long_runs(lengths: np.ndarray, wanted: np.ndarray) -> Iterator[tuple
     chosen = chosen[np.argsort(lengths[chosen], kind="stable")]
     for runs in np.split(chosen, np.flatnonzero(np.diff(lengths[chosen])) + 1):
         if len(runs):
-            yield runs, starts[runs, None] + np.arange(lengths[runs[0]])
+            offsets = np.arange(lengths[runs[0]])
+            step = max(1, _CELLS_IN_CACHE // len(offsets))
+            for first in range(0, len(runs), step):
+                part = runs[first : first + step]
+                yield part, starts[part, None] + offsets
 
 
 def equation_batch(ids: np.ndarray, packed: np.ndarray) -> pa.RecordBatch:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from playshelf.functions.arrow import Batches, list_lengths, slices, to_lists, to_matrix
+from playshelf.functions.arrow import Batches, gather, list_lengths, slices, to_lists, to_matrix
+from playshelf.functions.ids import INT64_MAX
 from playshelf.operators.ranking import first_n
 from playshelf.storage.scratch import stage
 
@@ -59,8 +60,9 @@ def top_games(
 ) -> DataFrame:
     """Replace each row's `features` by the `app_ids` and `scores` of its `n` best games.
 
-    Games come best first, ties to the lower id. `exclude` names a column that lists games to leave
-    out; it is dropped. With `cosine`, no vector may be zero. The other columns must identify a row.
+    Games come best first, ties to the lower id; a row without a vector gets none. `exclude` names a
+    column that lists games to leave out, and is dropped. With `cosine`, no vector may be zero. The
+    other columns must identify a row.
     """
     consumed = ["features", exclude] if exclude else ["features"]
 
@@ -101,23 +103,40 @@ def top_users(
     return first_n(per_task, ["app_id"], [F.desc("score"), "user_id"], n).select("app_id", "pos", "user_id", "score")
 
 
+def nearest_listed_game(
+    rows: DataFrame, games: DataFrame, rank: int, listed: str, max_block: int = MAX_BLOCK_GAMES
+) -> DataFrame:
+    """Like `top_games` by cosine with n = 1, but only the games in each row's `listed` column are scored."""
+
+    def kernel(batches: Batches, block: GameBlock) -> Batches:
+        game_lengths = np.linalg.norm(block.vectors, axis=1)
+        for chunk in gather(batches, listed, _SCORES_PER_STEP // rank):
+            vectors = to_matrix(chunk["features"], rank)
+            row_nos, columns = _listed_cells(chunk[listed], block)
+            products = np.einsum("ij,ij->i", vectors.take(row_nos, axis=0), block.vectors.take(columns, axis=0))
+            cosines = products / (np.linalg.norm(vectors, axis=1)[row_nos] * game_lengths[columns])
+            highest, winners = np.full(chunk.num_rows, -np.inf), np.full(chunk.num_rows, INT64_MAX)
+            np.maximum.at(highest, row_nos, cosines)
+            is_highest = cosines == highest[row_nos]
+            np.minimum.at(winners, row_nos[is_highest], block.ids[columns[is_highest]])
+            [kept] = chunk.drop_columns(["features", listed]).combine_chunks().to_batches()
+            yield with_rankings(kept, winners[:, None], highest[:, None])
+
+    return rank_by_blocks(rows, games, rank, 1, kernel, ["features", listed], max_block)
+
+
 def best_columns(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns and values of each row's `n` highest scores, best first, ties to the lower column."""
-    n_rows, width = scores.shape
-    if n >= width:
-        columns = np.broadcast_to(np.arange(width), scores.shape)
-    else:
-        cutoff = np.partition(scores, width - n, axis=1)[:, width - n, None]
-        chosen = scores >= cutoff
-        surplus = np.count_nonzero(chosen, axis=1) - n
-        crowded = np.flatnonzero(surplus)
-        tied = scores[crowded] == cutoff[crowded]
-        tied_from_right = np.cumsum(tied[:, ::-1], axis=1, dtype=np.int32)[:, ::-1]
-        chosen[crowded] &= ~tied | (tied_from_right > surplus[crowded, None])
-        columns = (np.flatnonzero(chosen) % width).reshape(n_rows, n)
+    n_taken = min(n + 1, scores.shape[1])
+    taken = np.sort(np.argpartition(scores, -n_taken, axis=1)[:, -n_taken:], axis=1)
+    columns = np.take_along_axis(taken, _best_first(np.take_along_axis(scores, taken, axis=1)), axis=1)
     values = np.take_along_axis(scores, columns, axis=1)
-    order = np.argsort(-values, axis=1, kind="stable")
-    return np.take_along_axis(columns, order, axis=1), np.take_along_axis(values, order, axis=1)
+    if n_taken > n:
+        # Where a tie runs across the cut, the partition chose among the equals at will.
+        tied = values[:, n - 1] == values[:, n]
+        contested = scores[tied]
+        columns[tied] = _best_first(np.where(contested >= values[tied, n:], contested, -np.inf))[:, :n_taken]
+    return columns[:, :n], values[:, :n]
 
 
 def with_rankings(batch: pa.RecordBatch, app_ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
@@ -144,19 +163,29 @@ def rank_by_blocks(
 
 
 def _scores(batch: pa.RecordBatch, block: GameBlock, exclude: str | None, cosine: bool = False) -> np.ndarray:
-    vectors = to_matrix(batch["features"], block.vectors.shape[1])
+    has_vector = batch["features"].is_valid().to_numpy(zero_copy_only=False)
+    vectors = np.zeros((batch.num_rows, block.vectors.shape[1]))
+    vectors[has_vector] = to_matrix(batch["features"].drop_null(), vectors.shape[1])
     scores = vectors @ block.vectors.T
     if cosine:
         scores /= np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(block.vectors, axis=1))
-    if exclude and len(block.ids):
-        excluded = pc.list_flatten(batch[exclude]).to_numpy()
-        row_nos = np.repeat(np.arange(batch.num_rows), list_lengths(batch[exclude]))
-        columns = np.minimum(np.searchsorted(block.ids, excluded), len(block.ids) - 1)
-        in_block = block.ids[columns] == excluded
-        scores[row_nos[in_block], columns[in_block]] = -np.inf
+    scores[~has_vector] = -np.inf
+    if exclude:
+        scores[_listed_cells(batch[exclude], block)] = -np.inf
     return scores
 
 
+def _listed_cells(game_lists: pa.Array | pa.ChunkedArray, block: GameBlock) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the block's column of every listed game that the block holds."""
+    row_nos = np.repeat(np.arange(len(game_lists)), list_lengths(game_lists))
+    columns = pc.index_in(pc.list_flatten(game_lists), pa.array(block.ids)).fill_null(-1).to_numpy()
+    return row_nos[columns >= 0], columns[columns >= 0]
+
+
+def _best_first(scores: np.ndarray) -> np.ndarray:
+    return np.argsort(-scores, axis=1, kind="stable")
+
+
 def _map_blocks(
     rows: DataFrame,
     games: DataFrame,

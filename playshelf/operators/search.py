@@ -34,7 +34,7 @@ def validate_settings(
     grid: Sequence[FitSettings],
     progress: Folder,
     solver: Solver = SweepSolver,
-    parallelism: int = 4,
+    parallelism: int = 6,
 ) -> DataFrame:
     """Fit every setting on every fold, and return one row of settings and quality per fit.
 
@@ -47,7 +47,7 @@ def validate_settings(
     pending = sorted((trial for trial in trials if trial.file_name not in finished), key=lambda t: -t.settings.rank)
 
     def prepare(fold: int):
-        return fold, solver(folds[fold].where("NOT is_val"))
+        return fold, solver(folds[fold].where("NOT is_val"), concurrent_fits=min(parallelism, len(pending)))
 
     def run(trial: _Trial) -> None:
         with scratch_scope(spark):

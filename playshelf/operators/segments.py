@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.defaults import SEED
-from playshelf.functions.vectors import is_zero, norm, squared_distance
+from playshelf.functions.columns import once
+from playshelf.functions.vectors import dot, is_zero, squared_distance
 from playshelf.storage.scratch import stage
 
 
@@ -20,8 +21,8 @@ def segment_by_direction(users: DataFrame, rank: int, n_segments: int, seed: int
     unplaced = users.where(is_zero("features")).selectExpr("user_id", "NULL::int AS segment", "NULL::double AS distance")
     directions = stage(
         users.where(~is_zero("features"))
-        .withColumn("length", norm("features", rank))
-        .selectExpr("user_id", f"array({', '.join(f'features[{i}] / length' for i in range(rank))}) AS direction")
+        .withColumn("length", once(F.sqrt(dot("features", "features", rank))))
+        .selectExpr("user_id", "transform(features, value -> value / length) AS direction")
     )
     if directions.isEmpty():
         return unplaced

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.defaults import N_CANDIDATES, ROW_WIDTH, SHELF_SIZE, SHORTLIST_SIZE
-from playshelf.functions.vectors import dot, is_zero, norm
+from playshelf.functions.vectors import is_zero
 from playshelf.operators.model import FactorModel
 from playshelf.operators.ranking import first_n, first_n_overall, numbered
-from playshelf.operators.scoring import top_games
+from playshelf.operators.scoring import nearest_listed_game, top_games
 
 DETAILS = ["name", "banner_url", "store_url"]
 
@@ -129,11 +129,9 @@ def refilled_shelves(
     Rows of (user_id, pos, app_id, source). A user without a usable vector is served from the chart.
     """
     known = with_owned(users, libraries).join(model.users.where(~is_zero("features")), "user_id", "left")
-    with_vector = known.where("features IS NOT NULL").withColumn("excluded", F.col("owned"))
-    ranked = top_games(with_vector, only_available(model.games, catalog), model.rank, size, exclude="excluded")
-    unranked = known.where("features IS NULL").selectExpr("user_id", "owned", "array()::array<bigint> AS app_ids")
-    charted = only_available(chart, catalog).agg(in_shelf_order()).scalar()
-    lists = ranked.drop("scores").unionByName(unranked).withColumn("charted", charted)
+    offered = only_available(model.games, catalog)
+    ranked = top_games(known.withColumn("excluded", F.col("owned")), offered, model.rank, size, exclude="excluded")
+    lists = ranked.withColumn("charted", only_available(chart, catalog).agg(in_shelf_order()).scalar())
     refill = "array_except(charted, concat(app_ids, coalesce(owned, array())))"
     shelf = F.expr(f"if(size(app_ids) = {size}, app_ids, slice(concat(app_ids, {refill}), 1, {size}))")
     rows = numbered(lists.withColumn("n_ranked", F.size("app_ids")), shelf, "app_id", keep=["user_id", "n_ranked"])
@@ -145,19 +143,15 @@ def with_reasons(shelves: DataFrame, model: FactorModel, libraries: DataFrame) -
 
     Every owned game is compared with the few on its owner's shelf, so the work is linear in the libraries.
     """
-    directed = model.games.withColumn("length", norm("features", model.rank)).where(~is_zero("features"))
-    shown = directed.selectExpr("app_id", "features AS shown", "length AS shown_length")
-    owned = directed.selectExpr("app_id AS because_app_id", "features AS other", "length AS other_length")
-    similarity = dot("shown", "other", model.rank) / (F.col("shown_length") * F.col("other_length"))
-    likeness = F.expr("if(similarity IS NOT NULL, struct(-similarity, because_app_id), NULL)")
-    return (
-        with_owned(shelves, libraries)
-        .join(shown, "app_id", "left")
-        .withColumn("because_app_id", F.explode_outer("owned"))
-        .join(owned, "because_app_id", "left")
-        .withColumn("similarity", similarity)
-        .groupBy("user_id", "pos", "app_id")
-        .agg(F.min_by("because_app_id", likeness).alias("because_app_id"), F.max("similarity").alias("similarity"))
+    directed = model.games.where(~is_zero("features"))
+    # A shown game without a direction is compared with nothing, but keeps its row.
+    comparable = (
+        with_owned(shelves.select("user_id", "pos", "app_id"), libraries)
+        .join(model.games, "app_id")
+        .withColumn("owned", F.when(~is_zero("features"), F.col("owned")))
+    )
+    return nearest_listed_game(comparable, directed, model.rank, "owned").selectExpr(
+        "user_id", "pos", "app_id", "get(app_ids, 0) AS because_app_id", "get(scores, 0) AS similarity"
     )
 
 
@@ -167,11 +161,8 @@ def funnel(
     """Per user, the state of their vector and how many games are left after each serving step."""
     state = F.when(F.col("features").isNull(), "none").when(is_zero("features"), "zero").otherwise("usable")
     known = with_owned(users, libraries).join(model.users, "user_id", "left").withColumn("vector_state", state)
-    ranked = top_games(known.where("features IS NOT NULL"), model.games, model.rank, limits.n_candidates)
-    unranked = known.where("features IS NULL").withColumn("app_ids", F.expr("array()::array<bigint>"))
     counted = (
-        ranked.drop("scores")
-        .unionByName(unranked.drop("features"))
+        top_games(known, model.games, model.rank, limits.n_candidates)
         .withColumn("unowned", unowned())
         .selectExpr(
             "user_id",

@@ -4,46 +4,50 @@ Jobs that run apart hold out the same rows, all rows of a pair fall on one side,
 needed. Each split has its own tag, which makes it independent of the others.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.defaults import HOLDOUT_SHARE, N_FOLDS, SEED
-from playshelf.functions.hashing import DRAW_RANGE, draw
-from playshelf.operators.interactions import PAIR
+from playshelf.functions.hashing import bucket, falls_in_top
+from playshelf.operators.interactions import PAIR, interactions
+from playshelf.operators.scaling import GroupScaler, GroupScalerModel
+from playshelf.storage.scratch import stage
 
 
 def mark_holdout(rows: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
     """Add `is_test`, which is true for about `share` of the pairs."""
-    return rows.withColumn("is_test", _in_top_share("holdout", share, seed))
+    return rows.withColumn("is_test", falls_in_top(share, "holdout", seed, PAIR))
+
+
+def split_and_scale(playtime: DataFrame) -> tuple[DataFrame, GroupScalerModel]:
+    """The interactions with `is_test` and `z`, ready to be read many times, and the training side's scaler."""
+    rows = stage(mark_holdout(interactions(playtime)))
+    scaler = GroupScaler().fit(rows.where("NOT is_test"))
+    return scaler.transform(rows), scaler
+
+
+def mark_shards(rows: DataFrame, n_folds: int = N_FOLDS, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
+    """Add `fold`, which deals the pairs into disjoint shards, and `is_val`, true for `share` of each."""
+    return rows.withColumns(
+        {"fold": bucket(n_folds, "fold", seed, PAIR), "is_val": falls_in_top(share, "inner", seed, PAIR)}
+    )
 
 
 def tuning_shards(rows: DataFrame, n_folds: int = N_FOLDS, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
-    """Drop the holdout, deal the rest into disjoint shards (`fold`), and mark `share` of each `is_val`."""
-    tuning = rows.where(~_in_top_share("holdout", share, seed))
-    return tuning.withColumns({"fold": _fold(n_folds, seed), "is_val": _in_top_share("inner", share, seed)})
+    """The rows outside the holdout, with their `fold` and `is_val`."""
+    return mark_shards(mark_holdout(rows, share, seed).where("NOT is_test").drop("is_test"), n_folds, share, seed)
 
 
 def evaluation_names(n_folds: int = N_FOLDS) -> list[str]:
     return ["holdout", *(f"fold_{fold}" for fold in range(n_folds))]
 
 
-def evaluation_rows(rows: DataFrame, n_folds: int = N_FOLDS, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
+def evaluation_rows(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Each row once per `evaluation` it takes part in, with `is_tested`, so that one pass serves all.
 
     Every row takes part in 'holdout', and those that train there also in their shard's evaluation.
     """
-    in_holdout = F.struct(F.lit("holdout").alias("evaluation"), F.col("is_test").alias("is_tested"))
-    in_shard = F.struct(
-        F.concat(F.lit("fold_"), _fold(n_folds, seed).cast("string")).alias("evaluation"),
-        _in_top_share("inner", share, seed).alias("is_tested"),
-    )
-    roles = F.when(F.col("is_test"), F.array(in_holdout)).otherwise(F.array(in_holdout, in_shard))
-    return mark_holdout(rows, share, seed).select(*rows.columns, F.inline(roles))
-
-
-def _fold(n_folds: int, seed: int) -> Column:
-    return (draw("fold", seed, PAIR) % n_folds).cast("int")
-
-
-def _in_top_share(tag: str, share: float, seed: int) -> Column:
-    return draw(tag, seed, PAIR) >= int(DRAW_RANGE * (1 - share))
+    marked = stage(mark_shards(mark_holdout(rows), n_folds))
+    roles = F.expr("stack(2, 'holdout', is_test, 'fold_' || fold, is_val) AS (evaluation, is_tested)")
+    taking_part = marked.select(*rows.columns, "is_test", roles).where("evaluation = 'holdout' OR NOT is_test")
+    return taking_part.drop("is_test")

@@ -22,17 +22,28 @@ from playshelf.storage.scratch import stage
 
 # The memory a task may spend on the equations of all games: about 67,000 games at rank 30.
 MAX_EQUATION_BYTES = 256 * 2**20
+_MIN_CELLS_PER_TASK = 50_000
+_MAX_CELLS_PER_TASK = 20_000_000
 _CELLS_PER_STEP = 500_000
 _USER_SCHEMA = "user_id bigint, features array<double>"
 
 
 class RatingMatrix:
-    """Scaled rows (user_id, app_id, z), regrouped once for any number of sweeps and fits."""
+    """Scaled rows (user_id, app_id, z), regrouped once for any number of sweeps and fits.
 
-    def __init__(self, scaled: DataFrame):
+    Each task of a sweep sends an equation per game however few cells it has. So the matrix is read in
+    only as many tasks as keep this fit's share of the cores busy, or as its size calls for.
+    """
+
+    def __init__(self, scaled: DataFrame, concurrent_fits: int = 1):
         cells = F.collect_list(F.struct("app_id", *CELL_SUMS)).alias("cells")
-        self.by_user = stage(least_squares.matrix_cells(scaled).groupBy("user_id").agg(cells))
-        self.game_ids = stage(self.by_user.selectExpr("explode(cells.app_id) AS app_id").distinct())
+        by_user = stage(least_squares.matrix_cells(scaled).groupBy("user_id").agg(cells))
+        games = stage(by_user.selectExpr("explode(cells.app_id) AS app_id").groupBy("app_id").count())
+        [n_cells] = games.agg(F.zeroifnull(F.sum("count"))).first()
+        cores = scaled.sparkSession.sparkContext.defaultParallelism // concurrent_fits
+        self.n_tasks = max(2, min(cores, n_cells // _MIN_CELLS_PER_TASK), n_cells // _MAX_CELLS_PER_TASK)
+        self.by_user = by_user.coalesce(self.n_tasks)
+        self.game_ids = games.select("app_id")
 
     def cells(self) -> DataFrame:
         return self.by_user.selectExpr("user_id", "inline(cells)")
@@ -110,7 +121,9 @@ class _BroadcastSweeps(Sweeps):
             yield least_squares.equation_batch(ids, totals)
 
         partials = self._matrix.by_user.mapInArrow(kernel, EQUATION_SCHEMA)
-        solved = least_squares.solve_equations(partials, np.zeros((settings.rank, settings.rank))).toArrow()
+        no_gram = np.zeros((settings.rank, settings.rank))
+        n_solvers = min(self._matrix.n_tasks, len(self._block.ids) + 1)
+        solved = least_squares.solve_equations(partials, no_gram, n_solvers).toArrow()
         shared.destroy()
         self._block = GameBlock.from_arrow(solved.rename_columns({"id": "app_id"}), settings.rank)
         return float(solved["loss"].to_numpy().sum())

@@ -56,14 +56,18 @@ def with_fetch_in_force(requests: DataFrame, fetches: DataFrame, keys: Sequence[
     return matched.where("_is_request").select(*requests.columns, output)
 
 
-def played_showings(showings: DataFrame, sessions: DataFrame, n_days: int = FOLLOW_UP_DAYS) -> DataFrame:
+def played_showings(
+    showings: DataFrame, sessions: DataFrame, n_days: int = FOLLOW_UP_DAYS, among: DataFrame | None = None
+) -> DataFrame:
     """The showings of a game after which its user played it within `n_days` of `requested_at`.
 
     Adds `n_sessions` and `total_minutes` for those days, and `n_earlier_sessions` for all time before.
+    With `among`, only the user-game pairs that occur there are looked at.
     """
-    probes = stage(showings.join(sessions, PAIR, "left_semi"))
+    pairs = showings.select(*PAIR).distinct().join(sessions.select(*PAIR).distinct(), PAIR)
+    pairs = stage(pairs if among is None else pairs.join(among.select(*PAIR).distinct(), PAIR))
     starts = (
-        sessions.join(probes, PAIR, "left_semi")
+        sessions.join(pairs, PAIR, "left_semi")
         .groupBy(*PAIR, "started_at")
         .agg(F.count("*").alias("n"), F.sum("minutes_played").alias("minutes"))
     )
@@ -75,7 +79,7 @@ def played_showings(showings: DataFrame, sessions: DataFrame, n_days: int = FOLL
         "true AS _is_step",
         f"stack(2, opens_at, n, minutes, 0L, started_at, -n, -minutes, n) AS (_time, {', '.join(totals)})",
     )
-    asking = probes.selectExpr("*", "false AS _is_step", "requested_at AS _time")
+    asking = showings.join(pairs, PAIR, "left_semi").selectExpr("*", "false AS _is_step", "requested_at AS _time")
     both = stage(asking.unionByName(steps, allowMissingColumns=True))
     summed = with_earlier_sums(both, PAIR, "_time", ["_is_step"], totals)
     return summed.where("NOT _is_step AND n_sessions > 0").select(*showings.columns, *totals)

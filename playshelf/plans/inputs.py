@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playshelf.defaults import N_FOLDS
 from playshelf.functions.times import moment
 from playshelf.operators.catalog import current_catalog
 from playshelf.operators.charts import latest_chart
@@ -42,15 +43,19 @@ class Inputs:
 
     def scaled(self) -> DataFrame:
         """All interactions with `z`."""
-        return self.game_scaler().transform(self.interactions())
+        return self.game_scaler().transform(interactions(self.table("playtime")))
 
     def scaled_holdout(self) -> DataFrame:
         """Interactions with `is_test`, and `z` from the training side's statistics."""
         return scale_by_training(mark_holdout(self.interactions()), ~F.col("is_test"))
 
-    def scaled_shards(self) -> DataFrame:
-        """The tuning rows with `fold` and `is_val`, and `z` from their own shard's training rows."""
-        return scale_by_training(tuning_shards(self.interactions()), ~F.col("is_val"), ["fold", "app_id"])
+    def shards(self, n_folds: int = N_FOLDS) -> DataFrame:
+        """The tuning rows with `fold` and `is_val`. Staged, so that their three hashes are taken once."""
+        return stage(tuning_shards(self.interactions(), n_folds))
+
+    def scaled_shards(self, n_folds: int = N_FOLDS) -> DataFrame:
+        """The tuning rows with `z` from their own shard's training rows."""
+        return scale_by_training(self.shards(n_folds), ~F.col("is_val"), ["fold", "app_id"])
 
     def deployed_model(self, spread: bool = False) -> FactorModel:
         """The stored vectors. Pass `spread` when all of its users are going to be scored."""
@@ -73,8 +78,7 @@ class Inputs:
         return current_libraries(readable(self.library_answers(before, since)))
 
     def catalog(self, before: datetime | None = None) -> DataFrame:
-        """Staged, so that the payloads are parsed once and joins know how small the result is."""
-        return stage(current_catalog(self.detail_answers(before)))
+        return current_catalog(self.detail_answers(before))
 
     def chart(self, before: datetime | None = None) -> DataFrame:
         return latest_chart(readable(self.chart_answers(before)))

@@ -51,8 +51,8 @@ def game_playtime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def playtime_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put playtime on one scale: give every interaction its game's mean, deviation and z-score."""
     inputs = Inputs(spark, data_dir)
-    scaler = inputs.game_scaler()
-    return in_minutes(scaler.drop_undefined(scaler.score(interactions(inputs.table("playtime")))))
+    scaler, rows = inputs.game_scaler(), with_compact_id(interactions(inputs.table("playtime")))
+    return in_minutes(scaler.drop_undefined(scaler.score(rows)))
 
 
 def holdout_split(
@@ -61,17 +61,17 @@ def holdout_split(
     """Store the interactions with the side of the holdout they fall on, and the unusable ids apart."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, "holdout_split", data_dir, output_dir)
     Table(out / "out_of_range").replace(out_of_range(inputs.table("playtime")))
-    return Table(out / "split").replace(mark_holdout(inputs.interactions(), share, seed))
+    return Table(out / "split").replace(mark_holdout(with_compact_id(inputs.interactions()), share, seed))
 
 
 def shard_folds(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Cut the tuning rows into disjoint shards, each with its own training and validation side."""
-    return tuning_shards(Inputs(spark, data_dir).interactions().drop("user_idx"), n_folds, seed=seed)
+    return tuning_shards(Inputs(spark, data_dir).interactions(), n_folds, seed=seed)
 
 
 def holdout_scaling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the scaler on the training rows, save it, and scale both sides with the saved one."""
-    rows = mark_holdout(Inputs(spark, data_dir).interactions().drop("user_idx"))
+    rows = mark_holdout(Inputs(spark, data_dir).interactions())
     store = ScalerStore(output_folder(spark, "holdout_scaling", data_dir, output_dir) / "scaler")
     store.publish(GroupScaler().fit(rows.where("NOT is_test")))
     return store.load().transform(rows)

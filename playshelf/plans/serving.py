@@ -121,8 +121,8 @@ def detail_fetch_list(spark: SparkSession, data_dir: str, stale_before: datetime
 def refilled_shelf(spark: SparkSession, data_dir: str, size: int = SHELF_SIZE) -> DataFrame:
     """Build personal shelves that stay full, from the whole catalog and then from the chart."""
     inputs = Inputs(spark, data_dir)
-    users, model = inputs.requesters(), inputs.deployed_model()
-    return shelves.refilled_shelves(users, model, inputs.libraries(), inputs.catalog(), inputs.chart(), size)
+    users, model, catalog = inputs.requesters(), inputs.deployed_model(), stage(inputs.catalog())
+    return shelves.refilled_shelves(users, model, inputs.libraries(), catalog, inputs.chart(), size)
 
 
 def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def replayed_pages(inputs: Inputs) -> DataFrame:
 
 
 def _pages(inputs: Inputs, model: FactorModel, limits: shelves.ShelfLimits) -> DataFrame:
-    users, catalog = inputs.requesters(), inputs.catalog()
+    users, catalog = inputs.requesters(), stage(inputs.catalog())
     personal = shelves.personal_shelves(users, model, inputs.libraries(), catalog, limits)
     popular = shelves.popular_shelf(inputs.chart(), catalog, limits.shelf_size)
     return shelves.with_details(shelves.pages(users, personal, popular), catalog)

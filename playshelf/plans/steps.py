@@ -47,7 +47,7 @@ def rebased_rows(spark: SparkSession, data_dir: str, id_offset: int = USER_ID_OF
 def rows_with_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put its game's mean and deviation beside every interaction, also where no z-score follows."""
     inputs = Inputs(spark, data_dir)
-    return in_minutes(inputs.game_scaler().attach_stats(interactions(inputs.table("playtime")).drop("user_idx")))
+    return in_minutes(inputs.game_scaler().attach_stats(interactions(inputs.table("playtime"))))
 
 
 def held_out_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,5 +117,5 @@ def game_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> tuple[GroupScalerModel, DataFrame]:
-    rows = mark_holdout(Inputs(spark, data_dir).interactions().drop("user_idx"))
+    rows = mark_holdout(Inputs(spark, data_dir).interactions())
     return GroupScaler().fit(rows.where("NOT is_test")), rows.where("is_test").drop("is_test")

@@ -11,11 +11,10 @@ from playshelf.operators.least_squares import FitSettings
 from playshelf.operators.metrics import FitQuality, mean_of_folds
 from playshelf.operators.scaling import scale_by_training
 from playshelf.operators.search import best_settings, is_best, validate_settings
-from playshelf.operators.splits import tuning_shards
 from playshelf.plans.inputs import Inputs
 from playshelf.sources.tables import tables_fingerprint
 from playshelf.storage.runs import resumable_folder
-from playshelf.storage.scratch import scratch_scope, stage
+from playshelf.storage.scratch import scratch_scope
 from playshelf.storage.tables import Table
 
 
@@ -34,7 +33,7 @@ def rank_grid_search(
     """
     inputs_id = tables_fingerprint(spark, data_dir, ["playtime"], n_folds, solver.__name__)
     with resumable_folder(spark, "rank_grid_search", inputs_id, output_dir) as out, scratch_scope(spark):
-        scaled = scale_by_training(_tuning_rows(spark, data_dir, n_folds), ~F.col("is_val"), ["fold", "app_id"])
+        scaled = Inputs(spark, data_dir).scaled_shards(n_folds)
         shards = {fold: scaled.where(F.col("fold") == fold) for fold in range(n_folds)}
         fits = validate_settings(shards, [FitSettings(rank) for rank in ranks], out / "fits" / inputs_id, solver)
         mean_rmse = mean_of_folds("rmse", Window.partitionBy("als_rank")).alias("mean_rmse")
@@ -61,7 +60,7 @@ def kfold_cross_validation(
     """Estimate the final model's error: validate on each fold after training on all the others."""
     inputs_id = tables_fingerprint(spark, data_dir, ["playtime"], n_folds)
     with resumable_folder(spark, "kfold_cross_validation", inputs_id, output_dir) as out, scratch_scope(spark):
-        rows = _tuning_rows(spark, data_dir, n_folds)
+        rows = Inputs(spark, data_dir).shards(n_folds)
         folds = {
             fold: scale_by_training(rows.withColumn("is_val", F.col("fold") == fold), ~F.col("is_val"))
             for fold in range(n_folds)
@@ -82,13 +81,8 @@ def regularization_search(
     """Tune regularization and the confidence weight alpha on one split of all tuning rows."""
     inputs_id = tables_fingerprint(spark, data_dir, ["playtime"])
     with resumable_folder(spark, "regularization_search", inputs_id, output_dir) as out, scratch_scope(spark):
-        scaled = scale_by_training(_tuning_rows(spark, data_dir, n_folds=1), ~F.col("is_val"))
+        scaled = Inputs(spark, data_dir).scaled_shards(n_folds=1)
         grid = [FitSettings(rank, reg_param, alpha) for reg_param in reg_params for alpha in alphas]
         fits = validate_settings({0: scaled}, grid, out / "fits" / inputs_id)
         results = fits.selectExpr("reg_param", "int(alpha) AS alpha", "n_scored", "zero_rmse", "rmse", "train_ratio")
         return Table(out / "results").replace(results.select("*", is_best(results, "rmse", ["reg_param", "alpha"])))
-
-
-def _tuning_rows(spark: SparkSession, data_dir: str, n_folds: int) -> DataFrame:
-    """Staged, so that the rows are hashed once for all fits."""
-    return stage(tuning_shards(Inputs(spark, data_dir).interactions().drop("user_idx"), n_folds))

@@ -2,11 +2,12 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.defaults import USER_ID_OFFSET
-from playshelf.functions.ids import compact_id
+from playshelf.functions.columns import once
+from playshelf.functions.ids import fits_int32
 from playshelf.storage.folders import Folder
 
 # The columns of an export, and the ways in which database tools write a missing value.
@@ -66,38 +67,34 @@ def _lines(folder: Folder, reader) -> DataFrame:
 
 
 def judge_lines(lines: DataFrame, id_offset: int = USER_ID_OFFSET) -> DataFrame:
-    """Add a `verdict` to every line, and the typed values, which mean something only if it is 'good'.
+    """Add a `verdict` to every line, and the typed values if it is 'good'.
 
     Empty lines and headers are 'skipped'. Any other verdict is the first thing wrong with the line:
     'field_count', 'missing_value', 'not_integer' or 'out_of_range'.
     """
     text = F.col("_text")
     fields = [F.trim(F.get("_fields", position)) for position in range(len(FIELDS))]
-    in_range = F.expr("user_idx IS NOT NULL AND app_id IS NOT NULL AND playtime_forever IS NOT NULL")
+    user_id, app_id, minutes = fields[0].try_cast("bigint"), fields[1].try_cast("int"), fields[2].try_cast("int")
+    in_range = fits_int32(user_id, id_offset) & app_id.isNotNull() & minutes.isNotNull()
     verdict = (
-        F.when(F.col("_integers"), F.when(in_range, "good").otherwise("out_of_range"))
+        F.when(text.rlike(_THREE_INTEGERS), F.when(in_range, "good").otherwise("out_of_range"))
         .when(text.isin("", "\t".join(FIELDS)), "skipped")
         .when(F.size("_fields") != len(FIELDS), "field_count")
         .when(F.arrays_overlap(F.array(*fields), F.lit(list(MISSING_VALUES))), "missing_value")
         .otherwise("not_integer")
     )
-
-    def number(position: int, data_type: str) -> Column:
-        return F.when(F.col("_integers"), fields[position].try_cast(data_type))
-
+    values = {
+        "user_id": user_id,
+        "user_idx": (user_id - id_offset).cast("int"),
+        "app_id": app_id.cast("bigint"),
+        "playtime_forever": minutes,
+    }
     return (
         lines.withColumn("_text", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
-        .withColumns({"_fields": F.split(text, "\t"), "_integers": text.rlike(_THREE_INTEGERS)})
-        .withColumns(
-            {
-                "user_id": number(0, "bigint"),
-                "app_id": number(1, "int").cast("bigint"),
-                "playtime_forever": number(2, "int"),
-            }
-        )
-        .withColumn("user_idx", compact_id(F.col("user_id"), id_offset))
-        .withColumn("verdict", verdict)
-        .drop("_text", "_fields", "_integers")
+        .withColumn("_fields", F.split(text, "\t"))
+        .withColumn("verdict", once(verdict))
+        .withColumns({name: F.when(F.col("verdict") == "good", value) for name, value in values.items()})
+        .drop("_text", "_fields")
     )
 
 

@@ -7,43 +7,45 @@ for valid JSON that lacks the content (a private profile, an error object), or '
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.functions.strict_json import once, parse_payload
+from playshelf.functions.columns import once
+from playshelf.functions.strict_json import is_json
 
 OUTCOMES = ("no_body", "not_json", "readable", "no_data")
 
-# Entries and members are first taken as text and then parsed one by one, so that one of an
-# unexpected type doesn't cost its neighbours.
-_LIBRARY = "struct<response: struct<games: array<string>>>"
-_LIBRARY_ENTRY = "appid bigint"
-_MEMBERS = "map<string, string>"
+_LIBRARY_ENTRY = "struct<appid: bigint>"
+_LIBRARY = f"response struct<games: array<{_LIBRARY_ENTRY}>>, mismatch string"
+_LIBRARY_AS_TEXTS = "response struct<games: array<string>>"
 _DETAILS = "success boolean, data struct<name: string, header_image: string, store_appid: bigint>"
 
 
 def parse_libraries(responses: DataFrame) -> DataFrame:
     """Adds `app_ids`, the distinct games of the answer in ascending order."""
-    games = F.col("body.response.games")
-    app_ids = F.transform(games, lambda entry: F.from_json(entry, _LIBRARY_ENTRY)["appid"])
-    return parse_payload(responses, _LIBRARY).select(
-        "fetch_id",
-        "user_id",
-        "fetched_at",
-        _outcome(games.isNotNull()),
-        F.sort_array(F.array_distinct(F.array_compact(app_ids))).alias("app_ids"),
+    typed = F.from_json("document", _LIBRARY, {"columnNameOfCorruptRecord": "mismatch"})
+    # An entry of an unexpected type would cost the whole array, so such an answer is read entry by entry.
+    texts = F.from_json("document", _LIBRARY_AS_TEXTS)["response"]["games"]
+    one_by_one = F.transform(texts, lambda entry: F.from_json(entry, _LIBRARY_ENTRY)["appid"])
+    listed = F.when(F.isnull("typed.mismatch"), F.col("typed.response.games.appid")).otherwise(one_by_one)
+    app_ids = F.sort_array(F.array_except("listed", F.array(F.lit(None)))).alias("app_ids")
+    return (
+        _with_document(responses)
+        .withColumn("typed", once(typed))
+        .withColumn("listed", once(listed))
+        .select("fetch_id", "user_id", "fetched_at", _outcome(F.isnotnull("listed")), app_ids)
     )
 
 
 def parse_details(responses: DataFrame) -> DataFrame:
     """Adds `available` and, for available games, `name`, `banner_url` and `store_id`."""
-    own_member = F.try_element_at("body", F.col("app_id").cast("string"))
+    own_member = F.try_element_at(F.from_json("document", "map<string, string>"), F.col("app_id").cast("string"))
     data = F.when(F.col("answer.success"), F.col("answer.data"))
     return (
-        parse_payload(responses, _MEMBERS)
-        .withColumn("answer", once(F.from_json(F.when(own_member.startswith("{"), own_member), _DETAILS)))
+        _with_document(responses)
+        .withColumn("answer", once(F.from_json(own_member, _DETAILS)))
         .select(
             "fetch_id",
             "app_id",
             "fetched_at",
-            _outcome(F.col("answer.success").isNotNull()),
+            _outcome(F.isnotnull("answer.success")),
             data.isNotNull().alias("available"),
             data["name"].alias("name"),
             data["header_image"].alias("banner_url"),
@@ -54,10 +56,9 @@ def parse_details(responses: DataFrame) -> DataFrame:
 
 def parse_charts(responses: DataFrame) -> DataFrame:
     """Adds `app_ids`, the ranking: the numeric keys of the answer in document order, each once."""
-    keys = F.when(F.col("body").isNotNull(), F.json_object_keys("payload"))
-    numeric_keys = F.filter(keys, lambda key: key.rlike(r"\A[0-9]{1,18}\z"))
+    numeric_keys = F.filter(F.json_object_keys("document"), lambda key: key.rlike(r"\A[0-9]{1,18}\z"))
     return (
-        parse_payload(responses, _MEMBERS)
+        _with_document(responses)
         .withColumn("app_ids", once(F.array_distinct(numeric_keys.cast("array<bigint>"))))
         .select("fetch_id", "fetched_at", _outcome(F.size("app_ids") > 0), "app_ids")
     )
@@ -72,10 +73,15 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     return parsed.where("outcome != 'readable'").select("fetch_id", "fetched_at", "outcome")
 
 
+def _with_document(responses: DataFrame) -> DataFrame:
+    """Add `document`, which is the payload if that is valid JSON and null otherwise."""
+    return responses.withColumn("document", once(F.when(is_json("payload"), F.col("payload"))))
+
+
 def _outcome(has_content: Column) -> Column:
     return (
         F.when(has_content, "readable")
-        .when(F.col("is_json"), "no_data")
+        .when(F.isnotnull("document"), "no_data")
         .when(F.octet_length("payload") > 0, "not_json")
         .otherwise("no_body")
         .alias("outcome")

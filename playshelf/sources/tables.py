@@ -26,10 +26,12 @@ SCHEMAS = {
 
 # A stream works off a backlog in steps of this size, each of which is committed on its own.
 MAX_BYTES_PER_BATCH = 256 * 2**30
+# Spark splits a scan no finer than 4 MB, so a table below this would occupy under half of the cores.
+_SMALL_BYTES_PER_CORE = 2 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(_location(spark, data_dir, name).path)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,7 +42,8 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+    is_small = _location(spark, data_dir, name).size() < cores * _SMALL_BYTES_PER_CORE
+    return table.repartition(cores) if is_small else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,4 +55,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def tables_fingerprint(spark: SparkSession, data_dir: str, names: list[str], *settings) -> str:
     """Identifies the present state of some tables together with a job's settings."""
-    return fingerprint([Folder(spark, f"{data_dir}/{name}.parquet") for name in names], *settings)
+    return fingerprint([_location(spark, data_dir, name) for name in names], *settings)
+
+
+def _location(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    return Folder(spark, f"{data_dir}/{name}.parquet")

@@ -1,5 +1,7 @@
 """Saved models: the hand-over from training to serving."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,24 @@ from playshelf.storage.folders import Folder
 from playshelf.storage.tables import Commit, CommittedFolder
 
 
+class Draft(NamedTuple):
+    part: str
+    model: FactorModel
+
+
 class ModelStore(CommittedFolder):
     """A folder that holds one current model: vectors, rank, id offset and, if given, the scaler."""
 
     def publish(self, model: FactorModel, scaler: GroupScalerModel | None = None, **notes) -> FactorModel:
-        """Save `model` in place of the earlier one, and return it as saved.
+        """Save `model` in place of the earlier one, and return it as saved."""
+        draft = self.save_draft(model, scaler)
+        self.release(draft, **notes)
+        return draft.model
+
+    def save_draft(self, model: FactorModel, scaler: GroupScalerModel | None = None) -> Draft:
+        """Write and validate a model that readers don't see yet.
 
-        The written vectors are validated before the commit, so neither a bad model nor a stopped
-        save ever takes the earlier model away.
+        So neither a bad model nor a stopped save ever takes the earlier model away.
         """
         part = self._new_part()
         folder = self.folder / part
@@ -25,11 +37,13 @@ class ModelStore(CommittedFolder):
         model.games.select("app_id", "features").write.parquet((folder / "game_factors").path)
         if scaler is not None:
             scaler.save((folder / "scaler").path)
-        notes = {**notes, "rank": model.rank, "id_offset": model.id_offset, "vector_type": model.vector_type}
-        saved = self._open(folder, notes)
+        saved = self._open(folder, _layout(model))
         saved.validate()
-        self._commit([part], notes)
-        return saved
+        return Draft(part, saved)
+
+    def release(self, draft: Draft, **notes) -> None:
+        """Make a draft the current model."""
+        self._commit([draft.part], {**notes, **_layout(draft.model)})
 
     def load(self, commit: Commit | None = None) -> FactorModel:
         """The current model, or the one of an earlier commit."""
@@ -62,5 +76,9 @@ class ScalerStore(CommittedFolder):
         return _load_scaler(self.folder / self.current().parts[0])
 
 
+def _layout(model: FactorModel) -> dict:
+    return {"rank": model.rank, "id_offset": model.id_offset, "vector_type": model.vector_type}
+
+
 def _load_scaler(folder: Folder) -> GroupScalerModel:
     return GroupScalerModel.read().session(folder.spark).load(folder.path)

@@ -133,7 +133,7 @@ class KeyedTable(CommittedFolder):
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the keys that occur in `keys`."""
-        return self.read().join(keys.select(*self.keys), self.keys, "left_semi")
+        return self._live_rows(self.current(), keys.select(*self.keys)).drop("_deleted")
 
     def _add(self, rows: DataFrame, kept: list[str], notes: dict) -> Commit:
         part = self._new_part()
@@ -143,26 +143,27 @@ class KeyedTable(CommittedFolder):
     def _fold(self, commit: Commit) -> None:
         base_size, *overlay_sizes = ((self.folder / part).size() for part in commit.parts)
         if sum(overlay_sizes) < base_size:
-            self._add(self._newest_changes(commit), commit.parts[:1], commit.notes)
+            self._add(self._newest(self._parts(commit)[1:]), commit.parts[:1], commit.notes)
         else:
             self._add(self._live_rows(commit), [], commit.notes)
 
-    def _live_rows(self, commit: Commit) -> DataFrame:
-        base = self._part(commit, 0)
-        if len(commit.parts) == 1:
-            return base
-        untouched = base.join(self._overlays(commit).select(*self.keys), self.keys, "left_anti")
-        return self._newest_changes(commit).where("NOT _deleted").unionByName(untouched)
-
-    def _newest_changes(self, commit: Commit) -> DataFrame:
+    def _live_rows(self, commit: Commit, wanted: DataFrame | None = None) -> DataFrame:
+        parts = self._parts(commit)
+        base, *overlays = (part if wanted is None else part.join(wanted, self.keys, "left_semi") for part in parts)
+        if overlays:
+            changed = reduce(DataFrame.union, (part.select(*self.keys) for part in parts[1:]))
+            base = base.join(changed, self.keys, "left_anti").unionByName(self._newest(overlays).where("NOT _deleted"))
+        return base.select(*parts[0].columns)
+
+    def _newest(self, overlays: list[DataFrame]) -> DataFrame:
+        """Of each key, the rows or the deletion in the last overlay that has it."""
+        if len(overlays) == 1:
+            return overlays[0]
+        numbered = reduce(DataFrame.union, (part.withColumn("_part_no", F.lit(no)) for no, part in enumerate(overlays)))
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part_no")))
-        return self._overlays(commit).withColumn("_age", age).where("_age = 1").drop("_age", "_part_no")
-
-    def _overlays(self, commit: Commit) -> DataFrame:
-        parts = (self._part(commit, no).withColumn("_part_no", F.lit(no)) for no in range(1, len(commit.parts)))
-        return reduce(DataFrame.unionByName, parts)
+        return numbered.withColumn("_age", age).where("_age = 1").drop("_age", "_part_no")
 
-    def _part(self, commit: Commit, part_no: int) -> DataFrame:
+    def _parts(self, commit: Commit) -> list[DataFrame]:
         schema = StructType.fromJson(commit.notes["schema"])
-        path = (self.folder / commit.parts[part_no]).path
-        return self.folder.spark.read.schema(schema).parquet(path).select(*schema.names)
+        reader = self.folder.spark.read.schema(schema)
+        return [reader.parquet((self.folder / part).path).select(*schema.names) for part in commit.parts]

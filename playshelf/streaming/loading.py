@@ -79,8 +79,9 @@ def stream_owned_games(
         def upsert(answers: DataFrame, batch_id: int) -> None:
             append_once(Table(out / "unreadable"), unreadable(answers), batch_id)
             fetched = readable(answers)
-            competing = fetched.unionByName(libraries.lookup(fetched)) if libraries.exists() else fetched
-            libraries.merge(current_libraries(competing))
+            if libraries.exists():
+                fetched = fetched.unionByName(libraries.lookup(fetched.select("user_id").distinct()))
+            libraries.merge(current_libraries(fetched))
 
         run_stream(parse_libraries(stream_table(spark, data_dir, "library_responses")), out, upsert, interval)
     return libraries.read().select("user_id", "fetch_id", "app_ids")

@@ -27,7 +27,7 @@ class PageServer:
         self.answers = Table(out / "answers")
         self._invalid = Table(out / "invalid_requests")
         self._libraries = stage(inputs.libraries())
-        self._catalog = inputs.catalog()
+        self._catalog = stage(inputs.catalog())
         [self._popular] = shelves.popular_shelf(inputs.chart(), self._catalog).agg(shelves.in_shelf_order()).first()
 
     def answer(self, requests: DataFrame, batch_id: int, model: FactorModel, **labels) -> None:
@@ -75,7 +75,7 @@ def stream_recommendation_hits(
     with resumable_folder(spark, "stream_recommendation_hits", inputs_id, output_dir) as out:
         all_showings, all_sessions = Table(out / "showings"), Table(out / "sessions")
         hits = KeyedTable(out / "hits", ["request_id", "app_id"])
-        model, libraries, catalog = inputs.deployed_model(), stage(inputs.libraries()), inputs.catalog()
+        model, libraries, catalog = inputs.deployed_model(), stage(inputs.libraries()), stage(inputs.catalog())
 
         def match(batch: DataFrame, batch_id: int) -> None:
             requests = batch.where("request_id IS NOT NULL").select("request_id", "user_id", "requested_at")
@@ -84,8 +84,8 @@ def stream_recommendation_hits(
             shown = stage(shown.drop("score"))
             append_once(all_showings, requests.join(shown, "user_id"), batch_id)
             append_once(all_sessions, sessions, batch_id)
-            touched = shown.select(*PAIR).union(sessions.select(*PAIR)).distinct()
-            found = played_showings(all_showings.read(), stage(all_sessions.read().join(touched, PAIR, "left_semi")))
+            touched = shown.select(*PAIR).union(sessions.select(*PAIR))
+            found = played_showings(all_showings.read(), all_sessions.read(), among=touched)
             hits.merge(found.select("request_id", "app_id", "user_id", "pos", "n_sessions", "total_minutes"))
 
         events = valid_requests(stream_table(spark, data_dir, "page_requests")).unionByName(

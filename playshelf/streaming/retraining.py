@@ -10,13 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playshelf.functions.arrow import local_frame
 from playshelf.operators.factorization import refit
-from playshelf.operators.interactions import interactions
 from playshelf.operators.least_squares import FitSettings
 from playshelf.operators.metrics import holdout_ranking, holdout_users
 from playshelf.operators.model import FactorModel
 from playshelf.operators.readings import CurrentPlaytime
-from playshelf.operators.scaling import GroupScaler
-from playshelf.operators.splits import mark_holdout
+from playshelf.operators.splits import split_and_scale
 from playshelf.plans.inputs import Inputs
 from playshelf.sources.tables import stream_table, tables_fingerprint
 from playshelf.storage.folders import Folder
@@ -85,17 +83,15 @@ class LiveRecommender:
     def _challenge(self, n_readings: int) -> tuple:
         commit = self.models.current()
         incumbent = self.models.load(commit)
-        rows = mark_holdout(interactions(self._playtime.read()))
-        scaler = GroupScaler().fit(rows.where("NOT is_test"))
-        scaled = stage(scaler.transform(rows).select("user_id", "app_id", "z", "is_test"))
+        scaled, scaler = split_and_scale(self._playtime.read())
         refitted = refit(scaled.where("NOT is_test"), incumbent.games, self._n_sweeps, FitSettings(incumbent.rank))
-        challenger = refitted.cast(incumbent.vector_type).staged()
+        challenger = self.models.save_draft(refitted.cast(incumbent.vector_type), scaler)
 
         users = holdout_users(scaled)
-        incumbent_recall, recall = (_recall(model, users) for model in (incumbent, challenger))
+        incumbent_recall, recall = (_recall(model, users) for model in (incumbent, challenger.model))
         trial = (n_readings, commit.version, incumbent_recall, recall, recall > incumbent_recall)
         if recall > incumbent_recall:
-            self.models.publish(challenger, scaler, trial=trial)
+            self.models.release(challenger, trial=trial)
         return trial
 
 
