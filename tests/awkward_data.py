@@ -46,12 +46,14 @@ _ARROW_TYPES = {
 
 
 def write_tables(data_dir: Path, **tables: list[tuple]) -> str:
-    """Add one Parquet file with the given rows to the folder of each named table."""
+    """Add one Parquet file with the given rows to each named table, all at once for a running stream."""
     for name, rows in tables.items():
         schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(", ")))
         table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-        (data_dir / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, data_dir / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+        draft = data_dir / f"{name}.parquet" / "_draft"
+        draft.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, draft)
+        draft.rename(draft.with_name(f"{uuid.uuid4().hex}.parquet"))
     return str(data_dir)
 
 
