@@ -43,11 +43,11 @@ def slices(batches: Iterable[pa.RecordBatch], max_rows: int) -> Batches:
 
 
 def gather(batches: Iterable[pa.RecordBatch], list_column: str, n_entries: int) -> Iterator[pa.Table]:
-    """Regroup rows into tables whose lists hold about `n_entries` entries together."""
+    """Regroup rows into tables whose lists hold about `n_entries` entries together; an empty list counts as one."""
     held, room = [], n_entries
     for batch in batches:
         while batch.num_rows:
-            totals = np.cumsum(list_lengths(batch[list_column]))
+            totals = np.cumsum(np.maximum(list_lengths(batch[list_column]), 1))
             n_rows = min(int(np.searchsorted(totals, room)) + 1, batch.num_rows)
             held.append(batch.slice(0, n_rows))
             batch, room = batch.slice(n_rows), room - totals[n_rows - 1]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def once(value: Column) -> Column:
     """`value`, computed a single time per row; for use in `withColumn`.
 
-    Spark copies a column's expression into every filter on it, which would repeat a costly parse.
-    It doesn't look through a generator.
+    Spark copies a column's expression into every filter on it, which would repeat a costly parse or
+    hash. It doesn't look through a generator.
     """
     return F.explode(F.array(value))

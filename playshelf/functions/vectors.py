@@ -31,4 +31,5 @@ def _sum_over_pairs(term: str, left: str, right: str, length: int) -> Column:
     if length > _MAX_WRITTEN_TERMS:
         terms = f"zip_with({left}, {right}, (x, y) -> {term.format(x='x', y='y')})"
         return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")
-    return F.expr(" + ".join(["0D", *(term.format(x=f"get({left}, {i})", y=f"get({right}, {i})") for i in range(length))]))
+    written = (term.format(x=f"get({left}, {i})", y=f"get({right}, {i})") for i in range(length))
+    return F.expr(" + ".join(["0D", *written]))

@@ -9,10 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playshelf.defaults import SEED
 from playshelf.functions.arrow import Batches, slices, to_matrix
+from playshelf.operators.sampling import sample_by_key
 from playshelf.operators.scoring import MAX_BLOCK_GAMES, GameBlock, best_columns, rank_by_blocks, with_rankings
 
 _PILOT_USERS = 3000
@@ -33,8 +32,7 @@ def approximate_top_games(
 
     The scores of the returned games are exact.
     """
-    drawn = users.orderBy(F.xxhash64(F.lit(SEED), "user_id")).limit(_PILOT_USERS).select("features")
-    pilots = to_matrix(drawn.toArrow()["features"], rank)
+    pilots = to_matrix(sample_by_key(users, "user_id", _PILOT_USERS).toArrow()["features"], rank)
     pilots = pilots / np.linalg.norm(pilots, axis=1, keepdims=True)
 
     def kernel(batches: Batches, block: GameBlock) -> Batches:
@@ -57,27 +55,27 @@ def approximate_top_games(
 
 
 def _learn_tastes(pilots: np.ndarray, games: np.ndarray, n: int, recall: float) -> tuple[np.ndarray, list[_Taste]]:
-    guides, judges = pilots[::2], pilots[1::2]
+    guides, probes = pilots[::2], pilots[1::2]
     centers = guides[:_N_CENTERS]
     for _ in range(_CENTER_ITERATIONS):
         sums = np.eye(len(centers))[_nearest(guides, centers)].T @ guides
         sums = sums[sums.any(axis=1)]
         centers = sums / np.linalg.norm(sums, axis=1, keepdims=True) if len(sums) else centers
-    guide_center, judge_center = _nearest(guides, centers), _nearest(judges, centers)
+    guide_center, probe_center = _nearest(guides, centers), _nearest(probes, centers)
     shortlists = (
-        _games_in_play(guides[guide_center == no], judges[judge_center == no], games, n, recall)
+        _games_in_play(guides[guide_center == no], probes[probe_center == no], games, n, recall)
         for no in range(len(centers))
     )
     return centers, [_Taste(columns, games[columns]) for columns in shortlists]
 
 
-def _games_in_play(guides: np.ndarray, judges: np.ndarray, games: np.ndarray, n: int, recall: float) -> np.ndarray:
-    if len(games) <= n or min(len(guides), len(judges)) < _MIN_PILOTS_PER_CENTER:
+def _games_in_play(guides: np.ndarray, probes: np.ndarray, games: np.ndarray, n: int, recall: float) -> np.ndarray:
+    if len(games) <= n or min(len(guides), len(probes)) < _MIN_PILOTS_PER_CENTER:
         return np.arange(len(games))
     scores = guides @ games.T
     margins = scores - best_columns(scores, n)[1][:, -1:]
     likeliest_first = np.argsort(-margins.mean(axis=0) / (margins.std(axis=0) + 1e-12), kind="stable")
-    votes = np.bincount(best_columns(judges @ games.T, n)[0].ravel(), minlength=len(games))
+    votes = np.bincount(best_columns(probes @ games.T, n)[0].ravel(), minlength=len(games))
     n_needed = np.searchsorted(np.cumsum(votes[likeliest_first]), recall * votes.sum()) + 1
     return np.sort(likeliest_first[: max(n_needed, n + n // 2)])
 

@@ -1,5 +1,6 @@
 """Ways to get vectors from scaled playtime: a fit from scratch, a refit, and folding in newcomers."""
 
+import numpy as np
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ class SweepSolver:
         """
         sweeps = warm_sweeps(self._matrix, None, settings)
         for iteration in range(settings.iterations):
-            sweeps.sweep(random_users=iteration == 0)
+            sweeps.sweep(random_users=iteration == 0, precision=np.float32)
         return FactorModel(sweeps.users(), sweeps.games(), settings.rank).cast("array<float>")
 
 

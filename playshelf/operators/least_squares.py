@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,10 @@ from playshelf.operators.interactions import PAIR
 
 CELL_SUMS = ["abs_z", "liked_z", "n_liked"]
 EQUATION_SCHEMA = "id bigint, equation binary"
+
+# NumPy works in steps of these sizes, whose temporaries stay in the processor's cache.
 _CELLS_IN_CACHE = 2048
+_EQUATIONS_IN_CACHE = 128
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,9 @@ def matrix_cells(scaled: DataFrame) -> DataFrame:
     )
 
 
-def solve_by_join(cells: DataFrame, key: str, fixed: DataFrame, settings: FitSettings) -> DataFrame:
+def solve_by_join(
+    cells: DataFrame, key: str, fixed: DataFrame, settings: FitSettings, precision: DTypeLike = np.float64
+) -> DataFrame:
     """Solve the side named by `key` against the `fixed` vectors of the other, which may be any number.
 
     Returns (key, features, loss). Cells whose other side has no vector are left out.
@@ -86,10 +92,10 @@ def solve_by_join(cells: DataFrame, key: str, fixed: DataFrame, settings: FitSet
             yield ids, equations(vectors, np.arange(len(vectors)), Cells.from_arrow(batch, settings), lengths)
 
     def kernel(batches: Batches) -> Batches:
-        return (equation_batch(*sums) for sums in _sum_runs(partial_equations(batches)))
+        return (equation_batch(ids, sums.astype(precision)) for ids, sums in _sum_runs(partial_equations(batches)))
 
     partials = rows.select(key, "features", *CELL_SUMS).sortWithinPartitions(key).mapInArrow(kernel, EQUATION_SCHEMA)
-    return solve_equations(partials, gram_matrix(fixed, settings.rank)).withColumnRenamed("id", key)
+    return solve_equations(partials, gram_matrix(fixed, settings.rank), precision).withColumnRenamed("id", key)
 
 
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
@@ -107,7 +113,9 @@ def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     return gram.reshape(rank, rank)
 
 
-def solve_equations(partials: DataFrame, gram: np.ndarray, n_tasks: int | None = None) -> DataFrame:
+def solve_equations(
+    partials: DataFrame, gram: np.ndarray, precision: DTypeLike, n_tasks: int | None = None
+) -> DataFrame:
     """Add up each id's partial equations, add `gram` on the left, and solve: (id, features, loss).
 
     The losses of all ids add up to the training loss of the whole model after this half-step.
@@ -118,14 +126,15 @@ def solve_equations(partials: DataFrame, gram: np.ndarray, n_tasks: int | None =
     unpack[upper] = unpack.T[upper] = np.arange(len(upper[0]))
 
     def decode(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return batch["id"].to_numpy(), np.frombuffer(b"".join(batch["equation"].to_pylist())).reshape(batch.num_rows, -1)
+        values = np.frombuffer(b"".join(batch["equation"].to_pylist()), precision)
+        return batch["id"].to_numpy(), values.reshape(batch.num_rows, -1)
 
     def kernel(batches: Batches) -> Batches:
-        for ids, sums in _sum_runs(map(decode, slices(batches, 2_000))):
+        for ids, sums in _sum_runs(map(decode, slices(batches, _EQUATIONS_IN_CACHE))):
             right, constant = sums[:, -rank - 1 : -1], sums[:, -1]
             liked = right.any(axis=1)
             vectors = np.zeros_like(right)
-            vectors[liked] = np.linalg.solve(sums[liked][:, unpack] + gram, right[liked, :, None])[:, :, 0]
+            vectors[liked] = np.linalg.solve(sums[liked].take(unpack, axis=1) + gram, right[liked, :, None])[:, :, 0]
             loss = constant - np.einsum("ij,ij->i", right, vectors)
             yield pa.record_batch({"id": ids, "features": to_lists(vectors), "loss": loss})
 
@@ -142,13 +151,14 @@ def equations(vectors: np.ndarray, vector_nos: np.ndarray, cells: Cells, lengths
     """The packed equation of each run of cells, without G. Cell i belongs to `vectors[vector_nos[i]]`."""
     rank = vectors.shape[1]
     rows, columns = np.triu_indices(rank)
-    packed = np.zeros((len(lengths), equation_width(rank)))
-    root_weights = np.sqrt(cells.weight)
+    upper = rows * rank + columns
+    packed = np.zeros((len(lengths), equation_width(rank)), vectors.dtype)
+    root_weights, targets = np.sqrt(cells.weight).astype(vectors.dtype), cells.target.astype(vectors.dtype)
     for runs, positions in equally_long_runs(lengths, lengths > 0):
         fixed = vectors.take(vector_nos[positions], axis=0)
-        packed[runs, len(rows) : -1] = (cells.target[positions][:, None, :] @ fixed)[:, 0]
+        packed[runs, len(rows) : -1] = (targets[positions][:, None, :] @ fixed)[:, 0]
         fixed *= root_weights[positions, None]
-        packed[runs, : len(rows)] = (fixed.mT @ fixed)[:, rows, columns]
+        packed[runs, : len(rows)] = (fixed.mT @ fixed).reshape(len(runs), -1).take(upper, axis=1)
     run_nos = np.repeat(np.arange(len(lengths)), lengths)
     loss_terms = cells.target + cells.penalty * np.einsum("ij,ij->i", vectors, vectors)[vector_nos]
     packed[:, np.flatnonzero(rows == columns)] += np.bincount(run_nos, cells.penalty, len(lengths))[:, None]
@@ -197,15 +207,20 @@ def equally_long_runs(lengths: np.ndarray, wanted: np.ndarray) -> Iterator[tuple
 
 
 def equation_batch(ids: np.ndarray, packed: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"id": ids, "equation": pa.array([row.tobytes() for row in packed], pa.binary())})
+    """Equations as binary values, which Spark moves without looking at each number."""
+    row_type = pa.binary(packed.shape[1] * packed.itemsize)
+    rows = pa.Array.from_buffers(row_type, len(ids), [None, pa.py_buffer(packed.ravel())])
+    return pa.record_batch({"id": ids, "equation": rows.cast(pa.binary())})
 
 
 def _sum_runs(chunks: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Add up the rows of equal ids in a stream of chunks sorted by id, holding one chunk at a time."""
     held_ids = held_sums = None
     for ids, rows in chunks:
-        ids, starts = np.unique(ids, return_index=True)
-        sums = np.add.reduceat(rows, starts)
+        ids, lengths = np.unique(ids, return_counts=True)
+        sums = np.empty((len(ids), rows.shape[1]))
+        for runs, positions in equally_long_runs(lengths, lengths > 0):
+            sums[runs] = rows[positions].sum(axis=1, dtype=np.float64)
         if held_ids is not None:
             if held_ids[-1] == ids[0]:
                 sums[0] += held_sums[-1]

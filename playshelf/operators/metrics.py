@@ -1,6 +1,7 @@
 """How good predictions and rankings are."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -48,7 +49,7 @@ def mean_of_folds(metric: str, over: WindowSpec | None = None) -> Column:
 def fit_quality(model: FactorModel, scaled: DataFrame, is_held_out: Column) -> FitQuality:
     """Score a model on the rows it was fitted to and on the held-out ones, in one pass."""
     rows = scaled.select("user_id", "app_id", "z", is_held_out.alias("is_held_out"))
-    per_side = model.predict(rows).groupBy("is_held_out").agg(*error_aggregates()).collect()
+    per_side = _never_broadcasting_users(model).predict(rows).groupBy("is_held_out").agg(*error_aggregates()).collect()
     errors = {side.is_held_out: (side.n_scored, side.zero_rmse, side.rmse) for side in per_side}
     n_train, train_zero_rmse, train_rmse = errors.get(False, (0, None, None))
     train_ratio = train_rmse / train_zero_rmse if train_zero_rmse else None
@@ -83,7 +84,7 @@ def ranking_quality(rankings: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
 
 
 def holdout_users(scaled: DataFrame) -> DataFrame:
-    """The users who like something on both sides of `is_test`, so that a ranking for them can be judged.
+    """The users who like something on both sides of `is_test`, so that a ranking for them can be evaluated.
 
     `relevant` lists their held-out games with z > 0, and `seen` all their training games.
     """
@@ -105,5 +106,10 @@ def holdout_ranking(model: FactorModel, users: DataFrame, k: int = SHELF_SIZE) -
     A user whom the model lacks counts with a zero vector, so that all models face the same users.
     """
     features = F.coalesce("features", F.array_repeat(F.lit(0.0).cast("float"), model.rank))
-    asking = users.join(model.users, "user_id", "left").withColumn("features", features)
+    asking = users.join(_never_broadcasting_users(model).users, "user_id", "left").withColumn("features", features)
     return ranking_quality(top_games(asking, model.games, model.rank, k, exclude="seen"), [k])
+
+
+def _never_broadcasting_users(model: FactorModel) -> FactorModel:
+    """A fresh fit solves its users on the fly, so Spark could only guess whether they are few."""
+    return replace(model, users=model.users.hint("merge"))

@@ -22,7 +22,8 @@ def number_in_order(rows: DataFrame, key: str, output: str, first: int = 0) -> D
         .select(key, F.spark_partition_id().alias("range_no"), F.monotonically_increasing_id().alias("row_id"))
     )
     shifts = []
-    for range_no, first_row_id, n_rows in sorted(ranges.groupBy("range_no").agg(F.min("row_id"), F.count("*")).collect()):
+    extents = ranges.groupBy("range_no").agg(F.min("row_id"), F.count("*")).collect()
+    for range_no, first_row_id, n_rows in sorted(extents):
         shifts.append((range_no, first - first_row_id))
         first += n_rows
     shifted = ranges.join(local_frame(rows.sparkSession, shifts, "range_no int, shift bigint"), "range_no")

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.functions.arrow import Batches, gather, list_lengths, ragged_lists
+from playshelf.functions.arrow import Batches, gather, list_lengths, ragged_lists, to_lists
 from playshelf.operators.interactions import PAIR, games_per_user
 from playshelf.operators.ranking import first_n
 from playshelf.operators.scoring import best_columns
@@ -60,49 +60,56 @@ def most_overlapping(
     The counts are the product of the user-game matrix with itself, computed in tiles: a task takes one
     shard of the users and one stripe of the games, and sends one row of counts per game.
     """
-    context = played.sparkSession.sparkContext
     libraries = stage(games_per_user(played, "app_ids"))
     sizes = stage(libraries.selectExpr("explode(app_ids) AS app_id").groupBy("app_id").agg(F.count("*").alias("size")))
     n_games, n_entries = sizes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    partial_rows = _count_in_tiles(libraries, n_entries, entries_per_shard)
+    scored = (
+        _add_shards(partial_rows, sizes.toArrow() if n_games <= max_broadcast else None, n)
+        .join(sizes, "app_id")
+        .join(sizes.toDF("other_app_id", "other_size"), "other_app_id")
+        .withColumn("jaccard", F.expr("n_shared_players / (size + other_size - n_shared_players)"))
+    )
+    ranked = first_n(scored, ["app_id"], [F.desc("jaccard"), "other_app_id"], n)
+    return ranked.select("app_id", "pos", "other_app_id", "n_shared_players", "jaccard")
+
+
+def _count_in_tiles(libraries: DataFrame, n_entries: int, entries_per_shard: int) -> DataFrame:
+    """One row of counts per game and shard. Games are striped only while the shards are too few for the cores."""
     n_shards = max(1, math.ceil(n_entries / entries_per_shard))
-    n_stripes = math.ceil(context.defaultParallelism / n_shards)
+    n_stripes = math.ceil(libraries.sparkSession.sparkContext.defaultParallelism / n_shards)
+
+    def kernel(batches: Batches) -> Batches:
+        for tile in gather(batches, "app_ids", 2 * entries_per_shard):
+            yield from _overlap_rows(tile)
 
     stripe_of_game = f"pmod(hash(game), {n_stripes})"
-    tiles = (
+    return (
         libraries.where("size(app_ids) > 1")
         .selectExpr("*", f"explode(array_distinct(transform(app_ids, game -> {stripe_of_game}))) AS stripe")
         .repartitionById(n_shards * n_stripes, F.expr(f"pmod(hash(user_id), {n_shards}) * {n_stripes} + stripe"))
         .selectExpr("app_ids", f"filter(app_ids, game -> {stripe_of_game} = stripe) AS in_stripe")
+        .mapInArrow(kernel, "app_id bigint, others array<bigint>, counts array<int>")
     )
 
-    def count_tile(batches: Batches) -> Batches:
-        for tile in gather(batches, "app_ids", 2 * entries_per_shard):
-            yield from _overlap_rows(tile)
 
-    # Knowing all sizes lets a task keep just a game's best; otherwise the join below sees all its counts.
-    known = sizes.toArrow().sort_by("app_id") if n_games <= max_broadcast else None
-    shared = context.broadcast(None if known is None else (known["app_id"].to_numpy(), known["size"].to_numpy()))
+def _add_shards(partial_rows: DataFrame, sizes: pa.Table | None, n: int) -> DataFrame:
+    """Each game's total counts as rows. Given all games' `sizes`, only its `n` best are emitted."""
+    shared_sizes = partial_rows.sparkSession.sparkContext.broadcast(None if sizes is None else sizes.sort_by("app_id"))
 
-    def add_shards(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def kernel(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         app_id = key[0].as_py()
         others, counts = _add_sparse_rows(batches)
-        if shared.value is not None:
-            ids, n_players = shared.value
+        if shared_sizes.value is not None:
+            ids, n_players = (column.to_numpy() for column in shared_sizes.value.columns)
             either = n_players[np.searchsorted(ids, app_id)] + n_players[np.searchsorted(ids, others)] - counts
             [best], _ = best_columns((counts / either)[None, :], n)
             others, counts = others[best], counts[best]
-        yield pa.record_batch({"app_id": np.full(len(others), app_id), "other_app_id": others, "n_shared_players": counts})
+        app_ids = np.full(len(others), app_id)
+        yield pa.record_batch({"app_id": app_ids, "other_app_id": others, "n_shared_players": counts})
 
-    scored = (
-        tiles.mapInArrow(count_tile, "app_id bigint, others array<bigint>, counts array<int>")
-        .groupBy("app_id")
-        .applyInArrow(add_shards, "app_id bigint, other_app_id bigint, n_shared_players bigint")
-        .join(sizes, "app_id")
-        .join(sizes.toDF("other_app_id", "other_size"), "other_app_id")
-        .withColumn("jaccard", F.expr("n_shared_players / (size + other_size - n_shared_players)"))
-    )
-    ranked = first_n(scored, ["app_id"], [F.desc("jaccard"), "other_app_id"], n)
-    return ranked.select("app_id", "pos", "other_app_id", "n_shared_players", "jaccard")
+    schema = "app_id bigint, other_app_id bigint, n_shared_players bigint"
+    return partial_rows.groupBy("app_id").applyInArrow(kernel, schema)
 
 
 def _overlap_rows(tile: pa.Table) -> Batches:
@@ -131,7 +138,8 @@ def _overlap_rows(tile: pa.Table) -> Batches:
         others = np.flatnonzero(counts)
         if len(others):
             row = {"others": ids[others], "counts": counts[others]}
-            yield pa.record_batch({"app_id": [app_id], **{name: ragged_lists(row[name], [len(others)]) for name in row}})
+            lists = to_lists(ids[None, others]), to_lists(counts[None, others])
+            yield pa.record_batch([[app_id], *lists], ["app_id", "others", "counts"])
 
 
 def _add_sparse_rows(batches: Batches) -> tuple[np.ndarray, np.ndarray]:

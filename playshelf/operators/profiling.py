@@ -66,7 +66,11 @@ def matrix_size_by_threshold(playtime: DataFrame, thresholds: Sequence[int]) ->
         .groupBy("min_minutes", "app_id")
         .agg(F.sum("n_rows").alias("n_rows"), (F.min("lowest") < F.max("highest")).alias("varies"))
         .groupBy("min_minutes")
-        .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_games"), F.count_if("varies").alias("n_scalable_games"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_games"),
+            F.count_if("varies").alias("n_scalable_games"),
+        )
     )
     counts = ["n_rows", "n_pairs", "n_users", "n_games", "n_scalable_games"]
     report = local_frame(playtime.sparkSession, [(value,) for value in thresholds], "min_minutes int")

@@ -111,7 +111,9 @@ def merge_in_arrival_order(
     reached = {follower: follower.table.note("merged_until", INT64_MIN) for follower in followers}
 
     def after(microseconds: int) -> DataFrame:
-        return updates if microseconds == INT64_MIN else updates.where(F.col("arrived_at") > from_microseconds(microseconds))
+        if microseconds == INT64_MIN:
+            return updates
+        return updates.where(F.col("arrived_at") > from_microseconds(microseconds))
 
     ends = {*batch_ends(after(merged_until), since_epoch("MICROSECOND", "arrived_at"), n_batches), *reached.values()}
     for end in sorted(end for end in ends if end > merged_until):

@@ -28,7 +28,8 @@ def replay_pages(
     """
     libraries = stage(libraries)
     charts = stage(charts.withColumn("app_ids", F.slice("app_ids", 1, limits.shelf_size)))
-    on_offer = stage(listing_versions(details).where("available").selectExpr("app_id AS offer", "valid_from", "valid_to"))
+    spells = listing_versions(details).where("available")
+    on_offer = stage(spells.selectExpr("app_id AS offer", "valid_from", "valid_to"))
 
     requests = with_fetch_in_force(stage(requests), charts, [], "chart_id")
     requests = stage(with_fetch_in_force(stage(requests), libraries, ["user_id"], "library_id"))
@@ -44,5 +45,5 @@ def replay_pages(
         .selectExpr(*_REQUEST, "stack(2, 'personal', shortlist, 'popular', leaders) AS (shelf, app_ids)")
     )
     listed = numbered(shelves, "app_ids", "app_id", keep=[*_REQUEST, "shelf"])
-    is_offered = F.expr("app_id = offer AND valid_from <= requested_at AND (valid_to IS NULL OR requested_at < valid_to)")
+    is_offered = F.expr("app_id = offer AND valid_from <= requested_at AND (requested_at < valid_to) IS NOT FALSE")
     return first_n(listed.join(on_offer, is_offered, "left_semi"), ["request_id", "shelf"], ["pos"], limits.shelf_size)

@@ -1,4 +1,4 @@
-"""A sample of an exact size that doesn't depend on row order or partitioning."""
+"""Samples of an exact size that don't depend on row order or partitioning."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,13 +15,11 @@ def sample_exactly(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     order: of n rows still waiting, the next comes after an exponential time divided by n.
     """
     columns = rows.columns
-    # About twice the sample comes before this time, so the final sort sees few rows at any scale.
-    horizon = (2 * size + 200) / max(rows.count() - 2 * size - 200, 1e-9)
     earliest = (
         rows.groupBy(*columns)
         .agg(F.count("*").alias("_n_copies"))
         .withColumn("_time", exponential_draw(seed, [*columns, F.lit(0).cast("bigint")]) / F.col("_n_copies"))
-        .where(F.col("_time") < horizon)
+        .where(F.col("_time") < _horizon(rows, size))
         .orderBy("_time", *columns)
         .limit(size)
     )
@@ -34,3 +32,15 @@ def sample_exactly(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
         .limit(size)
         .select(*columns)
     )
+
+
+def sample_by_key(rows: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
+    """Like `sample_exactly` for rows with a unique `key`, which need no shuffle."""
+    time = exponential_draw(seed, [key])
+    return rows.where(time < _horizon(rows, size)).orderBy(time, key).limit(size)
+
+
+def _horizon(rows: DataFrame, size: int) -> float:
+    """A time before which about twice the sample comes, so that the final sort sees few rows at any scale."""
+    n_expected = 2 * size + 200
+    return n_expected / max(rows.count() - n_expected, 1e-9)

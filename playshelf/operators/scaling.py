@@ -44,7 +44,9 @@ class _GroupScalerParams(HasInputCol, HasOutputCol):
 class GroupScaler(Estimator, _GroupScalerParams, DefaultParamsReadable, DefaultParamsWritable):
     """Learns a mean and a deviation per group, which MLlib's `StandardScaler` cannot. Fits in a `Pipeline`."""
 
-    def __init__(self, groupCols: Sequence[str] = ("app_id",), inputCol: str = "playtime_forever", outputCol: str = "z"):
+    def __init__(
+        self, groupCols: Sequence[str] = ("app_id",), inputCol: str = "playtime_forever", outputCol: str = "z"
+    ):
         super().__init__()
         self._set(groupCols=list(groupCols), inputCol=inputCol, outputCol=outputCol)
 

@@ -18,7 +18,8 @@ def segment_by_direction(users: DataFrame, rank: int, n_segments: int, seed: int
     A vector's length says how much is known of a user, and only its direction what they like.
     `distance` is the squared distance to the mean of the segment. Zero vectors get nulls.
     """
-    unplaced = users.where(is_zero("features")).selectExpr("user_id", "NULL::int AS segment", "NULL::double AS distance")
+    zeros = users.where(is_zero("features"))
+    unplaced = zeros.selectExpr("user_id", "NULL::int AS segment", "NULL::double AS distance")
     directions = stage(
         users.where(~is_zero("features"))
         .withColumn("length", once(F.sqrt(dot("features", "features", rank))))

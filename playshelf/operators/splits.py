@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.defaults import HOLDOUT_SHARE, N_FOLDS, SEED
+from playshelf.functions.columns import once
 from playshelf.functions.hashing import bucket, falls_in_top
 from playshelf.operators.interactions import PAIR, interactions
 from playshelf.operators.scaling import GroupScaler, GroupScalerModel
@@ -16,7 +17,7 @@ from playshelf.storage.scratch import stage
 
 def mark_holdout(rows: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
     """Add `is_test`, which is true for about `share` of the pairs."""
-    return rows.withColumn("is_test", falls_in_top(share, "holdout", seed, PAIR))
+    return rows.withColumn("is_test", once(falls_in_top(share, "holdout", seed, PAIR)))
 
 
 def split_and_scale(playtime: DataFrame) -> tuple[DataFrame, GroupScalerModel]:

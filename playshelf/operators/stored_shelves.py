@@ -45,7 +45,8 @@ class StoredShelves:
         rescored = stage(self._shortlisted(renewed.where("fetch_id IS DISTINCT FROM stored_id")))
 
         came_or_went = on_offer.unionByName(self._on_offer.read()).groupBy("app_id").count().where("count = 1")
-        concerned = stored.selectExpr("user_id", "explode(shortlist) AS app_id").join(came_or_went, "app_id", "left_semi")
+        shortlisted = stored.selectExpr("user_id", "explode(shortlist) AS app_id")
+        concerned = shortlisted.join(came_or_went, "app_id", "left_semi")
         recut = stored.join(concerned, "user_id", "left_semi").join(rescored, "user_id", "left_anti")
         affected = stage(rescored.unionByName(recut))
 

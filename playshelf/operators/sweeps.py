@@ -11,10 +11,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.functions.arrow import Batches, gather, list_lengths, to_lists
+from playshelf.functions.arrow import Batches, gather, list_lengths, slices, to_lists
 from playshelf.operators import least_squares
 from playshelf.operators.least_squares import CELL_SUMS, EQUATION_SCHEMA, Cells, FitSettings
 from playshelf.operators.scoring import GameBlock, collect_block
@@ -22,8 +23,6 @@ from playshelf.storage.scratch import stage
 
 # The memory a task may spend on the equations of all games: about 67,000 games at rank 30.
 MAX_EQUATION_BYTES = 256 * 2**20
-_MIN_CELLS_PER_TASK = 50_000
-_MAX_CELLS_PER_TASK = 20_000_000
 _CELLS_PER_STEP = 500_000
 _USER_SCHEMA = "user_id bigint, features array<double>"
 
@@ -31,19 +30,16 @@ _USER_SCHEMA = "user_id bigint, features array<double>"
 class RatingMatrix:
     """Scaled rows (user_id, app_id, z), regrouped once for any number of sweeps and fits.
 
-    Each task of a sweep sends an equation per game however few cells it has. So the matrix is read in
-    only as many tasks as keep this fit's share of the cores busy, or as its size calls for.
+    Each task of a sweep sends an equation per game however few rows it has. So when several fits
+    share the cluster, each reads the matrix in correspondingly fewer tasks.
     """
 
     def __init__(self, scaled: DataFrame, concurrent_fits: int = 1):
         cells = F.collect_list(F.struct("app_id", *CELL_SUMS)).alias("cells")
         by_user = stage(least_squares.matrix_cells(scaled).groupBy("user_id").agg(cells))
-        games = stage(by_user.selectExpr("explode(cells.app_id) AS app_id").groupBy("app_id").count())
-        [n_cells] = games.agg(F.zeroifnull(F.sum("count"))).first()
-        cores = scaled.sparkSession.sparkContext.defaultParallelism // concurrent_fits
-        self.n_tasks = max(2, min(cores, n_cells // _MIN_CELLS_PER_TASK), n_cells // _MAX_CELLS_PER_TASK)
+        self.n_tasks = max(2, by_user.rdd.getNumPartitions() // concurrent_fits)
         self.by_user = by_user.coalesce(self.n_tasks)
-        self.game_ids = games.select("app_id")
+        self.game_ids = by_user.selectExpr("explode(cells.app_id) AS app_id").distinct()
 
     def cells(self) -> DataFrame:
         return self.by_user.selectExpr("user_id", "inline(cells)")
@@ -65,8 +61,11 @@ class Sweeps(ABC):
         """The user vectors that fit the current game vectors, which are those of the next sweep."""
 
     @abstractmethod
-    def sweep(self, random_users: bool = False) -> float:
-        """Set the users, by solving or at random, then solve the games. Returns the training loss."""
+    def sweep(self, random_users: bool = False, precision: DTypeLike = np.float64) -> float:
+        """Set the users, by solving or at random, then solve the games. Returns the training loss.
+
+        `precision` is that of the partial equations, which make up most of a sweep's traffic.
+        """
 
 
 def start_sweeps(
@@ -99,18 +98,19 @@ class _BroadcastSweeps(Sweeps):
 
         return self._matrix.by_user.mapInArrow(kernel, _USER_SCHEMA)
 
-    def sweep(self, random_users: bool = False) -> float:
+    def sweep(self, random_users: bool = False, precision: DTypeLike = np.float64) -> float:
         settings, shared = self._settings, self._spark.sparkContext.broadcast(tuple(self._block))
 
         def kernel(batches: Batches) -> Batches:
             ids, vectors = shared.value
             upper = np.triu_indices(settings.rank)
-            totals = np.zeros((len(ids), least_squares.equation_width(settings.rank)))
+            totals = np.zeros((len(ids), least_squares.equation_width(settings.rank)), precision)
             for user_ids, game_nos, cells, lengths in _libraries(batches, ids, settings):
                 if random_users:
                     users = _random_directions(user_ids, settings)
                 else:
                     users = least_squares.solve_runs(vectors, game_nos, cells, lengths)
+                users = users.astype(precision)
                 user_nos = np.repeat(np.arange(len(users)), lengths)
                 counting = np.flatnonzero(users.any(axis=1)[user_nos] | (cells.target > 0))
                 by_game = counting[np.argsort(game_nos[counting], kind="stable")]
@@ -118,12 +118,12 @@ class _BroadcastSweeps(Sweeps):
                 totals += least_squares.equations(users, user_nos[by_game], cells.at(by_game), n_cells)
                 # Every game's equation takes these users' share of G, which saves a pass over them.
                 totals[:, : len(upper[0])] += (users.T @ users)[upper]
-            yield least_squares.equation_batch(ids, totals)
+            yield from slices([least_squares.equation_batch(ids, totals)], 256)
 
         partials = self._matrix.by_user.mapInArrow(kernel, EQUATION_SCHEMA)
         no_gram = np.zeros((settings.rank, settings.rank))
         n_solvers = min(self._matrix.n_tasks, len(self._block.ids) + 1)
-        solved = least_squares.solve_equations(partials, no_gram, n_solvers).toArrow()
+        solved = least_squares.solve_equations(partials, no_gram, precision, n_solvers).toArrow()
         shared.destroy()
         self._block = GameBlock.from_arrow(solved.rename_columns({"id": "app_id"}), settings.rank)
         return float(solved["loss"].to_numpy().sum())
@@ -140,9 +140,9 @@ class _JoinSweeps(Sweeps):
     def users(self) -> DataFrame:
         return least_squares.solve_by_join(self._matrix.cells(), "user_id", self._games, self._settings).drop("loss")
 
-    def sweep(self, random_users: bool = False) -> float:
+    def sweep(self, random_users: bool = False, precision: DTypeLike = np.float64) -> float:
         users = stage(self._random_users() if random_users else self.users())
-        solved = stage(least_squares.solve_by_join(self._matrix.cells(), "app_id", users, self._settings))
+        solved = stage(least_squares.solve_by_join(self._matrix.cells(), "app_id", users, self._settings, precision))
         self._games = solved.drop("loss")
         return solved.agg(F.sum("loss")).first()[0] or 0.0
 

@@ -29,7 +29,8 @@ def with_previous(
         .select(*minute, F.last("_last", ignorenulls=True).over(_earlier(keys, ["_minute"])).alias("_carried"))
     )
     same_minute = F.last(value, ignorenulls=True).over(_earlier(minute, [time, *tie_break]))
-    return rows.join(carried, minute).withColumn(output, F.coalesce(same_minute, "_carried")).drop("_minute", "_carried")
+    previous = F.coalesce(same_minute, "_carried")
+    return rows.join(carried, minute).withColumn(output, previous).drop("_minute", "_carried")
 
 
 def with_earlier_sums(
@@ -41,7 +42,8 @@ def with_earlier_sums(
     carried = (
         rows.groupBy(*minute)
         .agg(*(F.sum(name).alias(name) for name in values))
-        .select(*minute, F.struct(*(F.sum(name).over(earlier_minutes).alias(name) for name in values)).alias("_carried"))
+        .withColumns({name: F.sum(name).over(earlier_minutes) for name in values})
+        .select(*minute, F.struct(*values).alias("_carried"))
     )
     sums = {name: F.zeroifnull(f"_carried.{name}") + F.zeroifnull(F.sum(name).over(same_minute)) for name in values}
     return rows.join(carried, minute).withColumns(sums).drop("_minute", "_carried")

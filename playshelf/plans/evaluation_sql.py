@@ -24,12 +24,15 @@ ERRORS_BY_GAME = f"""
 
 _NOT_CRAWLED = "NOT EXISTS (FROM playtime p WHERE p.user_id = u.user_id AND p.app_id = g.app_id)"
 LATER_PLAY_QUALITY = f"""
-    WITH relevant AS (SELECT DISTINCT user_id, app_id FROM ({inputs.COUNTED_SESSIONS}) ANTI JOIN playtime USING (user_id, app_id)),
-    judged AS (FROM (SELECT user_id, count(*) AS n FROM relevant GROUP BY ALL) JOIN ({inputs.USER_VECTORS}) USING (user_id)),
-    hits AS (FROM ({inputs.best_games("FROM judged", 100, _NOT_CRAWLED)}) JOIN relevant USING (user_id, app_id)),
+    WITH relevant AS (
+        SELECT DISTINCT user_id, app_id FROM ({inputs.COUNTED_SESSIONS}) ANTI JOIN playtime USING (user_id, app_id)),
+    evaluated AS (
+        FROM (SELECT user_id, count(*) AS n FROM relevant GROUP BY ALL) JOIN ({inputs.USER_VECTORS}) USING (user_id)),
+    hits AS (FROM ({inputs.best_games("FROM evaluated", 100, _NOT_CRAWLED)}) JOIN relevant USING (user_id, app_id)),
     per_user AS (
         SELECT k, j.user_id, n, count(pos) AS n_hits, coalesce(sum(1 / log2(pos + 1)), 0) AS gain
-        FROM (SELECT *, unnest([10, 20, 100]) AS k FROM judged) j LEFT JOIN hits h ON j.user_id = h.user_id AND pos <= k
+        FROM (SELECT *, unnest([10, 20, 100]) AS k FROM evaluated) j
+        LEFT JOIN hits h ON j.user_id = h.user_id AND pos <= k
         GROUP BY ALL)
     SELECT k, count(user_id) AS n_users, avg(n_hits / k) AS precision_at_k, avg(n_hits / n) AS recall_at_k,
            avg(gain / list_sum([1 / log2(place + 1) FOR place IN generate_series(1, least(k, n))])) AS ndcg_at_k
@@ -48,7 +51,9 @@ _SURVIVOR_JOINS = " ".join(
     for name, rows in _SURVIVORS.items()
 )
 FUNNEL = f"""
-    SELECT user_id, CASE WHEN features IS NULL THEN 'none' WHEN {inputs.IS_NONZERO} THEN 'usable' ELSE 'zero' END AS vector_state,
+    SELECT user_id,
+           CASE WHEN features IS NULL THEN 'none' WHEN {inputs.IS_NONZERO} THEN 'usable'
+                ELSE 'zero' END AS vector_state,
            {", ".join(f"coalesce({name}, 0)::INT AS {name}" for name in _SURVIVORS)}
     FROM ({inputs.REQUESTERS}) LEFT JOIN ({inputs.USER_VECTORS}) USING (user_id) {_SURVIVOR_JOINS}"""
 

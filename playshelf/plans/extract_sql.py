@@ -4,7 +4,7 @@ from playshelf.plans.inputs_sql import INT32, OFFSET, PLAYED
 
 EXTRACTED_ROWS = PLAYED
 
-JUDGED_LINES = rf"""
+CLASSIFIED_LINES = rf"""
     SELECT *, regexp_replace(line, '\r$', '') AS text,
            [trim(field, ' ') FOR field IN string_split(text, e'\t')] AS fields,
            [try_cast(field AS BIGINT) FOR field IN fields] AS numbers,
@@ -19,7 +19,8 @@ JUDGED_LINES = rf"""
 LOADED_ROWS = f"""
     SELECT numbers[1] AS user_id, (numbers[1] - {OFFSET})::INT AS user_idx, numbers[2] AS app_id,
            numbers[3]::INT AS playtime_forever
-    FROM ({JUDGED_LINES}) WHERE verdict = 'good'"""
+    FROM ({CLASSIFIED_LINES}) WHERE verdict = 'good'"""
 
 QUARANTINED_LINES = f"""
-    SELECT file_name, line_no, verdict AS reason, line FROM ({JUDGED_LINES}) WHERE verdict NOT IN ('good', 'skipped')"""
+    SELECT file_name, line_no, verdict AS reason, line
+    FROM ({CLASSIFIED_LINES}) WHERE verdict NOT IN ('good', 'skipped')"""

@@ -9,7 +9,9 @@ CATALOG = f"""
     FROM (SELECT DISTINCT app_id FROM detail_responses) asked
     LEFT JOIN ({inputs.ON_OFFER}) offer ON asked.app_id = offer.app_id"""
 
-CHARTS = f"SELECT fetch_id, pos, app_id, rank() OVER ({inputs.NEWEST_FIRST}) = 1 AS is_current FROM ({inputs.CHART_ENTRIES})"
+CHARTS = f"""
+    SELECT fetch_id, pos, app_id, rank() OVER ({inputs.NEWEST_FIRST}) = 1 AS is_current
+    FROM ({inputs.CHART_ENTRIES})"""
 
 REQUEST_STATUSES = f"SELECT request_id, status, user_id, user_idx FROM ({inputs.PARSED_REQUESTS})"
 

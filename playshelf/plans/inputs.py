@@ -17,7 +17,9 @@ from playshelf.operators.shelves import personal_shelves
 from playshelf.operators.splits import mark_holdout, tuning_shards
 from playshelf.sources.requests import requesting_users
 from playshelf.sources.responses import parse_charts, parse_details, parse_libraries, readable
-from playshelf.sources.tables import read_spread, read_table
+from playshelf.sources.tables import read_spread, read_table, stream_table, tables_fingerprint
+from playshelf.storage.folders import Folder
+from playshelf.storage.models import ModelStore
 from playshelf.storage.scratch import stage
 
 
@@ -34,6 +36,12 @@ class Inputs:
     def spread(self, name: str) -> DataFrame:
         return read_spread(self.spark, self.data_dir, name)
 
+    def stream(self, name: str) -> DataFrame:
+        return stream_table(self.spark, self.data_dir, name)
+
+    def fingerprint(self, names: list[str], *settings) -> str:
+        return tables_fingerprint(self.spark, self.data_dir, names, *settings)
+
     def interactions(self) -> DataFrame:
         return interactions(self.spread("playtime"))
 
@@ -62,6 +70,10 @@ class Inputs:
         users = self.spread("user_factors") if spread else self.table("user_factors")
         return FactorModel.from_compact(users, self.table("game_factors"))
 
+    def serving_model(self, model_dir: str | None) -> FactorModel:
+        """The model saved in `model_dir`, or else the deployed one."""
+        return self.deployed_model() if model_dir is None else ModelStore(Folder(self.spark, model_dir)).load()
+
     def requesters(self) -> DataFrame:
         return requesting_users(self.table("page_requests"))
 

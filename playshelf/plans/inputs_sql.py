@@ -43,7 +43,9 @@ def predicted(rows: str) -> str:
 
 def first_n(rows: str, keys: str, order: str, n: int, columns: str = "*") -> str:
     partition = f"PARTITION BY {keys}" if keys else ""
-    return f"FROM (SELECT {columns}, row_number() OVER ({partition} ORDER BY {order})::INT AS pos FROM ({rows}) r) WHERE pos <= {n}"
+    return f"""
+        FROM (SELECT {columns}, row_number() OVER ({partition} ORDER BY {order})::INT AS pos FROM ({rows}) r)
+        WHERE pos <= {n}"""
 
 
 PLAYED = "SELECT user_id, app_id, playtime_forever FROM playtime WHERE playtime_forever >= 5"
@@ -102,7 +104,9 @@ CHART_ENTRIES = f"""
 
 
 def libraries(condition: str = "true") -> str:
-    return f"FROM ({LIBRARY_ANSWERS}) WHERE {condition} QUALIFY row_number() OVER (PARTITION BY user_id {NEWEST_FIRST}) = 1"
+    return f"""
+        FROM ({LIBRARY_ANSWERS}) WHERE {condition}
+        QUALIFY row_number() OVER (PARTITION BY user_id {NEWEST_FIRST}) = 1"""
 
 
 def on_offer(condition: str = "true") -> str:

@@ -14,7 +14,6 @@ from playshelf.operators.readings import CurrentPlaytime, RunningGameStats, batc
 from playshelf.operators.stored_shelves import StoredShelves
 from playshelf.plans.inputs import Inputs
 from playshelf.sources.responses import readable
-from playshelf.sources.tables import tables_fingerprint
 from playshelf.storage.runs import output_folder, resumable_folder
 from playshelf.storage.scratch import stage
 
@@ -26,7 +25,8 @@ def playtime_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Run again with the same `output_dir`, it merges only the updates that have arrived since.
     """
-    inputs, inputs_id = Inputs(spark, data_dir), tables_fingerprint(spark, data_dir, _READING_TABLES)
+    inputs = Inputs(spark, data_dir)
+    inputs_id = inputs.fingerprint(_READING_TABLES)
     with resumable_folder(spark, "playtime_upsert", inputs_id, output_dir) as out:
         current = CurrentPlaytime(out / "playtime")
         if not current.table.exists():
@@ -39,7 +39,8 @@ def game_stats_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
     """Keep the per-game statistics current as readings are added, changed and removed."""
-    inputs, inputs_id = Inputs(spark, data_dir), tables_fingerprint(spark, data_dir, _READING_TABLES)
+    inputs = Inputs(spark, data_dir)
+    inputs_id = inputs.fingerprint(_READING_TABLES)
     with resumable_folder(spark, "game_stats_refresh", inputs_id, output_dir) as out:
         current, stats = CurrentPlaytime(out / "counted_readings"), RunningGameStats(out / "game_stats")
         if not stats.table.exists():
@@ -59,8 +60,9 @@ def catalog_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Answers are merged in ranges of their fetch id, which is not their order in time.
     """
-    inputs_id = tables_fingerprint(spark, data_dir, ["detail_responses"])
-    answers = stage(readable(Inputs(spark, data_dir).detail_answers()))
+    inputs = Inputs(spark, data_dir)
+    inputs_id = inputs.fingerprint(["detail_responses"])
+    answers = stage(readable(inputs.detail_answers()))
     fetch_id = F.col("fetch_id")
     with resumable_folder(spark, "catalog_history", inputs_id, output_dir) as out:
         history = CatalogHistory(out)

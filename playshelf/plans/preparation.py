@@ -12,7 +12,7 @@ from playshelf.operators.scaling import GroupScaler, group_stats, in_minutes
 from playshelf.operators.splits import mark_holdout, tuning_shards
 from playshelf.plans.inputs import Inputs
 from playshelf.storage.models import ScalerStore
-from playshelf.storage.runs import output_folder
+from playshelf.storage.runs import output_folder, resumable_folder
 from playshelf.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -35,11 +35,17 @@ def compact_user_ids(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def dense_user_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Number the crawled users without gaps, then extend the stored index by those of the updates."""
+    """Number the crawled users without gaps, then extend the stored index by those of the updates.
+
+    An index that `output_dir` already holds is only extended, so a user's number never changes.
+    """
     inputs = Inputs(spark, data_dir)
-    index = Table(output_folder(spark, "dense_user_index", data_dir, output_dir) / "user_index")
-    build_user_index(index, inputs.table("playtime"))
-    extend_user_index(index, inputs.table("playtime_updates"))
+    inputs_id = inputs.fingerprint(["playtime", "playtime_updates"])
+    with resumable_folder(spark, "dense_user_index", inputs_id, output_dir) as out:
+        index = Table(out / "user_index")
+        if not index.exists():
+            build_user_index(index, inputs.table("playtime"))
+        extend_user_index(index, inputs.table("playtime_updates"))
     return index.read()
 
 
@@ -79,4 +85,5 @@ def holdout_scaling(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def fold_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale each tuning shard with the statistics of its own training rows."""
-    return Inputs(spark, data_dir).scaled_shards().select("fold", "is_val", "user_id", "app_id", "playtime_forever", "z")
+    scaled = Inputs(spark, data_dir).scaled_shards()
+    return scaled.select("fold", "is_val", "user_id", "app_id", "playtime_forever", "z")

@@ -14,7 +14,8 @@ ROWS_BY_CAUSE = f"""
     repeats AS (
         SELECT app_id, count(*) AS n_users, count(*) FILTER (n > 1) AS n_repeated_users,
                count(*) FILTER (n_values > 1) AS n_conflicting_users
-        FROM (SELECT app_id, user_id, count(*) AS n, count(DISTINCT playtime_forever) AS n_values FROM playtime GROUP BY ALL)
+        FROM (SELECT app_id, user_id, count(*) AS n, count(DISTINCT playtime_forever) AS n_values
+              FROM playtime GROUP BY ALL)
         GROUP BY ALL)
     FROM causes JOIN repeats USING (app_id)"""
 
@@ -22,7 +23,9 @@ COLD_START_OUTCOMES = f"""
     WITH sides AS (
         SELECT 'holdout' AS evaluation, user_id, app_id, playtime_forever, is_test FROM ({HOLDOUT})
         UNION ALL SELECT 'fold_' || fold, user_id, app_id, playtime_forever, is_val FROM ({SHARDS})),
-    games AS (SELECT evaluation, app_id, count(DISTINCT playtime_forever) AS n_values FROM sides WHERE NOT is_test GROUP BY ALL),
+    games AS (
+        SELECT evaluation, app_id, count(DISTINCT playtime_forever) AS n_values
+        FROM sides WHERE NOT is_test GROUP BY ALL),
     users AS (
         SELECT DISTINCT evaluation, user_id, true AS is_trained
         FROM sides JOIN games USING (evaluation, app_id) WHERE NOT is_test AND n_values > 1),
@@ -30,7 +33,8 @@ COLD_START_OUTCOMES = f"""
         SELECT evaluation, user_id,
                CASE WHEN n_values IS NULL THEN 'unseen_game' WHEN n_values < 2 THEN 'no_deviation'
                     WHEN is_trained THEN 'scored' ELSE 'unseen_user' END AS outcome
-        FROM sides LEFT JOIN games USING (evaluation, app_id) LEFT JOIN users USING (evaluation, user_id) WHERE is_test),
+        FROM sides LEFT JOIN games USING (evaluation, app_id) LEFT JOIN users USING (evaluation, user_id)
+        WHERE is_test),
     labels AS (
         SELECT evaluation, unnest(['unseen_game', 'no_deviation', 'unseen_user', 'scored']) AS outcome
         FROM unnest(['holdout', 'fold_0', 'fold_1', 'fold_2']) names(evaluation))

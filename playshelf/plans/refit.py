@@ -6,7 +6,6 @@ from playshelf.functions.arrow import local_frame
 from playshelf.operators.factorization import fold_in_games, fold_in_users, refit, sweep_to_model, warm_sweeps
 from playshelf.operators.sweeps import RatingMatrix
 from playshelf.plans.inputs import Inputs
-from playshelf.sources.tables import tables_fingerprint
 from playshelf.storage.models import ModelStore
 from playshelf.storage.runs import output_folder, resumable_folder
 from playshelf.storage.scratch import scratch_scope
@@ -29,7 +28,7 @@ def refit_until_converged(
     The game vectors are committed with the losses after each sweep, and a stopped run goes on from there.
     """
     inputs = Inputs(spark, data_dir)
-    inputs_id = tables_fingerprint(spark, data_dir, ["playtime", "game_factors"], tolerance, max_sweeps)
+    inputs_id = inputs.fingerprint(["playtime", "game_factors"], tolerance, max_sweeps)
 
     def has_converged(losses: list[float]) -> bool:
         return len(losses) > 1 and losses[-2] - losses[-1] <= tolerance * losses[-2]

@@ -1,11 +1,13 @@
 """Serving as batch jobs: candidates, shortlists and finished pages for any number of users."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.defaults import N_CANDIDATES, RANK, SHELF_SIZE, SHORTLIST_SIZE, STALE_BEFORE
+from playshelf.functions.arrow import local_frame
 from playshelf.functions.times import moment
 from playshelf.functions.vectors import is_zero
 from playshelf.operators import shelves
@@ -19,16 +21,15 @@ from playshelf.operators.scoring import top_games
 from playshelf.plans.inputs import Inputs
 from playshelf.plans.training import train_and_save
 from playshelf.sources.delimited import TsvExport
-from playshelf.sources.requests import invalid_requests, valid_requests
+from playshelf.sources.requests import invalid_requests, requesting_users, valid_requests
 from playshelf.sources.responses import readable
-from playshelf.sources.tables import tables_fingerprint
-from playshelf.storage.folders import Folder
 from playshelf.storage.models import ModelStore
 from playshelf.storage.runs import output_folder, resumable_folder
 from playshelf.storage.scratch import stage
 from playshelf.storage.tables import Table
 
 _PAGE_TABLES = ["page_requests", "library_responses", "detail_responses", "chart_responses"]
+_FEED_COLUMNS = ["user_id", "shelf", "pos", "grid_row", "grid_col", "app_id", *shelves.DETAILS]
 
 
 def recommendation_feed(
@@ -45,11 +46,19 @@ def recommendation_feed(
     `model_dir` names a saved model to serve instead of the data folder's factor tables.
     """
     inputs, out = Inputs(spark, data_dir), output_folder(spark, "recommendation_feed", data_dir, output_dir)
-    model = inputs.deployed_model() if model_dir is None else ModelStore(Folder(spark, model_dir)).load()
+    limits = shelves.ShelfLimits(n_candidates, shortlist_size, shelf_size)
     Table(out / "invalid_requests").replace(invalid_requests(inputs.table("page_requests")))
-    feed = shelves.with_grid(_pages(inputs, model, shelves.ShelfLimits(n_candidates, shortlist_size, shelf_size)))
-    columns = ["user_id", "shelf", "pos", "grid_row", "grid_col", "app_id", *shelves.DETAILS]
-    return Table(out / "feed").replace(feed.select(*columns))
+    pages = _pages(inputs, inputs.requesters(), inputs.serving_model(model_dir), limits)
+    return Table(out / "feed").replace(shelves.with_grid(pages).select(*_FEED_COLUMNS))
+
+
+def pages_for_ids(
+    spark: SparkSession, data_dir: str, typed_ids: Sequence[str], model_dir: str | None = None
+) -> DataFrame:
+    """Show the pages of a few users, given by their ids as they would be typed into the form."""
+    inputs, users = Inputs(spark, data_dir), requesting_users(local_frame(spark, zip(typed_ids), "raw_id string"))
+    pages = _pages(inputs, users, inputs.serving_model(model_dir), shelves.DEFAULT_LIMITS)
+    return shelves.with_grid(pages).select(*_FEED_COLUMNS).orderBy("user_id", "shelf", "pos")
 
 
 def train_and_serve(spark: SparkSession, data_dir: str, output_dir: str | None = None, rank: int = RANK) -> DataFrame:
@@ -58,9 +67,9 @@ def train_and_serve(spark: SparkSession, data_dir: str, output_dir: str | None =
     Each stage's commit notes what it was made from, and a stage whose inputs still match is skipped.
     """
     inputs = Inputs(spark, data_dir)
-    export_id = tables_fingerprint(spark, data_dir, ["playtime"])
+    export_id = inputs.fingerprint(["playtime"])
     model_id = f"{export_id}-{rank}"
-    feed_id = tables_fingerprint(spark, data_dir, _PAGE_TABLES, model_id)
+    feed_id = inputs.fingerprint(_PAGE_TABLES, model_id)
     with resumable_folder(spark, "train_and_serve", feed_id, output_dir) as out:
         export, store, feed = TsvExport(out / "export"), ModelStore(out / "model"), Table(out / "feed")
         if export.note("made_from") != export_id:
@@ -68,7 +77,7 @@ def train_and_serve(spark: SparkSession, data_dir: str, output_dir: str | None =
         if store.note("made_from") != model_id:
             train_and_save(export.read(), out, FitSettings(rank), made_from=model_id)
         if feed.note("made_from") != feed_id:
-            pages = _pages(inputs, store.load(), shelves.DEFAULT_LIMITS)
+            pages = _pages(inputs, inputs.requesters(), store.load(), shelves.DEFAULT_LIMITS)
             feed.replace(pages.select("user_id", "shelf", "pos", "app_id", "score", "name"), made_from=feed_id)
     return feed.read()
 
@@ -144,8 +153,8 @@ def replayed_pages(inputs: Inputs) -> DataFrame:
     return replay_pages(requests, inputs.deployed_model(), *map(readable, answers))
 
 
-def _pages(inputs: Inputs, model: FactorModel, limits: shelves.ShelfLimits) -> DataFrame:
-    users, catalog = inputs.requesters(), stage(inputs.catalog())
+def _pages(inputs: Inputs, users: DataFrame, model: FactorModel, limits: shelves.ShelfLimits) -> DataFrame:
+    catalog = stage(inputs.catalog())
     personal = shelves.personal_shelves(users, model, inputs.libraries(), catalog, limits)
     popular = shelves.popular_shelf(inputs.chart(), catalog, limits.shelf_size)
     return shelves.with_details(shelves.pages(users, personal, popular), catalog)

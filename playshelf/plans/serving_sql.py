@@ -21,7 +21,8 @@ DETAILS_TO_FETCH = f"""
            'https://store.example/api/appdetails?appids=' || app_id AS details_url
     FROM (SELECT app_id, count(*) AS n_users FROM ({inputs.SHORTLISTS}) GROUP BY ALL)
     FULL JOIN (FROM ({inputs.CHART}) WHERE pos <= 10) USING (app_id)
-    LEFT JOIN (SELECT app_id, max(fetched_at) AS last_read_at FROM ({inputs.DETAIL_ANSWERS}) GROUP BY ALL) USING (app_id)
+    LEFT JOIN (SELECT app_id, max(fetched_at) AS last_read_at FROM ({inputs.DETAIL_ANSWERS}) GROUP BY ALL)
+        USING (app_id)
     WHERE last_read_at IS NULL OR last_read_at < TIMESTAMP '2024-03-01'"""
 
 _REFILL_ORDER = f"""
@@ -32,7 +33,8 @@ _REFILL_ORDER = f"""
     SEMI JOIN ({inputs.ON_OFFER}) USING (app_id) ANTI JOIN ({inputs.OWNED}) USING (user_id, app_id)
     QUALIFY row_number() OVER (PARTITION BY user_id, app_id ORDER BY source DESC) = 1"""
 REFILLED_SHELVES = f"""
-    SELECT user_id, pos, app_id, source FROM ({inputs.first_n(_REFILL_ORDER, "user_id", "source DESC, place, app_id", 10)})"""
+    SELECT user_id, pos, app_id, source
+    FROM ({inputs.first_n(_REFILL_ORDER, "user_id", "source DESC, place, app_id", 10)})"""
 
 REASONS = f"""
     WITH directed AS (FROM game_factors WHERE {inputs.IS_NONZERO}), shelves AS ({inputs.PERSONAL_SHELVES}),

@@ -113,7 +113,8 @@ def available_chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each available game's banner, its store page and the address of its details."""
-    return Inputs(spark, data_dir).catalog().where("available").select("app_id", "banner_url", "store_url", details_link())
+    available = Inputs(spark, data_dir).catalog().where("available")
+    return available.select("app_id", "banner_url", "store_url", details_link())
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> tuple[GroupScalerModel, DataFrame]:

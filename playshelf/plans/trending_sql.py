@@ -6,7 +6,8 @@ _TOTALS = f"""
     SELECT app_id, sum(minutes_played)::BIGINT AS total_minutes, count(DISTINCT user_id) AS n_players
     FROM ({COUNTED_SESSIONS}) WHERE started_at >= TIMESTAMP '2024-03-11' AND started_at < TIMESTAMP '2024-03-25'
     GROUP BY ALL"""
-OWN_CHART = f"SELECT pos, app_id, total_minutes, n_players FROM ({first_n(_TOTALS, '', 'total_minutes DESC, app_id', 100)})"
+OWN_CHART = f"""
+    SELECT pos, app_id, total_minutes, n_players FROM ({first_n(_TOTALS, "", "total_minutes DESC, app_id", 100)})"""
 
 OWN_POPULAR_SHELF = f"""
     SELECT pos, chart_pos, {GRID}, app_id, name, banner_url, store_url

@@ -12,7 +12,6 @@ from playshelf.operators.metrics import FitQuality, mean_of_folds
 from playshelf.operators.scaling import scale_by_training
 from playshelf.operators.search import best_settings, is_best, validate_settings
 from playshelf.plans.inputs import Inputs
-from playshelf.sources.tables import tables_fingerprint
 from playshelf.storage.runs import resumable_folder
 from playshelf.storage.scratch import scratch_scope
 from playshelf.storage.tables import Table
@@ -31,9 +30,10 @@ def rank_grid_search(
     Each fit sees only its own shard, which makes the search cheap but its errors pessimistic;
     `kfold_cross_validation` estimates the final model's error. A stopped search keeps its finished fits.
     """
-    inputs_id = tables_fingerprint(spark, data_dir, ["playtime"], n_folds, solver.__name__)
+    inputs = Inputs(spark, data_dir)
+    inputs_id = inputs.fingerprint(["playtime"], n_folds, solver.__name__)
     with resumable_folder(spark, "rank_grid_search", inputs_id, output_dir) as out, scratch_scope(spark):
-        scaled = Inputs(spark, data_dir).scaled_shards(n_folds)
+        scaled = inputs.scaled_shards(n_folds)
         shards = {fold: scaled.where(F.col("fold") == fold) for fold in range(n_folds)}
         fits = validate_settings(shards, [FitSettings(rank) for rank in ranks], out / "fits" / inputs_id, solver)
         mean_rmse = mean_of_folds("rmse", Window.partitionBy("als_rank")).alias("mean_rmse")
@@ -58,9 +58,10 @@ def kfold_cross_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rank: int = RANK, n_folds: int = N_FOLDS
 ) -> DataFrame:
     """Estimate the final model's error: validate on each fold after training on all the others."""
-    inputs_id = tables_fingerprint(spark, data_dir, ["playtime"], n_folds)
+    inputs = Inputs(spark, data_dir)
+    inputs_id = inputs.fingerprint(["playtime"], n_folds)
     with resumable_folder(spark, "kfold_cross_validation", inputs_id, output_dir) as out, scratch_scope(spark):
-        rows = Inputs(spark, data_dir).shards(n_folds)
+        rows = inputs.shards(n_folds)
         folds = {
             fold: scale_by_training(rows.withColumn("is_val", F.col("fold") == fold), ~F.col("is_val"))
             for fold in range(n_folds)
@@ -79,9 +80,10 @@ def regularization_search(
     rank: int = RANK,
 ) -> DataFrame:
     """Tune regularization and the confidence weight alpha on one split of all tuning rows."""
-    inputs_id = tables_fingerprint(spark, data_dir, ["playtime"])
+    inputs = Inputs(spark, data_dir)
+    inputs_id = inputs.fingerprint(["playtime"])
     with resumable_folder(spark, "regularization_search", inputs_id, output_dir) as out, scratch_scope(spark):
-        scaled = Inputs(spark, data_dir).scaled_shards(n_folds=1)
+        scaled = inputs.scaled_shards(n_folds=1)
         grid = [FitSettings(rank, reg_param, alpha) for reg_param in reg_params for alpha in alphas]
         fits = validate_settings({0: scaled}, grid, out / "fits" / inputs_id)
         results = fits.selectExpr("reg_param", "int(alpha) AS alpha", "n_scored", "zero_rmse", "rmse", "train_ratio")

@@ -16,14 +16,19 @@ MISSING_VALUES = ("", "NULL", "\\N")
 
 _THREE_INTEGERS = r"\A *-?[0-9]+ *\t *-?[0-9]+ *\t *-?[0-9]+ *\z"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_MIN_LINES_PER_PIECE = 100_000
+_MAX_LINES_PER_PIECE = 4_000_000
 
 
-def restore_files(archive: DataFrame, folder: Folder, lines_per_piece: int = 4_000_000) -> None:
+def restore_files(archive: DataFrame, folder: Folder, lines_per_piece: int | None = None) -> None:
     """Write archived lines (file_name, line_no, line) back to text files, in their order.
 
-    Each file goes to `file_name=<name>/piece=0/`. A longer one continues in further pieces, so that
-    no task has to write a very large file alone.
+    Each file goes to `file_name=<name>/piece=0/`. A very long one continues in further pieces, so
+    that no task has to write it alone.
     """
+    if lines_per_piece is None:
+        per_core = archive.count() // folder.spark.sparkContext.defaultParallelism
+        lines_per_piece = min(max(per_core, _MIN_LINES_PER_PIECE), _MAX_LINES_PER_PIECE)
     # Text readers drop a byte order mark at the start of a file; a second one keeps the line intact.
     loses_mark = F.col("line").startswith(_BYTE_ORDER_MARK) & (F.col("line_no") - 1 == F.col("piece") * lines_per_piece)
     (
@@ -66,7 +71,7 @@ def _lines(folder: Folder, reader) -> DataFrame:
     return reader.load(folder.path).selectExpr(f"{file_name} AS file_name", "value AS line")
 
 
-def judge_lines(lines: DataFrame, id_offset: int = USER_ID_OFFSET) -> DataFrame:
+def classify_lines(lines: DataFrame, id_offset: int = USER_ID_OFFSET) -> DataFrame:
     """Add a `verdict` to every line, and the typed values if it is 'good'.
 
     Empty lines and headers are 'skipped'. Any other verdict is the first thing wrong with the line:
@@ -98,19 +103,19 @@ def judge_lines(lines: DataFrame, id_offset: int = USER_ID_OFFSET) -> DataFrame:
     )
 
 
-def good_rows(judged: DataFrame) -> DataFrame:
-    return judged.where("verdict = 'good'").select("user_id", "user_idx", "app_id", "playtime_forever")
+def good_rows(classified: DataFrame) -> DataFrame:
+    return classified.where("verdict = 'good'").select("user_id", "user_idx", "app_id", "playtime_forever")
 
 
-def bad_lines(judged: DataFrame) -> DataFrame:
+def bad_lines(classified: DataFrame) -> DataFrame:
     """The lines that can't be loaded, unchanged, with their place as far as it is known and the reason."""
-    place = [name for name in ("file_name", "line_no") if name in judged.columns]
-    return judged.where("verdict NOT IN ('good', 'skipped')").selectExpr(*place, "verdict AS reason", "line")
+    place = [name for name in ("file_name", "line_no") if name in classified.columns]
+    return classified.where("verdict NOT IN ('good', 'skipped')").selectExpr(*place, "verdict AS reason", "line")
 
 
-def file_audit(judged: DataFrame) -> DataFrame:
+def file_audit(classified: DataFrame) -> DataFrame:
     """Per file: how many lines were skipped, loaded and quarantined, and the minutes loaded."""
-    return judged.groupBy("file_name").agg(
+    return classified.groupBy("file_name").agg(
         F.expr("count_if(verdict = 'skipped')").alias("n_skipped"),
         F.expr("count_if(verdict = 'good')").alias("n_good"),
         F.expr("count_if(verdict NOT IN ('good', 'skipped'))").alias("n_quarantined"),

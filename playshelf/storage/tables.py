@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from playshelf.storage.folders import Folder
 
+_FAN_IN = 16
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -79,8 +81,14 @@ class Table(CommittedFolder):
         return self._read(self._add(rows, [], notes))
 
     def append(self, rows: DataFrame, **notes) -> None:
+        """Add rows. Every `_FAN_IN` parts of one generation are rewritten as one, so their number stays small."""
         previous = self.latest()
-        self._add(rows, previous.parts if previous else [], notes)
+        n_writes = previous.notes.get("n_writes", 1) + 1 if previous else 1
+        commit = self._add(rows, previous.parts if previous else [], {**notes, "n_writes": n_writes})
+        while n_writes % _FAN_IN == 0:
+            newest = Commit(commit.version, commit.parts[-_FAN_IN:], commit.notes)
+            commit = self._add(self._read(newest), commit.parts[:-_FAN_IN], commit.notes)
+            n_writes //= _FAN_IN
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits don't change the returned DataFrame."""

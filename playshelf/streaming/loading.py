@@ -7,9 +7,10 @@ from playshelf.defaults import MIN_MINUTES
 from playshelf.operators.charts import counted_sessions
 from playshelf.operators.interactions import PAIR
 from playshelf.operators.libraries import current_libraries
+from playshelf.plans.inputs import Inputs
 from playshelf.sources import export_files
 from playshelf.sources.responses import parse_libraries, readable, unreadable
-from playshelf.sources.tables import MAX_BYTES_PER_BATCH, read_table, stream_table, tables_fingerprint
+from playshelf.sources.tables import MAX_BYTES_PER_BATCH
 from playshelf.storage.folders import Folder
 from playshelf.storage.runs import output_folder, resumable_folder
 from playshelf.storage.tables import KeyedTable, Table
@@ -23,13 +24,13 @@ def stream_export_folder(
     out = output_folder(spark, "stream_export_folder", files_dir, output_dir)
     audit = Table(out / "audit")
 
-    def load(judged: DataFrame, batch_id: int) -> None:
-        append_once(Table(out / "playtime"), export_files.good_rows(judged), batch_id)
-        append_once(Table(out / "quarantine"), export_files.bad_lines(judged), batch_id)
-        append_once(audit, export_files.file_audit(judged), batch_id)
+    def load(classified: DataFrame, batch_id: int) -> None:
+        append_once(Table(out / "playtime"), export_files.good_rows(classified), batch_id)
+        append_once(Table(out / "quarantine"), export_files.bad_lines(classified), batch_id)
+        append_once(audit, export_files.file_audit(classified), batch_id)
 
-    judged = export_files.judge_lines(export_files.stream_lines(Folder(spark, files_dir), MAX_BYTES_PER_BATCH))
-    run_stream(judged.withColumn("line", F.expr("if(verdict = 'good', NULL, line)")), out, load, interval)
+    classified = export_files.classify_lines(export_files.stream_lines(Folder(spark, files_dir), MAX_BYTES_PER_BATCH))
+    run_stream(classified.withColumn("line", F.expr("if(verdict = 'good', NULL, line)")), out, load, interval)
     # The pieces of a very long file may have come in different batches.
     counts = audit.read()
     return counts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
@@ -37,9 +38,10 @@ def stream_export_folder(
 
 def stream_export_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the archived export into a landing folder and stream it in, with an audit row per file."""
-    inputs_id = tables_fingerprint(spark, data_dir, ["export_lines"])
+    inputs = Inputs(spark, data_dir)
+    inputs_id = inputs.fingerprint(["export_lines"])
     with resumable_folder(spark, "stream_export_load", inputs_id, output_dir) as out:
-        export_files.land_files(read_table(spark, data_dir, "export_lines"), out / "landing")
+        export_files.land_files(inputs.table("export_lines"), out / "landing")
         return stream_export_folder(spark, (out / "landing").path, out.path)
 
 
@@ -51,9 +53,10 @@ def stream_session_playtime(
     min_minutes: int = MIN_MINUTES,
 ) -> DataFrame:
     """Build the user-game playtime table from single sessions, as fresh input for training."""
-    inputs_id = tables_fingerprint(spark, data_dir, ["play_sessions"], min_minutes)
+    inputs = Inputs(spark, data_dir)
+    inputs_id = inputs.fingerprint(["play_sessions"], min_minutes)
     totals = (
-        counted_sessions(stream_table(spark, data_dir, "play_sessions"))
+        counted_sessions(inputs.stream("play_sessions"))
         .groupBy(*PAIR)
         .agg(
             F.sum("minutes_played").alias("total_minutes"),
@@ -64,7 +67,8 @@ def stream_session_playtime(
     with resumable_folder(spark, "stream_session_playtime", inputs_id, output_dir) as out:
         table = KeyedTable(out / "playtime", PAIR)
         # Totals only grow, so a pair that has reached the threshold never has to be taken out again.
-        run_stream(totals.where(F.col("total_minutes") >= min_minutes), out, lambda rows, _: table.merge(rows), interval)
+        played = totals.where(F.col("total_minutes") >= min_minutes)
+        run_stream(played, out, lambda changed, _: table.merge(changed), interval)
     return table.read()
 
 
@@ -72,7 +76,8 @@ def stream_owned_games(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep every user's current library up to date; an older answer that arrives late changes nothing."""
-    inputs_id = tables_fingerprint(spark, data_dir, ["library_responses"])
+    inputs = Inputs(spark, data_dir)
+    inputs_id = inputs.fingerprint(["library_responses"])
     with resumable_folder(spark, "stream_owned_games", inputs_id, output_dir) as out:
         libraries = KeyedTable(out / "libraries", ["user_id"])
 
@@ -83,5 +88,5 @@ def stream_owned_games(
                 fetched = fetched.unionByName(libraries.lookup(fetched.select("user_id").distinct()))
             libraries.merge(current_libraries(fetched))
 
-        run_stream(parse_libraries(stream_table(spark, data_dir, "library_responses")), out, upsert, interval)
+        run_stream(parse_libraries(inputs.stream("library_responses")), out, upsert, interval)
     return libraries.read().select("user_id", "fetch_id", "app_ids")

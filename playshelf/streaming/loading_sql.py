@@ -1,13 +1,13 @@
 """DuckDB SQL for the final results of the streams in `loading`."""
 
-from playshelf.plans.extract_sql import JUDGED_LINES
+from playshelf.plans.extract_sql import CLASSIFIED_LINES
 from playshelf.plans.inputs_sql import COUNTED_SESSIONS, LIBRARIES
 
 FILE_AUDIT = f"""
     SELECT file_name, count(*) FILTER (verdict = 'skipped') AS n_skipped, count(*) FILTER (verdict = 'good') AS n_good,
            count(*) - n_skipped - n_good AS n_quarantined,
            coalesce(sum(numbers[3]) FILTER (verdict = 'good'), 0)::BIGINT AS total_minutes
-    FROM ({JUDGED_LINES}) GROUP BY file_name"""
+    FROM ({CLASSIFIED_LINES}) GROUP BY file_name"""
 
 SESSION_TOTALS = f"""
     SELECT user_id, app_id, sum(minutes_played)::BIGINT AS total_minutes, count(*) AS n_sessions,

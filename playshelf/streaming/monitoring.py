@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from playshelf.defaults import MIN_MINUTES
 from playshelf.operators import charts
 from playshelf.plans.inputs import Inputs
-from playshelf.sources.tables import stream_table, tables_fingerprint
 from playshelf.storage.runs import resumable_folder
 from playshelf.storage.tables import KeyedTable, Table
 from playshelf.streaming.runner import is_new_batch, run_stream
@@ -19,7 +18,8 @@ def stream_trending_chart(
 
     The stream holds one total per day and game. Only the charts that a changed day falls into are ranked again.
     """
-    inputs_id = tables_fingerprint(spark, data_dir, ["play_sessions"])
+    inputs = Inputs(spark, data_dir)
+    inputs_id = inputs.fingerprint(["play_sessions"])
     with resumable_folder(spark, "stream_trending_chart", inputs_id, output_dir) as out:
         daily, ranked = KeyedTable(out / "daily_minutes", ["day", "app_id"]), KeyedTable(out / "charts", ["chart_date"])
 
@@ -29,7 +29,7 @@ def stream_trending_chart(
             minutes = daily.read().select("*", charts.chart_dates()).join(stale_dates, "chart_date", "left_semi")
             ranked.merge(charts.rank_by_date(minutes))
 
-        sessions = charts.counted_sessions(stream_table(spark, data_dir, "play_sessions"))
+        sessions = charts.counted_sessions(inputs.stream("play_sessions"))
         run_stream(charts.daily_minutes(sessions), out, revise, interval)
     return ranked.read()
 
@@ -39,7 +39,7 @@ def stream_model_error(
 ) -> DataFrame:
     """Watch the deployed model's error and coverage, day by day, as new playtime readings arrive."""
     inputs = Inputs(spark, data_dir)
-    inputs_id = tables_fingerprint(spark, data_dir, ["playtime_updates", "playtime", "user_factors", "game_factors"])
+    inputs_id = inputs.fingerprint(["playtime_updates", "playtime", "user_factors", "game_factors"])
     with resumable_folder(spark, "stream_model_error", inputs_id, output_dir) as out:
         table, scaler, model = Table(out / "daily_error"), inputs.game_scaler(), inputs.deployed_model()
 
@@ -57,7 +57,7 @@ def stream_model_error(
             sums = terms.groupBy("reading_date").agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
             table.replace(sums, batch_id=batch_id)
 
-        updates = stream_table(spark, data_dir, "playtime_updates")
+        updates = inputs.stream("playtime_updates")
         counted = updates.where(f"NOT is_removed AND playtime_forever >= {MIN_MINUTES}").dropDuplicates(["update_id"])
         run_stream(counted, out, add, interval)
     return table.read().selectExpr(

@@ -10,7 +10,6 @@ from playshelf.operators.model import FactorModel
 from playshelf.operators.timeline import played_showings
 from playshelf.plans.inputs import Inputs
 from playshelf.sources.requests import invalid_requests, valid_requests
-from playshelf.sources.tables import stream_table, tables_fingerprint
 from playshelf.storage.folders import Folder
 from playshelf.storage.runs import resumable_folder
 from playshelf.storage.scratch import stage
@@ -54,10 +53,10 @@ def stream_recommendation_feed(
 ) -> DataFrame:
     """Answer each page request once, as it arrives, with its personal and its popular shelf."""
     inputs = Inputs(spark, data_dir)
-    inputs_id = tables_fingerprint(spark, data_dir, [*SHELF_TABLES, "chart_responses"])
+    inputs_id = inputs.fingerprint([*SHELF_TABLES, "chart_responses"])
     with resumable_folder(spark, "stream_recommendation_feed", inputs_id, output_dir) as out:
         server, model = PageServer(inputs, out), inputs.deployed_model()
-        requests = stream_table(spark, data_dir, "page_requests").dropDuplicates(["request_id"])
+        requests = inputs.stream("page_requests").dropDuplicates(["request_id"])
         run_stream(requests, out, lambda batch, batch_id: server.answer(batch, batch_id, model), interval)
     return server.answers.read()
 
@@ -71,7 +70,7 @@ def stream_recommendation_hits(
     Instead both sides are stored, and a batch counts the hits of the user-game pairs it touches anew.
     """
     inputs = Inputs(spark, data_dir)
-    inputs_id = tables_fingerprint(spark, data_dir, [*SHELF_TABLES, "play_sessions"])
+    inputs_id = inputs.fingerprint([*SHELF_TABLES, "play_sessions"])
     with resumable_folder(spark, "stream_recommendation_hits", inputs_id, output_dir) as out:
         all_showings, all_sessions = Table(out / "showings"), Table(out / "sessions")
         hits = KeyedTable(out / "hits", ["request_id", "app_id"])
@@ -88,8 +87,8 @@ def stream_recommendation_hits(
             found = played_showings(all_showings.read(), all_sessions.read(), among=touched)
             hits.merge(found.select("request_id", "app_id", "user_id", "pos", "n_sessions", "total_minutes"))
 
-        events = valid_requests(stream_table(spark, data_dir, "page_requests")).unionByName(
-            usable_sessions(stream_table(spark, data_dir, "play_sessions")), allowMissingColumns=True
+        events = valid_requests(inputs.stream("page_requests")).unionByName(
+            usable_sessions(inputs.stream("play_sessions")), allowMissingColumns=True
         )
         run_stream(events.dropDuplicates(["request_id", "session_id"]), out, match, interval)
     return hits.read()

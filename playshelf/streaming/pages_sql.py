@@ -6,7 +6,8 @@ ANSWERS = f"""
     SELECT request_id, user_id, coalesce(personal, []) AS personal,
            (SELECT coalesce(list(app_id ORDER BY pos), []) FROM ({POPULAR_SHELF})) AS popular
     FROM ({VALID_REQUESTS})
-    LEFT JOIN (SELECT user_id, list(app_id ORDER BY pos) AS personal FROM ({PERSONAL_SHELVES}) GROUP BY ALL) USING (user_id)"""
+    LEFT JOIN (SELECT user_id, list(app_id ORDER BY pos) AS personal FROM ({PERSONAL_SHELVES}) GROUP BY ALL)
+        USING (user_id)"""
 
 HITS = f"""
     SELECT request_id, app_id, user_id, pos, count(*) AS n_sessions, sum(minutes_played)::BIGINT AS total_minutes

@@ -16,11 +16,9 @@ from playshelf.operators.model import FactorModel
 from playshelf.operators.readings import CurrentPlaytime
 from playshelf.operators.splits import split_and_scale
 from playshelf.plans.inputs import Inputs
-from playshelf.sources.tables import stream_table, tables_fingerprint
 from playshelf.storage.folders import Folder
 from playshelf.storage.models import ModelStore
 from playshelf.storage.runs import resumable_folder
-from playshelf.storage.scratch import stage
 from playshelf.storage.tables import Table
 from playshelf.streaming.pages import SHELF_TABLES, PageServer
 from playshelf.streaming.runner import await_all, is_new_batch, start_stream
@@ -34,7 +32,7 @@ class LiveRecommender:
 
     A challenger is the current model refitted on the training side of the current playtime. It takes
     over only if its top ten find more of the held-out play than the current model's do. Held-out pairs
-    are the same in every trial, so no model is judged on rows that a predecessor was refitted on.
+    are the same in every trial, so no model is evaluated on rows that a predecessor was refitted on.
     """
 
     def __init__(self, inputs: Inputs, out: Folder, retrain_after: int, n_sweeps: int = 3):
@@ -92,6 +90,8 @@ class LiveRecommender:
         trial = (n_readings, commit.version, incumbent_recall, recall, recall > incumbent_recall)
         if recall > incumbent_recall:
             self.models.release(challenger, trial=trial)
+        else:
+            self.models.discard(challenger)
         return trial
 
 
@@ -107,10 +107,11 @@ def retrain_while_serving(
     retrain_after: int = 100_000,
 ) -> DataFrame:
     """Retrain as readings accumulate, and switch the running request stream to each better model."""
-    inputs_id = tables_fingerprint(spark, data_dir, LIVE_TABLES, retrain_after)
+    inputs = Inputs(spark, data_dir)
+    inputs_id = inputs.fingerprint(LIVE_TABLES, retrain_after)
     with resumable_folder(spark, "retrain_while_serving", inputs_id, output_dir) as out:
-        live = LiveRecommender(Inputs(spark, data_dir), out, retrain_after)
-        retraining = live.start_retraining(stream_table(spark, data_dir, "playtime_updates"), interval)
-        serving = live.start_serving(stream_table(spark, data_dir, "page_requests"), interval)
+        live = LiveRecommender(inputs, out, retrain_after)
+        retraining = live.start_retraining(inputs.stream("playtime_updates"), interval)
+        serving = live.start_serving(inputs.stream("page_requests"), interval)
         await_all(retraining, serving)
     return live.answers()

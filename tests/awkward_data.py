@@ -18,11 +18,13 @@ GAMES = [10 * no for no in range(1, 141)]
 FAR_GAMES = [2**31 - 1, 2**31, -5]
 BUSY_USER, COLLECTOR = USERS[4], USERS[5]
 
-FAILED_CALLS = [None, "", " ", "null", "<html>503</html>", "{", '{"a":1} x', '{"a":1}]', "1,2", "[]", "{}", '"text"', "7"]
+FAILED_CALLS = [None, "", " ", "null", "<html>", "{", '{"a":1} x', '{"a":1}]', "1,2", "[]", "{}", '"text"', "7"]
 
 TYPED_IDS = [
-    *(None, "", " \t\r\n", "abc", "1.5", "7e16", "+", "--1", "1 2", "٣", "9" * 400, f"{USERS[6]}\x0b", f"\xa0{USERS[6]}"),
-    *(f" {USERS[6]}\r\n", f"+{USERS[7]}", "0" * 300 + str(USERS[8]), f"-{USERS[9]}", f"{USERS[9]}.0", *map(str, FAR_USERS)),
+    *(None, "", " \t\r\n", "abc", "1.5", "7e16", "+", "--1", "1 2", "٣", "9" * 400),
+    *(f"{USERS[6]}\x0b", f"\xa0{USERS[6]}"),
+    *(f" {USERS[6]}\r\n", f"+{USERS[7]}", "0" * 300 + str(USERS[8]), f"-{USERS[9]}", f"{USERS[9]}.0"),
+    *map(str, FAR_USERS),
 ]
 
 _USER = USERS[3]
@@ -30,7 +32,8 @@ EXPORT_LINES = [
     *("", "\r", "\r\r", " ", "user_id\tapp_id\tplaytime_forever", "user_id\tapp_id\tplaytime_forever\r", "\t\t"),
     *(f"{_USER}\t10\t5", f"{_USER}\t10\t5\r", f" {_USER} \t 0010\t-0 ", f"{_USER}\t-2147483648\t2147483647"),
     *(f"{_USER}\t10", f"{_USER}\t10\t5\t", f"{_USER},10,5", f"{_USER}\t10\t5\r\r", f"{_USER}\t1\r0\t5", "x" * 9000),
-    *(f"{_USER}\tNULL\t5", f"{_USER}\tnull\t5", "\\N\tx\t5", f'"{_USER}"\t10\t5', f"{_USER}\t+10\t5", f"{_USER}\t10\t5.0"),
+    *(f"{_USER}\tNULL\t5", f"{_USER}\tnull\t5", "\\N\tx\t5"),
+    *(f'"{_USER}"\t10\t5', f"{_USER}\t+10\t5", f"{_USER}\t10\t5.0"),
     *(f"{_USER}\t2147483648\t5", f"{_USER}\t10\t{'9' * 50}", f"{'0' * 50}{_USER}\t10\t5", f"{_USER}\t10\t5\u2028"),
     *(f"{user}\t10\t5" for user in (*FAR_USERS, *USERS[-2:])),
 ]
@@ -80,7 +83,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
 
     def fetched(answers: list[tuple]) -> list[tuple]:
         fetch_ids = rng.sample(range(10**6), len(answers))
-        return [(fetch_id, *key, time(), payload(body)) for fetch_id, (*key, body) in zip(fetch_ids, answers, strict=True)]
+        return [(no, *key, time(), payload(body)) for no, (*key, body) in zip(fetch_ids, answers, strict=True)]
 
     def payload(body: object) -> str | None:
         text = body if isinstance(body, str) else json.dumps(body, indent=rng.choice([None, 1]))
@@ -93,7 +96,8 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         return {"response": rng.choice([games] * 8 + [{}, {"games": {"appid": 10}}])}
 
     def details(app_id: int) -> dict:
-        data = {"name": rng.choice(["A", "A ", 'Ö"星\\\n']), "store_appid": app_id + 1, "header_image": "x", "age": ["?"]}
+        name = rng.choice(["A", "A ", 'Ö"星\\\n'])
+        data = {"name": name, "store_appid": app_id + 1, "header_image": "x", "age": ["?"]}
         data.pop(rng.choice([*data, *["nothing"] * 12]), None)
         answers = [{"success": False}, {"success": True}, {"success": True, "data": []}, {"success": "true"}, None]
         answer = {"success": True, "data": data} if rng.random() < 0.75 else rng.choice(answers)
@@ -112,7 +116,11 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     crawl += [(user_id, 5000, None, 7, time()) for user_id in USERS] + [(USERS[0], 6000, 3, 2**31 - 1, time())]
     libraries = [(user(), library(rng.choice([0, 1, 5, 20]))) for _ in range(150)] + [(COLLECTOR, library(135))] * 6
     twin = vector()
-    files = {"plain.csv": EXPORT_LINES, "_odd name=100%+é.csv": ["\ufeff" + EXPORT_LINES[7], *EXPORT_LINES], "blank.csv": [""]}
+    files = {
+        "plain.csv": EXPORT_LINES,
+        "_odd name=100%+é.csv": ["\ufeff" + EXPORT_LINES[7], *EXPORT_LINES],
+        "blank.csv": [""],
+    }
     return {
         "playtime": redelivered(crawl),
         "export_lines": [(name, no, line) for name, lines in files.items() for no, line in enumerate(lines, start=1)],

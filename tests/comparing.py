@@ -29,7 +29,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert [(f.name, _kind(f.type)) for f in actual.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     sortable = [field for field in actual.schema if not pa.types.is_list(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
+    exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in exact_first]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         _assert_same_values(actual[name], expected[name], name)

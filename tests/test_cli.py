@@ -12,7 +12,8 @@ def test_options_are_parsed_by_the_type_of_their_parameter():
     parse = cli.build_parser().parse_args
     search = parse("rank_grid_search --data-dir data --ranks 8 30 --solver mllib".split())
     assert (search.ranks, search.solver, search.output_dir, search.n_folds) == ([8, 30], MllibSolver, None, 3)
-    assert parse("daily_trending_backfill --data-dir data --first-date 2024-03-01".split()).first_date == date(2024, 3, 1)
+    backfill = parse("daily_trending_backfill --data-dir data --first-date 2024-03-01".split())
+    assert backfill.first_date == date(2024, 3, 1)
     assert parse("extract_from_database --url u --table t --jdbc-options a=b=c".split()).jdbc_options == [("a", "b=c")]
 
 

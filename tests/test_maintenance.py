@@ -34,7 +34,8 @@ def test_a_late_older_reading_does_not_revive_a_removed_pair(spark, tmp_path, fo
     write_tables(tmp_path / "data", playtime_updates=[update(2, False, 4, 20)])
     assert maintenance.playtime_upsert(spark, data_dir, (folder / "out").path).isEmpty()
     write_tables(tmp_path / "data", playtime_updates=[update(3, False, 6, 21)])
-    assert maintenance.playtime_upsert(spark, data_dir, (folder / "out").path).collect() == [(1, 10, 99, datetime(2024, 2, 6))]
+    revived = maintenance.playtime_upsert(spark, data_dir, (folder / "out").path)
+    assert revived.collect() == [(1, 10, 99, datetime(2024, 2, 6))]
 
 
 @pytest.mark.parametrize("commit_no", [2, 4], ids=["before the first statistics", "with the statistics a batch ahead"])

@@ -76,7 +76,8 @@ def test_copies_of_a_row_are_drawn_one_by_one_whatever_the_partitioning(spark):
 
 
 def test_a_small_population_is_taken_whole(spark):
-    assert sorted(sample_exactly(spark.range(9).selectExpr("id div 3 AS value"), 10).collect()) == [(no // 3,) for no in range(9)]
+    population = spark.range(9).selectExpr("id div 3 AS value")
+    assert sorted(sample_exactly(population, 10).collect()) == sorted(population.collect())
 
 
 def test_numbers_run_on_across_ranges(spark):
@@ -99,7 +100,8 @@ def test_extending_the_user_index_keeps_numbers_and_adds_nothing_twice(spark, fo
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_quantiles_are_values_near_the_true_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    in_order = f"SELECT app_id, list_sort(list(playtime_forever)) AS minutes FROM ({inputs_sql.INTERACTIONS}) GROUP BY ALL"
+    in_order = f"""
+        SELECT app_id, list_sort(list(playtime_forever)) AS minutes FROM ({inputs_sql.INTERACTIONS}) GROUP BY ALL"""
     exact = {row["app_id"]: row["minutes"] for row in run_sql(data_dir, in_order).to_pylist()}
     estimates = approx_playtime_quantiles(spark, data_dir).collect()
     assert {row.app_id: row.n_rows for row in estimates} == {app_id: len(minutes) for app_id, minutes in exact.items()}

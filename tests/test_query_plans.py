@@ -26,7 +26,8 @@ def test_playtime_is_filtered_and_pruned_in_the_scan(plan_of):
 
 def test_the_chart_reads_only_its_two_weeks(plan_of):
     [pushed] = re.findall("PushedFilters: .*", plan_of(trending.trending_top_100))
-    assert "GreaterThanOrEqual(started_at,2024-03-11T00:00)" in pushed and "LessThan(started_at,2024-03-25T00:00)" in pushed
+    assert "GreaterThanOrEqual(started_at,2024-03-11T00:00)" in pushed
+    assert "LessThan(started_at,2024-03-25T00:00)" in pushed
 
 
 @pytest.mark.parametrize("job", [preparation.playtime_zscores, preparation.fold_scaling], ids=lambda job: job.__name__)

@@ -51,7 +51,8 @@ def test_best_columns_equal_a_stable_sort(width):
 
 @pytest.mark.parametrize("length", [3, 50])
 def test_dot_products_of_short_and_long_vectors(spark, length):
-    vectors = local_frame(spark, [(list(range(length)), [0.5] * length), (None, [1] * length)], "a array<float>, b array<float>")
+    pairs = [(list(range(length)), [0.5] * length), (None, [1] * length)]
+    vectors = local_frame(spark, pairs, "a array<float>, b array<float>")
     assert vectors.select(dot("a", "b", length)).collect() == [(sum(range(length)) / 2,), (None,)]
 
 
@@ -132,7 +133,8 @@ def test_segments_are_tight_and_nearly_everyone_is_in_the_nearest(spark, request
     data_dir = request.getfixturevalue(data)
     vectors = vectors_of(Inputs(spark, data_dir).deployed_model().users, "user_id")
     rows = taste_segments(spark, data_dir).collect()
-    assert sorted((row.user_id, row.segment is not None) for row in rows) == sorted((u, v.any()) for u, v in vectors.items())
+    assert len(rows) == len(vectors)
+    assert {row.user_id: row.segment is not None for row in rows} == {user: x.any() for user, x in vectors.items()}
 
     placed = [row for row in rows if row.segment is not None]
     points = np.array([vectors[row.user_id] / np.linalg.norm(vectors[row.user_id]) for row in placed])

@@ -9,8 +9,11 @@ from playshelf.operators import shelves
 from playshelf.operators.model import FactorModel
 from playshelf.operators.stored_shelves import StoredShelves
 from playshelf.operators.timeline import played_showings, with_fetch_in_force
-from playshelf.plans.serving import recommendation_feed
+from playshelf.plans.serving import pages_for_ids, recommendation_feed
+from playshelf.plans.serving_sql import PAGES
 from playshelf.storage.tables import Table
+from tests.awkward_data import BUSY_USER
+from tests.comparing import assert_same_rows, run_sql
 
 KNOWN, UNKNOWN = 1, 2
 NOON = datetime(2024, 3, 8, 12)
@@ -60,12 +63,14 @@ def test_everyone_gets_the_popular_shelf_which_is_cut_before_games_are_dropped(s
     catalog = _catalog(spark, [2])
     personal = shelves.personal_shelves(users, model, _libraries(spark, range(1, 31)), catalog)
     page = shelves.pages(users, personal, shelves.popular_shelf(_chart(spark, [3, 2, 1, 4]), catalog, size=3))
-    assert sorted(page.collect()) == [(user, "popular", *slot, None) for user in (KNOWN, UNKNOWN) for slot in ((1, 3), (2, 1))]
+    slots = [(1, 3), (2, 1)]
+    assert sorted(page.collect()) == [(user, "popular", *slot, None) for user in (KNOWN, UNKNOWN) for slot in slots]
 
 
 def test_a_refilled_shelf_goes_on_with_the_chart(spark, users, model):
     libraries, chart = _libraries(spark, range(1, 29)), _chart(spark, [30, 1, 29, 40, 41, 42])
-    assert sorted(shelves.refilled_shelves(users, model, libraries, _catalog(spark, [29]), chart, size=3).collect()) == [
+    refilled = shelves.refilled_shelves(users, model, libraries, _catalog(spark, [29]), chart, size=3)
+    assert sorted(refilled.collect()) == [
         *[(KNOWN, 1, 30, "model"), (KNOWN, 2, 40, "chart"), (KNOWN, 3, 41, "chart")],
         *[(UNKNOWN, 1, 30, "chart"), (UNKNOWN, 2, 1, "chart"), (UNKNOWN, 3, 40, "chart")],
     ]
@@ -88,6 +93,11 @@ def test_the_feed_sets_bad_requests_aside_and_replaces_the_earlier_feed(spark, a
     assert statuses == {"missing", "malformed", "out_of_range"}
 
 
+def test_a_typed_id_gets_the_same_page_as_in_the_feed(spark, awkward_dir):
+    page = pages_for_ids(spark, awkward_dir, [f" {BUSY_USER}", f"+{BUSY_USER}", "no id"])
+    assert_same_rows(page.toArrow(), run_sql(awkward_dir, f"FROM ({PAGES}) WHERE user_id = {BUSY_USER}"))
+
+
 def test_a_request_sees_fetches_up_to_and_at_its_own_time(spark):
     times = [NOON - TICK, NOON, NOON + timedelta(days=1), NOON + timedelta(days=9)]
     requests = local_frame(spark, [(KNOWN, time) for time in times], "user_id bigint, requested_at timestamp_ntz")

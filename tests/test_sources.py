@@ -101,7 +101,8 @@ def test_library_answers(spark):
         '{"response":{"games":[]}}<html>': ("not_json", None),
         "": ("no_body", None),
     }
-    responses = local_frame(spark, [(no, 1, NOON, text) for no, text in enumerate(expected)], SCHEMAS["library_responses"])
+    rows = [(no, 1, NOON, text) for no, text in enumerate(expected)]
+    responses = local_frame(spark, rows, SCHEMAS["library_responses"])
     parsed = parse_libraries(responses).orderBy("fetch_id").select("outcome", "app_ids")
     assert parsed.collect() == list(expected.values())
 
@@ -117,20 +118,23 @@ def test_detail_answers(spark):
         '{"10":[{"success":true}]}': ("no_data", False, None, None),
         '{"20":{"success":true,"data":{}}}': ("no_data", False, None, None),
     }
-    responses = local_frame(spark, [(no, 10, NOON, text) for no, text in enumerate(expected)], SCHEMAS["detail_responses"])
+    rows = [(no, 10, NOON, text) for no, text in enumerate(expected)]
+    responses = local_frame(spark, rows, SCHEMAS["detail_responses"])
     parsed = parse_details(responses).orderBy("fetch_id").select("outcome", "available", "name", "store_id")
     assert parsed.collect() == list(expected.values())
 
 
 def test_a_chart_is_its_numeric_keys_in_document_order(spark):
     payload = '{"730":{"5":1},"note":1,"10":[],"0730":2,"-1":3,"570":null}'
-    assert parse_charts(local_frame(spark, [(1, NOON, payload)], SCHEMAS["chart_responses"])).first().app_ids == [730, 10, 570]
+    responses = local_frame(spark, [(1, NOON, payload)], SCHEMAS["chart_responses"])
+    assert parse_charts(responses).first().app_ids == [730, 10, 570]
 
 
 def test_exported_files_have_headers_and_types_that_can_be_inferred(spark, awkward_dir, folder):
     exported = playtime_extract_export(spark, awkward_dir, folder.path)
     path = TsvExport(folder / "export").files_path()
-    assert {file.read_text().splitlines()[0] for file in Path(path).glob("*.csv")} == {"user_id\tapp_id\tplaytime_forever"}
+    first_lines = {file.read_text().splitlines()[0] for file in Path(path).glob("*.csv")}
+    assert first_lines == {"user_id\tapp_id\tplaytime_forever"}
     assert_same_rows(read_tsv(spark, path).toArrow(), exported.toArrow())
 
 

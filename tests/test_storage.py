@@ -48,7 +48,8 @@ def test_a_keyed_table_behaves_like_a_dict_of_lists(spark, folder, n_first_keys)
         written = {key: [step] * rng.randint(1, 2) for key in rng.sample(range(12), 4)}
         cleared = rng.sample(range(12), 3)
         rows = [(value, key) for key, values in written.items() for value in values]
-        table.merge(local_frame(spark, rows, "value bigint, key bigint"), local_frame(spark, zip(cleared), "key bigint"))
+        cleared_keys = local_frame(spark, zip(cleared), "key bigint")
+        table.merge(local_frame(spark, rows, "value bigint, key bigint"), clear=cleared_keys)
         expected = {key: values for key, values in expected.items() if key not in cleared} | written
     expected_rows = sorted((value, key) for key, values in expected.items() for value in values)
     assert sorted(table.read().collect()) == expected_rows
@@ -65,7 +66,14 @@ def test_a_published_model_replaces_the_earlier_one(spark, folder):
 
 @pytest.mark.parametrize(
     "users",
-    [[(1, [1.0, 1.0])] * 2, [(1, [1.0])], [(1, [1.0, float("nan")])], [(1, [1.0, float("-inf")])], [(1, [1.0, None])], [(1, None)]],
+    [
+        [(1, [1.0, 1.0])] * 2,
+        [(1, [1.0])],
+        [(1, [1.0, float("nan")])],
+        [(1, [1.0, float("-inf")])],
+        [(1, [1.0, None])],
+        [(1, None)],
+    ],
     ids=["repeated id", "short", "nan", "infinite", "null value", "no vector"],
 )
 def test_a_bad_model_is_never_published(spark, folder, users):
@@ -111,3 +119,12 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_many_appends_are_folded_into_few_parts(spark, folder, monkeypatch):
+    monkeypatch.setattr("playshelf.storage.tables._FAN_IN", 3)
+    table = Table(folder)
+    for no in range(10):
+        table.append(spark.range(no, no + 1, numPartitions=1), batch_id=no)
+    assert sorted(row.id for row in table.read().collect()) == list(range(10))
+    assert (len(table.current().parts), table.note("batch_id")) == (2, 9)

@@ -33,7 +33,7 @@ def _forget_last_batch(out: Path) -> None:
         file.unlink()
 
 
-@pytest.mark.parametrize(("job", "streamed", "statement", "n_commits"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
+@pytest.mark.parametrize(("job", "streamed", "statement", "n_commits"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
 def test_a_stream_loses_and_doubles_nothing(spark, tmp_path, stopped_at_commit, job, streamed, statement, n_commits):
     rows, out = tables(), str(tmp_path / "out")
     data_dir = write_tables(tmp_path / "data", **rows | {name: rows[name][::2] for name in streamed})
@@ -77,7 +77,11 @@ def test_a_running_request_stream_moves_to_a_better_model(spark, sample_dir, tmp
     }
     requests = rows["page_requests"]
     reversed_tastes = [(user_idx, [-value for value in features]) for user_idx, features in rows["user_factors"]]
-    start = {"page_requests": requests[:100], "playtime_updates": rows["playtime_updates"][:10], "user_factors": reversed_tastes}
+    start = {
+        "page_requests": requests[:100],
+        "playtime_updates": rows["playtime_updates"][:10],
+        "user_factors": reversed_tastes,
+    }
     data_dir = write_tables(tmp_path / "data", **rows | start)
 
     live = LiveRecommender(Inputs(spark, data_dir), folder / "out", retrain_after=100, n_sweeps=1)

@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from playshelf.defaults import RANK, USER_ID_OFFSET
@@ -104,7 +105,8 @@ def test_fitted_users_solve_their_equations_and_the_games_have_settled(spark, re
 
 def test_the_saved_model_reproduces_the_reported_errors(spark, sample_dir, folder):
     report = training.final_model_training(spark, sample_dir, folder.path).first()
-    training_rows, held_out = (_rows(sample_dir, inputs_sql.SCALED_HOLDOUT, side) for side in ("NOT is_test", "is_test"))
+    training_rows = _rows(sample_dir, inputs_sql.SCALED_HOLDOUT, "NOT is_test")
+    held_out = _rows(sample_dir, inputs_sql.SCALED_HOLDOUT, "is_test")
     store = ModelStore(folder / "model")
     users, games = _vectors(store.load())
 
@@ -118,6 +120,22 @@ def test_the_saved_model_reproduces_the_reported_errors(spark, sample_dir, folde
     assert Table(folder / "out_of_range").read().count() > 0
 
 
+def test_final_training_takes_the_rank_that_a_search_recorded(spark, awkward_dir, folder):
+    Table(folder / "best_rank").replace(local_frame(spark, [(2, 1.0)], "als_rank int, mean_rmse double"))
+    assert training.final_model_training(spark, awkward_dir, folder.path, tuning_dir=folder.path).first().als_rank == 2
+    assert ModelStore(folder / "model").load().rank == 2
+
+
+def test_a_model_saved_by_mllib_is_served_with_its_own_predictions(spark, folder):
+    rows = spark.range(60).selectExpr("int(id % 11 - 3) AS user", "int(id % 7) AS item", "sin(id) AS rating")
+    fitted = ALS(rank=2, maxIter=1, implicitPrefs=True, numUserBlocks=1, numItemBlocks=1).fit(rows)
+    fitted.save((folder / "mllib").path)
+    training.publish_mllib_model(spark, (folder / "mllib").path, folder.path)
+    pairs = fitted.transform(rows).select(F.col("user") + USER_ID_OFFSET, "item", "prediction")
+    scored = ModelStore(folder / "model").load().predict(pairs.toDF("user_id", "app_id", "expected")).collect()
+    assert len(scored) == 60 and all(row.prediction == pytest.approx(row.expected, abs=1e-6) for row in scored)
+
+
 def test_the_model_finds_held_out_play_better_than_popularity(spark, sample_dir):
     seen, players, relevant, has_taste = defaultdict(set), defaultdict(set), defaultdict(set), set()
     for user, game, z in _rows(sample_dir, inputs_sql.SCALED_HOLDOUT, "NOT is_test"):
@@ -171,7 +189,8 @@ def test_newcomers_are_solved_against_the_whole_deployed_model(spark, awkward_di
     new_games = refit.new_game_fold_in(spark, awkward_dir, (folder / "games").path)
     assert_same_vectors(vectors_of(new_users, "user_id"), solve_users(user_rows, games))
     assert_same_vectors(vectors_of(new_games, "app_id"), solve_games(game_rows, users))
-    assert [added.agg(F.sum("n_rows")).first()[0] for added in (new_users, new_games)] == [len(user_rows), len(game_rows)]
+    assert new_users.agg(F.sum("n_rows")).first() == (len(user_rows),)
+    assert new_games.agg(F.sum("n_rows")).first() == (len(game_rows),)
     saved_users, saved_games = _vectors(ModelStore(folder / "users" / "model").load())
     assert_same_vectors(saved_users, users | vectors_of(new_users, "user_id"), tolerance=0)
     assert_same_vectors(saved_games, games, tolerance=0)
@@ -196,7 +215,8 @@ def test_a_stopped_rank_search_repeats_no_finished_fit(spark, sample_dir, folder
     for row in results:
         sides = (f"fold = {row.fold} AND {side}" for side in ("NOT is_val", "is_val"))
         _assert_counts(row, *(_rows(sample_dir, inputs_sql.SCALED_SHARDS, side) for side in sides))
-        assert row.mean_rmse == pytest.approx(np.mean([other.rmse for other in results if other.als_rank == row.als_rank]))
+        same_rank = [other.rmse for other in results if other.als_rank == row.als_rank]
+        assert row.mean_rmse == pytest.approx(np.mean(same_rank))
         assert row.is_best == (row.mean_rmse == min(other.mean_rmse for other in results))
         assert row.rmse <= 1.02 * row.zero_rmse
     assert all(1 > low.train_ratio > high.train_ratio for low, high in zip(results[:3], results[3:], strict=True))
@@ -213,7 +233,8 @@ def test_k_fold_validation_trains_on_all_other_folds(spark, awkward_dir):
 
 
 def test_more_confidence_fits_the_training_rows_closer(spark, sample_dir):
-    low, high = sorted(tuning.regularization_search(spark, sample_dir, reg_params=[0.1], alphas=[1, 10], rank=8).collect())
+    results = tuning.regularization_search(spark, sample_dir, reg_params=[0.1], alphas=[1, 10], rank=8)
+    low, high = sorted(results.collect())
     scaled = inputs_sql.scaled(inputs_sql.SHARDS, "NOT is_val")
     _assert_counts(low, _rows(sample_dir, scaled, "NOT is_val"), _rows(sample_dir, scaled, "is_val"))
     assert 1 > low.train_ratio > high.train_ratio
@@ -253,8 +274,10 @@ def test_the_whole_chain_resumes_and_serves_the_model_it_saved(spark, awkward_di
         "user_factors": [(user - USER_ID_OFFSET, vector.tolist()) for user, vector in users.items()],
         "game_factors": [(game, vector.tolist()) for game, vector in games.items()],
     }
-    expected = run_sql(awkward_data.write_tables(tmp_path / "data", **awkward_data.tables() | trained), serving_sql.PAGES)
+    with_trained_vectors = awkward_data.write_tables(tmp_path / "data", **awkward_data.tables() | trained)
+    expected = run_sql(with_trained_vectors, serving_sql.PAGES)
     assert_same_rows(feed.drop("score").toArrow(), expected.select(["user_id", "shelf", "pos", "app_id", "name"]))
     for row in feed.collect():
         assert row.score == (pytest.approx(users[row.user_id] @ games[row.app_id]) if row.shelf == "personal" else None)
-    assert_same_rows(serving.recommendation_feed(spark, awkward_dir, model_dir=(out / "model").path).toArrow(), expected)
+    served_again = serving.recommendation_feed(spark, awkward_dir, model_dir=(out / "model").path)
+    assert_same_rows(served_again.toArrow(), expected)
