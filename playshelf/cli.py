@@ -78,8 +78,7 @@ def _option(parameter: inspect.Parameter) -> dict:
     if parameter.default is parameter.empty:
         option = {"required": True}
     else:
-        shown = next((name for name, solver in _SOLVERS.items() if solver is parameter.default), parameter.default)
-        option = {"default": parameter.default, "help": f"default: {shown}"}
+        option = {"default": parameter.default, "help": _describe(parameter.default)}
     kind = parameter.annotation
     if typing.get_origin(kind) is Sequence:
         option["nargs"], kind = "+", typing.get_args(kind)[0]
@@ -89,6 +88,14 @@ def _option(parameter: inspect.Parameter) -> dict:
     return {**option, "type": parsers.get(kind, kind)}
 
 
+def _describe(default) -> str:
+    if default in (None, ()):
+        return "optional"
+    names = {solver: name for name, solver in _SOLVERS.items()}
+    values = default if isinstance(default, tuple) else [names.get(default, default)]
+    return f"default: {' '.join(map(str, values))}"
+
+
 def _key_value(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:

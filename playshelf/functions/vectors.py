@@ -3,33 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A sum written out term by term is compiled and runs several times faster than a lambda. With more
-# terms than this, the generated method grows too large for the JVM to compile and gets slower instead.
-_MAX_WRITTEN_TERMS = 32
 
+def dot(left: str, right: str) -> Column:
+    return _total(F.zip_with(left, right, lambda x, y: x.cast("double") * y))
 
-def dot(left: str, right: str, length: int) -> Column:
-    return _sum_over_pairs("double({x}) * {y}", left, right, length)
 
-
-def squared_distance(left: str, right: str, length: int) -> Column:
-    return _sum_over_pairs("pow(double({x}) - {y}, 2)", left, right, length)
+def squared_distance(left: str, right: str) -> Column:
+    return _total(F.zip_with(left, right, lambda x, y: (x.cast("double") - y) ** 2))
 
 
 def is_zero(vector: str) -> Column:
     """Whether every value is zero; null without a vector."""
-    return F.expr(f"array_min({vector}) = 0 AND array_max({vector}) = 0")
+    return (F.array_min(vector) == 0) & (F.array_max(vector) == 0)
 
 
 def is_well_formed(vector: str, length: int) -> Column:
     """Whether the vector has `length` values, all of them finite. Never null."""
-    all_finite = f"forall({vector}, x -> abs(x) < double('inf'))"
-    return F.expr(f"(size({vector}) = {length} AND {all_finite}) IS TRUE")
+    all_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
+    return ((F.size(vector) == length) & all_finite).eqNullSafe(True)
 
 
-def _sum_over_pairs(term: str, left: str, right: str, length: int) -> Column:
-    if length > _MAX_WRITTEN_TERMS:
-        terms = f"zip_with({left}, {right}, (x, y) -> {term.format(x='x', y='y')})"
-        return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")
-    written = (term.format(x=f"get({left}, {i})", y=f"get({right}, {i})") for i in range(length))
-    return F.expr(" + ".join(["0D", *written]))
+def _total(terms: Column) -> Column:
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -1 +1 @@
-"""The steps that jobs are made of. They take DataFrames and know nothing about input locations."""
+"""The steps that jobs are made of. They take DataFrames and know nothing about the data folder."""

@@ -1,5 +1,7 @@
 """The store's catalog, now and over time, from parsed detail answers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from playshelf.operators.ranking import latest
 from playshelf.storage.folders import Folder
 from playshelf.storage.tables import KeyedTable
 
-LISTING = ["available", "name", "banner_url", "store_id"]
+LISTING = ("available", "name", "banner_url", "store_id")
 
 
 def current_catalog(details: DataFrame, store_url: str = STORE_URL) -> DataFrame:
@@ -27,10 +29,10 @@ def _link(prefix: str, id_column: str) -> Column:
     return F.concat(F.lit(prefix), F.col(id_column).cast("string"))
 
 
-def listing_versions(answers: DataFrame) -> DataFrame:
-    """One row for each spell in which a game's readable answers gave the same listing."""
+def listing_versions(answers: DataFrame, tracked: Sequence[str] = LISTING) -> DataFrame:
+    """One row for each spell in which a game's readable answers gave the same `tracked` values."""
     in_time = Window.partitionBy("app_id").orderBy("fetched_at", "fetch_id")
-    listing = F.struct(*LISTING)
+    listing = F.struct(*tracked)
     return (
         answers.withColumn("is_change", ~listing.eqNullSafe(F.lag(listing).over(in_time)))
         .where("is_change")
@@ -39,7 +41,7 @@ def listing_versions(answers: DataFrame) -> DataFrame:
             F.row_number().over(in_time).alias("version_no"),
             F.col("fetched_at").alias("valid_from"),
             F.lead("fetched_at").over(in_time).alias("valid_to"),
-            *LISTING,
+            *tracked,
         )
     )
 

@@ -9,6 +9,7 @@ from playshelf.defaults import MIN_MINUTES, USER_ID_OFFSET
 from playshelf.functions.ids import compact_id, fits_int32
 
 PAIR = ["user_id", "app_id"]
+MAX_BROADCAST_USERS = 2_000_000
 
 
 def played(playtime: DataFrame, min_minutes: int = MIN_MINUTES) -> DataFrame:
@@ -42,6 +43,16 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.col(name).try_cast(data_type) for name, data_type in types.items()})
 
 
+def narrowed_to(rows: DataFrame, users: DataFrame, max_broadcast: int = MAX_BROADCAST_USERS) -> DataFrame:
+    """At least the rows of `users`: only those if the users are few enough to broadcast, else all.
+
+    Ahead of a parse or a join, this keeps a small batch from paying for everyone. `users` should be staged.
+    """
+    if users.count() > max_broadcast:
+        return rows
+    return rows.join(F.broadcast(users.select("user_id")), "user_id", "left_semi")
+
+
 def games_per_user(rows: DataFrame, output: str) -> DataFrame:
     """One row per user with their distinct games, a list that is never longer than the catalog."""
     return rows.groupBy("user_id").agg(F.collect_set("app_id").alias(output))

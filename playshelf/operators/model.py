@@ -64,13 +64,12 @@ class FactorModel:
         wide = self.cast("array<double>")
         return replace(wide, users=union(wide.users, users), games=union(wide.games, games))
 
-    def predict(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
-        """Add `prediction`. Rows whose user or game has no vector are dropped, or kept with null."""
-        how = "left" if keep_unknown else "inner"
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add `prediction`. Rows whose user or game has no vector are dropped."""
         return (
-            pairs.join(self.users.withColumnRenamed("features", "_user"), "user_id", how)
-            .join(self.games.withColumnRenamed("features", "_game"), "app_id", how)
-            .select(*pairs.columns, dot("_user", "_game", self.rank).alias("prediction"))
+            pairs.join(self.users.withColumnRenamed("features", "_user"), "user_id")
+            .join(self.games.withColumnRenamed("features", "_game"), "app_id")
+            .select(*pairs.columns, dot("_user", "_game").alias("prediction"))
         )
 
     def vectors(self) -> DataFrame:

@@ -45,11 +45,6 @@ class ModelStore(CommittedFolder):
         """Make a draft the current model."""
         self._commit([draft.part], {**notes, **_layout(draft.model)})
 
-    def discard(self, draft: Draft) -> None:
-        """Remove the files of a draft that this run saved and did not release."""
-        written = self.folder / draft.part
-        written.file_system.delete(written.hadoop_path, True)
-
     def load(self, commit: Commit | None = None) -> FactorModel:
         """The current model, or the one of an earlier commit."""
         commit = commit or self.current()

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.defaults import MIN_MINUTES
 from playshelf.functions.ids import INT64_MIN
 from playshelf.functions.times import from_microseconds, since_epoch
+from playshelf.operators.batching import batch_ends
 from playshelf.operators.interactions import PAIR
 from playshelf.operators.ranking import latest
 from playshelf.storage.folders import Folder
@@ -93,12 +94,6 @@ class RunningGameStats:
         )
 
 
-def batch_ends(rows: DataFrame, position: Column, n_batches: int) -> list[int]:
-    """The last integer `position` of each of at most `n_batches` equally wide ranges that cover the rows."""
-    low, high = rows.agg(F.min(position), F.max(position)).first()
-    return [] if low is None else sorted({low + (high - low) * no // n_batches for no in range(1, n_batches + 1)})
-
-
 def merge_in_arrival_order(
     current: CurrentPlaytime, updates: DataFrame, n_batches: int, followers: Iterable[RunningGameStats] = ()
 ) -> None:

@@ -28,10 +28,10 @@ def replay_pages(
     """
     libraries = stage(libraries)
     charts = stage(charts.withColumn("app_ids", F.slice("app_ids", 1, limits.shelf_size)))
-    spells = listing_versions(details).where("available")
+    spells = listing_versions(details, ["available"]).where("available")
     on_offer = stage(spells.selectExpr("app_id AS offer", "valid_from", "valid_to"))
 
-    requests = with_fetch_in_force(stage(requests), charts, [], "chart_id")
+    requests = with_fetch_in_force(requests, charts, [], "chart_id")
     requests = stage(with_fetch_in_force(stage(requests), libraries, ["user_id"], "library_id"))
 
     # A struct compares equal also where its library id is null.

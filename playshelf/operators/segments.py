@@ -12,7 +12,7 @@ from playshelf.functions.vectors import dot, is_zero, squared_distance
 from playshelf.storage.scratch import stage
 
 
-def segment_by_direction(users: DataFrame, rank: int, n_segments: int, seed: int = SEED) -> DataFrame:
+def segment_by_direction(users: DataFrame, n_segments: int, seed: int = SEED) -> DataFrame:
     """Cluster the users' vectors, scaled to length 1, by k-means: (user_id, segment, distance).
 
     A vector's length says how much is known of a user, and only its direction what they like.
@@ -22,7 +22,7 @@ def segment_by_direction(users: DataFrame, rank: int, n_segments: int, seed: int
     unplaced = zeros.selectExpr("user_id", "NULL::int AS segment", "NULL::double AS distance")
     directions = stage(
         users.where(~is_zero("features"))
-        .withColumn("length", once(F.sqrt(dot("features", "features", rank))))
+        .withColumn("length", once(F.sqrt(dot("features", "features"))))
         .selectExpr("user_id", "transform(features, value -> value / length) AS direction")
     )
     if directions.isEmpty():
@@ -31,5 +31,5 @@ def segment_by_direction(users: DataFrame, rank: int, n_segments: int, seed: int
     clustering = KMeans(k=n_segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment")
     placed = clustering.fit(points).transform(points)
     centers = stage(placed.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("center")))
-    distance = squared_distance("direction", "center", rank).alias("distance")
+    distance = squared_distance("direction", "center").alias("distance")
     return placed.join(centers, "segment").select("user_id", "segment", distance).unionByName(unplaced)

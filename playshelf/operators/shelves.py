@@ -32,9 +32,15 @@ def with_owned(users: DataFrame, libraries: DataFrame) -> DataFrame:
     return users.join(libraries.selectExpr("user_id", "app_ids AS owned"), "user_id", "left")
 
 
-def candidates(users: DataFrame, model: FactorModel, n: int = N_CANDIDATES) -> DataFrame:
-    """Add the `app_ids` and `scores` of each user's `n` best games. Users without a vector are dropped."""
-    return top_games(users.join(model.users, "user_id"), model.games, model.rank, n)
+def candidates(
+    users: DataFrame, model: FactorModel, n: int = N_CANDIDATES, libraries: DataFrame | None = None
+) -> DataFrame:
+    """Add the `app_ids` and `scores` of each user's `n` best games. Users without a vector are dropped.
+
+    With `libraries`, `owned` is added too. That join comes first, so the long lists never enter a shuffle.
+    """
+    known = users.join(model.users, "user_id")
+    return top_games(known if libraries is None else with_owned(known, libraries), model.games, model.rank, n)
 
 
 def ranked_rows(rankings: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
@@ -88,11 +94,8 @@ def shelves_from_shortlists(listed: DataFrame, catalog: DataFrame, size: int = S
 def personal_shelves(
     users: DataFrame, model: FactorModel, libraries: DataFrame, catalog: DataFrame, limits: ShelfLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Rows of (user_id, pos, app_id, score). Nothing is refilled, so a shelf may be short or empty.
-
-    Libraries are joined before scoring, so that the long candidate lists never enter a shuffle.
-    """
-    ranked = candidates(with_owned(users, libraries), model, limits.n_candidates)
+    """Rows of (user_id, pos, app_id, score). Nothing is refilled, so a shelf may be short or empty."""
+    ranked = candidates(users, model, limits.n_candidates, libraries)
     offered = only_available(shortlist_rows(ranked, limits.shortlist_size).drop("candidate_pos"), catalog)
     return first_n(offered, ["user_id"], ["pos"], limits.shelf_size)
 

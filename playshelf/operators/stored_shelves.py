@@ -42,7 +42,7 @@ class StoredShelves:
         """
         stored, on_offer = self._shortlists.read(), stage(_on_offer(catalog))
         renewed = libraries.join(stored.selectExpr("user_id", "fetch_id AS stored_id"), "user_id")
-        rescored = stage(self._shortlisted(renewed.where("fetch_id IS DISTINCT FROM stored_id")))
+        rescored = stage(self._shortlisted(stage(renewed.where("fetch_id IS DISTINCT FROM stored_id"))))
 
         came_or_went = on_offer.unionByName(self._on_offer.read()).groupBy("app_id").count().where("count = 1")
         shortlisted = stored.selectExpr("user_id", "explode(shortlist) AS app_id")

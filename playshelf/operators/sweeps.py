@@ -7,6 +7,7 @@ so user vectors are neither stored nor shuffled. With more games, each half-step
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from playshelf.storage.scratch import stage
 
 # The memory a task may spend on the equations of all games: about 67,000 games at rank 30.
 MAX_EQUATION_BYTES = 256 * 2**20
-_CELLS_PER_STEP = 500_000
+_CELLS_PER_CHUNK = 500_000
+_EQUATIONS_PER_BATCH = 256
 _USER_SCHEMA = "user_id bigint, features array<double>"
 
 
@@ -36,9 +38,12 @@ class RatingMatrix:
 
     def __init__(self, scaled: DataFrame, concurrent_fits: int = 1):
         cells = F.collect_list(F.struct("app_id", *CELL_SUMS)).alias("cells")
-        by_user = stage(least_squares.matrix_cells(scaled).groupBy("user_id").agg(cells))
+        likes_any = F.bool_or(F.col("n_liked") > 0).alias("likes_any")
+        by_user = stage(least_squares.matrix_cells(scaled).groupBy("user_id").agg(cells, likes_any))
         self.n_tasks = max(2, by_user.rdd.getNumPartitions() // concurrent_fits)
         self.by_user = by_user.coalesce(self.n_tasks)
+        # A user who likes nothing has the zero vector, which adds nothing to any game.
+        self.liking_users = self.by_user.where("likes_any")
         self.game_ids = by_user.selectExpr("explode(cells.app_id) AS app_id").distinct()
 
     def cells(self) -> DataFrame:
@@ -92,9 +97,8 @@ class _BroadcastSweeps(Sweeps):
 
         def kernel(batches: Batches) -> Batches:
             ids, vectors = shared.value
-            for user_ids, game_nos, cells, lengths in _libraries(batches, ids, settings):
-                solved = least_squares.solve_runs(vectors, game_nos, cells, lengths)
-                yield pa.record_batch({"user_id": user_ids, "features": to_lists(solved)})
+            for chunk in _chunks(batches, ids, settings):
+                yield pa.record_batch({"user_id": chunk.user_ids, "features": to_lists(chunk.solve_users(vectors))})
 
         return self._matrix.by_user.mapInArrow(kernel, _USER_SCHEMA)
 
@@ -103,24 +107,13 @@ class _BroadcastSweeps(Sweeps):
 
         def kernel(batches: Batches) -> Batches:
             ids, vectors = shared.value
-            upper = np.triu_indices(settings.rank)
             totals = np.zeros((len(ids), least_squares.equation_width(settings.rank)), precision)
-            for user_ids, game_nos, cells, lengths in _libraries(batches, ids, settings):
-                if random_users:
-                    users = _random_directions(user_ids, settings)
-                else:
-                    users = least_squares.solve_runs(vectors, game_nos, cells, lengths)
-                users = users.astype(precision)
-                user_nos = np.repeat(np.arange(len(users)), lengths)
-                counting = np.flatnonzero(users.any(axis=1)[user_nos] | (cells.target > 0))
-                by_game = counting[np.argsort(game_nos[counting], kind="stable")]
-                n_cells = np.bincount(game_nos[counting], minlength=len(ids))
-                totals += least_squares.equations(users, user_nos[by_game], cells.at(by_game), n_cells)
-                # Every game's equation takes these users' share of G, which saves a pass over them.
-                totals[:, : len(upper[0])] += (users.T @ users)[upper]
-            yield from slices([least_squares.equation_batch(ids, totals)], 256)
-
-        partials = self._matrix.by_user.mapInArrow(kernel, EQUATION_SCHEMA)
+            for chunk in _chunks(batches, ids, settings):
+                users = _random_directions(chunk.user_ids, settings) if random_users else chunk.solve_users(vectors)
+                totals += chunk.game_equations(users.astype(precision), len(ids))
+            yield from slices([least_squares.equation_batch(ids, totals)], _EQUATIONS_PER_BATCH)
+
+        partials = self._matrix.liking_users.mapInArrow(kernel, EQUATION_SCHEMA)
         no_gram = np.zeros((settings.rank, settings.rank))
         n_solvers = min(self._matrix.n_tasks, len(self._block.ids) + 1)
         solved = least_squares.solve_equations(partials, no_gram, precision, n_solvers).toArrow()
@@ -152,19 +145,41 @@ class _JoinSweeps(Sweeps):
         def kernel(batches: Batches) -> Batches:
             for batch in batches:
                 directions = _random_directions(batch["user_id"].to_numpy(), settings)
-                yield batch.append_column("features", to_lists(directions))
+                directions[~batch["likes_any"].to_numpy(zero_copy_only=False)] = 0
+                yield pa.record_batch({"user_id": batch["user_id"], "features": to_lists(directions)})
+
+        return self._matrix.by_user.select("user_id", "likes_any").mapInArrow(kernel, _USER_SCHEMA)
+
+
+class _Chunk(NamedTuple):
+    """Some users with all their cells, one user after the other. `game_nos` index the broadcast games."""
+
+    user_ids: np.ndarray
+    cells_per_user: np.ndarray
+    game_nos: np.ndarray
+    cells: Cells
+
+    def solve_users(self, games: np.ndarray) -> np.ndarray:
+        return least_squares.solve_runs(games, self.game_nos, self.cells, self.cells_per_user)
 
-        return self._matrix.by_user.select("user_id").mapInArrow(kernel, _USER_SCHEMA)
+    def game_equations(self, users: np.ndarray, n_games: int) -> np.ndarray:
+        """These users' part of every game's equation. It includes their share of G, which saves a pass."""
+        user_nos = np.repeat(np.arange(len(users)), self.cells_per_user)
+        by_game = np.argsort(self.game_nos, kind="stable")
+        cells_per_game = np.bincount(self.game_nos, minlength=n_games)
+        equations = least_squares.equations(users, user_nos[by_game], self.cells.at(by_game), cells_per_game)
+        gram = (users.T @ users)[np.triu_indices(users.shape[1])]
+        equations[:, : len(gram)] += gram
+        return equations
 
 
-def _libraries(
-    batches: Batches, game_ids: np.ndarray, settings: FitSettings
-) -> Iterator[tuple[np.ndarray, np.ndarray, Cells, np.ndarray]]:
-    """Chunks of users as (their ids, each cell's place in `game_ids`, the cells, cells per user)."""
-    for chunk in gather(batches, "cells", _CELLS_PER_STEP):
-        cells = pa.Table.from_struct_array(pc.list_flatten(chunk["cells"]))
+def _chunks(batches: Batches, game_ids: np.ndarray, settings: FitSettings) -> Iterator[_Chunk]:
+    for users in gather(batches, "cells", _CELLS_PER_CHUNK):
+        cells = pa.Table.from_struct_array(pc.list_flatten(users["cells"]))
+        # NumPy sorts small integers by radix, so the game numbers get the smallest type that holds them.
         game_nos = pc.index_in(cells["app_id"], pa.array(game_ids)).to_numpy().astype(np.min_scalar_type(len(game_ids)))
-        yield chunk["user_id"].to_numpy(), game_nos, Cells.from_arrow(cells, settings), list_lengths(chunk["cells"])
+        user_ids = users["user_id"].to_numpy()
+        yield _Chunk(user_ids, list_lengths(users["cells"]), game_nos, Cells.from_arrow(cells, settings))
 
 
 def _random_directions(ids: np.ndarray, settings: FitSettings) -> np.ndarray:

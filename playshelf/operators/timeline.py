@@ -66,8 +66,7 @@ def played_showings(
     Adds `n_sessions` and `total_minutes` for those days, and `n_earlier_sessions` for all time before.
     With `among`, only the user-game pairs that occur there are looked at.
     """
-    pairs = showings.select(*PAIR).distinct().join(sessions.select(*PAIR).distinct(), PAIR)
-    pairs = stage(pairs if among is None else pairs.join(among.select(*PAIR).distinct(), PAIR))
+    pairs = _common_pairs([sessions, showings] if among is None else [among, sessions, showings])
     starts = (
         sessions.join(pairs, PAIR, "left_semi")
         .groupBy(*PAIR, "started_at")
@@ -87,6 +86,14 @@ def played_showings(
     return summed.where("NOT _is_step AND n_sessions > 0").select(*showings.columns, *totals)
 
 
+def _common_pairs(tables: list[DataFrame]) -> DataFrame:
+    """The user-game pairs that occur in all tables, narrowed down step by step from the first."""
+    pairs = stage(tables[0].select(*PAIR).distinct())
+    for table in tables[1:]:
+        pairs = stage(table.select(*PAIR).join(pairs, PAIR, "left_semi").distinct())
+    return pairs
+
+
 def _by_minute(rows: DataFrame, keys: Sequence[str], time: str) -> tuple[DataFrame, list[str]]:
     return rows.withColumn("_minute", since_epoch("MINUTE", time)), [*keys, "_minute"]
 

@@ -39,5 +39,4 @@ def co_played_games(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
 
 def taste_segments(spark: SparkSession, data_dir: str, n_segments: int = 16, seed: int = SEED) -> DataFrame:
     """Group all users by the direction of their vectors, to see which tastes the model has learned."""
-    model = Inputs(spark, data_dir).deployed_model(spread=True)
-    return segment_by_direction(model.users, model.rank, n_segments, seed)
+    return segment_by_direction(Inputs(spark, data_dir).deployed_model(spread=True).users, n_segments, seed)

@@ -9,17 +9,18 @@ from playshelf.defaults import N_FOLDS
 from playshelf.functions.times import moment
 from playshelf.operators.catalog import current_catalog
 from playshelf.operators.charts import latest_chart
-from playshelf.operators.interactions import interactions
+from playshelf.operators.interactions import interactions, narrowed_to
 from playshelf.operators.libraries import current_libraries
 from playshelf.operators.model import FactorModel
+from playshelf.operators.model_store import ModelStore
 from playshelf.operators.scaling import GroupScaler, GroupScalerModel, scale_by_training
 from playshelf.operators.shelves import personal_shelves
 from playshelf.operators.splits import mark_holdout, tuning_shards
 from playshelf.sources.requests import requesting_users
 from playshelf.sources.responses import parse_charts, parse_details, parse_libraries, readable
-from playshelf.sources.tables import read_spread, read_table, stream_table, tables_fingerprint
+from playshelf.sources.tables import read_spread, read_table, stream_table, table_path
 from playshelf.storage.folders import Folder
-from playshelf.storage.models import ModelStore
+from playshelf.storage.runs import fingerprint
 from playshelf.storage.scratch import stage
 
 
@@ -40,7 +41,8 @@ class Inputs:
         return stream_table(self.spark, self.data_dir, name)
 
     def fingerprint(self, names: list[str], *settings) -> str:
-        return tables_fingerprint(self.spark, self.data_dir, names, *settings)
+        """Identifies the present state of some tables together with a job's settings."""
+        return fingerprint(self.spark, [table_path(self.data_dir, name) for name in names], *settings)
 
     def interactions(self) -> DataFrame:
         return interactions(self.spread("playtime"))
@@ -75,10 +77,15 @@ class Inputs:
         return self.deployed_model() if model_dir is None else ModelStore(Folder(self.spark, model_dir)).load()
 
     def requesters(self) -> DataFrame:
-        return requesting_users(self.table("page_requests"))
+        """The valid requesting users. Staged, because serving looks at them several times."""
+        return stage(requesting_users(self.table("page_requests")))
 
-    def library_answers(self, before: datetime | None = None, since: datetime | None = None) -> DataFrame:
-        return parse_libraries(_fetched(self.spread("library_responses"), before, since))
+    def library_answers(
+        self, users: DataFrame | None = None, before: datetime | None = None, since: datetime | None = None
+    ) -> DataFrame:
+        """The answers for everyone, or for at least the given `users`."""
+        responses = _fetched(self.spread("library_responses"), before, since)
+        return parse_libraries(responses if users is None else narrowed_to(responses, users))
 
     def detail_answers(self, before: datetime | None = None) -> DataFrame:
         return parse_details(_fetched(self.table("detail_responses"), before))
@@ -86,8 +93,10 @@ class Inputs:
     def chart_answers(self, before: datetime | None = None) -> DataFrame:
         return parse_charts(_fetched(self.table("chart_responses"), before))
 
-    def libraries(self, before: datetime | None = None, since: datetime | None = None) -> DataFrame:
-        return current_libraries(readable(self.library_answers(before, since)))
+    def libraries(
+        self, users: DataFrame | None = None, before: datetime | None = None, since: datetime | None = None
+    ) -> DataFrame:
+        return current_libraries(readable(self.library_answers(users, before, since)))
 
     def catalog(self, before: datetime | None = None) -> DataFrame:
         return current_catalog(self.detail_answers(before))
@@ -97,7 +106,8 @@ class Inputs:
 
     def personal_shelves(self) -> DataFrame:
         """The deployed model's shelf of every requesting user."""
-        return personal_shelves(self.requesters(), self.deployed_model(), self.libraries(), self.catalog())
+        users = self.requesters()
+        return personal_shelves(users, self.deployed_model(), self.libraries(users), self.catalog())
 
 
 def _fetched(responses: DataFrame, before: datetime | None, since: datetime | None = None) -> DataFrame:

@@ -1,16 +1,15 @@
 """Keeping stored tables current as readings and service answers come in."""
 
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.defaults import STALE_BEFORE
-from playshelf.functions.ids import INT64_MIN
+from playshelf.operators.batching import batch_ends, in_batches
 from playshelf.operators.catalog import CatalogHistory
 from playshelf.operators.libraries import changes_between_fetches
-from playshelf.operators.readings import CurrentPlaytime, RunningGameStats, batch_ends, merge_in_arrival_order
+from playshelf.operators.readings import CurrentPlaytime, RunningGameStats, merge_in_arrival_order
 from playshelf.operators.stored_shelves import StoredShelves
 from playshelf.plans.inputs import Inputs
 from playshelf.sources.responses import readable
@@ -66,8 +65,8 @@ def catalog_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     fetch_id = F.col("fetch_id")
     with resumable_folder(spark, "catalog_history", inputs_id, output_dir) as out:
         history = CatalogHistory(out)
-        for after, end in pairwise([INT64_MIN - 1, *(batch_ends(answers, fetch_id, n_batches) or [0])]):
-            history.merge(answers.where(fetch_id.between(after + 1, end)))
+        for batch in in_batches(answers, fetch_id, batch_ends(answers, fetch_id, n_batches)):
+            history.merge(batch)
     return history.read()
 
 
@@ -77,5 +76,6 @@ def shelf_refresh(
     """Store the personal shelves as of `built_at`, update them with the later answers, and report what moved."""
     inputs = Inputs(spark, data_dir)
     stored = StoredShelves(output_folder(spark, "shelf_refresh", data_dir, output_dir), inputs.deployed_model())
-    stored.build(inputs.requesters(), inputs.libraries(before=built_at), inputs.catalog(before=built_at))
-    return stored.refresh(inputs.libraries(since=built_at), inputs.catalog())
+    users = inputs.requesters()
+    stored.build(users, inputs.libraries(users, before=built_at), inputs.catalog(before=built_at))
+    return stored.refresh(inputs.libraries(users, since=built_at), inputs.catalog())

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from playshelf.defaults import HOLDOUT_SHARE, N_FOLDS, SEED, USER_ID_OFFSET
 from playshelf.operators.interactions import interactions, out_of_range, played, with_compact_id
+from playshelf.operators.model_store import ScalerStore
 from playshelf.operators.numbering import build_user_index, extend_user_index
 from playshelf.operators.scaling import GroupScaler, group_stats, in_minutes
 from playshelf.operators.splits import mark_holdout, tuning_shards
 from playshelf.plans.inputs import Inputs
-from playshelf.storage.models import ScalerStore
 from playshelf.storage.runs import output_folder, resumable_folder
 from playshelf.storage.tables import Table
 

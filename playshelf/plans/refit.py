@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.functions.arrow import local_frame
 from playshelf.operators.factorization import fold_in_games, fold_in_users, refit, sweep_to_model, warm_sweeps
+from playshelf.operators.model_store import ModelStore
 from playshelf.operators.sweeps import RatingMatrix
 from playshelf.plans.inputs import Inputs
-from playshelf.storage.models import ModelStore
 from playshelf.storage.runs import output_folder, resumable_folder
 from playshelf.storage.scratch import scratch_scope
 from playshelf.storage.tables import Table

@@ -16,6 +16,7 @@ from playshelf.operators.catalog import details_link
 from playshelf.operators.interactions import played
 from playshelf.operators.least_squares import FitSettings
 from playshelf.operators.model import FactorModel
+from playshelf.operators.model_store import ModelStore
 from playshelf.operators.replay import replay_pages
 from playshelf.operators.scoring import top_games
 from playshelf.plans.inputs import Inputs
@@ -23,7 +24,6 @@ from playshelf.plans.training import train_and_save
 from playshelf.sources.delimited import TsvExport
 from playshelf.sources.requests import invalid_requests, requesting_users, valid_requests
 from playshelf.sources.responses import readable
-from playshelf.storage.models import ModelStore
 from playshelf.storage.runs import output_folder, resumable_folder
 from playshelf.storage.scratch import stage
 from playshelf.storage.tables import Table
@@ -107,8 +107,9 @@ def approx_top_100(spark: SparkSession, data_dir: str, n: int = N_CANDIDATES, re
 def unowned_shortlist(spark: SparkSession, data_dir: str, size: int = SHORTLIST_SIZE) -> DataFrame:
     """Remove owned games from each requester's candidates, and keep enough to fill a shelf with spares."""
     inputs = Inputs(spark, data_dir)
-    users = shelves.with_owned(inputs.requesters(), inputs.libraries())
-    return shelves.shortlist_rows(shelves.candidates(users, inputs.deployed_model()), size)
+    users = inputs.requesters()
+    ranked = shelves.candidates(users, inputs.deployed_model(), libraries=inputs.libraries(users))
+    return shelves.shortlist_rows(ranked, size)
 
 
 def detail_fetch_list(spark: SparkSession, data_dir: str, stale_before: datetime = STALE_BEFORE) -> DataFrame:
@@ -131,14 +132,14 @@ def refilled_shelf(spark: SparkSession, data_dir: str, size: int = SHELF_SIZE) -
     """Build personal shelves that stay full, from the whole catalog and then from the chart."""
     inputs = Inputs(spark, data_dir)
     users, model, catalog = inputs.requesters(), inputs.deployed_model(), stage(inputs.catalog())
-    return shelves.refilled_shelves(users, model, inputs.libraries(), catalog, inputs.chart(), size)
+    return shelves.refilled_shelves(users, model, inputs.libraries(users), catalog, inputs.chart(), size)
 
 
 def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each personal recommendation by the game in the user's library that is most like it."""
     inputs = Inputs(spark, data_dir)
     users, model = inputs.requesters(), inputs.deployed_model()
-    libraries = stage(inputs.libraries().join(users, "user_id", "left_semi"))
+    libraries = stage(inputs.libraries(users))
     return shelves.with_reasons(shelves.personal_shelves(users, model, libraries, inputs.catalog()), model, libraries)
 
 
@@ -148,13 +149,14 @@ def request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replayed_pages(inputs: Inputs) -> DataFrame:
-    answers = (inputs.library_answers(), inputs.detail_answers(), inputs.chart_answers())
-    requests = valid_requests(inputs.table("page_requests")).distinct()
+    """The rows of `request_replay` with the time of each request."""
+    requests = stage(valid_requests(inputs.table("page_requests")).distinct())
+    answers = (inputs.library_answers(requests), inputs.detail_answers(), inputs.chart_answers())
     return replay_pages(requests, inputs.deployed_model(), *map(readable, answers))
 
 
 def _pages(inputs: Inputs, users: DataFrame, model: FactorModel, limits: shelves.ShelfLimits) -> DataFrame:
     catalog = stage(inputs.catalog())
-    personal = shelves.personal_shelves(users, model, inputs.libraries(), catalog, limits)
+    personal = shelves.personal_shelves(users, model, inputs.libraries(users), catalog, limits)
     popular = shelves.popular_shelf(inputs.chart(), catalog, limits.shelf_size)
     return shelves.with_details(shelves.pages(users, personal, popular), catalog)

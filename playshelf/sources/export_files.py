@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playshelf.defaults import USER_ID_OFFSET
 from playshelf.functions.columns import once
 from playshelf.functions.ids import fits_int32
+from playshelf.sources.tables import FILE_STREAM_OPTIONS
 from playshelf.storage.folders import Folder
 
 # The columns of an export, and the ways in which database tools write a missing value.
@@ -57,9 +58,9 @@ def read_lines(folder: Folder) -> DataFrame:
     return _lines(folder, folder.spark.read)
 
 
-def stream_lines(folder: Folder, max_bytes_per_batch: int) -> DataFrame:
+def stream_lines(folder: Folder) -> DataFrame:
     """As `read_lines`, but a stream that takes each file once, when it lands."""
-    return _lines(folder, folder.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch))
+    return _lines(folder, folder.spark.readStream.options(**FILE_STREAM_OPTIONS))
 
 
 def _lines(folder: Folder, reader) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.defaults import USER_ID_OFFSET
+from playshelf.functions.columns import once
 from playshelf.functions.ids import compact_id
 
 
@@ -22,7 +23,7 @@ def parse_requests(requests: DataFrame, id_offset: int = USER_ID_OFFSET) -> Data
     )
     return (
         requests.withColumn("_typed", F.btrim("raw_id", F.lit(" \t\r\n")))
-        .withColumn("_number", F.when(is_integer, typed.try_cast("bigint")))
+        .withColumn("_number", once(F.when(is_integer, typed.try_cast("bigint"))))
         .withColumn("user_idx", compact_id(F.col("_number"), id_offset))
         .withColumns({"status": status, "user_id": F.col("user_idx").cast("bigint") + id_offset})
         .drop("_typed", "_number")
@@ -41,4 +42,4 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
 
 def requesting_users(requests: DataFrame) -> DataFrame:
     """Every valid `user_id` once, however often and in whatever spelling it was sent."""
-    return valid_requests(requests).select("user_id").distinct()
+    return parse_requests(requests).select("user_id").dropna().distinct()

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.storage.folders import Folder
-from playshelf.storage.runs import fingerprint
 
 SCHEMAS = {
     "playtime": "user_id bigint, app_id bigint, playtime_2weeks int, playtime_forever int, retrieved_at timestamp_ntz",
@@ -24,14 +23,23 @@ SCHEMAS = {
     "game_factors": "app_id bigint, features array<float>",
 }
 
-# A stream works off a backlog in steps of this size, each of which is committed on its own.
-MAX_BYTES_PER_BATCH = 256 * 2**30
+FILE_STREAM_OPTIONS = {
+    # A backlog is worked off in steps of this size, each of which is committed on its own.
+    "maxBytesPerTrigger": 256 * 2**30,
+    # By default Spark passes over a file that lands with a time a week older than the newest one's.
+    "maxFileAge": "36500d",
+}
+
 # Spark splits a scan no finer than 4 MB, so a table below this would occupy under half of the cores.
 _SMALL_BYTES_PER_CORE = 2 * 2**20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(_location(spark, data_dir, name).path)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,21 +50,12 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    is_small = _location(spark, data_dir, name).size() < cores * _SMALL_BYTES_PER_CORE
+    is_small = Folder(spark, table_path(data_dir, name)).size() < cores * _SMALL_BYTES_PER_CORE
     return table.repartition(cores) if is_small else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream, which picks up the files added to its folder."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS)
     # A file stream refuses the plain path of a single file, but takes a pattern for a file or a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def tables_fingerprint(spark: SparkSession, data_dir: str, names: list[str], *settings) -> str:
-    """Identifies the present state of some tables together with a job's settings."""
-    return fingerprint([_location(spark, data_dir, name) for name in names], *settings)
-
-
-def _location(spark: SparkSession, data_dir: str, name: str) -> Folder:
-    return Folder(spark, f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, "{" + name + "}"))

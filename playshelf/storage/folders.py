@@ -44,9 +44,6 @@ class Folder:
         """The number of bytes in all files below."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
-    def modified_at(self) -> int:
-        return self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
-
     def read_json(self, name: str) -> dict:
         stream = self.file_system.open((self / name).hadoop_path)
         try:

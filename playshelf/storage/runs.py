@@ -2,7 +2,7 @@
 
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -18,9 +18,14 @@ def digest(*values) -> str:
     return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
 
 
-def fingerprint(inputs: Iterable[Folder], *settings) -> str:
-    """Changes when an input or a setting does. A finished step is reused only while it matches."""
-    return digest([(source.path, source.size(), source.modified_at()) for source in inputs], settings)
+def fingerprint(spark: SparkSession, paths: Sequence[str], *settings) -> str:
+    """Changes when an input file or a setting does. A finished step is reused only while it matches.
+
+    Only the files' names, sizes and times are looked at, not their contents.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    [state] = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    return digest(state, *paths, *settings)
 
 
 def output_folder(spark: SparkSession, job: str, source: str, output_dir: str | None) -> Folder:

@@ -58,7 +58,7 @@ class CommittedFolder:
         return commit.notes.get(name, default) if commit else default
 
     def unused_parts(self) -> list[str]:
-        """The paths of parts that were replaced or never committed."""
+        """The paths of parts that were replaced or never committed. Ask while no writer is running."""
         commit = self.latest()
         used = commit.parts if commit else []
         return [(self.folder / name).path for name in self.folder.names() if name[0] != "_" and name not in used]
@@ -73,7 +73,19 @@ class CommittedFolder:
         return commit
 
 
-class Table(CommittedFolder):
+class _ParquetFolder(CommittedFolder):
+    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
+        super().__init__(folder)
+        self._partition_by = list(partition_by)
+
+    def _add(self, rows: DataFrame, kept: list[str], notes: dict) -> Commit:
+        """Write `rows` as a part and commit it after the `kept` ones. The noted schema spares readers a scan."""
+        part = self._new_part()
+        rows.write.parquet((self.folder / part).path, partitionBy=self._partition_by or None)
+        return self._commit([*kept, part], {**notes, "schema": rows.schema.jsonValue()})
+
+
+class Table(_ParquetFolder):
     """A Parquet table that can be replaced or appended to. Keyword arguments become commit notes."""
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
@@ -94,17 +106,12 @@ class Table(CommittedFolder):
         """The rows as of now. Later commits don't change the returned DataFrame."""
         return self._read(self.current())
 
-    def _add(self, rows: DataFrame, kept: list[str], notes: dict) -> Commit:
-        part = self._new_part()
-        rows.write.parquet((self.folder / part).path)
-        return self._commit([*kept, part], {**notes, "schema": rows.schema.jsonValue()})
-
     def _read(self, commit: Commit) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType.fromJson(commit.notes["schema"]))
         return reader.parquet(*((self.folder / part).path for part in commit.parts))
 
 
-class KeyedTable(CommittedFolder):
+class KeyedTable(_ParquetFolder):
     """A Parquet table in which a merge replaces or deletes all rows of some keys.
 
     A merge writes only the changed keys, as a part laid over the first, large one. Once there are
@@ -113,9 +120,8 @@ class KeyedTable(CommittedFolder):
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str], partition_by: Sequence[str] = (), max_overlays: int = 8):
-        super().__init__(folder)
+        super().__init__(folder, partition_by)
         self.keys = list(keys)
-        self._partition_by = list(partition_by)
         self._max_overlays = max_overlays
 
     def replace(self, rows: DataFrame, **notes) -> None:
@@ -143,11 +149,6 @@ class KeyedTable(CommittedFolder):
         """The stored rows of the keys that occur in `keys`."""
         return self._live_rows(self.current(), keys.select(*self.keys)).drop("_deleted")
 
-    def _add(self, rows: DataFrame, kept: list[str], notes: dict) -> Commit:
-        part = self._new_part()
-        rows.write.parquet((self.folder / part).path, partitionBy=self._partition_by or None)
-        return self._commit([*kept, part], {**notes, "schema": rows.schema.jsonValue()})
-
     def _fold(self, commit: Commit) -> None:
         base_size, *overlay_sizes = ((self.folder / part).size() for part in commit.parts)
         if sum(overlay_sizes) < base_size:

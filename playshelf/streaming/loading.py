@@ -10,7 +10,6 @@ from playshelf.operators.libraries import current_libraries
 from playshelf.plans.inputs import Inputs
 from playshelf.sources import export_files
 from playshelf.sources.responses import parse_libraries, readable, unreadable
-from playshelf.sources.tables import MAX_BYTES_PER_BATCH
 from playshelf.storage.folders import Folder
 from playshelf.storage.runs import output_folder, resumable_folder
 from playshelf.storage.tables import KeyedTable, Table
@@ -29,7 +28,7 @@ def stream_export_folder(
         append_once(Table(out / "quarantine"), export_files.bad_lines(classified), batch_id)
         append_once(audit, export_files.file_audit(classified), batch_id)
 
-    classified = export_files.classify_lines(export_files.stream_lines(Folder(spark, files_dir), MAX_BYTES_PER_BATCH))
+    classified = export_files.classify_lines(export_files.stream_lines(Folder(spark, files_dir)))
     run_stream(classified.withColumn("line", F.expr("if(verdict = 'good', NULL, line)")), out, load, interval)
     # The pieces of a very long file may have come in different batches.
     counts = audit.read()

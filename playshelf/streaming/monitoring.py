@@ -46,13 +46,12 @@ def stream_model_error(
         def add(readings: DataFrame, batch_id: int) -> None:
             if not is_new_batch(table, batch_id):
                 return
-            terms = model.predict(scaler.score(readings), keep_unknown=True).selectExpr(
-                "to_date(retrieved_at) AS reading_date",
-                "1L AS n_updates",
-                "bigint(prediction - z IS NOT NULL) AS n_scored",
-                "pow(prediction - z, 2) AS squared_error",
-                "if(prediction IS NOT NULL, z * z, NULL) AS squared_z",
+            readings = readings.withColumn("reading_date", F.to_date("retrieved_at"))
+            errors = model.predict(scaler.transform(readings)).selectExpr(
+                "reading_date", "1L AS n_scored", "pow(prediction - z, 2) AS squared_error", "z * z AS squared_z"
             )
+            terms = readings.selectExpr("reading_date", "1L AS n_updates", "0L AS n_scored")
+            terms = terms.unionByName(errors, allowMissingColumns=True)
             terms = terms.unionByName(table.read()) if table.exists() else terms
             sums = terms.groupBy("reading_date").agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
             table.replace(sums, batch_id=batch_id)

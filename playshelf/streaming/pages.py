@@ -1,11 +1,15 @@
 """Answering page requests as they arrive, and following up on what was shown."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playshelf.defaults import FOLLOW_UP_DAYS
+from playshelf.functions.times import days, moment
 from playshelf.operators import shelves
 from playshelf.operators.charts import usable_sessions
-from playshelf.operators.interactions import PAIR
+from playshelf.operators.interactions import PAIR, narrowed_to
 from playshelf.operators.model import FactorModel
 from playshelf.operators.timeline import played_showings
 from playshelf.plans.inputs import Inputs
@@ -19,23 +23,33 @@ from playshelf.streaming.runner import append_once, run_stream
 SHELF_TABLES = ["page_requests", "user_factors", "game_factors", "library_responses", "detail_responses"]
 
 
+class _Storefront:
+    """The libraries and the catalog, parsed once when a stream starts."""
+
+    def __init__(self, inputs: Inputs):
+        self.catalog = stage(inputs.catalog())
+        self._libraries = stage(inputs.libraries())
+
+    def personal_shelves(self, requests: DataFrame, model: FactorModel) -> DataFrame:
+        """A user is scored once, however many of the batch's requests are theirs."""
+        users = stage(requests.select("user_id").distinct())
+        return shelves.personal_shelves(users, model, narrowed_to(self._libraries, users), self.catalog).drop("score")
+
+
 class PageServer:
-    """Answers micro-batches of requests. Libraries, catalog and chart are parsed once, at the start."""
+    """Answers micro-batches of requests."""
 
     def __init__(self, inputs: Inputs, out: Folder):
         self.answers = Table(out / "answers")
         self._invalid = Table(out / "invalid_requests")
-        self._libraries = stage(inputs.libraries())
-        self._catalog = stage(inputs.catalog())
-        [self._popular] = shelves.popular_shelf(inputs.chart(), self._catalog).agg(shelves.in_shelf_order()).first()
+        self._storefront = _Storefront(inputs)
+        popular = shelves.popular_shelf(inputs.chart(), self._storefront.catalog)
+        [self._popular] = popular.agg(shelves.in_shelf_order()).first()
 
     def answer(self, requests: DataFrame, batch_id: int, model: FactorModel, **labels) -> None:
-        """Store both shelves for each valid request, with `labels` as further columns.
-
-        A user is scored once, however many of the batch's requests are theirs.
-        """
+        """Store both shelves for each valid request, with `labels` as further columns."""
         valid = valid_requests(requests)
-        personal = shelves.personal_shelves(valid.select("user_id").distinct(), model, self._libraries, self._catalog)
+        personal = self._storefront.personal_shelves(valid, model)
         lists = stage(personal.groupBy("user_id").agg(shelves.in_shelf_order().alias("personal")))
         answers = valid.join(lists, "user_id", "left").select(
             "request_id",
@@ -48,6 +62,38 @@ class PageServer:
         append_once(self.answers, answers, batch_id)
 
 
+class HitMatcher:
+    """Matches micro-batches of requests and sessions, either of which may come first.
+
+    A stream-stream join would pair every request of a busy user with every one of their sessions.
+    Instead both sides are stored, and a batch counts anew the hits of the user-game pairs it touches,
+    from a week before its earliest event on.
+    """
+
+    def __init__(self, inputs: Inputs, out: Folder):
+        self.hits = KeyedTable(out / "hits", ["request_id", "app_id"])
+        self._showings = Table(out / "showings")
+        self._sessions = Table(out / "sessions")
+        self._storefront = _Storefront(inputs)
+        self._model = inputs.deployed_model()
+
+    def match(self, events: DataFrame, batch_id: int) -> None:
+        requests = events.where("request_id IS NOT NULL").select("request_id", "user_id", "requested_at")
+        sessions = events.where("session_id IS NOT NULL").select(*PAIR, "started_at", "minutes_played")
+        shown = stage(self._storefront.personal_shelves(requests, self._model))
+        append_once(self._showings, requests.join(shown, "user_id"), batch_id)
+        append_once(self._sessions, sessions, batch_id)
+
+        [earliest] = events.agg(F.min(F.coalesce("requested_at", "started_at"))).first()
+        since = moment(earliest or datetime.max) - days(FOLLOW_UP_DAYS)
+        found = played_showings(
+            self._showings.read().where(F.col("requested_at") > since),
+            self._sessions.read().where(F.col("started_at") > since),
+            among=shown.select(*PAIR).union(sessions.select(*PAIR)),
+        )
+        self.hits.merge(found.select("request_id", "app_id", "user_id", "pos", "n_sessions", "total_minutes"))
+
+
 def stream_recommendation_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -64,31 +110,12 @@ def stream_recommendation_feed(
 def stream_recommendation_hits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Match requests with play sessions to find the recommended games that were played within a week.
-
-    A stream-stream join would pair every request of a busy user with every one of their sessions.
-    Instead both sides are stored, and a batch counts the hits of the user-game pairs it touches anew.
-    """
+    """Match requests with play sessions to find the recommended games that were played within a week."""
     inputs = Inputs(spark, data_dir)
     inputs_id = inputs.fingerprint([*SHELF_TABLES, "play_sessions"])
+    requests, sessions = valid_requests(inputs.stream("page_requests")), usable_sessions(inputs.stream("play_sessions"))
+    events = requests.unionByName(sessions, allowMissingColumns=True).dropDuplicates(["request_id", "session_id"])
     with resumable_folder(spark, "stream_recommendation_hits", inputs_id, output_dir) as out:
-        all_showings, all_sessions = Table(out / "showings"), Table(out / "sessions")
-        hits = KeyedTable(out / "hits", ["request_id", "app_id"])
-        model, libraries, catalog = inputs.deployed_model(), stage(inputs.libraries()), stage(inputs.catalog())
-
-        def match(batch: DataFrame, batch_id: int) -> None:
-            requests = batch.where("request_id IS NOT NULL").select("request_id", "user_id", "requested_at")
-            sessions = batch.where("session_id IS NOT NULL").select(*PAIR, "started_at", "minutes_played")
-            shown = shelves.personal_shelves(requests.select("user_id").distinct(), model, libraries, catalog)
-            shown = stage(shown.drop("score"))
-            append_once(all_showings, requests.join(shown, "user_id"), batch_id)
-            append_once(all_sessions, sessions, batch_id)
-            touched = shown.select(*PAIR).union(sessions.select(*PAIR))
-            found = played_showings(all_showings.read(), all_sessions.read(), among=touched)
-            hits.merge(found.select("request_id", "app_id", "user_id", "pos", "n_sessions", "total_minutes"))
-
-        events = valid_requests(inputs.stream("page_requests")).unionByName(
-            usable_sessions(inputs.stream("play_sessions")), allowMissingColumns=True
-        )
-        run_stream(events.dropDuplicates(["request_id", "session_id"]), out, match, interval)
-    return hits.read()
+        matcher = HitMatcher(inputs, out)
+        run_stream(events, out, matcher.match, interval)
+    return matcher.hits.read()

@@ -4,35 +4,54 @@ The two streams share nothing but a model store. One publishes to it, and the ot
 current model at the start of every micro-batch, so each request is answered by exactly one model.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playshelf.functions.arrow import local_frame
-from playshelf.operators.factorization import refit
+from playshelf.operators.factorization import fold_in_users, refit
 from playshelf.operators.least_squares import FitSettings
 from playshelf.operators.metrics import holdout_ranking, holdout_users
 from playshelf.operators.model import FactorModel
+from playshelf.operators.model_store import ModelStore
 from playshelf.operators.readings import CurrentPlaytime
 from playshelf.operators.splits import split_and_scale
 from playshelf.plans.inputs import Inputs
 from playshelf.storage.folders import Folder
-from playshelf.storage.models import ModelStore
 from playshelf.storage.runs import resumable_folder
+from playshelf.storage.scratch import stage
 from playshelf.storage.tables import Table
 from playshelf.streaming.pages import SHELF_TABLES, PageServer
 from playshelf.streaming.runner import await_all, is_new_batch, start_stream
 
 LIVE_TABLES = [*SHELF_TABLES, "chart_responses", "playtime", "playtime_updates"]
-_TRIAL_SCHEMA = "n_readings bigint, incumbent_version int, incumbent_recall double, recall double, is_promoted boolean"
+
+# The mean recall of two equal models may differ in its last digits, by the order of summation.
+_MIN_GAIN = 1e-9
+_TRIAL_SCHEMA = (
+    "n_readings bigint, incumbent_version int, incumbent_recall double, extended_recall double, "
+    "refitted_recall double, winner string"
+)
+
+
+class _Trial(NamedTuple):
+    n_readings: int
+    incumbent_version: int
+    incumbent_recall: float
+    extended_recall: float
+    refitted_recall: float
+    winner: str
 
 
 class LiveRecommender:
-    """Serves requests with the best model so far, and tries a new one every `retrain_after` readings.
+    """Serves requests with the best model so far, and holds a trial every `retrain_after` readings.
 
-    A challenger is the current model refitted on the training side of the current playtime. It takes
-    over only if its top ten find more of the held-out play than the current model's do. Held-out pairs
-    are the same in every trial, so no model is evaluated on rows that a predecessor was refitted on.
+    Two challengers are made from the training side of the current playtime: the incumbent extended by
+    the users it lacks, and the incumbent refitted as a whole. One takes over only if its top ten find
+    more of the held-out play than the others' do. The held-out pairs are the same in every trial, so
+    no challenger is rated on rows that an earlier one learned from.
     """
 
     def __init__(self, inputs: Inputs, out: Folder, retrain_after: int, n_sweeps: int = 3):
@@ -73,25 +92,27 @@ class LiveRecommender:
         if n_readings - self.trials.note("n_readings", 0) < self._retrain_after:
             return
         # A run that stopped just after a promotion finds the trial's result with the model.
-        trial = self.models.note("trial")
-        if trial is None or trial[0] != n_readings:
-            trial = self._challenge(n_readings)
+        won = self.models.note("trial", {})
+        trial = _Trial(**won) if won.get("n_readings") == n_readings else self._challenge(n_readings)
         self.trials.append(local_frame(self._out.spark, [trial], _TRIAL_SCHEMA), n_readings=n_readings)
 
-    def _challenge(self, n_readings: int) -> tuple:
+    def _challenge(self, n_readings: int) -> _Trial:
         commit = self.models.current()
         incumbent = self.models.load(commit)
         scaled, scaler = split_and_scale(self._playtime.read())
-        refitted = refit(scaled.where("NOT is_test"), incumbent.games, self._n_sweeps, FitSettings(incumbent.rank))
-        challenger = self.models.save_draft(refitted.cast(incumbent.vector_type), scaler)
-
+        training, settings = scaled.where("NOT is_test"), FitSettings(incumbent.rank)
+        contenders = {
+            "incumbent": incumbent,
+            "extended": incumbent.extended(users=stage(fold_in_users(training, incumbent, settings))),
+            "refitted": refit(training, incumbent.games, self._n_sweeps, settings),
+        }
         users = holdout_users(scaled)
-        incumbent_recall, recall = (_recall(model, users) for model in (incumbent, challenger.model))
-        trial = (n_readings, commit.version, incumbent_recall, recall, recall > incumbent_recall)
-        if recall > incumbent_recall:
-            self.models.release(challenger, trial=trial)
-        else:
-            self.models.discard(challenger)
+        recalls = {name: _recall(model, users) for name, model in contenders.items()}
+        winner = max(recalls, key=recalls.get)
+        if recalls[winner] <= recalls["incumbent"] + _MIN_GAIN:
+            return _Trial(n_readings, commit.version, *recalls.values(), "incumbent")
+        trial = _Trial(n_readings, commit.version, *recalls.values(), winner)
+        self.models.publish(contenders[winner].cast(incumbent.vector_type), scaler, trial=trial._asdict())
         return trial
 
 

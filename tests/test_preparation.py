@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from playshelf.functions.arrow import local_frame
-from playshelf.operators.interactions import played
+from playshelf.operators.interactions import narrowed_to, played
 from playshelf.operators.numbering import build_user_index, extend_user_index, number_in_order
 from playshelf.operators.sampling import sample_exactly
 from playshelf.operators.scaling import GroupScaler, group_stats
@@ -80,6 +80,11 @@ def test_a_small_population_is_taken_whole(spark):
     assert sorted(sample_exactly(population, 10).collect()) == sorted(population.collect())
 
 
+def test_rows_are_narrowed_only_to_users_who_can_be_broadcast(spark):
+    rows, users = spark.range(10).toDF("user_id"), spark.range(3).toDF("user_id")
+    assert [narrowed_to(rows, users, max_broadcast).count() for max_broadcast in (3, 2)] == [3, 10]
+
+
 def test_numbers_run_on_across_ranges(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

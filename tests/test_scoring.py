@@ -49,11 +49,9 @@ def test_best_columns_equal_a_stable_sort(width):
     np.testing.assert_array_equal(values, np.take_along_axis(scores, columns, axis=1))
 
 
-@pytest.mark.parametrize("length", [3, 50])
-def test_dot_products_of_short_and_long_vectors(spark, length):
-    pairs = [(list(range(length)), [0.5] * length), (None, [1] * length)]
-    vectors = local_frame(spark, pairs, "a array<float>, b array<float>")
-    assert vectors.select(dot("a", "b", length)).collect() == [(sum(range(length)) / 2,), (None,)]
+def test_dot_products_of_floats_are_taken_in_double_precision(spark):
+    vectors = local_frame(spark, [([4097, 0.5], [4097, 1]), (None, [1, 1])], "a array<float>, b array<float>")
+    assert vectors.select(dot("a", "b")).collect() == [(4097**2 + 0.5,), (None,)]
 
 
 @any_block_size

@@ -6,7 +6,7 @@ import pytest
 
 from playshelf.functions.arrow import local_frame
 from playshelf.operators.model import FactorModel, InvalidModelError
-from playshelf.storage.models import ModelStore
+from playshelf.operators.model_store import ModelStore
 from playshelf.storage.runs import fingerprint, resumable_folder
 from playshelf.storage.scratch import scratch_scope, shared_folder, stage
 from playshelf.storage.tables import KeyedTable, Table
@@ -99,11 +99,13 @@ def test_only_a_stopped_run_is_taken_up_again(spark):
         assert fresh != stopped
 
 
-def test_a_fingerprint_follows_inputs_and_settings(folder, tmp_path):
-    before = fingerprint([folder], 1)
-    assert before == fingerprint([folder], 1) != fingerprint([folder], 2)
-    (tmp_path / "more").write_text("rows")
-    assert before != fingerprint([folder], 1)
+def test_a_fingerprint_follows_inputs_and_settings(spark, tmp_path):
+    paths, file = [str(tmp_path)], tmp_path / "rows"
+    file.write_text("old")
+    before = fingerprint(spark, paths, 1)
+    assert before == fingerprint(spark, paths, 1) != fingerprint(spark, paths, 2)
+    file.write_text("new")
+    assert before != fingerprint(spark, paths, 1)
 
 
 def test_staged_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):

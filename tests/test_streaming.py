@@ -1,11 +1,14 @@
 """Streams reach the batch result when rows come in any order, in several deliveries, with a stop between."""
 
 import os
+import time
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from playshelf.defaults import USER_ID_OFFSET
 from playshelf.plans import extract_sql
 from playshelf.plans.inputs import Inputs
 from playshelf.plans.serving import recommendation_feed
@@ -48,6 +51,20 @@ def test_a_stream_loses_and_doubles_nothing(spark, tmp_path, stopped_at_commit,
     assert_same_rows(job(spark, data_dir, out).toArrow(), expected)
 
 
+def test_sessions_find_the_requests_of_the_week_before_them(spark, tmp_path):
+    rows, out, cut = tables(), str(tmp_path / "out"), datetime(2024, 3, 14)
+    requests, sessions = rows["page_requests"], rows["play_sessions"]
+    earlier = {
+        "page_requests": [request for request in requests if request[1] < cut],
+        "play_sessions": [session for session in sessions if session[3] < cut],
+    }
+    data_dir = write_tables(tmp_path / "data", **rows | earlier)
+    pages.stream_recommendation_hits(spark, data_dir, out)
+    write_tables(tmp_path / "data", page_requests=requests, play_sessions=sessions)
+    hits = pages.stream_recommendation_hits(spark, data_dir, out)
+    assert_same_rows(hits.toArrow(), run_sql(data_dir, pages_sql.HITS))
+
+
 def test_export_files_count_once_whenever_they_land(spark, tmp_path, folder, stopped_at_commit):
     lines, out = tables()["export_lines"], folder / "out"
     data_dir = write_tables(tmp_path / "data", export_lines=[line for line in lines if line[0] == "plain.csv"])
@@ -63,6 +80,16 @@ def test_export_files_count_once_whenever_they_land(spark, tmp_path, folder, sto
     assert_same_rows(Table(out / "quarantine").read().toArrow(), quarantined)
 
 
+def test_a_file_that_lands_with_an_old_date_is_loaded(spark, tmp_path, folder):
+    (tmp_path / "landing").mkdir()
+    for name, days_old in (("new.csv", 0), ("old.csv", 400)):
+        file = tmp_path / "landing" / name
+        file.write_text(f"{USER_ID_OFFSET}\t10\t7\n")
+        os.utime(file, (time.time() - days_old * 86_400,) * 2)
+        audit = loading.stream_export_folder(spark, (folder / "landing").path, (folder / "out").path)
+    assert sorted(audit.collect()) == [("new.csv", 0, 1, 0, 7), ("old.csv", 0, 1, 0, 7)]
+
+
 def test_a_stream_without_files_has_an_empty_result_and_leaves_the_session_alone(spark, tmp_path):
     (tmp_path / "play_sessions.parquet").mkdir()
     settings = spark.conf.getAll
@@ -100,7 +127,7 @@ def test_a_running_request_stream_moves_to_a_better_model(spark, sample_dir, tmp
         retraining.stop()
 
     [trial] = live.trials.read().collect()
-    assert trial.is_promoted and trial.recall > trial.incumbent_recall
+    assert trial.winner == "refitted" and trial.refitted_recall > trial.extended_recall > trial.incumbent_recall
     early, answers = {request[0] for request in requests[:100]}, live.answers().collect()
     assert len(answers) == len({answer.request_id for answer in answers}) > 150
     assert all(answer.model_version == (1 if answer.request_id in early else 2) for answer in answers)
@@ -115,6 +142,6 @@ def test_a_challenger_that_is_no_better_is_not_promoted(spark, tmp_path, folder)
     nothing_to_learn = {"playtime": [], "playtime_updates": rows["playtime_updates"][:2]}
     data_dir = write_tables(tmp_path / "data", **rows | nothing_to_learn)
     answers = retrain_while_serving(spark, data_dir, (folder / "out").path, retrain_after=1)
-    assert [trial.is_promoted for trial in Table(folder / "out" / "trials").read().collect()] == [False]
+    assert [trial.winner for trial in Table(folder / "out" / "trials").read().collect()] == ["incumbent"]
     assert Table(folder / "out" / "model").current().version == 1
     assert_same_rows(answers.drop("model_version").toArrow(), run_sql(data_dir, pages_sql.ANSWERS))

@@ -14,12 +14,12 @@ from playshelf.operators import search
 from playshelf.operators.factorization import MllibSolver, SweepSolver
 from playshelf.operators.least_squares import FitSettings
 from playshelf.operators.metrics import error_aggregates, mean_of_folds
+from playshelf.operators.model_store import ModelStore
 from playshelf.operators.scaling import GroupScaler
 from playshelf.operators.sweeps import MAX_EQUATION_BYTES, RatingMatrix, start_sweeps
 from playshelf.plans import inputs_sql, refit, serving, serving_sql, training, tuning
 from playshelf.plans.evaluation import holdout_ranking_quality
 from playshelf.plans.inputs import Inputs
-from playshelf.storage.models import ModelStore
 from playshelf.storage.tables import Table
 from tests import awkward_data, brute_force
 from tests.brute_force import assert_same_vectors, rows_of, sides_of, solve_games, solve_users, vectors_of
