@@ -109,4 +109,5 @@ def fold_in_games(scaled: DataFrame, model: FactorModel, settings: FitSettings =
 
 def _with_row_counts(vectors: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     counts = rows.groupBy(key).agg(F.count("*").alias("n_rows"))
-    return vectors.join(counts, key).select(key, "n_rows", "features")
+    # Spark can only guess the size of vectors that are still to be solved, so it must not broadcast them.
+    return vectors.hint("merge").join(counts, key).select(key, "n_rows", "features")

@@ -76,8 +76,10 @@ def most_overlapping(
 
 def _count_in_tiles(libraries: DataFrame, n_entries: int, entries_per_shard: int) -> DataFrame:
     """One row of counts per game and shard. Games are striped only while the shards are too few for the cores."""
-    n_shards = max(1, math.ceil(n_entries / entries_per_shard))
-    n_stripes = math.ceil(libraries.sparkSession.sparkContext.defaultParallelism / n_shards)
+    cores = libraries.sparkSession.sparkContext.defaultParallelism
+    fewest_shards = max(1, math.ceil(n_entries / entries_per_shard))
+    n_stripes = max(1, cores // fewest_shards)
+    n_shards = max(fewest_shards, cores // n_stripes)
 
     def kernel(batches: Batches) -> Batches:
         for tile in gather(batches, "app_ids", 2 * entries_per_shard):

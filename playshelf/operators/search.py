@@ -1,32 +1,54 @@
 """Many fits side by side, each remembered as soon as it is finished."""
 
 import logging
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.evaluation import Evaluator
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.arrow import local_frame
 from playshelf.operators.factorization import Solver, SweepSolver
 from playshelf.operators.least_squares import FitSettings
 from playshelf.operators.metrics import FIT_QUALITY_SCHEMA, FitQuality, fit_quality
+from playshelf.operators.model import FactorModel
 from playshelf.storage.folders import Folder
 from playshelf.storage.runs import digest
 from playshelf.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
+_RESULT_SCHEMA = f"als_rank int, reg_param double, alpha double, fold int, {FIT_QUALITY_SCHEMA}, metric double"
+
 
 class _Trial(NamedTuple):
     fold: int
     settings: FitSettings
+    evaluator: Evaluator | None
 
     @property
     def file_name(self) -> str:
-        return f"fold-{self.fold}-{digest(self.settings)}.json"
+        measure = self.evaluator and self.evaluator.explainParams()
+        return f"fold-{self.fold}-{digest(self.settings, measure)}.json"
+
+    def measure(self, model: FactorModel, rows: DataFrame) -> dict:
+        quality = fit_quality(model, rows, F.col("is_val"))
+        can_evaluate = self.evaluator is not None and quality.n_scored > 0
+        metric = self.evaluator.evaluate(model.staged().predict(rows.where("is_val"))) if can_evaluate else None
+        return {"quality": quality._asdict(), "metric": metric}
+
+    def result_row(self, progress: Folder) -> tuple:
+        measured, settings = progress.read_json(self.file_name), self.settings
+        quality = FitQuality(**measured["quality"])
+        if quality.n_scored == 0:
+            log.warning("Fold %d has no validation row that can be scored with %s", self.fold, settings)
+        return settings.rank, settings.reg_param, settings.alpha, self.fold, *quality, measured["metric"]
 
 
 def validate_settings(
@@ -34,15 +56,17 @@ def validate_settings(
     grid: Sequence[FitSettings],
     progress: Folder,
     solver: Solver = SweepSolver,
+    evaluator: Evaluator | None = None,
     parallelism: int = 6,
 ) -> DataFrame:
     """Fit every setting on every fold, and return one row of settings and quality per fit.
 
-    A fold holds scaled rows with `is_val`. Results found in `progress` are not fitted again, so that
-    folder must belong to these folds. `parallelism` fits run at once, filling each other's idle cores.
+    A fold holds scaled rows with `is_val`. An MLlib `evaluator` of `prediction` against `z` fills the
+    column `metric`. Results found in `progress` are not fitted again, so that folder must belong to
+    these folds. `parallelism` fits run at once, filling each other's idle cores.
     """
     spark = progress.spark
-    trials = [_Trial(fold, settings) for settings in grid for fold in folds]
+    trials = [_Trial(fold, settings, evaluator) for settings in grid for fold in folds]
     finished = progress.names()
     pending = sorted((trial for trial in trials if trial.file_name not in finished), key=lambda t: -t.settings.rank)
 
@@ -51,21 +75,12 @@ def validate_settings(
 
     def run(trial: _Trial) -> None:
         with scratch_scope(spark):
-            quality = fit_quality(solvers[trial.fold].fit(trial.settings), folds[trial.fold], F.col("is_val"))
-        progress.write_json(trial.file_name, quality._asdict())
-
-    in_thread = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(parallelism) as pool:
-        solvers = dict(pool.map(in_thread(prepare), {trial.fold for trial in pending}))
-        list(pool.map(in_thread(run), pending))
+            model = solvers[trial.fold].fit(trial.settings)
+            progress.write_json(trial.file_name, trial.measure(model, folds[trial.fold]))
 
-    rows = []
-    for fold, settings in trials:
-        quality = FitQuality(**progress.read_json(_Trial(fold, settings).file_name))
-        if quality.n_scored == 0:
-            log.warning("Fold %d has no validation row that can be scored with %s", fold, settings)
-        rows.append((settings.rank, settings.reg_param, settings.alpha, fold, *quality))
-    return local_frame(spark, rows, f"als_rank int, reg_param double, alpha double, fold int, {FIT_QUALITY_SCHEMA}")
+    solvers = dict(_in_parallel(spark, prepare, {trial.fold for trial in pending}, parallelism))
+    _in_parallel(spark, run, pending, parallelism)
+    return local_frame(spark, [trial.result_row(progress) for trial in trials], _RESULT_SCHEMA)
 
 
 def best_settings(results: DataFrame, metric: str, settings: Sequence[str]) -> DataFrame:
@@ -77,3 +92,10 @@ def is_best(results: DataFrame, metric: str, settings: Sequence[str]) -> Column:
     """Whether a row of `results` has the `best_settings`."""
     best = best_settings(results, metric, settings).select(F.struct(*settings)).scalar()
     return F.struct(*settings).eqNullSafe(best).alias("is_best")
+
+
+def _in_parallel(spark: SparkSession, function: Callable, items: Iterable, n_threads: int) -> list:
+    """Map in threads. Each call gets its own copy of the caller's job group and scratch scope."""
+    calls = [partial(copy_context().run, inheritable_thread_target(spark)(function), item) for item in items]
+    with ThreadPoolExecutor(n_threads) as pool:
+        return list(pool.map(operator.call, calls))

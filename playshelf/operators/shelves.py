@@ -113,7 +113,9 @@ def in_shelf_order() -> Column:
 
 def pages(users: DataFrame, personal: DataFrame, popular: DataFrame) -> DataFrame:
     """Both shelves of every user as rows of (user_id, shelf, pos, app_id, score); 'popular' has no score."""
-    everyone = users.select("user_id", popular.agg(in_shelf_order()).scalar().alias("app_ids"))
+    # Bare ids take so few bytes that Spark would fan all of them out to full shelves in very few tasks.
+    spread = users.repartition(users.sparkSession.sparkContext.defaultParallelism, "user_id")
+    everyone = spread.select("user_id", popular.agg(in_shelf_order()).scalar().alias("app_ids"))
     shared = numbered(everyone, "app_ids", "app_id", keep=["user_id"]).withColumn("shelf", F.lit("popular"))
     both = personal.withColumn("shelf", F.lit("personal")).unionByName(shared, allowMissingColumns=True)
     return both.select("user_id", "shelf", "pos", "app_id", "score")
@@ -147,12 +149,9 @@ def with_reasons(shelves: DataFrame, model: FactorModel, libraries: DataFrame) -
     Every owned game is compared with the few on its owner's shelf, so the work is linear in the libraries.
     """
     directed = model.games.where(~is_zero("features"))
+    shown = shelves.select("user_id", "pos", "app_id").join(model.games, "app_id")
     # A shown game without a direction is compared with nothing, but keeps its row.
-    comparable = (
-        with_owned(shelves.select("user_id", "pos", "app_id"), libraries)
-        .join(model.games, "app_id")
-        .withColumn("owned", F.when(~is_zero("features"), F.col("owned")))
-    )
+    comparable = with_owned(shown, libraries).withColumn("owned", F.when(~is_zero("features"), F.col("owned")))
     return nearest_listed_game(comparable, directed, model.rank, "owned").selectExpr(
         "user_id", "pos", "app_id", "get(app_ids, 0) AS because_app_id", "get(scores, 0) AS similarity"
     )

@@ -255,6 +255,13 @@ def test_the_best_settings_are_the_lowest_of_those_tied(spark):
     assert unmeasured.select(search.is_best(unmeasured, "rmse", ["als_rank"])).collect() == [(False,)]
 
 
+def test_a_search_can_also_report_an_mllib_metric(spark, awkward_dir, folder):
+    folds, grid = {0: Inputs(spark, awkward_dir).scaled_shards(n_folds=1)}, [FitSettings(rank=2, iterations=2)]
+    evaluator = RegressionEvaluator(labelCol="z", metricName="mse")
+    result = search.validate_settings(folds, grid, folder, MllibSolver, evaluator).first()
+    assert result.metric == pytest.approx(result.rmse**2)
+
+
 def test_a_fold_without_rows_is_reported(spark, folder, caplog):
     empty = local_frame(spark, [], "user_id bigint, app_id bigint, z double, is_val boolean")
     result = search.validate_settings({0: empty}, [FitSettings(rank=2, iterations=1)], folder).first()
