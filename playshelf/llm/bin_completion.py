@@ -16,8 +16,8 @@ import numpy as np
 Filling = tuple[int, ...]
 Plan = list[tuple[Filling, int]]
 
-# Best fit finishes a partial plan at every so many bins of the search's path.
-_FINISH_EVERY = 32
+# Best fit finishes a partial plan at every so many fillings of the search's path.
+_FINISH_EVERY = 64
 
 
 def n_bins(plan: Plan) -> int:
@@ -55,51 +55,56 @@ def lower_bound(counts: np.ndarray) -> int:
     return -(-(int(counts @ np.arange(capacity + 1)) + waste) // capacity)
 
 
-def complete_bins(counts: np.ndarray, max_steps: int = 30_000) -> Plan:
-    """The best plan that a search of `max_steps` steps finds: the optimum if it ends, and never worse than best fit.
+def complete_bins(counts: np.ndarray, max_steps: int = 10_000) -> Plan:
+    """The best plan that two searches of `max_steps` steps find, and never a worse one than best fit's.
 
-    A node puts the longest item left into a bin, and branches on the undominated ways to fill that
-    bin, least waste first. A branch is cut when its bins and its lower bound reach the incumbent.
+    The first search uses each filling as often as the items allow, which suits large counts. The
+    second goes bin by bin, so its plan is optimal if it ends within its steps.
+    """
+    plan = _branch_and_bound(counts, best_fit(counts), max_steps, in_bulk=True)
+    can_reach_a_leaf = n_bins(plan) < max_steps
+    return _branch_and_bound(counts, plan, max_steps, in_bulk=False) if can_reach_a_leaf else plan
+
+
+def _branch_and_bound(counts: np.ndarray, incumbent: Plan, max_steps: int, in_bulk: bool) -> Plan:
+    """A node puts the longest item left into a bin, and branches on the undominated ways to fill that bin.
+
+    A branch is cut when its bins and the lower bound of its remaining items reach the incumbent's bins.
     """
     counts, steps = counts.copy(), iter(range(max_steps))
-    incumbent, fewest_possible = best_fit(counts), lower_bound(counts)
-    to_beat, used = n_bins(incumbent), 0
+    to_beat, fewest_possible, used = n_bins(incumbent), lower_bound(counts), 0
     path: Plan = []
-    branches = [_branches(counts, to_beat - 1, steps)]
+    branches = [_around_longest(counts, to_beat - 1, steps)]
     while branches and to_beat > fewest_possible and next(steps, None) is not None:
         if len(path) == len(branches):
             filling, times = path.pop()
             np.add.at(counts, list(filling), times)
             used -= times
-        filling, times = next(branches[-1], ((), 0))
-        if not times:
+        filling = next(branches[-1], None)
+        if filling is None:
             branches.pop()
             continue
+        times = min(int(counts[length]) // n for length, n in Counter(filling).items()) if in_bulk else 1
         path.append((filling, times))
         np.subtract.at(counts, list(filling), times)
         used += times
         if used + lower_bound(counts) >= to_beat:
             continue
-        if len(path) % _FINISH_EVERY == 0 or not counts.any():
+        if in_bulk and len(path) % _FINISH_EVERY == 0 or not counts.any():
             incumbent = min(incumbent, path + best_fit(counts), key=n_bins)
             to_beat = n_bins(incumbent)
         if counts.any():
-            branches.append(_branches(counts, to_beat - 1 - used, steps))
+            branches.append(_around_longest(counts, to_beat - 1 - used, steps))
     return min(incumbent, path + best_fit(counts), key=n_bins)
 
 
-def _branches(counts: np.ndarray, bins_left: int, steps: Iterator[int]) -> Iterator[tuple[Filling, int]]:
-    """Fillings around the longest item: each as often as the items allow, and then just once."""
+def _around_longest(counts: np.ndarray, bins_left: int, steps: Iterator[int]) -> Iterator[Filling]:
+    """The fillings with the longest item that waste no more than `bins_left` bins can afford."""
     capacity, longest = len(counts) - 1, int(np.flatnonzero(counts)[-1])
     max_waste = bins_left * capacity - int(counts @ np.arange(capacity + 1))
     others = counts.tolist()
     others[longest] -= 1
-    for rest in undominated_fillings(others, capacity - longest, max_waste, steps):
-        filling = (longest, *rest)
-        most = min(int(counts[length]) // n for length, n in Counter(filling).items())
-        yield filling, most
-        if most > 1:
-            yield filling, 1
+    return ((longest, *rest) for rest in undominated_fillings(others, capacity - longest, max_waste, steps))
 
 
 def undominated_fillings(counts: list[int], room: int, max_waste: int, steps: Iterator[int]) -> Iterator[Filling]:

@@ -50,7 +50,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, max_steps: int = 30_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, max_steps: int = 10_000) -> DataFrame:
     """Add sequence_id, counted from 0, and offset, gapless from 0, to rows with a `length` from 1 to `capacity`.
 
     Every row is placed, repeated ones separately; pieces of equal length are dealt to their slots
