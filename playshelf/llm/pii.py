@@ -4,6 +4,7 @@ Regular expressions propose spans, validators such as Luhn and mod-97 confirm th
 around a span raise or lower its score.
 """
 
+import codecs
 import operator
 import re
 from collections.abc import Sequence
@@ -68,7 +69,7 @@ def redact_pii(
         def between(start: Column, end: Column) -> Column:
             # The decoder takes away one leading byte order mark, so it is given one.
             piece = F.substring(wide_text, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to_mask(span: Column, no: Column) -> Column:
             mask = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))

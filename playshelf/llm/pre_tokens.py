@@ -1,6 +1,7 @@
 """Cutting texts into the pieces within which byte-level BPE merges."""
 
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ class PreTokenizer:
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of all texts in a row, and the offsets between the texts."""
         data, text_offsets = utf8(texts)
-        specials = [match.span() for match in self._specials.finditer(data.data)]
+        view, bounds = data.data, pairwise(text_offsets.tolist())
+        specials = [match.span() for start, end in bounds for match in self._specials.finditer(view, start, end)]
         walls = np.zeros(len(data) + 1, bool)
         walls[text_offsets] = True
         walls[np.array(specials, np.int64).ravel()] = True
