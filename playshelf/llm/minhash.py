@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from playshelf.functions.arrow import list_lengths, ragged_lists, to_lists
 from playshelf.llm.components import connected_components, with_tiles
 from playshelf.llm.corpus import spare_name, stage_result, with_fields
+from playshelf.llm.key_filter import split_by_keys
 from playshelf.llm.text import Words, combine, digests, in_portions, offsets_of, ranges
 from playshelf.operators.ranking import first_n
 from playshelf.storage.scratch import stage
@@ -83,11 +84,11 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     linkable = _with_survivors(docs, settings).where("survivor IS NOT NULL")
     verdicts = linkable.groupBy(F.col("row_key").alias(key), F.expr("row_key = survivor AS stays")).count()
     exceptions = stage(verdicts.where("NOT stays OR count > 1"))
-    keyed = docs.withColumn(key, _row_key())
-    kept, repeated = keyed.join(exceptions, key, "left_anti"), exceptions.where("stays")
+    suspects, others = split_by_keys(docs.withColumn(key, _row_key()), exceptions, key)
+    kept, repeated = suspects.join(exceptions, key, "left_anti"), exceptions.where("stays")
     if not repeated.isEmpty():
-        kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
-    return kept.drop(key)
+        kept = kept.union(suspects.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return others.drop(key).union(kept.drop(key))
 
 
 def _row_key() -> Column:
@@ -105,12 +106,12 @@ def _with_survivors(docs: DataFrame, settings: MinHash) -> DataFrame:
         nodes = rows.where("n_shingles > 0").groupBy("digest", "half_keys").agg(F.min("row_key").alias("row_key"))
         nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
         members = stage(_bucket_members(nodes, settings.n_half_keys))
-        wanted = stage(nodes.select("row_key", "node").join(members.select("node").distinct(), "node"))
-        # Rows are rebalanced, because hashing a text costs far more than its size tells Spark.
-        candidates = texts.join(wanted, "row_key").select("node", "text").distinct().hint("rebalance")
+        wanted = stage(nodes.select("row_key", "node").join(_likeliest_leaders(members), "node"))
+        suspects, _ = split_by_keys(texts, wanted, "row_key")
+        candidates = suspects.distinct().join(wanted, "row_key").drop("row_key")
         sets = stage(_sketched(candidates, settings, with_shingles=True).drop("digest"))
 
-        roots = connected_components(stage(_links_to_leaders(members, sets, settings)))
+        roots = connected_components(stage(_links_to_leaders(sets, settings)))
         remaining = stage(_remaining_links(members, sets, roots, settings))
         if not remaining.isEmpty():
             roots = connected_components(roots.union(remaining))
@@ -149,11 +150,18 @@ def _bucket_members(nodes: DataFrame, n_half_keys: int) -> DataFrame:
     return keys.drop("table").join(stage(distinct.drop("size", "members")), "bucket")
 
 
-def _links_to_leaders(members: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    meetings = members.where("node != leader").groupBy("node", "leader").agg(F.sum("n_tables").alias("n_tables"))
-    proposals = first_n(meetings, ["node"], [F.desc("n_tables"), "leader"], 2)
+def _likeliest_leaders(members: DataFrame) -> DataFrame:
+    """(node, leaders): the two other nodes at most that lead the most of its buckets."""
+    meetings = members.groupBy("node", "leader").agg(F.sum("n_tables").alias("n_tables"))
+    likeliest = first_n(meetings, ["node"], [F.expr("node = leader"), F.desc("n_tables"), "leader"], 2)
+    return likeliest.groupBy("node").agg(F.collect_list(F.nullif("leader", "node")).alias("leaders"))
+
+
+def _links_to_leaders(sets: DataFrame, settings: MinHash) -> DataFrame:
+    proposals = sets.withColumn("leader", F.explode("leaders"))
     leaders = sets.selectExpr("node AS leader", "shingles AS leader_shingles", "n_shingles AS leader_size")
-    pairs = proposals.join(sets, "node").join(leaders, "leader")
+    leaders, _ = split_by_keys(leaders, proposals, "leader")
+    pairs = proposals.join(leaders, "leader")
     n_shared = F.size(F.array_intersect("shingles", "leader_shingles")).cast("bigint")
     compared = with_fields(pairs, F.struct(n_shared.alias("n_shared")))
     is_link = settings.links(F.col("n_shared"), F.col("n_shingles"), F.col("leader_size"))
@@ -182,8 +190,9 @@ def _remaining_links(members: DataFrame, sets: DataFrame, roots: DataFrame, sett
     )
     is_guest, guest_blocks, host_blocks = F.col("is_guest"), F.col("n_guest_blocks"), F.col("n_host_blocks")
     draw = F.hash("node")
+    visitors, _ = split_by_keys(sets.select("node", "half_keys", "shingles"), visits, "node")
     tiles = with_tiles(
-        visits.join(stage(n_blocks), "host").join(sets.drop("n_shingles"), "node"),
+        visits.join(stage(n_blocks), "host").join(visitors, "node"),
         F.when(is_guest, F.pmod(draw, guest_blocks)).otherwise(guest_blocks + F.pmod(draw, host_blocks)),
         F.when(is_guest, guest_blocks + host_blocks).otherwise(guest_blocks),
     )

@@ -37,7 +37,7 @@ def _families() -> list[str]:
 @pytest.mark.parametrize("by_tiles_alone", [False, True], ids=["leaders first", "small tiles alone"])
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, by_tiles_alone):
     if by_tiles_alone:
-        monkeypatch.setattr(minhash, "_links_to_leaders", lambda members, *_: members.select("node", "leader").limit(0))
+        monkeypatch.setattr(minhash, "_links_to_leaders", lambda *_: local_frame(spark, [], "a bigint, b bigint"))
     texts = _families()
     sets = list(map(_shingles, texts))
     pairs = itertools.combinations(range(len(sets)), 2)
