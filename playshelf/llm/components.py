@@ -1,22 +1,32 @@
 """Groups of linked things: how large candidate groups are split into tiles, and links become components."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playshelf.functions.arrow import Batches, gather
 from playshelf.storage.scratch import stage
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, chunk_size: int = 1_000_000) -> DataFrame:
     """(node, root) for every node of `links` (two id columns) that isn't the smallest of its component.
 
-    Each pass hands a node's other neighbours over to its smallest one, and moves every link on to
-    the parent of its target, until only stars are left (after Kiveris et al., "Connected Components
-    in MapReduce and Beyond", 2014). Neighbours are never gathered, only their minimum is taken,
-    and every pass is staged, so a lost executor repeats part of one pass at most.
+    Tasks first reduce every `chunk_size` links to stars. Each pass then hands a node's other
+    neighbours over to its smallest one, and moves every link on to the parent of its target, until
+    only stars are left (after Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+    Neighbours are never gathered, only their minimum is taken, and every pass is staged, so a lost
+    executor repeats part of one pass at most.
     """
-    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    edges = edges.where("node != root")
+
+    def contract(batches: Batches) -> Batches:
+        for chunk in gather(batches, "ends", 2 * chunk_size):
+            nodes, ends = np.unique(chunk["ends"].combine_chunks().flatten(), return_inverse=True)
+            roots = nodes[local_roots(len(nodes), ends[::2], ends[1::2])]
+            yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
+
+    packed = links.select(F.array(*links.columns).alias("ends")).hint("rebalance")
+    edges = stage(packed.mapInArrow(contract, "node bigint, root bigint"))
     while True:
         parents = stage(edges.groupBy("node").agg(F.min("root").alias("parent"), F.max("root").alias("largest")))
         forks = parents.where("parent != largest")

@@ -41,7 +41,7 @@ def test_components_of_a_long_path_a_star_and_random_links(spark):
         *((rng.randrange(400, 600), rng.randrange(400, 600)) for _ in range(120)),
     ]
     expected = smallest_reachable(range(600), links)
-    found = connected_components(local_frame(spark, links, "a bigint, b bigint")).collect()
+    found = connected_components(local_frame(spark, links, "a bigint, b bigint"), chunk_size=3).collect()
     assert sorted(found) == [(node, root) for node, root in expected.items() if node != root]
     assert local_roots(600, *np.array(links).T).tolist() == list(expected.values())
 
