@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json(text: str) -> Column:
@@ -13,5 +13,14 @@ def is_json(text: str) -> Column:
     array ahead of a marker that it cannot contain, its own hash, and the parser must find just these two.
     """
     marker = F.xxhash64(text).cast("string")
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")), "array<string>", _STANDARD_JSON)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")), "array<string>", STANDARD_JSON)
     return F.get(elements, 1).eqNullSafe(marker)
+
+
+def without_inner_quotes(document: str) -> Column:
+    """Valid JSON with the double quotes inside its strings blanked out.
+
+    When Spark reads a value as text, it gives the same for an object and for a string that spells
+    that object. After this, no string can spell an object that has members.
+    """
+    return F.regexp_replace(document, r'\\(["\\]|u0022)', "_")

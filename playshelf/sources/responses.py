@@ -8,39 +8,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.columns import once
-from playshelf.functions.strict_json import is_json
+from playshelf.functions.strict_json import STANDARD_JSON, is_json, without_inner_quotes
 
 OUTCOMES = ("no_body", "not_json", "readable", "no_data")
 
-_LIBRARY_ENTRY = "struct<appid: bigint>"
-_LIBRARY = f"response struct<games: array<{_LIBRARY_ENTRY}>>, mismatch string"
 _LIBRARY_AS_TEXTS = "response struct<games: array<string>>"
 _DETAILS = "success boolean, data struct<name: string, header_image: string, store_appid: bigint>"
 
 
-def parse_libraries(responses: DataFrame) -> DataFrame:
-    """Adds `app_ids`, the distinct games of the answer in ascending order."""
-    typed = F.from_json("document", _LIBRARY, {"columnNameOfCorruptRecord": "mismatch"})
+def parse_libraries(responses: DataFrame, with_minutes: bool = False) -> DataFrame:
+    """Adds `app_ids`, the distinct games of the answer in ascending order.
+
+    `with_minutes` also adds `entries`, a list of (appid, playtime_forever) with null for what is no integer.
+    """
+    entry = "struct<appid: bigint, playtime_forever: bigint>" if with_minutes else "struct<appid: bigint>"
+    schema = f"response struct<games: array<{entry}>>, mismatch string"
+    typed = F.from_json("document", schema, {"columnNameOfCorruptRecord": "mismatch"})
     # An entry of an unexpected type would cost the whole array, so such an answer is read entry by entry.
-    texts = F.from_json("document", _LIBRARY_AS_TEXTS)["response"]["games"]
-    one_by_one = F.transform(texts, lambda entry: F.from_json(entry, _LIBRARY_ENTRY)["appid"])
-    listed = F.when(F.isnull("typed.mismatch"), F.col("typed.response.games.appid")).otherwise(one_by_one)
-    app_ids = F.sort_array(F.array_except("listed", F.array(F.lit(None)))).alias("app_ids")
-    return (
+    texts = F.from_json(without_inner_quotes("document"), _LIBRARY_AS_TEXTS)["response"]["games"]
+    one_by_one = F.transform(texts, lambda text: F.from_json(text, entry, STANDARD_JSON))
+    entries = F.when(F.isnull("typed.mismatch"), F.col("typed.response.games")).otherwise(one_by_one)
+    app_ids = F.sort_array(F.array_except("entries.appid", F.array(F.lit(None)))).alias("app_ids")
+    parsed = (
         _with_document(responses)
         .withColumn("typed", once(typed))
-        .withColumn("listed", once(listed))
-        .select("fetch_id", "user_id", "fetched_at", _outcome(F.isnotnull("listed")), app_ids)
+        .withColumn("entries", once(entries))
+        .select("fetch_id", "user_id", "fetched_at", _outcome(F.isnotnull("entries")), app_ids, "entries")
     )
+    return parsed if with_minutes else parsed.drop("entries")
 
 
 def parse_details(responses: DataFrame) -> DataFrame:
     """Adds `available` and, for available games, `name`, `banner_url` and `store_id`."""
-    own_member = F.try_element_at(F.from_json("document", "map<string, string>"), F.col("app_id").cast("string"))
+
+    def own_member(document: Column) -> Column:
+        text = F.try_element_at(F.from_json(document, "map<string, string>"), F.col("app_id").cast("string"))
+        return F.from_json(text, _DETAILS, STANDARD_JSON)
+
+    is_object = own_member(without_inner_quotes("document"))["success"].isNotNull()
     data = F.when(F.col("answer.success"), F.col("answer.data"))
     return (
         _with_document(responses)
-        .withColumn("answer", once(F.from_json(own_member, _DETAILS)))
+        .withColumn("answer", once(F.when(is_object, own_member(F.col("document")))))
         .select(
             "fetch_id",
             "app_id",

@@ -94,6 +94,8 @@ def test_library_answers(spark):
     expected = {
         '{"response":{"games":[{"appid":30},{"appid":10},{"appid":30}]}}': ("readable", [10, 30]),
         '{"response":{"games":[1,{"appid":"2"},{"appid":3.0},null,[4],{},{"appid":5}]}}': ("readable", [5]),
+        r'{"response":{"games":["{\"appid\":7}",{"appid":5,"name":"\\"}]}}': ("readable", [5]),
+        r"""{"response":{"games":["{'appid':7}","{\u0022appid\u0022:8}"]}}""": ("readable", []),
         '{"response":{"games":[]},"mismatch":1}': ("readable", []),
         '{"response":{}}': ("no_data", None),
         '[{"response":{"games":[]}}]': ("no_data", None),
@@ -107,6 +109,15 @@ def test_library_answers(spark):
     assert parsed.collect() == list(expected.values())
 
 
+def test_a_string_that_spells_a_listing_is_no_listing(spark):
+    listing = {"success": True, "data": {"name": 'say "hi" \\'}}
+    members = [listing, json.dumps(listing), "{'success':true,'data':{}}"]
+    rows = [(no, 10, NOON, json.dumps({"10": member})) for no, member in enumerate(members)]
+    parsed = parse_details(local_frame(spark, rows, SCHEMAS["detail_responses"])).orderBy("fetch_id")
+    expected = [("readable", True, 'say "hi" \\'), ("no_data", False, None), ("no_data", False, None)]
+    assert parsed.select("outcome", "available", "name").collect() == expected
+
+
 def test_detail_answers(spark):
     expected = {
         '{"x":1,"10":{"data":{"name":"\\u00d6 ","store_appid":11},"success":true}}': ("readable", True, "Ö ", 11),
