@@ -18,6 +18,7 @@ RANK = 30
 ITERATIONS = 10
 REG_PARAM = 0.1
 ALPHA = 1
+MLLIB_BLOCKS = 10
 RANK_GRID = (8, 10, 12, 16, 30, 40, 50)
 REG_PARAM_GRID = (0.01, 0.1, 1.0)
 ALPHA_GRID = (1, 10, 40)
@@ -41,6 +42,10 @@ BACKFILL_LAST_DATE = date(2024, 4, 1)
 # Libraries and catalog details fetched before this moment are due for a refresh.
 STALE_BEFORE = datetime(2024, 3, 1)
 
+# Stored tables that are looked up by user are divided into this many buckets. Every batch writes a file
+# per bucket that it touches, so raise this with the size of the tables.
+N_USER_BUCKETS = 4
+
 # Links to the store; a game's id is appended.
 STORE_URL = "https://store.example/app/"
 DETAILS_URL = "https://store.example/api/appdetails?appids="

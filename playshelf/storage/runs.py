@@ -5,7 +5,7 @@ import os
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.storage.folders import Folder
 from playshelf.storage.scratch import shared_folder
@@ -18,13 +18,18 @@ def digest(*values) -> str:
     return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
 
 
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """(path, length, modified) of the data files in or below the paths."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.selectExpr("path", "length", "unix_micros(modificationTime) AS modified")
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str], *settings) -> str:
     """Changes when an input file or a setting does. A finished step is reused only while it matches.
 
     Only the files' names, sizes and times are looked at, not their contents.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    [state] = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    [state] = list_files(spark, paths).selectExpr("bit_xor(xxhash64(path, length, modified))").first()
     return digest(state, *paths, *settings)
 
 

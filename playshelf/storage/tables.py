@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playshelf.functions.key_filter import split_by_keys
 from playshelf.storage.folders import Folder
 
 _FAN_IN = 16
@@ -37,10 +38,18 @@ class CommittedFolder:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._commits = folder / "_commits"
+        self._version_seen = 0
 
     def latest(self) -> Commit | None:
-        name = self._commits.last_name("[0-9]*.json")
-        return Commit(**self._commits.read_json(name)) if name else None
+        """Commits are numbered without gaps, so the last is found in a few probes and none are listed."""
+        version, step = self._version_seen, 1
+        while step:
+            if (self._commits / _commit_name(version + step)).exists():
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        self._version_seen = version
+        return Commit(**self._commits.read_json(_commit_name(version))) if version else None
 
     def current(self) -> Commit:
         """The latest commit, which must exist."""
@@ -69,7 +78,7 @@ class CommittedFolder:
     def _commit(self, parts: list[str], notes: dict) -> Commit:
         previous = self.latest()
         commit = Commit(previous.version + 1 if previous else 1, parts, notes)
-        self._commits.write_json(f"{commit.version:010d}-{uuid.uuid4().hex[:8]}.json", asdict(commit))
+        self._commits.write_json(_commit_name(commit.version), asdict(commit))
         return commit
 
 
@@ -81,9 +90,15 @@ class _ParquetFolder(CommittedFolder):
     def _add(self, rows: DataFrame, kept: list[str], notes: dict) -> Commit:
         """Write `rows` as a part and commit it after the `kept` ones. The noted schema spares readers a scan."""
         part = self._new_part()
-        rows.write.parquet((self.folder / part).path, partitionBy=self._partition_by or None)
+        gathered = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+        gathered.write.parquet((self.folder / part).path, partitionBy=self._partition_by or None)
         return self._commit([*kept, part], {**notes, "schema": rows.schema.jsonValue()})
 
+    def _parts(self, commit: Commit) -> list[DataFrame]:
+        schema = StructType.fromJson(commit.notes["schema"])
+        reader = self.folder.spark.read.schema(schema)
+        return [reader.parquet((self.folder / part).path).select(*schema.names) for part in commit.parts]
+
 
 class Table(_ParquetFolder):
     """A Parquet table that can be replaced or appended to. Keyword arguments become commit notes."""
@@ -107,6 +122,8 @@ class Table(_ParquetFolder):
         return self._read(self.current())
 
     def _read(self, commit: Commit) -> DataFrame:
+        if self._partition_by:
+            return reduce(DataFrame.union, self._parts(commit))
         reader = self.folder.spark.read.schema(StructType.fromJson(commit.notes["schema"]))
         return reader.parquet(*((self.folder / part).path for part in commit.parts))
 
@@ -116,7 +133,7 @@ class KeyedTable(_ParquetFolder):
 
     A merge writes only the changed keys, as a part laid over the first, large one. Once there are
     `max_overlays` of these they are folded into one, or into the first part if they have grown
-    as large as it is, so the cost of a merge follows the change and not the table.
+    as large as it is, so what a merge writes follows the change and not the table.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str], partition_by: Sequence[str] = (), max_overlays: int = 8):
@@ -172,7 +189,62 @@ class KeyedTable(_ParquetFolder):
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part_no")))
         return numbered.withColumn("_age", age).where("_age = 1").drop("_age", "_part_no")
 
-    def _parts(self, commit: Commit) -> list[DataFrame]:
-        schema = StructType.fromJson(commit.notes["schema"])
-        reader = self.folder.spark.read.schema(schema)
-        return [reader.parquet((self.folder / part).path).select(*schema.names) for part in commit.parts]
+
+class RankedTable(KeyedTable):
+    """A table with one row per key: the one that sorts last by `precedence`, whenever it was merged.
+
+    Rows compete when they are read or folded, so a merge reads nothing and may be repeated. With
+    `n_buckets`, the files are divided by a hash of the first key, and a lookup skips the other buckets.
+    """
+
+    def __init__(self, folder: Folder, keys: Sequence[str], precedence: Sequence[str], n_buckets: int | None = None):
+        super().__init__(folder, keys, partition_by=["_bucket"] if n_buckets else [])
+        self._precedence = list(precedence)
+        self._n_buckets = n_buckets and self.note("n_buckets", n_buckets)
+
+    def replace(self, rows: DataFrame, **notes) -> None:
+        super().replace(self._with_bucket(self._newest([rows])), **notes, n_buckets=self._n_buckets)
+
+    def merge(self, rows: DataFrame, **notes) -> None:
+        if self.exists():
+            super().merge(self._with_bucket(self._newest([rows])), **notes, n_buckets=self._n_buckets)
+        else:
+            self.replace(rows, **notes)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("_bucket")
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the keys in `keys`, which should be staged. Other rows are dropped before any shuffle."""
+        keys, parts = keys.select(*self.keys), self._parts(self.current())
+        stored = reduce(DataFrame.union, parts)
+        if self._n_buckets:
+            [buckets] = self._with_bucket(keys).agg(F.collect_set("_bucket")).first()
+            stored = stored.where(F.col("_bucket").isin(buckets))
+        likely, _ = split_by_keys(stored, keys, *self.keys)
+        wanted = likely.join(keys, self.keys, "left_semi").select(*stored.columns)
+        return self._newest([wanted]).drop("_bucket", "_deleted")
+
+    def _live_rows(self, commit: Commit) -> DataFrame:
+        base, *overlays = self._parts(commit)
+        if not overlays:
+            return base
+        contested, unchanged = split_by_keys(base, reduce(DataFrame.union, overlays), *self.keys)
+        return unchanged.union(self._newest([contested, *overlays]))
+
+    def _newest(self, overlays: list[DataFrame]) -> DataFrame:
+        rows = reduce(DataFrame.union, overlays)
+        values = F.struct(*rows.drop(*self.keys).columns)
+        winners = rows.groupBy(*self.keys).agg(F.max_by(values, F.struct(*self._precedence)).alias("_winner"))
+        return winners.select(*self.keys, "_winner.*").select(*rows.columns)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_bucket", bucket_of(self.keys[0], self._n_buckets)) if self._n_buckets else rows
+
+
+def bucket_of(key: str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets))
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"

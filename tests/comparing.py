@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from playshelf.sources.tables import SCHEMAS
 
@@ -36,6 +37,21 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         _assert_same_values(actual[name], expected[name], name)
 
 
+def rows_through(collected: DataFrame, operator: str, metric: str) -> int:
+    """The total of a metric over the operators of that name in the plan that a collected DataFrame ran."""
+    total, nodes = 0, [collected._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes.extend(node.children().apply(no) for no in range(node.children().size()))
+            total += node.metrics().apply(metric).value() if node.nodeName().startswith(operator) else 0
+    return total
+
+
 def _kind(data_type: pa.DataType) -> str:
     return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
 

@@ -5,11 +5,14 @@ from types import SimpleNamespace
 import pytest
 
 from playshelf.functions.arrow import local_frame
+from playshelf.functions.key_filter import split_by_keys
 from playshelf.operators.model import FactorModel, InvalidModelError
 from playshelf.operators.model_store import ModelStore
+from playshelf.storage.folders import Folder
 from playshelf.storage.runs import fingerprint, resumable_folder
 from playshelf.storage.scratch import scratch_scope, shared_folder, stage
-from playshelf.storage.tables import KeyedTable, Table
+from playshelf.storage.tables import KeyedTable, RankedTable, Table
+from tests.comparing import rows_through
 
 
 def _model(spark, users, games=((10, [1.0, 2.0]),)) -> FactorModel:
@@ -57,6 +60,47 @@ def test_a_keyed_table_behaves_like_a_dict_of_lists(spark, folder, n_first_keys)
     assert len(table.current().parts) <= 3
 
 
+def test_the_latest_commit_is_found_without_listing_them(folder, monkeypatch):
+    writer, early_reader = Table(folder), Table(folder)
+    monkeypatch.setattr(Folder, "_matching", lambda *_: pytest.fail("a folder was listed"))
+    for version in range(1, 20):
+        writer._commit([], {})
+        assert Table(folder).current().version == version
+    assert early_reader.current().version == 19
+
+
+@pytest.mark.parametrize("n_buckets", [None, 4])
+def test_a_ranked_table_keeps_the_winner_whenever_it_was_merged(spark, folder, n_buckets):
+    rng, table, merged = random.Random(4), RankedTable(folder, ["key"], ["rank"], n_buckets), []
+    for _ in range(10):
+        rows = [(rng.randrange(100), rng.randrange(20)) for _ in range(6)]
+        table.merge(local_frame(spark, rows + merged[:2], "rank bigint, key bigint"))
+        merged += rows
+    winners = sorted((rank, key) for key, rank in {key: rank for rank, key in sorted(merged)}.items())
+    assert sorted(table.read().collect()) == winners and len(table.current().parts) < 4
+    assert sorted(table.lookup(spark.range(6).toDF("key")).collect()) == [row for row in winners if row[1] < 6]
+
+
+def test_a_batch_of_one_key_neither_reads_nor_shuffles_the_whole_ranked_table(spark, folder, monkeypatch):
+    table, batch = RankedTable(folder, ["key"], ["rank"], 16), local_frame(spark, [(7, 1)], "key bigint, rank int")
+    table.replace(spark.range(32_000).selectExpr("id AS key", "0 AS rank"))
+    with monkeypatch.context() as patch:
+        patch.setattr(RankedTable, "_parts", lambda *_: pytest.fail("a merge read the stored rows"))
+        table.merge(batch)
+    found = RankedTable(folder, ["key"], ["rank"], n_buckets=5).lookup(batch)
+    assert found.collect() == [(7, 1)]
+    assert 0 < rows_through(found, "Scan parquet", "numOutputRows") < 32_000 / 10
+    assert 0 < rows_through(found, "Exchange", "shuffleRecordsWritten") < 10
+
+
+@pytest.mark.parametrize(("address_bits", "most_suspects"), [(21, 510), (1, 5000)], ids=["roomy", "saturated"])
+def test_the_key_filter_never_loses_a_row(spark, monkeypatch, address_bits, most_suspects):
+    monkeypatch.setattr("playshelf.functions.key_filter._ADDRESS_BITS", address_bits)
+    suspects, others = (part.collect() for part in split_by_keys(spark.range(5000), spark.range(500), "id"))
+    assert sorted(row.id for row in suspects + others) == list(range(5000))
+    assert all(row.id >= 500 for row in others) and len(suspects) <= most_suspects
+
+
 def test_a_published_model_replaces_the_earlier_one(spark, folder):
     ModelStore(folder).publish(_model(spark, [(1001, [1.0, 1.0])]))
     ModelStore(folder).publish(_model(spark, [(999, [0.0, 0.5])]))
