@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.arrow import Batches, gather, list_lengths, ragged_lists, to_lists
 from playshelf.operators.interactions import PAIR, games_per_user
-from playshelf.operators.ranking import first_n
+from playshelf.operators.numbering import number_in_order
 from playshelf.operators.scoring import best_columns
 from playshelf.storage.scratch import stage
 
 ENTRIES_PER_SHARD = 8_000_000
-MAX_BROADCAST_GAMES = 2_000_000
 
 
 def with_shared_players(pairs: DataFrame, played: DataFrame) -> DataFrame:
@@ -52,26 +51,23 @@ def with_shared_players(pairs: DataFrame, played: DataFrame) -> DataFrame:
     return counted.select(*pairs.columns, F.zeroifnull("count").alias("n_shared_players"))
 
 
-def most_overlapping(
-    played: DataFrame, n: int, entries_per_shard: int = ENTRIES_PER_SHARD, max_broadcast: int = MAX_BROADCAST_GAMES
-) -> DataFrame:
+def most_overlapping(played: DataFrame, n: int, entries_per_shard: int = ENTRIES_PER_SHARD) -> DataFrame:
     """Per game, the `n` others whose players have the highest Jaccard index with its own. Exact.
 
     The counts are the product of the user-game matrix with itself, computed in tiles: a task takes one
-    shard of the users and one stripe of the games, and sends one row of counts per game.
+    shard of the users and one stripe of the games, and sends one row of counts per game. Games go by
+    a key that holds their place by id and their number of players. So a row of counts is cut to its
+    best `n` where it is added up, with nothing broadcast, however large the catalog is.
     """
-    libraries = stage(games_per_user(played, "app_ids"))
-    sizes = stage(libraries.selectExpr("explode(app_ids) AS app_id").groupBy("app_id").agg(F.count("*").alias("size")))
-    n_games, n_entries = sizes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-    partial_rows = _count_in_tiles(libraries, n_entries, entries_per_shard)
-    scored = (
-        _add_shards(partial_rows, sizes.toArrow() if n_games <= max_broadcast else None, n)
-        .join(sizes, "app_id")
-        .join(sizes.toDF("other_app_id", "other_size"), "other_app_id")
-        .withColumn("jaccard", F.expr("n_shared_players / (size + other_size - n_shared_players)"))
-    )
-    ranked = first_n(scored, ["app_id"], [F.desc("jaccard"), "other_app_id"], n)
-    return ranked.select("app_id", "pos", "other_app_id", "n_shared_players", "jaccard")
+    players = stage(played.select(*PAIR).distinct())
+    sizes = stage(players.groupBy("app_id").agg(F.count("*").alias("size")))
+    base, n_entries = sizes.agg(F.zeroifnull(F.max("size")) + 1, F.zeroifnull(F.sum("size"))).first()
+    numbered = number_in_order(sizes, "app_id", "game_no").join(sizes, "app_id")
+    keys = stage(numbered.select("app_id", (F.col("game_no") * base + F.col("size")).alias("key")))
+    libraries = games_per_user(players.join(keys, "app_id").selectExpr("user_id", "key AS app_id"), "app_ids")
+    best = _best_of_shards(_count_in_tiles(libraries, n_entries, entries_per_shard), base, n)
+    named = best.join(keys, "key").join(keys.toDF("other_app_id", "other_key"), "other_key")
+    return named.select("app_id", "pos", "other_app_id", "n_shared_players", "jaccard")
 
 
 def _count_in_tiles(libraries: DataFrame, n_entries: int, entries_per_shard: int) -> DataFrame:
@@ -95,22 +91,17 @@ def _count_in_tiles(libraries: DataFrame, n_entries: int, entries_per_shard: int
     )
 
 
-def _add_shards(partial_rows: DataFrame, sizes: pa.Table | None, n: int) -> DataFrame:
-    """Each game's total counts as rows. Given all games' `sizes`, only its `n` best are emitted."""
-    shared_sizes = partial_rows.sparkSession.sparkContext.broadcast(None if sizes is None else sizes.sort_by("app_id"))
+def _best_of_shards(partial_rows: DataFrame, base: int, n: int) -> DataFrame:
+    """Add up each game's counts and keep its `n` best. A game's key modulo `base` is its number of players."""
 
-    def kernel(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        app_id = key[0].as_py()
+    def kernel(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = group[0].as_py()
         others, counts = _add_sparse_rows(batches)
-        if shared_sizes.value is not None:
-            ids, n_players = (column.to_numpy() for column in shared_sizes.value.columns)
-            either = n_players[np.searchsorted(ids, app_id)] + n_players[np.searchsorted(ids, others)] - counts
-            [best], _ = best_columns((counts / either)[None, :], n)
-            others, counts = others[best], counts[best]
-        app_ids = np.full(len(others), app_id)
-        yield pa.record_batch({"app_id": app_ids, "other_app_id": others, "n_shared_players": counts})
-
-    schema = "app_id bigint, other_app_id bigint, n_shared_players bigint"
+        [best], [jaccard] = best_columns((counts / (key % base + others % base - counts))[None, :], n)
+        columns = [np.full(len(best), key), np.arange(1, len(best) + 1, dtype=np.int32), others[best], counts[best]]
+        yield pa.record_batch([*columns, jaccard], ["key", "pos", "other_key", "n_shared_players", "jaccard"])
+
+    schema = "key bigint, pos int, other_key bigint, n_shared_players bigint, jaccard double"
     return partial_rows.groupBy("app_id").applyInArrow(kernel, schema)
 
 
@@ -139,7 +130,6 @@ def _overlap_rows(tile: pa.Table) -> Batches:
         counts[np.searchsorted(ids, app_id)] = 0
         others = np.flatnonzero(counts)
         if len(others):
-            row = {"others": ids[others], "counts": counts[others]}
             lists = to_lists(ids[None, others]), to_lists(counts[None, others])
             yield pa.record_batch([[app_id], *lists], ["app_id", "others", "counts"])
 
