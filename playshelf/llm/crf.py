@@ -48,7 +48,8 @@ class ChainCrf:
             by_word = (np.bincount(chains.words, error, len(n_features_of)) for error in errors)
             by_feature = np.array([np.bincount(features, np.repeat(error, n_features_of)) for error in by_word])
 
-            before, after, moves = (forward * evidence)[later - 1], (evidence * backward)[later], np.exp(crf.transitions)
+            moves = np.exp(crf.transitions)
+            before, after = (forward * evidence)[later - 1], (evidence * backward)[later]
             expected_moves = moves * (before.T @ (after / (before @ moves * after).sum(axis=1, keepdims=True)))
             by_move = truth[later - 1].T @ truth[later] - expected_moves
             _ascend(crf.weights, by_feature - l2 * crf.weights, squares.weights, rate=0.15)

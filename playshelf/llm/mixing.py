@@ -38,6 +38,8 @@ _MAX_BLOCKS = 9 * 10**8
 # One Spark stage descends this many levels of the tree.
 _LEVELS_PER_STAGE = 6
 
+_SOURCES = "name string, source_no bigint, source_size bigint, target double, quota bigint"
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -67,7 +69,8 @@ class Mix:
         draws = self.draws.select(F.col("row_key").alias(key), F.struct("*").alias(draw))
         mixed = docs.withColumn(key, _row_key()).dropDuplicates([key]).join(draws, key)
         size, taken, shard, position = (F.col(draw)[name] for name in ("size", "taken", "shard", "position"))
-        first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"\s*+\S+"), 0), 1, taken.cast("int")), "")
+        spaced_words = F.regexp_extract_all("text", F.lit(r"\G\s*+\S+"), 0)
+        first_words = F.array_join(F.slice(spaced_words, 1, taken.cast("int")), "")
         mixed = mixed.withColumn("text", F.when(taken < size, first_words).otherwise(F.col("text")))
         return mixed.repartitionById(self.n_shards, shard.cast("int")).sortWithinPartitions(position).drop(key, draw)
 
@@ -109,7 +112,7 @@ def plan_mix(
     )
     quotas = [round(target) for target in targets]
     sources = zip(names, itertools.count(), map(sizes.get, names), map(float, targets), quotas)
-    sources = local_frame(spark, sources, "name string, source_no bigint, source_size bigint, target double, quota bigint")
+    sources = local_frame(spark, sources, _SOURCES)
     documents = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
 
     tape_order = F.xxhash64(F.lit(seed), "row_key")
@@ -165,7 +168,8 @@ def deal_blocks(spark: SparkSession, n_blocks: np.ndarray, n_shards: int, seed:
             for leaf in node.descend(_LEVELS_PER_STAGE, seed):
                 sources = np.repeat(np.arange(len(n_blocks)), leaf.counts)
                 blocks = (ranges(leaf.firsts, leaf.counts) * strides[sources] + shifts[sources]) % n_blocks[sources]
-                yield pa.record_batch({"shard": np.full(len(blocks), leaf.shard), "source_no": sources, "block": blocks})
+                shards = np.full(len(blocks), leaf.shard)
+                yield pa.record_batch({"shard": shards, "source_no": sources, "block": blocks})
 
     root = _Node(0, n_shards, n_blocks, np.zeros_like(n_blocks))
     nodes = local_frame(spark, [root], "shard bigint, n_shards bigint, counts array<bigint>, firsts array<bigint>")

@@ -60,7 +60,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_steps: int = 10_000) -> Da
     draw, number, slot = spare_name(), spare_name(), spare_name()
     pieces = stage(pieces.withColumn(draw, F.xxhash64(F.monotonically_increasing_id())))
     counts = np.zeros(capacity + 1, np.int64)
-    for length, count in pieces.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect():
+    fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    for length, count in pieces.groupBy(fitting_length).count().collect():
         if length is None:
             raise ValueError(f"{count} pieces have no length from 1 to {capacity}")
         counts[length] = count
@@ -84,9 +85,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     sequences = packed.groupBy("sequence_id").agg(pieces)
-    return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"), F.col("pieces.doc_id").alias("doc_ids")
-    )
+    columns = {"ids": ids, "offsets": F.col("pieces.offset"), "doc_ids": F.col("pieces.doc_id")}
+    return sequences.withColumns(columns).drop("pieces")
 
 
 def _slots(plan: Plan) -> Iterator[tuple[int, ...]]:

@@ -22,6 +22,8 @@ from playshelf.llm.pii_kinds import BASE_KINDS, FURTHER_KINDS, Kind
 _CONTEXT_BEFORE, _CONTEXT_AFTER = 40, 20
 _CONTEXT_WEIGHT = 0.35
 
+_SPAN_FIELDS = ("kind", "start", "end", "score")
+
 
 def find_pii(
     docs: DataFrame,
@@ -51,7 +53,7 @@ def find_pii(
     accepted = F.filter(proposed, lambda span: ~span["is_optional"] | (span["score"] >= min_score))
     spans = F.col(held)
     outer = let(_reach(spans), lambda reach: F.filter(spans, lambda s, i: ~s["is_optional"] | (s["end"] > reach[i])))
-    listed = F.transform(outer, lambda s: F.struct(*(s[name].alias(name) for name in ("kind", "start", "end", "score"))))
+    listed = F.transform(outer, lambda span: F.struct(*(span[name].alias(name) for name in _SPAN_FIELDS)))
     return docs.withColumn(held, once(F.sort_array(accepted))).withColumn(output, once(listed)).drop(held)
 
 

@@ -124,7 +124,9 @@ FURTHER_KINDS = (
     # Cards in their usual groupings: also shorter ones, and those that stand next to other numbers.
     Kind(
         "bankcard",
-        r"\b(?:[2-6][0-9]{14,18}|[2-6][0-9]{3}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[0-9]{3}([ -])[0-9]{6}\2[0-9]{4,5})\b",
+        r"\b(?:[2-6][0-9]{14,18}"
+        r"|[2-6][0-9]{3}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}"
+        r"|3[0-9]{3}([ -])[0-9]{6}\2[0-9]{4,5})\b",
         needs=digits,
         score=0.55,
         confirm=lambda match: passes_luhn(match, 14, 19),

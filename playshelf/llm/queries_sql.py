@@ -1,4 +1,4 @@
-"""DuckDB SQL for the results in `queries` that SQL can state, by brute force over the views documents and embeddings."""
+"""DuckDB SQL for the results in `queries` that SQL can state. It works by brute force, to check them."""
 
 _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
 _LOWER_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"

@@ -129,7 +129,8 @@ class PivotIndex:
 def _expand_annuli(visitors: pa.Table, shard: pa.Table, pivot: np.ndarray, k: int, annulus_size: int) -> pa.Table:
     """Each query opens annuli in the order of their ceilings, and stops at the first that is below its floor."""
     shard = shard.sort_by("distance")
-    ids, distances, vectors = shard["vec_id"].to_numpy(), shard["distance"].to_numpy(), padded(shard["vector"], len(pivot))
+    distances = shard["distance"].to_numpy()
+    ids, vectors = shard["vec_id"].to_numpy(), padded(shard["vector"], len(pivot))
     query_ids, queries = visitors["query_id"].to_numpy(), padded(visitors["vector"], len(pivot))
     starts = np.arange(0, len(ids), annulus_size)
     outer, max_square = (np.maximum.reduceat(values, starts) for values in (distances, _squares(vectors)))
@@ -175,7 +176,7 @@ def _keyed(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
             yield keyed.filter(squares <= _MAX_SQUARED_LENGTH)
 
     typed = rows.select(F.col(id_column).cast("bigint"), F.col("vector").cast("array<bigint>"))
-    return typed.mapInArrow(assign, f"{id_column} bigint, vector array<bigint>, pivot bigint, distance double, square double")
+    return typed.mapInArrow(assign, f"{typed.schema.toDDL()}, pivot bigint, distance double, square double")
 
 
 def _k_means(sample: np.ndarray, k: int, n_steps: int = 8) -> np.ndarray:

@@ -28,6 +28,7 @@ from playshelf.storage.scratch import stage
 
 # A text is told by its id and, since ids may repeat, its hash.
 _TEXT_KEY = ["doc_id", "text_hash"]
+_PASSAGE = "doc_id bigint, text_hash int, start int, digest binary"
 _CUT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start bigint, end bigint>>"
 
 
@@ -105,7 +106,7 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
             stretches = stretches.append_column("n_windows", pa.array(n_windows, pa.int32()))
             yield stretches.append_column("symbol", pa.array(symbols[firsts].view(np.int64)))
 
-    return texts.mapInArrow(parse, "doc_id bigint, text_hash int, start int, digest binary, n_windows int, symbol bigint")
+    return texts.mapInArrow(parse, f"{_PASSAGE}, n_windows int, symbol bigint")
 
 
 def _windows(texts: DataFrame, window: int) -> DataFrame:
@@ -116,7 +117,7 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
             words = Words.of(batch["text"])
             yield _passages(batch, words, words.hashes(), ranges(*_located(batch["stretches"], words)), window)
 
-    return texts.mapInArrow(expand, "doc_id bigint, text_hash int, start int, digest binary")
+    return texts.mapInArrow(expand, _PASSAGE)
 
 
 def _passages(

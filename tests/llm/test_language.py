@@ -60,7 +60,8 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
-    docs = local_frame(spark, [*ODD_ROWS, (7, "12 + 3 = ?", "aa", "web", 10)], DOCUMENTS).withColumn("score", F.lit("x"))
+    rows = [*ODD_ROWS, (7, "12 + 3 = ?", "aa", "web", 10)]
+    docs = local_frame(spark, rows, DOCUMENTS).withColumn("score", F.lit("x"))
     verdicts = identify_languages(docs, model).select("text", "lang_pred", "score", "lang_spans").collect()
     assert len(verdicts) == 8
     for text, *verdict in verdicts:
@@ -79,7 +80,8 @@ def test_only_documents_with_a_main_language_are_kept(spark, model):
 @pytest.mark.parametrize("rows", [[], [(1, "no label", None, "web", 8), (2, "123", "aa", "web", 3)]])
 def test_without_labelled_words_everything_is_undetermined(spark, rows):
     docs = local_frame(spark, rows, DOCUMENTS)
-    assert [row.lang_pred for row in identify_languages(docs, fit_language_model(docs)).collect()] == ["und"] * len(rows)
+    verdicts = identify_languages(docs, fit_language_model(docs)).collect()
+    assert [row.lang_pred for row in verdicts] == ["und"] * len(rows)
 
 
 def test_held_out_documents_are_identified_without_seeing_their_labels(spark, sample_dir, tmp_path):

@@ -29,7 +29,8 @@ def _families() -> list[str]:
     bases = [prose(rng, n_words) for n_words in (60, 100, 100, 150, 250)]
     texts = [_edited(rng, base, rng.randint(0, 3)) for base in bases for _ in range(25)]
     texts += itertools.accumulate(range(12), lambda text, _: _edited(rng, text, 1), initial=prose(rng, 80))
-    texts += [bases[0]] * 80 + [prose(rng, 40) for _ in range(20)] + ["A b", "a\n\tB ", "a b c", "É", "é", "x " * 90, "x " * 6]
+    texts += [bases[0]] * 80 + [prose(rng, 40) for _ in range(20)]
+    texts += ["A b", "a\n\tB ", "a b c", "É", "é", "x " * 90, "x " * 6]
     exactly_at_threshold = [" ".join(f"w{no}" for no in range(n_words)) for n_words in (21, 24)]
     return rng.sample(texts + exactly_at_threshold, len(texts) + 2)
 
@@ -66,7 +67,8 @@ def test_odd_rows_long_texts_and_clashing_columns(spark):
     ]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [row.doc_id for row in kept.drop("text").orderBy("doc_id").collect()] == [None, 1, 2, 5, 901, 902, 903, 904, 904]
+    kept_ids = [row.doc_id for row in kept.drop("text").orderBy("doc_id").collect()]
+    assert kept_ids == [None, 1, 2, 5, 901, 902, 903, 904, 904]
 
 
 def test_an_empty_table_stays_empty(spark):

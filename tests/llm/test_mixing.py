@@ -20,7 +20,8 @@ _TARGETS = {"B": 2000, "a": Fraction(22000, 3), "é": Fraction(11000, 3), None:
 def docs(spark):
     rng, sizes = random.Random(1), {"B": 1, "a": 6, "é": 2, None: 1}
     texts = [(prose(rng, n_words), source) for source, n in sizes.items() for n_words in (7, 31, 62) * 10 * n]
-    return local_frame(spark, [(no, *text) for no, text in enumerate(texts)], "doc_id bigint, text string, source string")
+    rows = [(no, *text) for no, text in enumerate(texts)]
+    return local_frame(spark, rows, "doc_id bigint, text string, source string")
 
 
 def test_what_a_source_cannot_supply_goes_to_the_others():

@@ -86,7 +86,8 @@ def test_the_sample_documents_are_cut_and_packed_tightly(spark, sample_dir):
 
 
 def test_odd_rows_and_a_long_text_come_back_from_their_sequences(spark):
-    docs = local_frame(spark, [*ODD_ROWS, (1, " word" * 50_000, "aa", "web", 0)], DOCUMENTS).withColumn("piece", F.lit("x"))
+    long = (1, " word" * 50_000, "aa", "web", 0)
+    docs = local_frame(spark, [*ODD_ROWS, long], DOCUMENTS).withColumn("piece", F.lit("x"))
     pieces = cut_into_pieces(docs, Vocabulary.load(), capacity=8, end_id=2)
     packed = pack_pieces(pieces.withColumns(dict.fromkeys(["offset", "first"], F.lit("x"))), 8)
     rows = packed.collect()

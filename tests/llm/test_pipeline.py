@@ -36,7 +36,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert set(range(60)) <= set(ids(identified)) and not {60, 901, 902, 903} & set(ids(identified))
     assert ids(identified) - ids(distinct) == {61: 1, 62: 1, 904: 1}
     texts = {row.doc_id: row.text.replace("jo@example.org", "<EMAIL>") for row in distinct}
-    assert {row.doc_id: (row.text, row.n_chars) for row in masked} == {no: (text, len(text)) for no, text in texts.items()}
+    assert {row.doc_id: row.text for row in masked} == texts and all(row.n_chars == len(row.text) for row in masked)
     assert set(mixed) <= set(masked) and max(ids(mixed).values()) == 2
     assert sum(len(words_of(row.text)) for row in mixed if row.source == "source 1") == 2 * 20 * 100
     assert ids(piece for piece in pieces if piece.piece == 0) == ids(mixed)

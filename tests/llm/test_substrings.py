@@ -42,7 +42,8 @@ def test_removal_equals_that_by_all_windows(spark, window):
     found, earlier = sorted(remove_repeated_passages(texts_frame(spark, enumerate(texts)), window).collect()), set()
     for row, words in zip(found, map(words_of, texts), strict=True):
         windows = [tuple(words[start : start + window]) for start in range(len(words) - window + 1)]
-        removed = {start + step for start, passage in enumerate(windows) if passage in earlier for step in range(window)}
+        repeats = [start for start, passage in enumerate(windows) if passage in earlier]
+        removed = {start + step for start in repeats for step in range(window)}
         earlier.update(windows)
         assert (row.n_words, row.n_removed) == (len(words), len(removed))
         assert words_of(row.text) == [word for place, word in enumerate(words) if place not in removed]
@@ -51,12 +52,13 @@ def test_removal_equals_that_by_all_windows(spark, window):
 
 def test_odd_rows_a_long_text_and_clashing_columns(spark):
     long = " ".join(map(str, range(300_000)))
-    texts = [(1, f"{long} a b c"), (2, "Keep\n\nthis:  a\tb c\nand this "), (950, "one two three"), (951, "twice the same")]
-    rows = [*ODD_ROWS, *((doc_id, text, "aa", "web", 0) for doc_id, text in [*texts, (2, "same id, other text")])]
+    texts = [(1, f"{long} a b c"), (2, "Keep\n\nthis:  a\tb c\nand this ")]
+    texts += [(950, "one two three"), (951, "twice the same"), (2, "same id, other text")]
+    rows = [*ODD_ROWS, *((doc_id, text, "aa", "web", 0) for doc_id, text in texts)]
     docs = local_frame(spark, rows, DOCUMENTS).withColumns(dict.fromkeys(["n_words", "text_hash"], F.lit("x")))
     found = remove_repeated_passages(docs, 3).select("doc_id", "text", "n_removed", "text_hash").collect()
     changed = {texts[1][1]: ("Keep\n\nthis:  and this ", 3)}
-    expected = [(doc_id, *(("", 3) if doc_id == 951 else changed.get(text, (text, 0))), "x") for doc_id, text, *_ in rows]
+    expected = [(no, *(("", 3) if no == 951 else changed.get(text, (text, 0))), "x") for no, text, *_ in rows]
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
