@@ -11,6 +11,7 @@ from types import UnionType
 from pyspark.sql import DataFrame
 
 from playshelf.operators.factorization import MllibSolver, Solver, SweepSolver
+from playshelf.operators.least_squares import FitSettings
 from playshelf.plans import (
     discovery,
     evaluation,
@@ -85,7 +86,7 @@ def _option(parameter: inspect.Parameter) -> dict:
     elif isinstance(kind, UnionType) and kind != Solver:
         kind = typing.get_args(kind)[0]
     parsers = {date: date.fromisoformat, datetime: datetime.fromisoformat, tuple[str, str]: _key_value, Solver: _solver}
-    return {**option, "type": parsers.get(kind, kind)}
+    return {**option, "type": {**parsers, FitSettings: _settings}.get(kind, kind)}
 
 
 def _describe(default) -> str:
@@ -103,6 +104,15 @@ def _key_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _settings(text: str) -> FitSettings:
+    """Settings such as 'rank=8,alpha=10'; the others keep their defaults."""
+    kinds = typing.get_type_hints(FitSettings)
+    chosen = dict(map(_key_value, text.split(",")))
+    if not chosen.keys() <= kinds.keys():
+        raise argparse.ArgumentTypeError(f"expected settings among: {', '.join(kinds)}")
+    return FitSettings(**{name: kinds[name](value) for name, value in chosen.items()})
+
+
 def _solver(name: str) -> Solver:
     if name not in _SOLVERS:
         raise argparse.ArgumentTypeError(f"expected one of: {', '.join(_SOLVERS)}")

@@ -4,12 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: str, right: str) -> Column:
-    return _total(F.zip_with(left, right, lambda x, y: x.cast("double") * y))
-
-
-def squared_distance(left: str, right: str) -> Column:
-    return _total(F.zip_with(left, right, lambda x, y: (x.cast("double") - y) ** 2))
+def dot(left: str, right: str, length: int) -> Column:
+    """The dot product of two vectors of a known length, written out so that Spark compiles it."""
+    return F.expr(" + ".join(["0D", *(f"double({left}[{place}]) * {right}[{place}]" for place in range(length))]))
 
 
 def is_zero(vector: str) -> Column:
@@ -21,7 +18,3 @@ def is_well_formed(vector: str, length: int) -> Column:
     """Whether the vector has `length` values, all of them finite. Never null."""
     all_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     return ((F.size(vector) == length) & all_finite).eqNullSafe(True)
-
-
-def _total(terms: Column) -> Column:
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -1,84 +1,91 @@
 """Nearly the best games for each user, from scoring only the games that matter for their taste.
 
-A small pilot group of users is ranked exactly. One half of it places taste centers and orders the
-games for each; the other half measures how many of them it takes to reach the wanted recall. So
-the saving adapts to the model: where tastes have no structure, nearly all games stay in play.
+The index is learned once, from all users, and scores no pair to do so. Within a taste, a game's
+score has a mean and a deviation that follow from the mean and covariance of the users' directions.
+These give its chance of being among a user's best, and the likeliest games stay in play until
+their chances add up to the wanted recall. Where tastes have no structure, nearly all games stay.
 """
 
-from typing import NamedTuple
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playshelf.functions.arrow import Batches, slices, to_matrix
-from playshelf.operators.sampling import sample_by_key
 from playshelf.operators.scoring import MAX_BLOCK_GAMES, GameBlock, best_columns, rank_by_blocks, with_rankings
+from playshelf.operators.segments import Tastes, learn_tastes
+from playshelf.storage.scratch import stage
 
-_PILOT_USERS = 3000
-_N_CENTERS = 32
-_CENTER_ITERATIONS = 8
-_MIN_PILOTS_PER_CENTER = 8
-
-
-class _Taste(NamedTuple):
-    columns: np.ndarray
-    vectors: np.ndarray
+# (1 + tanh(0.85 x)) / 2 is within 0.01 of the normal distribution function.
+_NORMAL_SLOPE = 0.85
 
 
 def approximate_top_games(
-    users: DataFrame, games: DataFrame, rank: int, n: int, recall: float = 0.97, max_block: int = MAX_BLOCK_GAMES
+    users: DataFrame,
+    games: DataFrame,
+    rank: int,
+    n: int,
+    recall: float = 0.98,
+    n_tastes: int = 64,
+    max_block: int = MAX_BLOCK_GAMES,
 ) -> DataFrame:
     """Like `top_games` for users with non-zero vectors, finding about `recall` of the true best games.
 
-    The scores of the returned games are exact.
+    The scores of the returned games are exact, and `max_block` changes no row.
     """
-    pilots = to_matrix(sample_by_key(users, "user_id", _PILOT_USERS).toArrow()["features"], rank)
-    pilots = pilots / np.linalg.norm(pilots, axis=1, keepdims=True)
+    tastes = learn_tastes(users, rank, n_tastes, max_passes=1)
+    # Each vector is followed by a flag per taste, so that any block of games knows who scores them.
+    flags = F.expr(f"transform(sequence(0, {n_tastes - 1}), taste -> double(array_contains(tastes, taste)))")
+    in_play = games_in_play(games, tastes, n, recall).groupBy("app_id").agg(F.collect_list("taste").alias("tastes"))
+    flagged = games.join(stage(in_play), "app_id").select("app_id", F.concat("features", flags).alias("features"))
 
     def kernel(batches: Batches, block: GameBlock) -> Batches:
-        centers = tastes = None
         for batch in slices(batches, 10_000):
-            if tastes is None:
-                centers, tastes = _learn_tastes(pilots, block.vectors, n, recall)
             vectors = to_matrix(batch["features"], rank)
-            nearest = _nearest(vectors, centers)
-            columns = np.empty((batch.num_rows, min(n, len(block.ids))), np.intp)
-            scores = np.empty(columns.shape)
-            for center_no, taste in enumerate(tastes):
-                members = np.flatnonzero(nearest == center_no)
+            own_tastes = tastes.of(vectors)
+            app_ids, scores = np.zeros((len(batch), n), np.int64), np.full((len(batch), n), -np.inf)
+            for taste in np.unique(own_tastes):
+                members, listed = np.flatnonzero(own_tastes == taste), np.flatnonzero(block.vectors[:, rank + taste])
+                listed_vectors = block.vectors[listed, :rank]
                 for part in np.split(members, range(256, len(members), 256)):
-                    best, scores[part] = best_columns(vectors[part] @ taste.vectors.T, n)
-                    columns[part] = taste.columns[best]
-            yield with_rankings(batch.drop_columns(["features"]), block.ids[columns], scores)
-
-    return rank_by_blocks(users, games, rank, n, kernel, ["features"], max_block)
-
-
-def _learn_tastes(pilots: np.ndarray, games: np.ndarray, n: int, recall: float) -> tuple[np.ndarray, list[_Taste]]:
-    guides, probes = pilots[::2], pilots[1::2]
-    centers = guides[:_N_CENTERS]
-    for _ in range(_CENTER_ITERATIONS):
-        sums = np.eye(len(centers))[_nearest(guides, centers)].T @ guides
-        sums = sums[sums.any(axis=1)]
-        centers = sums / np.linalg.norm(sums, axis=1, keepdims=True) if len(sums) else centers
-    guide_center, probe_center = _nearest(guides, centers), _nearest(probes, centers)
-    shortlists = (
-        _games_in_play(guides[guide_center == no], probes[probe_center == no], games, n, recall)
-        for no in range(len(centers))
-    )
-    return centers, [_Taste(columns, games[columns]) for columns in shortlists]
-
-
-def _games_in_play(guides: np.ndarray, probes: np.ndarray, games: np.ndarray, n: int, recall: float) -> np.ndarray:
-    if len(games) <= n or min(len(guides), len(probes)) < _MIN_PILOTS_PER_CENTER:
-        return np.arange(len(games))
-    scores = guides @ games.T
-    margins = scores - best_columns(scores, n)[1][:, -1:]
-    likeliest_first = np.argsort(-margins.mean(axis=0) / (margins.std(axis=0) + 1e-12), kind="stable")
-    votes = np.bincount(best_columns(probes @ games.T, n)[0].ravel(), minlength=len(games))
-    n_needed = np.searchsorted(np.cumsum(votes[likeliest_first]), recall * votes.sum()) + 1
-    return np.sort(likeliest_first[: max(n_needed, n + n // 2)])
-
-
-def _nearest(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return (vectors @ centers.T).argmax(axis=1)
+                    best, scores[part, : len(listed)] = best_columns(vectors[part] @ listed_vectors.T, n)
+                    app_ids[part, : len(listed)] = block.ids[listed[best]]
+            yield with_rankings(batch.drop_columns(["features"]), app_ids, scores)
+
+    return rank_by_blocks(users, flagged, rank + n_tastes, n, kernel, ["features"], max_block)
+
+
+def games_in_play(games: DataFrame, tastes: Tastes, n: int, recall: float) -> DataFrame:
+    """(taste, app_id): the games that are scored for a taste's users; at least half as many again as `n`."""
+
+    def describe(batches: Batches) -> Batches:
+        for batch in batches:
+            vectors = to_matrix(batch["features"], tastes.means.shape[1])
+            for taste, (mean, covariance) in enumerate(zip(tastes.means, tastes.covariances, strict=True)):
+                spread = np.sqrt(np.maximum((vectors @ covariance * vectors).sum(axis=1), 1e-24))
+                columns = [np.full(len(batch), taste), batch["app_id"], vectors @ mean, spread]
+                yield pa.record_batch(columns, ["taste", "app_id", "mean", "spread"])
+
+    def choose(described: pa.Table) -> pa.Table:
+        described = described.sort_by("app_id")
+        margins = _margins(described["mean"].to_numpy(), described["spread"].to_numpy(), n)
+        likeliest_first = np.argsort(-margins, kind="stable")
+        covered = np.cumsum(_chances(margins[likeliest_first]))
+        n_needed = max(np.searchsorted(covered, recall * covered[-1]) + 1, n + n // 2)
+        return described.select(["taste", "app_id"]).take(likeliest_first[:n_needed])
+
+    scores = games.mapInArrow(describe, "taste bigint, app_id bigint, mean double, spread double")
+    return scores.groupBy("taste").applyInArrow(choose, "taste bigint, app_id bigint")
+
+
+def _margins(means: np.ndarray, spreads: np.ndarray, n: int) -> np.ndarray:
+    """By how many deviations each game lies above the score that `n` games are expected to reach."""
+    low, high = (means - 10 * spreads).min(), (means + 10 * spreads).max()
+    for _ in range(30):
+        cut = (low + high) / 2
+        low, high = (cut, high) if _chances((means - cut) / spreads).sum() > n else (low, cut)
+    return (means - low) / spreads
+
+
+def _chances(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(_NORMAL_SLOPE * margins)) / 2

@@ -1,18 +1,23 @@
 """Ways to get vectors from scaled playtime: a fit from scratch, a refit, and folding in newcomers."""
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playshelf.defaults import USER_ID_OFFSET
 from playshelf.functions.ids import compact_id
 from playshelf.operators.least_squares import FitSettings, matrix_cells, solve_by_join
+from playshelf.operators.metrics import FitQuality, fit_quality
 from playshelf.operators.model import FactorModel
-from playshelf.operators.sweeps import RatingMatrix, Sweeps, start_sweeps
+from playshelf.operators.sweeps import RatedRows, RatingMatrix, Sweeps, start_sweeps
 from playshelf.storage.scratch import shared_folder, stage
 
 DEFAULT_SETTINGS = FitSettings()
-_ROWS_PER_MLLIB_BLOCK = 5_000_000
+
+Rater = Callable[[FactorModel, FitSettings], FitQuality]
 
 
 class SweepSolver:
@@ -21,8 +26,9 @@ class SweepSolver:
     It copes with a game that holds much of all rows, and is the default for that reason.
     """
 
-    def __init__(self, scaled: DataFrame, concurrent_fits: int = 1):
+    def __init__(self, scaled: DataFrame, concurrent_fits: int = 1, id_offset: int = USER_ID_OFFSET):
         self._matrix = RatingMatrix(scaled, concurrent_fits)
+        self._id_offset = id_offset
 
     def fit(self, settings: FitSettings = DEFAULT_SETTINGS) -> FactorModel:
         """Start from random users and end with solving them, as MLlib does. Vectors are floats.
@@ -32,7 +38,17 @@ class SweepSolver:
         sweeps = warm_sweeps(self._matrix, None, settings)
         for iteration in range(settings.iterations):
             sweeps.sweep(random_users=iteration == 0, precision=np.float32)
-        return FactorModel(sweeps.users(), sweeps.games(), settings.rank).cast("array<float>")
+        return FactorModel(sweeps.users(), sweeps.games(), settings.rank, self._id_offset).cast("array<float>")
+
+    def rater(self, scaled: DataFrame, is_held_out: Column) -> Rater:
+        """`fit_quality` for any number of this solver's fits, with one shuffle for all of them."""
+        rated = RatedRows(self._matrix, scaled, is_held_out)
+
+        def rate(model: FactorModel, settings: FitSettings) -> FitQuality:
+            errors = rated.errors(model.games, settings)
+            return fit_quality(model, scaled, is_held_out) if errors is None else FitQuality.of(errors)
+
+        return rate
 
 
 class MllibSolver:
@@ -42,10 +58,9 @@ class MllibSolver:
     suits a very large catalog in which no game dominates.
     """
 
-    def __init__(self, scaled: DataFrame, concurrent_fits: int = 1):
-        self._rows = stage(scaled.select(compact_id(F.col("user_id")).alias("user_idx"), "app_id", "z"))
-        cores = scaled.sparkSession.sparkContext.defaultParallelism // concurrent_fits
-        self._n_blocks = max(2, cores, self._rows.count() // _ROWS_PER_MLLIB_BLOCK)
+    def __init__(self, scaled: DataFrame, concurrent_fits: int = 1, id_offset: int = USER_ID_OFFSET):
+        self._rows = stage(scaled.select(compact_id(F.col("user_id"), id_offset).alias("user_idx"), "app_id", "z"))
+        self._id_offset = id_offset
 
     def fit(self, settings: FitSettings = DEFAULT_SETTINGS) -> FactorModel:
         spark = self._rows.sparkSession
@@ -61,10 +76,13 @@ class MllibSolver:
             alpha=float(settings.alpha),
             maxIter=settings.iterations,
             seed=settings.seed,
-            numUserBlocks=self._n_blocks,
-            numItemBlocks=self._n_blocks,
+            numUserBlocks=settings.n_blocks,
+            numItemBlocks=settings.n_blocks,
         )
-        return FactorModel.from_mllib(estimator.fit(self._rows)).staged()
+        return FactorModel.from_mllib(estimator.fit(self._rows), self._id_offset).staged()
+
+    def rater(self, scaled: DataFrame, is_held_out: Column) -> Rater:
+        return lambda model, _: fit_quality(model, scaled, is_held_out)
 
 
 Solver = type[SweepSolver] | type[MllibSolver]

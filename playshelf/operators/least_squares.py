@@ -36,13 +36,18 @@ _EQUATIONS_IN_CACHE = 128
 
 @dataclass(frozen=True)
 class FitSettings:
-    """The size of the vectors, the objective's two weights, and how a fit from scratch proceeds."""
+    """The size of the vectors, the objective's two weights, and how a fit from scratch proceeds.
+
+    `n_blocks` is for MLlib alone, which seeds each block of users and games on its own. Choose about
+    one per five million rows; the same number gives the same vectors on any cluster.
+    """
 
     rank: int = defaults.RANK
     reg_param: float = defaults.REG_PARAM
     alpha: float = defaults.ALPHA
     iterations: int = defaults.ITERATIONS
     seed: int = defaults.SEED
+    n_blocks: int = defaults.MLLIB_BLOCKS
 
     def __post_init__(self):
         if self.rank < 1 or self.iterations < 1 or self.reg_param <= 0 or self.alpha < 0:

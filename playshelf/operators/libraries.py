@@ -1,21 +1,30 @@
 """What users own, from the readable library answers (fetch_id, user_id, fetched_at, app_ids)."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playshelf.operators.ranking import latest
 from playshelf.operators.timeline import with_previous
 from playshelf.storage.scratch import stage
 
+FETCH_ORDER = ["fetched_at", "fetch_id"]
+
 
 def current_libraries(fetches: DataFrame) -> DataFrame:
     """Each user's latest answer, ties to the higher fetch id."""
-    return latest(fetches, ["user_id"], ["fetched_at", "fetch_id"])
+    return latest(fetches, ["user_id"], FETCH_ORDER)
 
 
 def owned_games(libraries: DataFrame) -> DataFrame:
     return libraries.selectExpr("user_id", "explode(app_ids) AS app_id", "fetch_id")
 
 
+def library_playtime(libraries: DataFrame) -> DataFrame:
+    """From libraries parsed with their minutes, each owned game's highest `playtime_forever`."""
+    entries = libraries.selectExpr("user_id", "inline(entries) AS (app_id, minutes)").dropna()
+    return entries.groupBy("user_id", "app_id").agg(F.max("minutes").alias("playtime_forever"))
+
+
 def changes_between_fetches(fetches: DataFrame) -> DataFrame:
     """The games 'added' or 'removed' by each answer, compared with the same user's answer before it."""
     fetches = stage(fetches)

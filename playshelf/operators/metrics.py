@@ -23,6 +23,14 @@ class FitQuality(NamedTuple):
     rmse: float | None
     train_ratio: float | None
 
+    @classmethod
+    def of(cls, per_side: DataFrame) -> "FitQuality":
+        """From the `error_aggregates` by `is_held_out`."""
+        errors = {side.is_held_out: (side.n_scored, side.zero_rmse, side.rmse) for side in per_side.collect()}
+        n_train, train_zero_rmse, train_rmse = errors.get(False, (0, None, None))
+        train_ratio = train_rmse / train_zero_rmse if train_zero_rmse else None
+        return cls(n_train, *errors.get(True, (0, None, None)), train_ratio)
+
 
 FIT_QUALITY_SCHEMA = "n_train bigint, n_scored bigint, zero_rmse double, rmse double, train_ratio double"
 
@@ -49,11 +57,7 @@ def mean_of_folds(metric: str, over: WindowSpec | None = None) -> Column:
 def fit_quality(model: FactorModel, scaled: DataFrame, is_held_out: Column) -> FitQuality:
     """Score a model on the rows it was fitted to and on the held-out ones, in one pass."""
     rows = scaled.select("user_id", "app_id", "z", is_held_out.alias("is_held_out"))
-    per_side = _never_broadcasting_users(model).predict(rows).groupBy("is_held_out").agg(*error_aggregates()).collect()
-    errors = {side.is_held_out: (side.n_scored, side.zero_rmse, side.rmse) for side in per_side}
-    n_train, train_zero_rmse, train_rmse = errors.get(False, (0, None, None))
-    train_ratio = train_rmse / train_zero_rmse if train_zero_rmse else None
-    return FitQuality(n_train, *errors.get(True, (0, None, None)), train_ratio)
+    return FitQuality.of(_never_broadcasting_users(model).predict(rows).groupBy("is_held_out").agg(*error_aggregates()))
 
 
 def ranking_quality(rankings: DataFrame, cutoffs: Sequence[int]) -> DataFrame:

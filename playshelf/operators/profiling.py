@@ -1,6 +1,7 @@
 """Reports on the playtime table that explain what training will and won't see."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,24 @@ def quality_by_game(playtime: DataFrame, min_minutes: int = MIN_MINUTES) -> Data
     )
 
 
+def export_differences(source: DataFrame, export: DataFrame) -> DataFrame:
+    """The pairs for which some number of minutes occurs more often on one side than on the other.
+
+    Both sides are counted together, so there is no join for a much repeated pair to multiply.
+    """
+    sides = {"source": source, "export": export}
+    tagged = (rows.select(*PAIR, "playtime_forever", F.lit(side).alias("side")) for side, rows in sides.items())
+    counts = (F.count_if(F.col("side") == side).alias(f"n_{side}") for side in sides)
+    per_value = reduce(DataFrame.union, tagged).groupBy(*PAIR, "playtime_forever").agg(*counts)
+    per_pair = per_value.groupBy(*PAIR).agg(
+        F.expr("bool_or(n_source != n_export) AS differs"),
+        *(F.sum(f"n_{side}").alias(f"n_{side}") for side in sides),
+        *(F.expr(f"max(if(n_{side} > 0, playtime_forever, NULL)) AS {side}_minutes") for side in sides),
+    )
+    status = F.expr("if(n_export = 0, 'not_exported', if(n_source = 0, 'not_in_source', 'changed')) AS status")
+    return per_pair.where("differs").select(*PAIR, status, "n_source", "n_export", "source_minutes", "export_minutes")
+
+
 def matrix_size_by_threshold(playtime: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """The exact size and density of the user-game matrix for each minimum playtime.
 

@@ -1,19 +1,16 @@
 """One current reading per user and game, and per-game statistics that follow it, as stored tables."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.defaults import MIN_MINUTES
-from playshelf.functions.ids import INT64_MIN
+from playshelf.defaults import MIN_MINUTES, N_USER_BUCKETS
 from playshelf.functions.times import from_microseconds, since_epoch
 from playshelf.operators.batching import batch_ends
 from playshelf.operators.interactions import PAIR
 from playshelf.operators.ranking import latest
 from playshelf.storage.folders import Folder
 from playshelf.storage.scratch import scratch_scope, stage
-from playshelf.storage.tables import KeyedTable
+from playshelf.storage.tables import KeyedTable, RankedTable, Table
 
 # Which of two readings of a pair wins. A crawled row has no update id, so it loses at equal times.
 _PRECEDENCE = ["retrieved_at", "update_id", "playtime_forever"]
@@ -24,12 +21,12 @@ _SUMS = ["n_rows", "total", "total_of_squares"]
 class CurrentPlaytime:
     """The winning reading of every pair. Removals are kept, so that no late reading revives a pair."""
 
-    def __init__(self, folder: Folder):
-        self.table = KeyedTable(folder, PAIR)
+    def __init__(self, folder: Folder, n_buckets: int | None = None):
+        self.table = RankedTable(folder, PAIR, _PRECEDENCE, n_buckets)
 
     def load_crawl(self, playtime: DataFrame) -> None:
         crawled = playtime.selectExpr("*", "NULL::bigint AS update_id", "false AS is_removed").select(*_READING)
-        self.table.replace(latest(crawled, PAIR, _PRECEDENCE))
+        self.table.replace(crawled)
 
     def changes(self, updates: DataFrame) -> DataFrame:
         """The updates that beat the stored reading of their pair, with the `previous_minutes` they displace."""
@@ -42,30 +39,49 @@ class CurrentPlaytime:
         wins = F.col("incumbent").isNull() | (F.struct(*_PRECEDENCE) > F.col("incumbent"))
         return newest.join(stored, PAIR, "left").where(wins).drop("incumbent")
 
-    def apply(self, changes: DataFrame, **notes) -> None:
-        self.table.merge(changes.select(*_READING), **notes)
+    def merge(self, updates: DataFrame, **notes) -> None:
+        """Add readings, in any order and however often, without looking at the stored ones."""
+        self.table.merge(updates.select(*_READING), **notes)
 
     def read(self) -> DataFrame:
         return self.table.read().where("NOT is_removed").select(*PAIR, "playtime_forever", "retrieved_at")
 
 
 class RunningGameStats:
-    """Per-game mean and deviation, stored as exact integer sums from which a row can be taken out again."""
+    """Per-game mean and deviation, stored as exact integer sums from which a row can be taken out again.
 
-    def __init__(self, folder: Folder, min_minutes: int = MIN_MINUTES):
-        self.table = KeyedTable(folder, ["app_id"])
-        self._min_minutes = min_minutes
+    The readings that count are stored beside the sums, to know what an update displaces. A batch's
+    changes are committed before either takes them in, so a stop can't leave the two apart.
+    """
 
-    def load(self, playtime: DataFrame) -> None:
-        self.table.replace(self._sums(playtime.selectExpr("app_id", "playtime_forever AS minutes", "1L AS sign")))
+    def __init__(self, folder: Folder, min_minutes: int = MIN_MINUTES, n_buckets: int = N_USER_BUCKETS):
+        self.table = KeyedTable(folder / "game_stats", ["app_id"])
+        self._counted = CurrentPlaytime(folder / "counted_readings", n_buckets)
+        self._last_changes = Table(folder / "last_changes")
+        self._min_minutes = min_minutes
 
-    def apply(self, changes: DataFrame, **notes) -> None:
-        """Update the games that `CurrentPlaytime.changes` touch, without reading their other rows."""
-        new_minutes = "if(is_removed, NULL, playtime_forever)"
+    def load_crawl(self, playtime: DataFrame) -> None:
+        self._counted.load_crawl(playtime)
+        signed = self._counted.read().selectExpr("app_id", "playtime_forever AS minutes", "1L AS sign")
+        self.table.replace(self._sums(signed))
+
+    def merge(self, updates: DataFrame, **notes) -> None:
+        """Update the games that the readings touch, without reading their other rows. Repeats change nothing."""
+        self._take_in_last_changes()
+        self._last_changes.replace(self._counted.changes(updates))
+        self._take_in_last_changes(**notes)
+
+    def _take_in_last_changes(self, **notes) -> None:
+        last = self._last_changes.latest()
+        if last is None or self.table.note("changes_version") == last.version:
+            return
+        changes, new_minutes = self._last_changes.read(), "if(is_removed, NULL, playtime_forever)"
+        self._counted.merge(changes)
         signed = changes.selectExpr("app_id", f"stack(2, {new_minutes}, 1L, previous_minutes, -1L) AS (minutes, sign)")
         differences = self._sums(signed)
         both = differences.unionByName(self.table.lookup(differences))
-        self.table.merge(both.groupBy("app_id").agg(*(F.sum(name).alias(name) for name in _SUMS)), **notes)
+        sums = both.groupBy("app_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
+        self.table.merge(sums, changes_version=last.version, **notes)
 
     def read(self) -> DataFrame:
         # Squares are taken about the mean's whole part while still exact, so that nothing cancels in a double.
@@ -95,28 +111,21 @@ class RunningGameStats:
 
 
 def merge_in_arrival_order(
-    current: CurrentPlaytime, updates: DataFrame, n_batches: int, followers: Iterable[RunningGameStats] = ()
+    target: CurrentPlaytime | RunningGameStats, delivery: str, updates: DataFrame, n_batches: int
 ) -> None:
-    """Merge the updates that arrived since the last finished batch, keeping `followers` in step.
+    """Merge the updates of one delivery, a fixed set of files, in batches by their time of arrival.
 
-    Every commit notes the arrival time it has reached. Followers commit first, so after a stop one
-    can be a batch ahead; the table then catches up to exactly that time without it.
+    Every commit notes how far it has come, and only the very same delivery goes on from there. Any
+    other one is merged from its start, whatever times it holds.
     """
-    merged_until = current.table.note("merged_until", INT64_MIN)
-    reached = {follower: follower.table.note("merged_until", INT64_MIN) for follower in followers}
 
-    def after(microseconds: int) -> DataFrame:
-        if microseconds == INT64_MIN:
-            return updates
-        return updates.where(F.col("arrived_at") > from_microseconds(microseconds))
+    def later_than(microseconds: int) -> Column:
+        return F.isnotnull("arrived_at") & (F.col("arrived_at") > from_microseconds(microseconds))
 
-    ends = {*batch_ends(after(merged_until), since_epoch("MICROSECOND", "arrived_at"), n_batches), *reached.values()}
-    for end in sorted(end for end in ends if end > merged_until):
+    if target.table.note("delivery") == delivery:
+        updates = updates.where(later_than(target.table.note("merged_until")))
+    remaining = updates
+    for end in batch_ends(updates, F.zeroifnull(since_epoch("MICROSECOND", "arrived_at")), n_batches):
         with scratch_scope(updates.sparkSession):
-            changes = current.changes(after(merged_until).where(F.col("arrived_at") <= from_microseconds(end)))
-            behind = [follower for follower, until in reached.items() if until < end]
-            changes = stage(changes) if behind else changes
-            for follower in behind:
-                follower.apply(changes, merged_until=end)
-            current.apply(changes, merged_until=end)
-        merged_until = end
+            target.merge(remaining.where(~later_than(end)), delivery=delivery, merged_until=end)
+        remaining = updates.where(later_than(end))

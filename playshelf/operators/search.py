@@ -5,6 +5,7 @@ import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from dataclasses import astuple
 from functools import partial
 from typing import NamedTuple
 
@@ -13,10 +14,11 @@ from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playshelf.defaults import USER_ID_OFFSET
 from playshelf.functions.arrow import local_frame
-from playshelf.operators.factorization import Solver, SweepSolver
+from playshelf.operators.factorization import Rater, Solver, SweepSolver
 from playshelf.operators.least_squares import FitSettings
-from playshelf.operators.metrics import FIT_QUALITY_SCHEMA, FitQuality, fit_quality
+from playshelf.operators.metrics import FIT_QUALITY_SCHEMA, FitQuality
 from playshelf.operators.model import FactorModel
 from playshelf.storage.folders import Folder
 from playshelf.storage.runs import digest
@@ -24,10 +26,14 @@ from playshelf.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
-_RESULT_SCHEMA = f"als_rank int, reg_param double, alpha double, fold int, {FIT_QUALITY_SCHEMA}, metric double"
+# The fields of `FitSettings`, in their order, as stored results name them.
+SETTINGS = ["als_rank", "reg_param", "alpha", "max_iter", "seed", "n_blocks"]
+SETTINGS_SCHEMA = "als_rank int, reg_param double, alpha double, max_iter int, seed int, n_blocks int"
+_RESULT_SCHEMA = f"trial int, {SETTINGS_SCHEMA}, fold int, {FIT_QUALITY_SCHEMA}, metric double"
 
 
 class _Trial(NamedTuple):
+    number: int
     fold: int
     settings: FitSettings
     evaluator: Evaluator | None
@@ -37,10 +43,11 @@ class _Trial(NamedTuple):
         measure = self.evaluator and self.evaluator.explainParams()
         return f"fold-{self.fold}-{digest(self.settings, measure)}.json"
 
-    def measure(self, model: FactorModel, rows: DataFrame) -> dict:
-        quality = fit_quality(model, rows, F.col("is_val"))
-        can_evaluate = self.evaluator is not None and quality.n_scored > 0
-        metric = self.evaluator.evaluate(model.staged().predict(rows.where("is_val"))) if can_evaluate else None
+    def measure(self, model: FactorModel, rows: DataFrame, rate: Rater) -> dict:
+        quality = rate(model, self.settings)
+        if self.evaluator is None or quality.n_scored == 0:
+            return {"quality": quality._asdict(), "metric": quality.rmse}
+        metric = self.evaluator.evaluate(model.staged().predict(rows.where("is_val")))
         return {"quality": quality._asdict(), "metric": metric}
 
     def result_row(self, progress: Folder) -> tuple:
@@ -48,7 +55,7 @@ class _Trial(NamedTuple):
         quality = FitQuality(**measured["quality"])
         if quality.n_scored == 0:
             log.warning("Fold %d has no validation row that can be scored with %s", self.fold, settings)
-        return settings.rank, settings.reg_param, settings.alpha, self.fold, *quality, measured["metric"]
+        return self.number, *astuple(settings), self.fold, *quality, measured["metric"]
 
 
 def validate_settings(
@@ -57,26 +64,30 @@ def validate_settings(
     progress: Folder,
     solver: Solver = SweepSolver,
     evaluator: Evaluator | None = None,
+    id_offset: int = USER_ID_OFFSET,
     parallelism: int = 6,
 ) -> DataFrame:
     """Fit every setting on every fold, and return one row of settings and quality per fit.
 
-    A fold holds scaled rows with `is_val`. An MLlib `evaluator` of `prediction` against `z` fills the
-    column `metric`. Results found in `progress` are not fitted again, so that folder must belong to
-    these folds. `parallelism` fits run at once, filling each other's idle cores.
+    A fold holds scaled rows with `is_val`. `trial` counts the settings from 1. `metric` is the rmse, or
+    what an MLlib `evaluator` makes of `prediction` against `z`. Results found in `progress` are not
+    fitted again, so that folder must belong to these folds. `parallelism` fits run at once, filling
+    each other's idle cores.
     """
     spark = progress.spark
-    trials = [_Trial(fold, settings, evaluator) for settings in grid for fold in folds]
+    trials = [_Trial(no, fold, settings, evaluator) for no, settings in enumerate(grid, 1) for fold in folds]
     finished = progress.names()
-    pending = sorted((trial for trial in trials if trial.file_name not in finished), key=lambda t: -t.settings.rank)
+    unfinished = {trial.file_name: trial for trial in trials if trial.file_name not in finished}
+    pending = sorted(unfinished.values(), key=lambda trial: -trial.settings.rank)
 
     def prepare(fold: int):
-        return fold, solver(folds[fold].where("NOT is_val"), concurrent_fits=min(parallelism, len(pending)))
+        prepared = solver(folds[fold].where("NOT is_val"), min(parallelism, len(pending)), id_offset)
+        return fold, (prepared, prepared.rater(folds[fold], F.col("is_val")))
 
     def run(trial: _Trial) -> None:
+        prepared, rate = solvers[trial.fold]
         with scratch_scope(spark):
-            model = solvers[trial.fold].fit(trial.settings)
-            progress.write_json(trial.file_name, trial.measure(model, folds[trial.fold]))
+            progress.write_json(trial.file_name, trial.measure(prepared.fit(trial.settings), folds[trial.fold], rate))
 
     solvers = dict(_in_parallel(spark, prepare, {trial.fold for trial in pending}, parallelism))
     _in_parallel(spark, run, pending, parallelism)

@@ -1,35 +1,119 @@
-"""Groups of users with a similar taste."""
+"""Groups of users with a similar taste, by k-means on the directions of their vectors.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+A vector's length says how much is known of a user, and only its direction what they like. The first
+centers are chosen by hashes of the users' ids, and tasks add up whole numbers, so the groups are the
+same however the users are partitioned.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playshelf.defaults import SEED
-from playshelf.functions.columns import once
-from playshelf.functions.vectors import dot, is_zero, squared_distance
-from playshelf.storage.scratch import stage
-
-
-def segment_by_direction(users: DataFrame, n_segments: int, seed: int = SEED) -> DataFrame:
-    """Cluster the users' vectors, scaled to length 1, by k-means: (user_id, segment, distance).
-
-    A vector's length says how much is known of a user, and only its direction what they like.
-    `distance` is the squared distance to the mean of the segment. Zero vectors get nulls.
-    """
-    zeros = users.where(is_zero("features"))
-    unplaced = zeros.selectExpr("user_id", "NULL::int AS segment", "NULL::double AS distance")
-    directions = stage(
-        users.where(~is_zero("features"))
-        .withColumn("length", once(F.sqrt(dot("features", "features"))))
-        .selectExpr("user_id", "transform(features, value -> value / length) AS direction")
-    )
-    if directions.isEmpty():
-        return unplaced
-    points = directions.withColumn("features", array_to_vector("direction"))
-    clustering = KMeans(k=n_segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment")
-    placed = clustering.fit(points).transform(points)
-    centers = stage(placed.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("center")))
-    distance = squared_distance("direction", "center").alias("distance")
-    return placed.join(centers, "segment").select("user_id", "segment", distance).unionByName(unplaced)
+from playshelf.functions.arrow import Batches, slices, to_lists, to_matrix
+from playshelf.functions.vectors import is_zero
+from playshelf.operators.sampling import sample_by_key
+
+# Directions are summed in these units: fine ones for the means, coarse ones for the products of two values.
+_FINE, _COARSE = 2**40, 2**16
+# The first centers are picked among this many users per center. Every pass after that reads all users.
+_CANDIDATES_PER_CENTER = 20
+
+
+class Tastes(NamedTuple):
+    """A user has the taste of the nearest center. Per taste, the mean and covariance of its users' directions."""
+
+    centers: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
+
+    def of(self, vectors: np.ndarray) -> np.ndarray:
+        return _nearest(_directions(vectors), self.centers)
+
+
+def learn_tastes(
+    users: DataFrame, rank: int, n_tastes: int, seed: int = SEED, max_passes: int = 100, settled: float = 0.99
+) -> Tastes:
+    """Group users with non-zero vectors, until the share `settled` is nearest to their own group's mean."""
+    candidates = sample_by_key(users, "user_id", _CANDIDATES_PER_CENTER * n_tastes, seed).toArrow()
+    centers = _first_centers(_directions(to_matrix(candidates["features"], rank)), n_tastes, seed)
+    tastes, _ = _summarize(users, centers, centers)
+    for _ in range(max_passes - 1):
+        moved_on, share_staying = _summarize(users, tastes.means, tastes.centers)
+        if share_staying >= settled:
+            break
+        tastes = moved_on
+    return tastes
+
+
+def segment_by_direction(users: DataFrame, rank: int, n_segments: int, seed: int = SEED) -> DataFrame:
+    """(user_id, segment, distance), with the squared distance to the segment's mean. Zero vectors get nulls."""
+    directed = users.where(~is_zero("features"))
+    tastes = learn_tastes(directed, rank, n_segments, seed)
+
+    def place(batches: Batches) -> Batches:
+        for batch in batches:
+            vectors = to_matrix(batch["features"], rank)
+            segments = tastes.of(vectors).astype(np.int32)
+            distances = ((_directions(vectors) - tastes.means[segments]) ** 2).sum(axis=1)
+            yield pa.record_batch({"user_id": batch["user_id"], "segment": segments, "distance": distances})
+
+    placed = directed.mapInArrow(place, "user_id bigint, segment int, distance double")
+    return placed.unionByName(users.where(is_zero("features")).select("user_id"), allowMissingColumns=True)
+
+
+def _summarize(users: DataFrame, centers: np.ndarray, earlier: np.ndarray) -> tuple[Tastes, float]:
+    """One pass: the tastes around the centers that have users, and the share of users who stay with theirs."""
+    n_centers, rank = centers.shape
+
+    def add_up(batches: Batches) -> Batches:
+        for batch in slices(batches, 2**20):
+            directions = _directions(to_matrix(batch["features"], rank))
+            nearest, before = _nearest(directions, centers), _nearest(directions, earlier)
+            sums = np.zeros((n_centers, 2 + rank + rank**2), np.int64)
+            for center in np.unique(nearest):
+                members = nearest == center
+                fine, coarse = np.rint(directions[members] * _FINE), np.rint(directions[members] * _COARSE)
+                sums[center, :2] = members.sum(), (before[members] == center).sum()
+                sums[center, 2 : 2 + rank] = fine.astype(np.int64).sum(axis=0)
+                sums[center, 2 + rank :] = (coarse.T @ coarse).ravel()
+            yield pa.record_batch({"center": np.arange(n_centers), "sums": to_lists(sums)})
+
+    def combine(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch["sums"].flatten().to_numpy().reshape(len(batch), -1) for batch in batches)
+        sums = sum(part.sum(axis=0, dtype=object) for part in parts).astype(np.float64)
+        yield pa.record_batch({"center": [key[0].as_py()], "sums": to_lists(sums[None, :])})
+
+    parts = users.select("features").mapInArrow(add_up, "center bigint, sums array<bigint>")
+    combined = parts.groupBy("center").applyInArrow(combine, "center bigint, sums array<double>")
+    totals = combined.toArrow().sort_by("center")
+    counts, staying, sums, products = np.split(to_matrix(totals["sums"], 2 + rank + rank**2), [1, 2, 2 + rank], axis=1)
+    means = sums / counts / _FINE
+    covariances = (products / counts / _COARSE**2).reshape(-1, rank, rank) - means[:, :, None] * means[:, None, :]
+    share_staying = staying.sum() / counts.sum() if len(counts) else 1.0
+    return Tastes(centers[totals["center"].to_numpy()], means, covariances), share_staying
+
+
+def _first_centers(candidates: np.ndarray, n_centers: int, seed: int) -> np.ndarray:
+    """Greedy k-means++: each center is the best of a few candidates, drawn by their distance from the others."""
+    random, chosen = np.random.default_rng(seed), []
+    gaps = np.full(len(candidates), 4.0)
+    while len(chosen) < n_centers and gaps.sum() > 1e-9:
+        drawn = random.choice(len(candidates), 8, p=gaps / gaps.sum())
+        narrowed = np.clip(2 - 2 * candidates[drawn] @ candidates.T, 0, gaps)
+        best = narrowed.sum(axis=1).argmin()
+        chosen.append(drawn[best])
+        gaps = narrowed[best]
+    return candidates[chosen]
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _nearest(directions: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Rounding settles ties by the centers' order, and not by the last bits of a matrix product."""
+    return np.round(directions @ centers.T - (centers**2).sum(axis=1) / 2, 9).argmax(axis=1)

@@ -13,6 +13,7 @@ from playshelf.operators.ranking import first_n, first_n_overall, numbered
 from playshelf.operators.scoring import nearest_listed_game, top_games
 
 DETAILS = ["name", "banner_url", "store_url"]
+_PAGES_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -114,7 +115,8 @@ def in_shelf_order() -> Column:
 def pages(users: DataFrame, personal: DataFrame, popular: DataFrame) -> DataFrame:
     """Both shelves of every user as rows of (user_id, shelf, pos, app_id, score); 'popular' has no score."""
     # Bare ids take so few bytes that Spark would fan all of them out to full shelves in very few tasks.
-    spread = users.repartition(users.sparkSession.sparkContext.defaultParallelism, "user_id")
+    n_tasks = max(users.sparkSession.sparkContext.defaultParallelism, users.count() // _PAGES_PER_TASK)
+    spread = users.repartition(n_tasks, "user_id")
     everyone = spread.select("user_id", popular.agg(in_shelf_order()).scalar().alias("app_ids"))
     shared = numbered(everyone, "app_ids", "app_id", keep=["user_id"]).withColumn("shelf", F.lit("popular"))
     both = personal.withColumn("shelf", F.lit("personal")).unionByName(shared, allowMissingColumns=True)

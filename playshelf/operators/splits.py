@@ -7,7 +7,7 @@ needed. Each split has its own tag, which makes it independent of the others.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.defaults import HOLDOUT_SHARE, N_FOLDS, SEED
+from playshelf.defaults import HOLDOUT_SHARE, N_FOLDS, SEED, USER_ID_OFFSET
 from playshelf.functions.columns import once
 from playshelf.functions.hashing import bucket, falls_in_top
 from playshelf.operators.interactions import PAIR, interactions
@@ -20,9 +20,9 @@ def mark_holdout(rows: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED
     return rows.withColumn("is_test", once(falls_in_top(share, "holdout", seed, PAIR)))
 
 
-def split_and_scale(playtime: DataFrame) -> tuple[DataFrame, GroupScalerModel]:
+def split_and_scale(playtime: DataFrame, id_offset: int = USER_ID_OFFSET) -> tuple[DataFrame, GroupScalerModel]:
     """The interactions with `is_test` and `z`, ready to be read many times, and the training side's scaler."""
-    rows = stage(mark_holdout(interactions(playtime)))
+    rows = stage(mark_holdout(interactions(playtime, id_offset=id_offset)))
     scaler = GroupScaler().fit(rows.where("NOT is_test"))
     return scaler.transform(rows), scaler
 

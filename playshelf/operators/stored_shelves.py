@@ -14,17 +14,21 @@ from playshelf.storage.tables import KeyedTable, Table
 class StoredShelves:
     """Shelves of one model, beside what they were made from: shortlists and the games on offer.
 
-    Only users with a new library are scored again. Where a game came or went, the shelves of the
-    users who have it on their shortlist are cut from that stored shortlist again.
+    Only new users and those with a new library are scored. Where a game came or went, the shelves
+    of the users who have it on their shortlist are cut from that stored shortlist again.
     """
 
     def __init__(self, folder: Folder, model: FactorModel, limits: ShelfLimits = DEFAULT_LIMITS):
         self._shelves = KeyedTable(folder / "shelves", ["user_id"])
         self._shortlists = KeyedTable(folder / "shortlists", ["user_id"])
         self._on_offer = Table(folder / "on_offer")
+        self._moves = Table(folder / "moves")
         self._model = model
         self._limits = limits
 
+    def exists(self) -> bool:
+        return self._shelves.exists()
+
     def read(self) -> DataFrame:
         """Rows of (user_id, pos, app_id)."""
         return self._shelves.read()
@@ -34,15 +38,18 @@ class StoredShelves:
         on_offer = self._on_offer.replace(_on_offer(catalog))
         self._shelves.replace(shelves_from_shortlists(self._shortlists.read(), on_offer, self._limits.shelf_size))
 
-    def refresh(self, libraries: DataFrame, catalog: DataFrame) -> DataFrame:
-        """Bring the shelves up to the current libraries and catalog, and return the games that moved.
+    def refresh(self, users: DataFrame, libraries: DataFrame, catalog: DataFrame, inputs_id: str) -> DataFrame:
+        """Bring the users' shelves up to the current libraries and catalog, and return the games that moved.
 
-        `libraries` need hold only those fetched since. The shelves are committed first, so a stopped
-        refresh finds the same work again.
+        The report is committed first, under `inputs_id`, and then the shelves before what they were
+        made from. So a stopped refresh finds the same work again, and gives the same report.
         """
         stored, on_offer = self._shortlists.read(), stage(_on_offer(catalog))
-        renewed = libraries.join(stored.selectExpr("user_id", "fetch_id AS stored_id"), "user_id")
-        rescored = stage(self._shortlisted(stage(renewed.where("fetch_id IS DISTINCT FROM stored_id"))))
+        known = users.join(self._model.users, "user_id", "left_semi").join(libraries, "user_id", "left")
+        made_from = stored.selectExpr("user_id AS stored_user", "fetch_id AS stored_fetch")
+        is_current = F.expr("user_id = stored_user AND fetch_id <=> stored_fetch")
+        renewed = stage(known.join(made_from, is_current, "left_anti"))
+        rescored = stored.limit(0) if renewed.isEmpty() else stage(self._shortlisted(renewed))
 
         came_or_went = on_offer.unionByName(self._on_offer.read()).groupBy("app_id").count().where("count = 1")
         shortlisted = stored.selectExpr("user_id", "explode(shortlist) AS app_id")
@@ -50,12 +57,14 @@ class StoredShelves:
         recut = stored.join(concerned, "user_id", "left_semi").join(rescored, "user_id", "left_anti")
         affected = stage(rescored.unionByName(recut))
 
-        before = self._shelves.lookup(affected)
         after = stage(shelves_from_shortlists(affected, on_offer, self._limits.shelf_size))
-        self._shelves.merge(after, clear=affected)
-        self._shortlists.merge(rescored)
-        self._on_offer.replace(on_offer)
-        return shelf_moves(before, after)
+        if self._moves.note("inputs_id") != inputs_id:
+            self._moves.replace(shelf_moves(self._shelves.lookup(affected), after), inputs_id=inputs_id)
+        if not affected.isEmpty():
+            self._shelves.merge(after, clear=affected)
+            self._shortlists.merge(rescored)
+            self._on_offer.replace(on_offer)
+        return self._moves.read()
 
     def _shortlisted(self, libraries: DataFrame) -> DataFrame:
         return shortlists(libraries.selectExpr("user_id", "fetch_id", "app_ids AS owned"), self._model, self._limits)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.arrow import Batches, gather, list_lengths, slices, to_lists
@@ -50,6 +50,50 @@ class RatingMatrix:
         return self.by_user.selectExpr("user_id", "inline(cells)")
 
 
+class RatedRows:
+    """Scaled rows, held out or not, laid beside their user's training cells once for any number of fits."""
+
+    def __init__(self, matrix: RatingMatrix, scaled: DataFrame, is_held_out: Column):
+        sums = F.count("*").alias("n"), F.sum("z").alias("z"), F.sum(F.col("z") * F.col("z")).alias("zz")
+        cells = scaled.groupBy("user_id", "app_id", is_held_out.alias("is_held_out")).agg(*sums)
+        rated = cells.groupBy("user_id").agg(F.collect_list(F.struct(*cells.columns[1:])).alias("rated"))
+        self._by_user = stage(matrix.by_user.join(rated, "user_id")).coalesce(matrix.n_tasks)
+
+    def errors(self, games: DataFrame, settings: FitSettings) -> DataFrame | None:
+        """Per side, the errors of the users that fit `games`, summed in the pass that solves those users.
+
+        None if the games are too many to broadcast.
+        """
+        block = _broadcast_block(games, settings.rank, MAX_EQUATION_BYTES)
+        if block is None:
+            return None
+        shared = games.sparkSession.sparkContext.broadcast(tuple(block))
+
+        def kernel(batches: Batches) -> Batches:
+            ids, vectors = shared.value
+            for users in gather(batches, "rated", _CELLS_PER_CHUNK // 8):
+                solved = np.vstack([chunk.solve_users(vectors) for chunk in _chunks(users.to_batches(), ids, settings)])
+                cells = pa.Table.from_struct_array(pc.list_flatten(users["rated"]))
+                game_nos = pc.index_in(cells["app_id"], pa.array(ids)).fill_null(-1).to_numpy()
+                cell_users = solved.repeat(list_lengths(users["rated"]), axis=0)
+                predicted = np.einsum("ij,ij->i", cell_users, vectors[game_nos])
+                side, n, z, zz = (cells[name].to_numpy() for name in ("is_held_out", "n", "z", "zz"))
+                terms = {"n": n, "zz": zz, "errors": np.maximum(predicted * (n * predicted - 2 * z) + zz, 0)}
+                totals = {name: np.bincount(side, term * (game_nos >= 0), 2) for name, term in terms.items()}
+                yield pa.record_batch({"is_held_out": [False, True], **totals})
+
+        partial = self._by_user.mapInArrow(kernel, "is_held_out boolean, n double, zz double, errors double")
+        return (
+            partial.where("n > 0")
+            .groupBy("is_held_out")
+            .agg(
+                F.expr("bigint(sum(n)) AS n_scored"),
+                F.expr("sqrt(sum(errors) / sum(n)) AS rmse"),
+                F.expr("sqrt(sum(zz) / sum(n)) AS zero_rmse"),
+            )
+        )
+
+
 class Sweeps(ABC):
     """A fit in progress. Its whole state is the current game vectors."""
 
@@ -77,11 +121,14 @@ def start_sweeps(
     matrix: RatingMatrix, games: DataFrame, settings: FitSettings, max_equation_bytes: int = MAX_EQUATION_BYTES
 ) -> Sweeps:
     """Begin at `games`, which must hold a vector for every game of the matrix."""
-    max_games = max_equation_bytes // (8 * least_squares.equation_width(settings.rank))
-    block = collect_block(games, settings.rank, max_games)
+    block = _broadcast_block(games, settings.rank, max_equation_bytes)
     return _JoinSweeps(matrix, settings, stage(games)) if block is None else _BroadcastSweeps(matrix, settings, block)
 
 
+def _broadcast_block(games: DataFrame, rank: int, max_equation_bytes: int) -> GameBlock | None:
+    return collect_block(games, rank, max_equation_bytes // (8 * least_squares.equation_width(rank)))
+
+
 class _BroadcastSweeps(Sweeps):
     def __init__(self, matrix: RatingMatrix, settings: FitSettings, block: GameBlock):
         super().__init__(matrix, settings)

@@ -64,9 +64,9 @@ def played_showings(
     """The showings of a game after which its user played it within `n_days` of `requested_at`.
 
     Adds `n_sessions` and `total_minutes` for those days, and `n_earlier_sessions` for all time before.
-    With `among`, only the user-game pairs that occur there are looked at.
+    With `among`, a staged table, only the user-game pairs that occur there are looked at.
     """
-    pairs = _common_pairs([sessions, showings] if among is None else [among, sessions, showings])
+    pairs = _common_pairs(sessions, showings) if among is None else among.select(*PAIR)
     starts = (
         sessions.join(pairs, PAIR, "left_semi")
         .groupBy(*PAIR, "started_at")
@@ -86,12 +86,9 @@ def played_showings(
     return summed.where("NOT _is_step AND n_sessions > 0").select(*showings.columns, *totals)
 
 
-def _common_pairs(tables: list[DataFrame]) -> DataFrame:
-    """The user-game pairs that occur in all tables, narrowed down step by step from the first."""
-    pairs = stage(tables[0].select(*PAIR).distinct())
-    for table in tables[1:]:
-        pairs = stage(table.select(*PAIR).join(pairs, PAIR, "left_semi").distinct())
-    return pairs
+def _common_pairs(sessions: DataFrame, showings: DataFrame) -> DataFrame:
+    played = stage(sessions.select(*PAIR).distinct())
+    return stage(showings.select(*PAIR).join(played, PAIR, "left_semi").distinct())
 
 
 def _by_minute(rows: DataFrame, keys: Sequence[str], time: str) -> tuple[DataFrame, list[str]]:

@@ -13,17 +13,17 @@ from playshelf.operators.shelves import ranked_rows
 from playshelf.plans.inputs import Inputs
 
 
-def game_audience(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+def game_audience(spark: SparkSession, data_dir: str, n: int = 100, model_dir: str | None = None) -> DataFrame:
     """Find for each game the best-scoring users who don't have it yet."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     model = inputs.deployed_model(spread=True)
     users = model.users.join(games_per_user(inputs.table("playtime"), "owned"), "user_id", "left")
     return top_users(users, model.games, model.rank, n, exclude="owned")
 
 
-def similar_games(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def similar_games(spark: SparkSession, data_dir: str, n: int = 10, model_dir: str | None = None) -> DataFrame:
     """Find each game's nearest games in the model, beside how many players they really share."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     model = inputs.deployed_model()
     games = model.games.where(~is_zero("features"))
     asking = games.select(F.col("app_id").alias("game"), "features", F.array("app_id").alias("itself"))
@@ -37,6 +37,9 @@ def co_played_games(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     return most_overlapping(played(Inputs(spark, data_dir).table("playtime")), n)
 
 
-def taste_segments(spark: SparkSession, data_dir: str, n_segments: int = 16, seed: int = SEED) -> DataFrame:
+def taste_segments(
+    spark: SparkSession, data_dir: str, n_segments: int = 16, seed: int = SEED, model_dir: str | None = None
+) -> DataFrame:
     """Group all users by the direction of their vectors, to see which tastes the model has learned."""
-    return segment_by_direction(Inputs(spark, data_dir).deployed_model(spread=True).users, n_segments, seed)
+    model = Inputs(spark, data_dir, model_dir).deployed_model()
+    return segment_by_direction(model.users, model.rank, n_segments, seed)

@@ -24,3 +24,14 @@ LOADED_ROWS = f"""
 QUARANTINED_LINES = f"""
     SELECT file_name, line_no, verdict AS reason, line
     FROM ({CLASSIFIED_LINES}) WHERE verdict NOT IN ('good', 'skipped')"""
+
+_MINUTES_PER_PAIR = "SELECT user_id, app_id, list_sort(list(playtime_forever)) AS minutes FROM ({}) GROUP BY ALL"
+EXPORT_DIFFERENCES = f"""
+    SELECT user_id, app_id,
+           CASE WHEN e.minutes IS NULL THEN 'not_exported' WHEN s.minutes IS NULL THEN 'not_in_source'
+                ELSE 'changed' END AS status,
+           coalesce(len(s.minutes), 0) AS n_source, coalesce(len(e.minutes), 0) AS n_export,
+           list_max(s.minutes) AS source_minutes, list_max(e.minutes) AS export_minutes
+    FROM ({_MINUTES_PER_PAIR.format(PLAYED)}) s
+    FULL JOIN ({_MINUTES_PER_PAIR.format(LOADED_ROWS)}) e USING (user_id, app_id)
+    WHERE s.minutes IS DISTINCT FROM e.minutes"""

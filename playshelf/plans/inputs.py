@@ -1,11 +1,13 @@
 """The views of a data folder from which most jobs start."""
 
+from collections.abc import Iterator
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.defaults import N_FOLDS
+from playshelf.defaults import N_FOLDS, USER_ID_OFFSET
 from playshelf.functions.times import moment
 from playshelf.operators.catalog import current_catalog
 from playshelf.operators.charts import latest_chart
@@ -16,44 +18,74 @@ from playshelf.operators.model_store import ModelStore
 from playshelf.operators.scaling import GroupScaler, GroupScalerModel, scale_by_training
 from playshelf.operators.shelves import personal_shelves
 from playshelf.operators.splits import mark_holdout, tuning_shards
+from playshelf.sources import export_files
 from playshelf.sources.requests import requesting_users
 from playshelf.sources.responses import parse_charts, parse_details, parse_libraries, readable
-from playshelf.sources.tables import read_spread, read_table, stream_table, table_path
+from playshelf.sources.tables import SCHEMAS, read_table, stream_table, table_path
+from playshelf.storage.deliveries import new_delivery
 from playshelf.storage.folders import Folder
 from playshelf.storage.runs import fingerprint
 from playshelf.storage.scratch import stage
 
+SHELF_TABLES = ["page_requests", "user_factors", "game_factors", "library_responses", "detail_responses"]
 
-class Inputs:
-    """The tables of one data folder, parsed and prepared. `before` and `since` limit the fetch times."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+class Inputs:
+    """The tables of one data folder, parsed and prepared. `before` limits the fetch times.
+
+    A model saved in `model_dir` takes the place of the factor tables, and brings its own id offset.
+    The export files in `export_dir` take the place of the playtime table for training.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        model_dir: str | None = None,
+        export_dir: str | None = None,
+        id_offset: int = USER_ID_OFFSET,
+    ):
         self.spark = spark
         self.data_dir = data_dir
+        self._export_dir = export_dir
+        self._stand_ins = {"user_factors": model_dir, "game_factors": model_dir, "playtime": export_dir}
+        self._saved_model = ModelStore(Folder(spark, model_dir)).load() if model_dir else None
+        self.id_offset = self._saved_model.id_offset if model_dir else id_offset
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def spread(self, name: str) -> DataFrame:
-        return read_spread(self.spark, self.data_dir, name)
-
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.data_dir, name)
 
+    def new_delivery(self, name: str, progress: Folder) -> Iterator[tuple[str, DataFrame]]:
+        return new_delivery(table_path(self.data_dir, name), SCHEMAS[name], progress)
+
     def fingerprint(self, names: list[str], *settings) -> str:
         """Identifies the present state of some tables together with a job's settings."""
-        return fingerprint(self.spark, [table_path(self.data_dir, name) for name in names], *settings)
+        paths = dict.fromkeys(self._stand_ins.get(name) or table_path(self.data_dir, name) for name in names)
+        return fingerprint(self.spark, list(paths), self.id_offset, *settings)
+
+    def playtime(self) -> DataFrame:
+        """At least the user, game and minutes of every row to train on."""
+        if self._export_dir is None:
+            return self.table("playtime")
+        return export_files.good_rows(self.export_lines())
+
+    def export_lines(self) -> DataFrame:
+        lines = export_files.read_lines(Folder(self.spark, self._export_dir))
+        return export_files.classify_lines(lines, self.id_offset)
 
     def interactions(self) -> DataFrame:
-        return interactions(self.spread("playtime"))
+        return interactions(self.playtime(), id_offset=self.id_offset)
 
     def game_scaler(self) -> GroupScalerModel:
         """The scaler fitted to all interactions."""
-        return GroupScaler().fit(interactions(self.table("playtime")))
+        return GroupScaler().fit(self.interactions())
 
     def scaled(self) -> DataFrame:
         """All interactions with `z`."""
-        return self.game_scaler().transform(interactions(self.table("playtime")))
+        return self.game_scaler().transform(self.interactions())
 
     def scaled_holdout(self) -> DataFrame:
         """Interactions with `is_test`, and `z` from the training side's statistics."""
@@ -68,23 +100,17 @@ class Inputs:
         return scale_by_training(self.shards(n_folds), ~F.col("is_val"), ["fold", "app_id"])
 
     def deployed_model(self, spread: bool = False) -> FactorModel:
-        """The stored vectors. Pass `spread` when all of its users are going to be scored."""
-        users = self.spread("user_factors") if spread else self.table("user_factors")
-        return FactorModel.from_compact(users, self.table("game_factors"))
-
-    def serving_model(self, model_dir: str | None) -> FactorModel:
-        """The model saved in `model_dir`, or else the deployed one."""
-        return self.deployed_model() if model_dir is None else ModelStore(Folder(self.spark, model_dir)).load()
+        """The model in service. `spread` deals its users out evenly, which costs little beside scoring them all."""
+        model = self._saved_model or FactorModel.from_compact(self.table("user_factors"), self.table("game_factors"))
+        return replace(model, users=model.users.hint("rebalance")) if spread else model
 
     def requesters(self) -> DataFrame:
         """The valid requesting users. Staged, because serving looks at them several times."""
-        return stage(requesting_users(self.table("page_requests")))
+        return stage(requesting_users(self.table("page_requests"), self.id_offset))
 
-    def library_answers(
-        self, users: DataFrame | None = None, before: datetime | None = None, since: datetime | None = None
-    ) -> DataFrame:
+    def library_answers(self, users: DataFrame | None = None, before: datetime | None = None) -> DataFrame:
         """The answers for everyone, or for at least the given `users`."""
-        responses = _fetched(self.spread("library_responses"), before, since)
+        responses = _fetched(self.table("library_responses"), before)
         return parse_libraries(responses if users is None else narrowed_to(responses, users))
 
     def detail_answers(self, before: datetime | None = None) -> DataFrame:
@@ -93,10 +119,8 @@ class Inputs:
     def chart_answers(self, before: datetime | None = None) -> DataFrame:
         return parse_charts(_fetched(self.table("chart_responses"), before))
 
-    def libraries(
-        self, users: DataFrame | None = None, before: datetime | None = None, since: datetime | None = None
-    ) -> DataFrame:
-        return current_libraries(readable(self.library_answers(users, before, since)))
+    def libraries(self, users: DataFrame | None = None, before: datetime | None = None) -> DataFrame:
+        return current_libraries(readable(self.library_answers(users, before)))
 
     def catalog(self, before: datetime | None = None) -> DataFrame:
         return current_catalog(self.detail_answers(before))
@@ -110,9 +134,5 @@ class Inputs:
         return personal_shelves(users, self.deployed_model(), self.libraries(users), self.catalog())
 
 
-def _fetched(responses: DataFrame, before: datetime | None, since: datetime | None = None) -> DataFrame:
-    if before is not None:
-        responses = responses.where(F.col("fetched_at") < moment(before))
-    if since is not None:
-        responses = responses.where(F.col("fetched_at") >= moment(since))
-    return responses
+def _fetched(responses: DataFrame, before: datetime | None) -> DataFrame:
+    return responses if before is None else responses.where(F.col("fetched_at") < moment(before))

@@ -5,15 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.defaults import STALE_BEFORE
+from playshelf.defaults import N_USER_BUCKETS, STALE_BEFORE
 from playshelf.operators.batching import batch_ends, in_batches
 from playshelf.operators.catalog import CatalogHistory
 from playshelf.operators.libraries import changes_between_fetches
 from playshelf.operators.readings import CurrentPlaytime, RunningGameStats, merge_in_arrival_order
 from playshelf.operators.stored_shelves import StoredShelves
-from playshelf.plans.inputs import Inputs
+from playshelf.plans.inputs import SHELF_TABLES, Inputs
 from playshelf.sources.responses import readable
-from playshelf.storage.runs import output_folder, resumable_folder
+from playshelf.storage.runs import resumable_folder
 from playshelf.storage.scratch import stage
 
 _READING_TABLES = ["playtime", "playtime_updates"]
@@ -22,7 +22,7 @@ _READING_TABLES = ["playtime", "playtime_updates"]
 def playtime_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3) -> DataFrame:
     """Keep one current row per user and game by merging later readings and removals into the crawl.
 
-    Run again with the same `output_dir`, it merges only the updates that have arrived since.
+    Run again with the same `output_dir`, it merges only the files of updates that it hasn't had.
     """
     inputs = Inputs(spark, data_dir)
     inputs_id = inputs.fingerprint(_READING_TABLES)
@@ -30,22 +30,27 @@ def playtime_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
         current = CurrentPlaytime(out / "playtime")
         if not current.table.exists():
             current.load_crawl(inputs.table("playtime"))
-        merge_in_arrival_order(current, inputs.table("playtime_updates"), n_batches)
+        for delivery, updates in inputs.new_delivery("playtime_updates", out / "merged_files"):
+            merge_in_arrival_order(current, delivery, updates, n_batches)
     return current.read()
 
 
 def game_stats_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_batches: int = 3,
+    n_buckets: int = N_USER_BUCKETS,
 ) -> DataFrame:
     """Keep the per-game statistics current as readings are added, changed and removed."""
     inputs = Inputs(spark, data_dir)
     inputs_id = inputs.fingerprint(_READING_TABLES)
     with resumable_folder(spark, "game_stats_refresh", inputs_id, output_dir) as out:
-        current, stats = CurrentPlaytime(out / "counted_readings"), RunningGameStats(out / "game_stats")
+        stats = RunningGameStats(out, n_buckets=n_buckets)
         if not stats.table.exists():
-            current.load_crawl(inputs.table("playtime"))
-            stats.load(current.read())
-        merge_in_arrival_order(current, inputs.table("playtime_updates"), n_batches, followers=[stats])
+            stats.load_crawl(inputs.table("playtime"))
+        for delivery, updates in inputs.new_delivery("playtime_updates", out / "merged_files"):
+            merge_in_arrival_order(stats, delivery, updates, n_batches)
     return stats.read()
 
 
@@ -71,11 +76,21 @@ def catalog_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def shelf_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, built_at: datetime = STALE_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    built_at: datetime = STALE_BEFORE,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Store the personal shelves as of `built_at`, update them with the later answers, and report what moved."""
-    inputs = Inputs(spark, data_dir)
-    stored = StoredShelves(output_folder(spark, "shelf_refresh", data_dir, output_dir), inputs.deployed_model())
-    users = inputs.requesters()
-    stored.build(users, inputs.libraries(users, before=built_at), inputs.catalog(before=built_at))
-    return stored.refresh(inputs.libraries(users, since=built_at), inputs.catalog())
+    """Bring the stored personal shelves up to the latest requests and answers, and report what moved.
+
+    Only if `output_dir` holds no shelves yet are they first built, as of `built_at`. Another run on
+    the same inputs scores nobody, stores nothing and gives the same report.
+    """
+    inputs = Inputs(spark, data_dir, model_dir)
+    inputs_id, users = inputs.fingerprint(SHELF_TABLES, built_at), inputs.requesters()
+    with resumable_folder(spark, "shelf_refresh", inputs_id, output_dir) as out:
+        stored = StoredShelves(out, inputs.deployed_model())
+        if not stored.exists():
+            stored.build(users, inputs.libraries(users, before=built_at), inputs.catalog(before=built_at))
+        return stored.refresh(users, inputs.libraries(users), inputs.catalog(), inputs_id)

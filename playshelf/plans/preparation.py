@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 def compact_user_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the id offset from the data, and map every playing user into the model's 32-bit range.
 
-    Serving finds the offset in the stored table's notes. Users out of range have no `user_idx`.
+    Users out of range have no `user_idx`. The offset is noted with the stored table. Training takes
+    it from there as `ids_dir` and saves it with the model, by which serving then parses requests.
     """
     out = output_folder(spark, "compact_user_ids", data_dir, output_dir)
     rows = played(Inputs(spark, data_dir).table("playtime"))

@@ -1,6 +1,10 @@
-"""Serving as batch jobs: candidates, shortlists and finished pages for any number of users."""
+"""Serving as batch jobs: candidates, shortlists and finished pages for any number of users.
+
+`model_dir` names a saved model to serve instead of the data folder's factor tables.
+"""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +17,10 @@ from playshelf.functions.vectors import is_zero
 from playshelf.operators import shelves
 from playshelf.operators.approximate import approximate_top_games
 from playshelf.operators.catalog import details_link
-from playshelf.operators.interactions import played
+from playshelf.operators.factorization import fold_in_users
+from playshelf.operators.interactions import narrowed_to, played
 from playshelf.operators.least_squares import FitSettings
+from playshelf.operators.libraries import current_libraries, library_playtime
 from playshelf.operators.model import FactorModel
 from playshelf.operators.model_store import ModelStore
 from playshelf.operators.replay import replay_pages
@@ -23,7 +29,7 @@ from playshelf.plans.inputs import Inputs
 from playshelf.plans.training import train_and_save
 from playshelf.sources.delimited import TsvExport
 from playshelf.sources.requests import invalid_requests, requesting_users, valid_requests
-from playshelf.sources.responses import readable
+from playshelf.sources.responses import parse_libraries, readable
 from playshelf.storage.runs import output_folder, resumable_folder
 from playshelf.storage.scratch import stage
 from playshelf.storage.tables import Table
@@ -41,14 +47,11 @@ def recommendation_feed(
     shortlist_size: int = SHORTLIST_SIZE,
     shelf_size: int = SHELF_SIZE,
 ) -> DataFrame:
-    """Store every requesting user's page: recommended games they don't own, beside the popular ones.
-
-    `model_dir` names a saved model to serve instead of the data folder's factor tables.
-    """
-    inputs, out = Inputs(spark, data_dir), output_folder(spark, "recommendation_feed", data_dir, output_dir)
+    """Store every requesting user's page: recommended games they don't own, beside the popular ones."""
+    inputs, out = Inputs(spark, data_dir, model_dir), output_folder(spark, "recommendation_feed", data_dir, output_dir)
     limits = shelves.ShelfLimits(n_candidates, shortlist_size, shelf_size)
-    Table(out / "invalid_requests").replace(invalid_requests(inputs.table("page_requests")))
-    pages = _pages(inputs, inputs.requesters(), inputs.serving_model(model_dir), limits)
+    Table(out / "invalid_requests").replace(invalid_requests(inputs.table("page_requests"), inputs.id_offset))
+    pages = _pages(inputs, inputs.requesters(), inputs.deployed_model(), limits)
     return Table(out / "feed").replace(shelves.with_grid(pages).select(*_FEED_COLUMNS))
 
 
@@ -56,8 +59,9 @@ def pages_for_ids(
     spark: SparkSession, data_dir: str, typed_ids: Sequence[str], model_dir: str | None = None
 ) -> DataFrame:
     """Show the pages of a few users, given by their ids as they would be typed into the form."""
-    inputs, users = Inputs(spark, data_dir), requesting_users(local_frame(spark, zip(typed_ids), "raw_id string"))
-    pages = _pages(inputs, users, inputs.serving_model(model_dir), shelves.DEFAULT_LIMITS)
+    inputs = Inputs(spark, data_dir, model_dir)
+    users = requesting_users(local_frame(spark, zip(typed_ids), "raw_id string"), inputs.id_offset)
+    pages = _pages(inputs, users, inputs.deployed_model(), shelves.DEFAULT_LIMITS)
     return shelves.with_grid(pages).select(*_FEED_COLUMNS).orderBy("user_id", "shelf", "pos")
 
 
@@ -82,40 +86,52 @@ def train_and_serve(spark: SparkSession, data_dir: str, output_dir: str | None =
     return feed.read()
 
 
-def top_100_for_requests(spark: SparkSession, data_dir: str, n: int = N_CANDIDATES) -> DataFrame:
+def top_100_for_requests(
+    spark: SparkSession, data_dir: str, n: int = N_CANDIDATES, model_dir: str | None = None
+) -> DataFrame:
     """Rank the best-scoring games, owned or not, for each user who asked for a page."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     return shelves.ranked_rows(shelves.candidates(inputs.requesters(), inputs.deployed_model(), n))
 
 
 def top_100_for_all_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = N_CANDIDATES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n: int = N_CANDIDATES,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Store the exact candidates of every user in the model, one row each, for serving by lookup."""
-    model = Inputs(spark, data_dir).deployed_model(spread=True)
+    model = Inputs(spark, data_dir, model_dir).deployed_model(spread=True)
     out = output_folder(spark, "top_100_for_all_users", data_dir, output_dir)
     return Table(out / "candidates").replace(top_games(model.users, model.games, model.rank, n))
 
 
-def approx_top_100(spark: SparkSession, data_dir: str, n: int = N_CANDIDATES, recall: float = 0.97) -> DataFrame:
+def approx_top_100(
+    spark: SparkSession, data_dir: str, n: int = N_CANDIDATES, recall: float = 0.98, model_dir: str | None = None
+) -> DataFrame:
     """Rank nearly the best games for every user with a non-zero vector, scoring only part of the catalog."""
-    model = Inputs(spark, data_dir).deployed_model(spread=True)
+    model = Inputs(spark, data_dir, model_dir).deployed_model(spread=True)
     users = model.users.where(~is_zero("features"))
     return shelves.ranked_rows(approximate_top_games(users, model.games, model.rank, n, recall))
 
 
-def unowned_shortlist(spark: SparkSession, data_dir: str, size: int = SHORTLIST_SIZE) -> DataFrame:
+def unowned_shortlist(
+    spark: SparkSession, data_dir: str, size: int = SHORTLIST_SIZE, model_dir: str | None = None
+) -> DataFrame:
     """Remove owned games from each requester's candidates, and keep enough to fill a shelf with spares."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     users = inputs.requesters()
     ranked = shelves.candidates(users, inputs.deployed_model(), libraries=inputs.libraries(users))
     return shelves.shortlist_rows(ranked, size)
 
 
-def detail_fetch_list(spark: SparkSession, data_dir: str, stale_before: datetime = STALE_BEFORE) -> DataFrame:
+def detail_fetch_list(
+    spark: SparkSession, data_dir: str, stale_before: datetime = STALE_BEFORE, model_dir: str | None = None
+) -> DataFrame:
     """List once each game whose details the pages need and that were never read, or too long ago."""
-    inputs = Inputs(spark, data_dir)
-    shortlisted = unowned_shortlist(spark, data_dir).selectExpr("app_id", "false AS on_chart")
+    inputs = Inputs(spark, data_dir, model_dir)
+    shortlisted = unowned_shortlist(spark, data_dir, model_dir=model_dir).selectExpr("app_id", "false AS on_chart")
     charted = inputs.chart().where(F.col("pos") <= SHELF_SIZE).selectExpr("app_id", "true AS on_chart")
     last_read = readable(inputs.detail_answers()).groupBy("app_id").agg(F.max("fetched_at").alias("last_read_at"))
     return (
@@ -128,29 +144,57 @@ def detail_fetch_list(spark: SparkSession, data_dir: str, stale_before: datetime
     )
 
 
-def refilled_shelf(spark: SparkSession, data_dir: str, size: int = SHELF_SIZE) -> DataFrame:
+def refilled_shelf(
+    spark: SparkSession, data_dir: str, size: int = SHELF_SIZE, model_dir: str | None = None
+) -> DataFrame:
     """Build personal shelves that stay full, from the whole catalog and then from the chart."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     users, model, catalog = inputs.requesters(), inputs.deployed_model(), stage(inputs.catalog())
     return shelves.refilled_shelves(users, model, inputs.libraries(users), catalog, inputs.chart(), size)
 
 
-def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def newcomer_library_shelf(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Store personal shelves for requesters whom the model doesn't know, from the minutes in their library.
+
+    Each gets a vector from the games that the model and the playtime statistics both know, `n_games`
+    of them. One who played none of these longer than its average player gets no shelf. Neither the
+    model nor the statistics change.
+    """
+    inputs = Inputs(spark, data_dir, model_dir)
+    model, catalog = inputs.deployed_model(), stage(inputs.catalog())
+    newcomers = stage(inputs.requesters().join(model.users, "user_id", "left_anti"))
+    answers = parse_libraries(narrowed_to(inputs.table("library_responses"), newcomers), with_minutes=True)
+    libraries = stage(current_libraries(readable(answers)).join(newcomers, "user_id", "left_semi"))
+
+    scaled = inputs.game_scaler().transform(played(library_playtime(libraries)))
+    scaled = stage(scaled.join(model.games, "app_id", "left_semi"))
+    with_taste = scaled.join(scaled.where("z > 0"), "user_id", "left_semi")
+    users = stage(fold_in_users(with_taste, model, FitSettings(model.rank)))
+    their_model = replace(model, users=users.drop("n_rows"))
+    personal = shelves.personal_shelves(users.select("user_id"), their_model, libraries, catalog)
+    shown = shelves.with_details(personal, catalog).join(users, "user_id").withColumn("n_games", F.expr("int(n_rows)"))
+    out = output_folder(spark, "newcomer_library_shelf", data_dir, output_dir)
+    return Table(out / "shelves").replace(shown.select("user_id", "pos", "app_id", "score", "name", "n_games"))
+
+
+def recommendation_reasons(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Explain each personal recommendation by the game in the user's library that is most like it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     users, model = inputs.requesters(), inputs.deployed_model()
     libraries = stage(inputs.libraries(users))
     return shelves.with_reasons(shelves.personal_shelves(users, model, libraries, inputs.catalog()), model, libraries)
 
 
-def request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_replay(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rebuild the page of each logged request from the library, catalog and chart known at that moment."""
-    return replayed_pages(Inputs(spark, data_dir)).select("request_id", "shelf", "pos", "user_id", "app_id")
+    return replayed_pages(Inputs(spark, data_dir, model_dir)).select("request_id", "shelf", "pos", "user_id", "app_id")
 
 
 def replayed_pages(inputs: Inputs) -> DataFrame:
     """The rows of `request_replay` with the time of each request."""
-    requests = stage(valid_requests(inputs.table("page_requests")).distinct())
+    requests = stage(valid_requests(inputs.table("page_requests"), inputs.id_offset).distinct())
     answers = (inputs.library_answers(requests), inputs.detail_answers(), inputs.chart_answers())
     return replay_pages(requests, inputs.deployed_model(), *map(readable, answers))
 

@@ -1,21 +1,38 @@
-"""Choosing the model's settings. The holdout takes no part, and every fold scales by its own training rows."""
+"""Choosing the model's settings. The holdout takes no part, and every fold scales by its own training rows.
 
-from collections.abc import Sequence
+Every search stores each fit with all its settings as `results`, and the winner's as `best_settings`,
+which training takes as its `tuning_dir`. `export_dir` names export files to read instead of the
+playtime table. `metric` is the error that picks the winner: 'rmse', 'mse' or 'mae'.
+"""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple
+
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playshelf.defaults import ALPHA_GRID, N_FOLDS, RANK, RANK_GRID, REG_PARAM_GRID
+from playshelf.defaults import ALPHA_GRID, N_FOLDS, RANK, RANK_GRID, REG_PARAM_GRID, USER_ID_OFFSET
+from playshelf.functions.arrow import local_frame
 from playshelf.operators.factorization import Solver, SweepSolver
 from playshelf.operators.least_squares import FitSettings
-from playshelf.operators.metrics import FitQuality, mean_of_folds
+from playshelf.operators.metrics import FIT_QUALITY_SCHEMA, FitQuality, mean_of_folds
 from playshelf.operators.scaling import scale_by_training
-from playshelf.operators.search import best_settings, is_best, validate_settings
+from playshelf.operators.search import SETTINGS, SETTINGS_SCHEMA, best_settings, is_best, validate_settings
 from playshelf.plans.inputs import Inputs
+from playshelf.plans.training import train_and_save
+from playshelf.sources import export_files
+from playshelf.storage.folders import Folder
 from playshelf.storage.runs import resumable_folder
-from playshelf.storage.scratch import scratch_scope
+from playshelf.storage.scratch import scratch_folder, scratch_scope
 from playshelf.storage.tables import Table
 
+# Every rank of the grid, and then more confidence, more regularization and both at the usual rank.
+TRIALS = (*map(FitSettings, RANK_GRID), FitSettings(alpha=10), FitSettings(reg_param=1), FitSettings(RANK, 1, 10))
+
+_METRICS = ("rmse", "mse", "mae")
+_ERRORS = ["zero_rmse", "rmse", "train_ratio"]
+
 
 def rank_grid_search(
     spark: SparkSession,
@@ -24,27 +41,28 @@ def rank_grid_search(
     ranks: Sequence[int] = RANK_GRID,
     n_folds: int = N_FOLDS,
     solver: Solver = SweepSolver,
+    metric: str = "rmse",
+    export_dir: str | None = None,
+    id_offset: int = USER_ID_OFFSET,
 ) -> DataFrame:
     """Validate several ranks on disjoint shards, store the results, and record the best rank.
 
     Each fit sees only its own shard, which makes the search cheap but its errors pessimistic;
     `kfold_cross_validation` estimates the final model's error. A stopped search keeps its finished fits.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, export_dir=export_dir, id_offset=id_offset)
     inputs_id = inputs.fingerprint(["playtime"], n_folds, solver.__name__)
     with resumable_folder(spark, "rank_grid_search", inputs_id, output_dir) as out, scratch_scope(spark):
-        scaled = inputs.scaled_shards(n_folds)
-        shards = {fold: scaled.where(F.col("fold") == fold) for fold in range(n_folds)}
-        fits = validate_settings(shards, [FitSettings(rank) for rank in ranks], out / "fits" / inputs_id, solver)
-        mean_rmse = mean_of_folds("rmse", Window.partitionBy("als_rank")).alias("mean_rmse")
-        results = fits.select("als_rank", "fold", *FitQuality._fields, mean_rmse)
-        Table(out / "best_rank").replace(best_settings(results, "mean_rmse", ["als_rank"]))
-        return Table(out / "results").replace(results.select("*", is_best(results, "mean_rmse", ["als_rank"])))
+        grid = [FitSettings(rank) for rank in sorted(ranks)]
+        results = _search(_shards(inputs, n_folds), grid, out, inputs_id, id_offset, metric, solver)
+        return results.select("als_rank", "fold", *FitQuality._fields, "mean_rmse", "is_best")
 
 
-def best_rank(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def best_rank(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ranks: Sequence[int] = RANK_GRID
+) -> DataFrame:
     """Give the rank to train with and its mean error. Fits that `output_dir` already holds are reused."""
-    return best_settings(rank_grid_search(spark, data_dir, output_dir), "mean_rmse", ["als_rank"])
+    return best_settings(rank_grid_search(spark, data_dir, output_dir, ranks), "mean_rmse", ["als_rank"])
 
 
 def shard_cross_validation(
@@ -55,20 +73,25 @@ def shard_cross_validation(
 
 
 def kfold_cross_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rank: int = RANK, n_folds: int = N_FOLDS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rank: int = RANK,
+    n_folds: int = N_FOLDS,
+    export_dir: str | None = None,
+    id_offset: int = USER_ID_OFFSET,
 ) -> DataFrame:
     """Estimate the final model's error: validate on each fold after training on all the others."""
-    inputs = Inputs(spark, data_dir)
-    inputs_id = inputs.fingerprint(["playtime"], n_folds)
+    inputs = Inputs(spark, data_dir, export_dir=export_dir, id_offset=id_offset)
+    inputs_id = inputs.fingerprint(["playtime"], n_folds, "k-fold")
     with resumable_folder(spark, "kfold_cross_validation", inputs_id, output_dir) as out, scratch_scope(spark):
         rows = inputs.shards(n_folds)
         folds = {
             fold: scale_by_training(rows.withColumn("is_val", F.col("fold") == fold), ~F.col("is_val"))
             for fold in range(n_folds)
         }
-        fits = validate_settings(folds, [FitSettings(rank)], out / "fits" / inputs_id)
-        mean_rmse = fits.agg(mean_of_folds("rmse")).scalar().alias("mean_rmse")
-        return Table(out / "results").replace(fits.select("fold", *FitQuality._fields, mean_rmse))
+        results = _search(folds, [FitSettings(rank)], out, inputs_id, id_offset)
+        return results.select("fold", *FitQuality._fields, "mean_rmse")
 
 
 def regularization_search(
@@ -78,13 +101,74 @@ def regularization_search(
     reg_params: Sequence[float] = REG_PARAM_GRID,
     alphas: Sequence[int] = ALPHA_GRID,
     rank: int = RANK,
+    metric: str = "rmse",
+    export_dir: str | None = None,
+    id_offset: int = USER_ID_OFFSET,
 ) -> DataFrame:
     """Tune regularization and the confidence weight alpha on one split of all tuning rows."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, export_dir=export_dir, id_offset=id_offset)
     inputs_id = inputs.fingerprint(["playtime"])
     with resumable_folder(spark, "regularization_search", inputs_id, output_dir) as out, scratch_scope(spark):
-        scaled = inputs.scaled_shards(n_folds=1)
-        grid = [FitSettings(rank, reg_param, alpha) for reg_param in reg_params for alpha in alphas]
-        fits = validate_settings({0: scaled}, grid, out / "fits" / inputs_id)
-        results = fits.selectExpr("reg_param", "int(alpha) AS alpha", "n_scored", "zero_rmse", "rmse", "train_ratio")
-        return Table(out / "results").replace(results.select("*", is_best(results, "rmse", ["reg_param", "alpha"])))
+        grid = [FitSettings(rank, reg_param, alpha) for reg_param in sorted(reg_params) for alpha in sorted(alphas)]
+        results = _search(_shards(inputs, n_folds=1), grid, out, inputs_id, id_offset, metric)
+        return results.selectExpr("reg_param", "int(alpha) AS alpha", "n_scored", *_ERRORS, "is_best")
+
+
+def export_tune_and_train(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    export_dir: str | None = None,
+    id_offset: int = USER_ID_OFFSET,
+    trials: Sequence[FitSettings] = TRIALS,
+    metric: str = "rmse",
+    solver: Solver = SweepSolver,
+) -> DataFrame:
+    """Search the settings on an export, train the winner on it, and save that model for serving.
+
+    The export is the files in `export_dir`, or else the archived one laid out as files. There is a
+    row per trial with its means over the shards, and a last one with the saved model's settings and
+    holdout errors. Ties go to the earlier trial, and the first wins if none could be measured.
+    """
+    inputs = Inputs(spark, data_dir, export_dir=export_dir, id_offset=id_offset)
+    inputs_id = inputs.fingerprint(["playtime" if export_dir else "export_lines"], solver.__name__)
+    with resumable_folder(spark, "export_tune_and_train", inputs_id, output_dir) as out, scratch_scope(spark):
+        if export_dir is None:
+            files = scratch_folder(spark)
+            export_files.restore_files(inputs.table("export_lines"), files)
+            inputs = Inputs(spark, data_dir, export_dir=files.path, id_offset=id_offset)
+        Table(out / "quarantine").replace(export_files.bad_lines(inputs.export_lines()))
+        results = _search(_shards(inputs, N_FOLDS), trials, out, inputs_id, id_offset, metric, solver)
+        [winner] = results.where("is_best").select("trial").first() or [1]
+        saved = train_and_save(inputs.playtime(), out, trials[winner - 1], solver, id_offset).current().notes
+
+    final = (len(trials) + 1, *astuple(FitSettings(**saved["settings"])), *FitQuality(**saved["quality"]))
+    final = local_frame(spark, [final], f"trial int, {SETTINGS_SCHEMA}, {FIT_QUALITY_SCHEMA}")
+    per_trial = results.select(*final.columns).union(final).groupBy("trial", *SETTINGS)
+    means = (mean_of_folds(name).alias(name) for name in _ERRORS)
+    return per_trial.agg(F.sum("n_scored").alias("n_scored"), *means).drop("n_blocks")
+
+
+def _shards(inputs: Inputs, n_folds: int) -> dict[int, DataFrame]:
+    scaled = inputs.scaled_shards(n_folds)
+    return {fold: scaled.where(F.col("fold") == fold) for fold in range(n_folds)}
+
+
+def _search(
+    folds: Mapping[int, DataFrame],
+    grid: Sequence[FitSettings],
+    out: Folder,
+    inputs_id: str,
+    id_offset: int,
+    metric: str = "rmse",
+    solver: Solver = SweepSolver,
+) -> DataFrame:
+    """Store and return every fit, with its trial's means and whether that trial won; ties go to the earlier."""
+    if metric not in _METRICS:
+        raise ValueError(f"metric must be one of: {', '.join(_METRICS)}")
+    evaluator = None if metric == "rmse" else RegressionEvaluator(labelCol="z", metricName=metric)
+    fits = validate_settings(folds, grid, out / "fits" / inputs_id, solver, evaluator, id_offset)
+    means = {f"mean_{name}": mean_of_folds(name, Window.partitionBy("trial")) for name in ("rmse", "metric")}
+    results = fits.withColumns(means)
+    Table(out / "best_settings").replace(best_settings(results, "mean_metric", ["trial", *SETTINGS]))
+    return Table(out / "results").replace(results.select("*", is_best(results, "mean_metric", ["trial"])))

@@ -30,16 +30,18 @@ def parse_requests(requests: DataFrame, id_offset: int = USER_ID_OFFSET) -> Data
     )
 
 
-def valid_requests(requests: DataFrame) -> DataFrame:
+def valid_requests(requests: DataFrame, id_offset: int = USER_ID_OFFSET) -> DataFrame:
     """The requests of valid users (request_id, user_id, requested_at), redeliveries included."""
-    return parse_requests(requests).where("user_id IS NOT NULL").select("request_id", "user_id", "requested_at")
+    valid = parse_requests(requests, id_offset).where("user_id IS NOT NULL")
+    return valid.select("request_id", "user_id", "requested_at")
 
 
-def invalid_requests(requests: DataFrame) -> DataFrame:
+def invalid_requests(requests: DataFrame, id_offset: int = USER_ID_OFFSET) -> DataFrame:
     """The other requests, with their status."""
-    return parse_requests(requests).where("user_id IS NULL").select("request_id", "requested_at", "raw_id", "status")
+    invalid = parse_requests(requests, id_offset).where("user_id IS NULL")
+    return invalid.select("request_id", "requested_at", "raw_id", "status")
 
 
-def requesting_users(requests: DataFrame) -> DataFrame:
+def requesting_users(requests: DataFrame, id_offset: int = USER_ID_OFFSET) -> DataFrame:
     """Every valid `user_id` once, however often and in whatever spelling it was sent."""
-    return parse_requests(requests).select("user_id").dropna().distinct()
+    return parse_requests(requests, id_offset).select("user_id").dropna().distinct()

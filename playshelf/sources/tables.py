@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playshelf.storage.folders import Folder
-
 SCHEMAS = {
     "playtime": "user_id bigint, app_id bigint, playtime_2weeks int, playtime_forever int, retrieved_at timestamp_ntz",
     "export_lines": "file_name string, line_no bigint, line string",
@@ -30,9 +28,6 @@ FILE_STREAM_OPTIONS = {
     "maxFileAge": "36500d",
 }
 
-# Spark splits a scan no finer than 4 MB, so a table below this would occupy under half of the cores.
-_SMALL_BYTES_PER_CORE = 2 * 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -42,18 +37,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table ahead of costly per-row work, such as hashing, parsing or scoring.
-
-    A table so small that its scan would leave most cores idle is dealt out to all of them. A
-    larger one is not shuffled.
-    """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Folder(spark, table_path(data_dir, name)).size() < cores * _SMALL_BYTES_PER_CORE
-    return table.repartition(cores) if is_small else table
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream, which picks up the files added to its folder."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS)

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from playshelf.defaults import MIN_MINUTES
 from playshelf.operators.charts import counted_sessions
 from playshelf.operators.interactions import PAIR
-from playshelf.operators.libraries import current_libraries
+from playshelf.operators.libraries import FETCH_ORDER
 from playshelf.plans.inputs import Inputs
 from playshelf.sources import export_files
 from playshelf.sources.responses import parse_libraries, readable, unreadable
 from playshelf.storage.folders import Folder
 from playshelf.storage.runs import output_folder, resumable_folder
-from playshelf.storage.tables import KeyedTable, Table
+from playshelf.storage.tables import KeyedTable, RankedTable, Table
 from playshelf.streaming.runner import append_once, run_stream
 
 
@@ -78,14 +78,11 @@ def stream_owned_games(
     inputs = Inputs(spark, data_dir)
     inputs_id = inputs.fingerprint(["library_responses"])
     with resumable_folder(spark, "stream_owned_games", inputs_id, output_dir) as out:
-        libraries = KeyedTable(out / "libraries", ["user_id"])
+        libraries = RankedTable(out / "libraries", ["user_id"], FETCH_ORDER)
 
         def upsert(answers: DataFrame, batch_id: int) -> None:
             append_once(Table(out / "unreadable"), unreadable(answers), batch_id)
-            fetched = readable(answers)
-            if libraries.exists():
-                fetched = fetched.unionByName(libraries.lookup(fetched.select("user_id").distinct()))
-            libraries.merge(current_libraries(fetched))
+            libraries.merge(readable(answers))
 
         run_stream(parse_libraries(inputs.stream("library_responses")), out, upsert, interval)
     return libraries.read().select("user_id", "fetch_id", "app_ids")

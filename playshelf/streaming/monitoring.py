@@ -35,10 +35,14 @@ def stream_trending_chart(
 
 
 def stream_model_error(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Watch the deployed model's error and coverage, day by day, as new playtime readings arrive."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     inputs_id = inputs.fingerprint(["playtime_updates", "playtime", "user_factors", "game_factors"])
     with resumable_folder(spark, "stream_model_error", inputs_id, output_dir) as out:
         table, scaler, model = Table(out / "daily_error"), inputs.game_scaler(), inputs.deployed_model()

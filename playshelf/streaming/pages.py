@@ -1,27 +1,24 @@
 """Answering page requests as they arrive, and following up on what was shown."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.defaults import FOLLOW_UP_DAYS
-from playshelf.functions.times import days, moment
+from playshelf.defaults import FOLLOW_UP_DAYS, N_USER_BUCKETS
+from playshelf.functions.times import since_epoch
 from playshelf.operators import shelves
 from playshelf.operators.charts import usable_sessions
 from playshelf.operators.interactions import PAIR, narrowed_to
 from playshelf.operators.model import FactorModel
+from playshelf.operators.ranking import numbered
 from playshelf.operators.timeline import played_showings
-from playshelf.plans.inputs import Inputs
+from playshelf.plans.inputs import SHELF_TABLES, Inputs
 from playshelf.sources.requests import invalid_requests, valid_requests
 from playshelf.storage.folders import Folder
 from playshelf.storage.runs import resumable_folder
 from playshelf.storage.scratch import stage
-from playshelf.storage.tables import KeyedTable, Table
+from playshelf.storage.tables import KeyedTable, Table, bucket_of
 from playshelf.streaming.runner import append_once, run_stream
 
-SHELF_TABLES = ["page_requests", "user_factors", "game_factors", "library_responses", "detail_responses"]
-
 
 class _Storefront:
     """The libraries and the catalog, parsed once when a stream starts."""
@@ -48,7 +45,7 @@ class PageServer:
 
     def answer(self, requests: DataFrame, batch_id: int, model: FactorModel, **labels) -> None:
         """Store both shelves for each valid request, with `labels` as further columns."""
-        valid = valid_requests(requests)
+        valid = valid_requests(requests, model.id_offset)
         personal = self._storefront.personal_shelves(valid, model)
         lists = stage(personal.groupBy("user_id").agg(shelves.in_shelf_order().alias("personal")))
         answers = valid.join(lists, "user_id", "left").select(
@@ -58,7 +55,7 @@ class PageServer:
             F.coalesce("personal", F.array()).alias("personal"),
             F.lit(self._popular).cast("array<bigint>").alias("popular"),
         )
-        append_once(self._invalid, invalid_requests(requests), batch_id)
+        append_once(self._invalid, invalid_requests(requests, model.id_offset), batch_id)
         append_once(self.answers, answers, batch_id)
 
 
@@ -66,39 +63,60 @@ class HitMatcher:
     """Matches micro-batches of requests and sessions, either of which may come first.
 
     A stream-stream join would pair every request of a busy user with every one of their sessions.
-    Instead both sides are stored, and a batch counts anew the hits of the user-game pairs it touches,
-    from a week before its earliest event on.
+    Instead each request, session and user's shelf is stored once, and a batch counts anew the hits
+    of the user-game pairs it touches. Events are partitioned into cells of one week and one bucket
+    of users, so a batch reads only its own cells and those a week before and after them.
     """
 
-    def __init__(self, inputs: Inputs, out: Folder):
+    def __init__(self, inputs: Inputs, out: Folder, n_buckets: int = N_USER_BUCKETS):
         self.hits = KeyedTable(out / "hits", ["request_id", "app_id"])
-        self._showings = Table(out / "showings")
-        self._sessions = Table(out / "sessions")
+        self._shelves = Table(out / "shelves", partition_by=["bucket"])
+        self._requests = Table(out / "requests", partition_by=["cell"])
+        self._sessions = Table(out / "sessions", partition_by=["cell"])
+        self._n_buckets = self._shelves.note("n_buckets", n_buckets)
         self._storefront = _Storefront(inputs)
         self._model = inputs.deployed_model()
 
     def match(self, events: DataFrame, batch_id: int) -> None:
-        requests = events.where("request_id IS NOT NULL").select("request_id", "user_id", "requested_at")
-        sessions = events.where("session_id IS NOT NULL").select(*PAIR, "started_at", "minutes_played")
-        shown = stage(self._storefront.personal_shelves(requests, self._model))
-        append_once(self._showings, requests.join(shown, "user_id"), batch_id)
+        week = F.floor(since_epoch("DAY", F.coalesce("requested_at", "started_at")) / FOLLOW_UP_DAYS)
+        events = events.withColumn("cell", week * self._n_buckets + bucket_of("user_id", self._n_buckets))
+        requests = events.where("request_id IS NOT NULL").select("request_id", "user_id", "requested_at", "cell")
+        sessions = events.where("session_id IS NOT NULL").select(*PAIR, "started_at", "minutes_played", "cell")
+        # The cells whose requests may have new hits. The calendar and the buckets bound their number.
+        cells = events.select("cell").union(sessions.select(F.col("cell") - self._n_buckets))
+        asked = set(cells.agg(F.collect_set("cell")).first()[0])
+        in_buckets = F.col("bucket").isin({cell % self._n_buckets for cell in asked})
+
+        self._store_new_shelves(requests, in_buckets, batch_id)
+        append_once(self._requests, requests, batch_id)
         append_once(self._sessions, sessions, batch_id)
 
-        [earliest] = events.agg(F.min(F.coalesce("requested_at", "started_at"))).first()
-        since = moment(earliest or datetime.max) - days(FOLLOW_UP_DAYS)
-        found = played_showings(
-            self._showings.read().where(F.col("requested_at") > since),
-            self._sessions.read().where(F.col("started_at") > since),
-            among=shown.select(*PAIR).union(sessions.select(*PAIR)),
-        )
+        played = self._sessions.read().where(F.col("cell").isin(asked | {cell + self._n_buckets for cell in asked}))
+        shown = numbered(self._shelves.read().where(in_buckets), "app_ids", "app_id", keep=["user_id"])
+        touched = shown.join(requests, "user_id", "left_semi").unionByName(shown.join(sessions, PAIR, "left_semi"))
+        touched = stage(stage(touched.distinct()).join(played, PAIR, "left_semi"))
+        showings = self._requests.read().where(F.col("cell").isin(asked)).drop("cell").join(touched, "user_id")
+        found = played_showings(showings, played, among=touched)
         self.hits.merge(found.select("request_id", "app_id", "user_id", "pos", "n_sessions", "total_minutes"))
 
+    def _store_new_shelves(self, requests: DataFrame, in_buckets: Column, batch_id: int) -> None:
+        if self._shelves.exists():
+            requests = requests.join(self._shelves.read().where(in_buckets), "user_id", "left_anti")
+        personal = self._storefront.personal_shelves(requests, self._model)
+        lists = personal.groupBy("user_id").agg(shelves.in_shelf_order().alias("app_ids"))
+        bucketed = lists.withColumn("bucket", bucket_of("user_id", self._n_buckets))
+        append_once(self._shelves, bucketed, batch_id, n_buckets=self._n_buckets)
+
 
 def stream_recommendation_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Answer each page request once, as it arrives, with its personal and its popular shelf."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     inputs_id = inputs.fingerprint([*SHELF_TABLES, "chart_responses"])
     with resumable_folder(spark, "stream_recommendation_feed", inputs_id, output_dir) as out:
         server, model = PageServer(inputs, out), inputs.deployed_model()
@@ -108,14 +126,20 @@ def stream_recommendation_feed(
 
 
 def stream_recommendation_hits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    n_buckets: int = N_USER_BUCKETS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Match requests with play sessions to find the recommended games that were played within a week."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     inputs_id = inputs.fingerprint([*SHELF_TABLES, "play_sessions"])
-    requests, sessions = valid_requests(inputs.stream("page_requests")), usable_sessions(inputs.stream("play_sessions"))
+    requests = valid_requests(inputs.stream("page_requests"), inputs.id_offset)
+    sessions = usable_sessions(inputs.stream("play_sessions"))
     events = requests.unionByName(sessions, allowMissingColumns=True).dropDuplicates(["request_id", "session_id"])
     with resumable_folder(spark, "stream_recommendation_hits", inputs_id, output_dir) as out:
-        matcher = HitMatcher(inputs, out)
+        matcher = HitMatcher(inputs, out, n_buckets)
         run_stream(events, out, matcher.match, interval)
     return matcher.hits.read()

@@ -18,12 +18,12 @@ from playshelf.operators.model import FactorModel
 from playshelf.operators.model_store import ModelStore
 from playshelf.operators.readings import CurrentPlaytime
 from playshelf.operators.splits import split_and_scale
-from playshelf.plans.inputs import Inputs
+from playshelf.plans.inputs import SHELF_TABLES, Inputs
 from playshelf.storage.folders import Folder
 from playshelf.storage.runs import resumable_folder
 from playshelf.storage.scratch import stage
 from playshelf.storage.tables import Table
-from playshelf.streaming.pages import SHELF_TABLES, PageServer
+from playshelf.streaming.pages import PageServer
 from playshelf.streaming.runner import await_all, is_new_batch, start_stream
 
 LIVE_TABLES = [*SHELF_TABLES, "chart_responses", "playtime", "playtime_updates"]
@@ -87,7 +87,7 @@ class LiveRecommender:
         playtime = self._playtime
         if is_new_batch(playtime.table, batch_id):
             n_readings = playtime.table.note("n_readings", 0) + updates.count()
-            playtime.apply(playtime.changes(updates), batch_id=batch_id, n_readings=n_readings)
+            playtime.merge(updates, batch_id=batch_id, n_readings=n_readings)
         n_readings = playtime.table.note("n_readings")
         if n_readings - self.trials.note("n_readings", 0) < self._retrain_after:
             return

@@ -63,10 +63,10 @@ def is_new_batch(table: CommittedFolder, batch_id: int) -> bool:
     return last_batch_id is None or last_batch_id < batch_id
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+def append_once(table: Table, rows: DataFrame, batch_id: int, **notes) -> None:
     """Append a micro-batch's rows unless the table has them already."""
     if is_new_batch(table, batch_id):
-        table.append(rows, batch_id=batch_id)
+        table.append(rows, batch_id=batch_id, **notes)
 
 
 @contextmanager

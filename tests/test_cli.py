@@ -4,6 +4,7 @@ import pytest
 
 from playshelf import cli
 from playshelf.operators.factorization import MllibSolver
+from playshelf.operators.least_squares import FitSettings
 from playshelf.plans import quality_sql
 from tests.comparing import assert_same_rows, run_sql
 
@@ -12,6 +13,8 @@ def test_options_are_parsed_by_the_type_of_their_parameter():
     parse = cli.build_parser().parse_args
     search = parse("rank_grid_search --data-dir data --ranks 8 30 --solver mllib".split())
     assert (search.ranks, search.solver, search.output_dir, search.n_folds) == ([8, 30], MllibSolver, None, 3)
+    trials = parse("export_tune_and_train --data-dir data --trials rank=8 alpha=2.5,seed=1".split()).trials
+    assert trials == [FitSettings(rank=8), FitSettings(alpha=2.5, seed=1)]
     backfill = parse("daily_trending_backfill --data-dir data --first-date 2024-03-01".split())
     assert backfill.first_date == date(2024, 3, 1)
     assert parse("extract_from_database --url u --table t --jdbc-options a=b=c".split()).jdbc_options == [("a", "b=c")]

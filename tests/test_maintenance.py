@@ -5,10 +5,11 @@ from datetime import date, datetime
 import pytest
 
 from playshelf.operators.readings import CurrentPlaytime
-from playshelf.plans import maintenance, maintenance_sql, trending, trending_sql
+from playshelf.operators.stored_shelves import StoredShelves
+from playshelf.plans import inputs_sql, maintenance, maintenance_sql, trending, trending_sql
 from playshelf.sources.tables import read_table
 from playshelf.storage.tables import KeyedTable
-from tests.awkward_data import write_tables
+from tests.awkward_data import tables, write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -38,7 +39,7 @@ def test_a_late_older_reading_does_not_revive_a_removed_pair(spark, tmp_path, fo
     assert revived.collect() == [(1, 10, 99, datetime(2024, 2, 6))]
 
 
-@pytest.mark.parametrize("commit_no", [2, 4], ids=["before the first statistics", "with the statistics a batch ahead"])
+@pytest.mark.parametrize("commit_no", [2, 4, 5], ids=["before the first sums", "changes noted", "readings ahead"])
 def test_statistics_count_each_batch_once_after_a_stop(spark, awkward_dir, folder, stopped_at_commit, commit_no):
     with stopped_at_commit(commit_no):
         maintenance.game_stats_refresh(spark, awkward_dir, folder.path, n_batches=2)
@@ -47,6 +48,53 @@ def test_statistics_count_each_batch_once_after_a_stop(spark, awkward_dir, folde
     assert stats.where("app_id = 5000").first().stddev_minutes == 0
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (maintenance.playtime_upsert, [(1, 10, 99), (3, 10, 500)]),
+        (maintenance.game_stats_refresh, [(10, 2, 299.5)]),
+    ],
+    ids=["readings", "statistics"],
+)
+def test_a_later_delivery_with_equal_and_earlier_times_is_merged(spark, tmp_path, stopped_at_commit, job, expected):
+    read_at, arrived_at, out = datetime(2024, 2, 1), datetime(2024, 2, 9), str(tmp_path / "out")
+    crawl = [(user, 10, None, minutes, datetime(2024, 1, 1)) for user, minutes in [(1, 50), (2, 60)]]
+    first = [(1, 1, 10, 99, False, read_at, arrived_at)]
+    second = [(2, 2, 10, None, True, read_at, arrived_at), (3, 3, 10, 500, False, read_at, datetime(2024, 2, 2))]
+    data_dir = write_tables(tmp_path / "data", playtime=crawl, playtime_updates=first)
+    job(spark, data_dir, out)
+    write_tables(tmp_path / "data", playtime_updates=second)
+    with stopped_at_commit(2):
+        job(spark, data_dir, out)
+    assert sorted(row[:3] for row in job(spark, data_dir, out).collect()) == expected
+
+    files = sorted(tmp_path.rglob("*"))
+    assert sorted(row[:3] for row in job(spark, data_dir, out).collect()) == expected
+    assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_a_refresh_adds_new_requesters_and_a_repeated_one_changes_nothing(
+    spark, tmp_path, folder, stopped_at_commit, monkeypatch
+):
+    rows, out = tables(), folder / "out"
+    data_dir = write_tables(tmp_path / "data", **rows | {"page_requests": rows["page_requests"][:60]})
+    with stopped_at_commit(6):
+        maintenance.shelf_refresh(spark, data_dir, out.path)
+    moves = maintenance.shelf_refresh(spark, data_dir, out.path)
+    assert_same_rows(moves.toArrow(), run_sql(data_dir, maintenance_sql.SHELF_MOVES))
+
+    write_tables(tmp_path / "data", page_requests=rows["page_requests"])
+    moves, stored = maintenance.shelf_refresh(spark, data_dir, out.path), KeyedTable(out / "shelves", ["user_id"])
+    assert {row.change for row in moves.collect()} == {"added"}
+    current = run_sql(data_dir, f"SELECT user_id, pos, app_id FROM ({inputs_sql.PERSONAL_SHELVES})")
+    assert_same_rows(stored.read().toArrow(), current)
+
+    files = sorted(tmp_path.rglob("*"))
+    monkeypatch.setattr(StoredShelves, "_shortlisted", lambda *_: pytest.fail("somebody was scored"))
+    assert_same_rows(maintenance.shelf_refresh(spark, data_dir, out.path).toArrow(), moves.toArrow())
+    assert sorted(tmp_path.rglob("*")) == files
+
+
 def test_the_catalog_history_is_the_same_after_a_stop_and_other_batches(spark, awkward_dir, folder, stopped_at_commit):
     with stopped_at_commit(4):
         maintenance.catalog_history(spark, awkward_dir, folder.path, n_batches=5)

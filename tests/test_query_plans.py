@@ -5,6 +5,8 @@ import re
 import pytest
 
 from playshelf.plans import discovery, evaluation, ingest, maintenance, preparation, serving, trending
+from playshelf.storage.scratch import stage
+from tests.comparing import rows_through
 
 
 @pytest.fixture
@@ -31,9 +33,14 @@ def test_the_chart_reads_only_its_two_weeks(plan_of):
 
 
 @pytest.mark.parametrize("job", [preparation.playtime_zscores, preparation.fold_scaling], ids=lambda job: job.__name__)
-def test_scaling_shuffles_no_playtime(plan_of, job):
-    plan = plan_of(job)
-    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+def test_scaling_shuffles_no_playtime(spark, sample_dir, monkeypatch, job):
+    staged = []
+    for module in ("plans.inputs", "operators.scaling"):
+        monkeypatch.setattr(f"playshelf.{module}.stage", lambda rows: staged.append(rows) or stage(rows))
+    steps = [job(spark, sample_dir), *staged]
+    n_rows = [len(step.collect()) for step in steps]
+    n_shuffled = sum(rows_through(step, "Exchange", "shuffleRecordsWritten") for step in steps)
+    assert 0 < n_shuffled <= min(n_rows) < n_rows[0] / 2
 
 
 @pytest.mark.parametrize("job", [ingest.response_health, ingest.request_id_parsing], ids=lambda job: job.__name__)
@@ -42,7 +49,7 @@ def test_parsing_stays_in_the_jvm(plan_of, job):
 
 
 def test_a_library_payload_is_validated_once(plan_of):
-    assert plan_of(serving.unowned_shortlist).count("allowSingleQuotes") == 1
+    assert plan_of(serving.unowned_shortlist).count("xxhash64(payload") == 2
 
 
 def test_no_window_holds_all_rows_of_a_user(plan_of):

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from playshelf.functions.arrow import local_frame, to_matrix
-from playshelf.functions.vectors import dot
-from playshelf.operators.approximate import approximate_top_games
+from playshelf.functions.vectors import dot, is_zero
+from playshelf.operators.approximate import approximate_top_games, games_in_play
 from playshelf.operators.interactions import played
 from playshelf.operators.overlap import most_overlapping
 from playshelf.operators.scoring import MAX_BLOCK_GAMES, best_columns, nearest_listed_game, top_games, top_users
+from playshelf.operators.segments import learn_tastes, segment_by_direction
 from playshelf.plans import discovery_sql
 from playshelf.plans.discovery import taste_segments
 from playshelf.plans.inputs import Inputs
@@ -51,7 +52,7 @@ def test_best_columns_equal_a_stable_sort(width):
 
 def test_dot_products_of_floats_are_taken_in_double_precision(spark):
     vectors = local_frame(spark, [([4097, 0.5], [4097, 1]), (None, [1, 1])], "a array<float>, b array<float>")
-    assert vectors.select(dot("a", "b")).collect() == [(4097**2 + 0.5,), (None,)]
+    assert vectors.select(dot("a", "b", 2)).collect() == [(4097**2 + 0.5,), (None,)]
 
 
 @any_block_size
@@ -119,10 +120,28 @@ def test_approximate_rankings_keep_their_recall_where_tastes_have_no_structure(s
     assert _recall_per_user(user_vectors @ game_vectors.T, to_matrix(found["scores"], 30)).mean() >= 0.95
 
 
-@pytest.mark.parametrize("max_broadcast", [10**6, 0], ids=["sizes broadcast", "sizes joined"])
-def test_overlaps_add_up_over_many_shards(spark, awkward_dir, max_broadcast):
+def test_approximate_rankings_score_few_pairs_and_are_the_same_in_any_blocks(spark, sample_dir):
+    model = Inputs(spark, sample_dir).deployed_model()
+    users = model.users.where(~is_zero("features"))
+    tastes = learn_tastes(users, model.rank, 64, max_passes=1)
+    n_listed = np.bincount(games_in_play(model.games, tastes, 100, 0.98).toArrow()["taste"])
+    assert n_listed[tastes.of(to_matrix(users.toArrow()["features"], model.rank))].mean() < model.games.count() / 8
+
+    whole = approximate_top_games(users, model.games, model.rank, 100)
+    tiled = approximate_top_games(users.repartition(5), model.games, model.rank, 100, max_block=300)
+    assert_same_rows(tiled.toArrow(), whole.toArrow())
+
+
+def test_segments_are_the_same_however_the_users_are_partitioned(spark, awkward_dir):
+    model = Inputs(spark, awkward_dir).deployed_model()
+    one, many = (segment_by_direction(model.users.repartition(n), model.rank, 4).collect() for n in (1, 7))
+    assert sorted(one) == sorted(many)
+    assert segment_by_direction(model.users.limit(0), model.rank, 4).collect() == []
+
+
+def test_overlaps_add_up_over_many_shards(spark, awkward_dir):
     rows = played(read_table(spark, awkward_dir, "playtime"))
-    found = most_overlapping(rows, 10, entries_per_shard=200, max_broadcast=max_broadcast)
+    found = most_overlapping(rows, 10, entries_per_shard=200)
     assert_same_rows(found.toArrow(), run_sql(awkward_dir, discovery_sql.MOST_OVERLAPPING_GAMES))
 
 

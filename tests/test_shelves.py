@@ -79,9 +79,10 @@ def test_a_refilled_shelf_goes_on_with_the_chart(spark, users, model):
 def test_a_refresh_deletes_dropped_rows_and_a_second_one_changes_nothing(spark, users, model, folder):
     stored = StoredShelves(folder, model, shelves.ShelfLimits(n_candidates=4, shortlist_size=3, shelf_size=2))
     stored.build(users, _libraries(spark, []), _catalog(spark, []))
-    later = _libraries(spark, [1], fetch_id=2), _catalog(spark, [3, 4])
-    assert sorted(stored.refresh(*later).collect()) == [(KNOWN, 1, 1, None, "removed"), (KNOWN, 2, 2, 1, "moved")]
-    assert stored.refresh(*later).collect() == []
+    later = users, _libraries(spark, [1], fetch_id=2), _catalog(spark, [3, 4])
+    moves = stored.refresh(*later, "first")
+    assert sorted(moves.collect()) == [(KNOWN, 1, 1, None, "removed"), (KNOWN, 2, 2, 1, "moved")]
+    assert stored.refresh(*later, "second").collect() == []
     assert stored.read().collect() == [(KNOWN, 1, 2)]
 
 

@@ -2,27 +2,28 @@
 
 import os
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from playshelf.defaults import USER_ID_OFFSET
+from playshelf.defaults import N_USER_BUCKETS, USER_ID_OFFSET
+from playshelf.operators.timeline import played_showings
 from playshelf.plans import extract_sql
 from playshelf.plans.inputs import Inputs
 from playshelf.plans.serving import recommendation_feed
-from playshelf.sources.tables import SCHEMAS, stream_table
-from playshelf.storage.tables import Table
+from playshelf.sources.tables import SCHEMAS, read_table, stream_table
+from playshelf.storage.tables import Table, bucket_of
 from playshelf.streaming import loading, loading_sql, monitoring, monitoring_sql, pages, pages_sql
 from playshelf.streaming.retraining import LiveRecommender, retrain_while_serving
-from tests.awkward_data import tables, write_tables
-from tests.comparing import assert_same_rows, run_sql
+from tests.awkward_data import BUSY_USER, tables, write_tables
+from tests.comparing import assert_same_rows, rows_through, run_sql
 
 # Each job with the tables it streams, its SQL, and the number of commits it makes per micro-batch.
 STREAMS = [
     (pages.stream_recommendation_feed, ["page_requests"], pages_sql.ANSWERS, 2),
-    (pages.stream_recommendation_hits, ["page_requests", "play_sessions"], pages_sql.HITS, 3),
+    (pages.stream_recommendation_hits, ["page_requests", "play_sessions"], pages_sql.HITS, 4),
     (loading.stream_session_playtime, ["play_sessions"], loading_sql.SESSION_TOTALS, 1),
     (loading.stream_owned_games, ["library_responses"], loading_sql.CURRENT_LIBRARIES, 2),
     (monitoring.stream_trending_chart, ["play_sessions"], monitoring_sql.DAILY_CHARTS, 2),
@@ -65,6 +66,50 @@ def test_sessions_find_the_requests_of_the_week_before_them(spark, tmp_path):
     assert_same_rows(hits.toArrow(), run_sql(data_dir, pages_sql.HITS))
 
 
+def test_one_late_session_reads_only_its_own_weeks_and_bucket(spark, tmp_path, monkeypatch):
+    rows, out, n_read = tables(), str(tmp_path / "out"), []
+    data_dir = write_tables(tmp_path / "data", **rows)
+    hit = min(pages.stream_recommendation_hits(spark, data_dir, out).collect())
+    requested_at = next(request[1] for request in rows["page_requests"] if request[0] == hit.request_id)
+    write_tables(tmp_path / "data", play_sessions=[(0, hit.user_id, hit.app_id, requested_at, 9, datetime(2024, 6, 1))])
+
+    def counting(showings, sessions, **options):
+        sessions.collect()
+        n_read.append(rows_through(sessions, "Scan parquet", "numOutputRows"))
+        return played_showings(showings, sessions, **options)
+
+    monkeypatch.setattr(pages, "played_showings", counting)
+    hits = pages.stream_recommendation_hits(spark, data_dir, out)
+    assert_same_rows(hits.toArrow(), run_sql(data_dir, pages_sql.HITS))
+    sessions = read_table(spark, data_dir, "play_sessions").withColumn("bucket", bucket_of("user_id", N_USER_BUCKETS))
+    same_bucket = sessions.where(sessions.bucket == sessions.where("session_id = 0").first().bucket).collect()
+    nearby = [session for session in same_bucket if abs(session.started_at - requested_at) < timedelta(weeks=2)]
+    assert 0 < sum(n_read) <= len(nearby) < len(rows["play_sessions"]) / 2
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [(pages.stream_recommendation_feed, pages_sql.ANSWERS), (pages.stream_recommendation_hits, pages_sql.HITS)],
+    ids=["feed", "hits"],
+)
+def test_the_requests_of_a_hot_account_are_split_among_tasks(spark, tmp_path, job, statement):
+    rows, start = tables(), datetime(2024, 2, 1)
+    rows["page_requests"] += [(1000 + no, start + timedelta(minutes=9 * no), str(BUSY_USER)) for no in range(8000)]
+    data_dir = write_tables(tmp_path / "data", **rows)
+    # Spark's size thresholds, scaled down like the tables.
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    executions = spark._jsparkSession.sharedState().statusStore()
+    spark.range(1).collect()
+    first = executions.executionsList().last().executionId()
+
+    assert_same_rows(job(session, data_dir).toArrow(), run_sql(data_dir, statement))
+    ran = (executions.execution(no) for no in range(first, executions.executionsList().last().executionId() + 1))
+    assert any("skew=true" in found.get().physicalPlanDescription() for found in ran if found.isDefined())
+
+
 def test_export_files_count_once_whenever_they_land(spark, tmp_path, folder, stopped_at_commit):
     lines, out = tables()["export_lines"], folder / "out"
     data_dir = write_tables(tmp_path / "data", export_lines=[line for line in lines if line[0] == "plain.csv"])

@@ -13,7 +13,7 @@ from playshelf.functions.arrow import local_frame
 from playshelf.operators import search
 from playshelf.operators.factorization import MllibSolver, SweepSolver
 from playshelf.operators.least_squares import FitSettings
-from playshelf.operators.metrics import error_aggregates, mean_of_folds
+from playshelf.operators.metrics import error_aggregates, fit_quality, mean_of_folds
 from playshelf.operators.model_store import ModelStore
 from playshelf.operators.scaling import GroupScaler
 from playshelf.operators.sweeps import MAX_EQUATION_BYTES, RatingMatrix, start_sweeps
@@ -120,10 +120,12 @@ def test_the_saved_model_reproduces_the_reported_errors(spark, sample_dir, folde
     assert Table(folder / "out_of_range").read().count() > 0
 
 
-def test_final_training_takes_the_rank_that_a_search_recorded(spark, awkward_dir, folder):
-    Table(folder / "best_rank").replace(local_frame(spark, [(2, 1.0)], "als_rank int, mean_rmse double"))
+def test_final_training_takes_the_settings_that_a_search_recorded(spark, awkward_dir, folder):
+    Table(folder / "best_settings").replace(local_frame(spark, [(2, 0.5, 3.0, 2, 7, 10)], search.SETTINGS_SCHEMA))
     assert training.final_model_training(spark, awkward_dir, folder.path, tuning_dir=folder.path).first().als_rank == 2
-    assert ModelStore(folder / "model").load().rank == 2
+    users, games = _vectors(ModelStore(folder / "model").load())
+    rows = _rows(awkward_dir, inputs_sql.SCALED_HOLDOUT, "NOT is_test")
+    assert_same_vectors(users, solve_users(rows, games, 0.5, 3), tolerance=1e-5)
 
 
 def test_a_model_saved_by_mllib_is_served_with_its_own_predictions(spark, folder):
@@ -207,11 +209,11 @@ def test_a_stopped_rank_search_repeats_no_finished_fit(spark, sample_dir, folder
 
     monkeypatch.setattr(SweepSolver, "fit", fit_but_stop_once)
     with pytest.raises(RuntimeError, match="stopped by the test"):
-        tuning.rank_grid_search(spark, sample_dir, folder.path, ranks=[2, 8])
-    results = sorted(tuning.rank_grid_search(spark, sample_dir, folder.path, ranks=[2, 8]).collect())
+        tuning.rank_grid_search(spark, sample_dir, folder.path, ranks=[8, 50])
+    results = sorted(tuning.rank_grid_search(spark, sample_dir, folder.path, ranks=[8, 50]).collect())
     assert len(fitted_ranks) == 7
 
-    assert [row[:2] for row in results] == [(rank, fold) for rank in (2, 8) for fold in range(3)]
+    assert [row[:2] for row in results] == [(rank, fold) for rank in (8, 50) for fold in range(3)]
     for row in results:
         sides = (f"fold = {row.fold} AND {side}" for side in ("NOT is_val", "is_val"))
         _assert_counts(row, *(_rows(sample_dir, inputs_sql.SCALED_SHARDS, side) for side in sides))
@@ -220,25 +222,48 @@ def test_a_stopped_rank_search_repeats_no_finished_fit(spark, sample_dir, folder
         assert row.is_best == (row.mean_rmse == min(other.mean_rmse for other in results))
         assert row.rmse <= 1.02 * row.zero_rmse
     assert all(1 > low.train_ratio > high.train_ratio for low, high in zip(results[:3], results[3:], strict=True))
-    assert {row.als_rank for row in results if row.is_best} == {Table(folder / "best_rank").read().first().als_rank}
 
+    [best] = {(row.als_rank, row.mean_rmse) for row in results if row.is_best}
+    assert training.recorded_settings(folder) == FitSettings(rank=best[0])
+    stored = Table(folder / "results").read().select("reg_param", "alpha", "max_iter", "seed")
+    assert stored.collect() == [(0.1, 1, 10, 42)] * 6
+    assert tuning.best_rank(spark, sample_dir, folder.path, ranks=[50, 8]).collect() == [pytest.approx(best)]
+    alone = sorted(tuning.shard_cross_validation(spark, sample_dir, folder.path, rank=8).collect())
+    assert alone == [pytest.approx(row[:-1]) for row in results[:3]] and len(fitted_ranks) == 7
 
-def test_k_fold_validation_trains_on_all_other_folds(spark, awkward_dir):
-    results = sorted(tuning.kfold_cross_validation(spark, awkward_dir, rank=3).collect())
+
+def test_errors_summed_while_solving_equal_those_of_the_joined_predictions(spark, awkward_dir, monkeypatch):
+    scaled, settings = Inputs(spark, awkward_dir).scaled_shards(n_folds=1), FitSettings(rank=4, alpha=3, iterations=2)
+    solver = SweepSolver(scaled.where("NOT is_val"))
+    model, rate = solver.fit(settings), solver.rater(scaled, F.col("is_val"))
+    expected = pytest.approx(tuple(fit_quality(model, scaled, F.col("is_val"))))
+    assert tuple(rate(model, settings)) == expected
+    monkeypatch.setattr("playshelf.operators.sweeps.MAX_EQUATION_BYTES", 0)
+    assert tuple(rate(model, settings)) == expected
+
+
+def test_k_fold_validation_trains_on_all_other_folds(spark, sample_dir):
+    results = sorted(tuning.kfold_cross_validation(spark, sample_dir).collect())
     assert [row.fold for row in results] == [0, 1, 2]
     for row in results:
         scaled = inputs_sql.scaled(inputs_sql.SHARDS, f"fold != {row.fold}")
-        _assert_counts(row, *(_rows(awkward_dir, scaled, f"fold {side} {row.fold}") for side in ("!=", "=")))
+        _assert_counts(row, *(_rows(sample_dir, scaled, f"fold {side} {row.fold}") for side in ("!=", "=")))
         assert row.mean_rmse == pytest.approx(np.mean([other.rmse for other in results]))
+        assert row.rmse <= 1.02 * row.zero_rmse and row.train_ratio < 0.97
 
 
-def test_more_confidence_fits_the_training_rows_closer(spark, sample_dir):
-    results = tuning.regularization_search(spark, sample_dir, reg_params=[0.1], alphas=[1, 10], rank=8)
-    low, high = sorted(results.collect())
+def test_more_confidence_fits_the_training_rows_closer(spark, sample_dir, folder):
+    results = {row[:2]: row for row in tuning.regularization_search(spark, sample_dir, folder.path).collect()}
+    assert sorted(results) == [(reg_param, alpha) for reg_param in (0.01, 0.1, 1) for alpha in (1, 10, 40)]
     scaled = inputs_sql.scaled(inputs_sql.SHARDS, "NOT is_val")
-    _assert_counts(low, _rows(sample_dir, scaled, "NOT is_val"), _rows(sample_dir, scaled, "is_val"))
-    assert 1 > low.train_ratio > high.train_ratio
-    assert (low.is_best, high.is_best) == (low.rmse <= high.rmse, high.rmse < low.rmse)
+    sides = _rows(sample_dir, scaled, "NOT is_val"), _rows(sample_dir, scaled, "is_val")
+    best = min(results, key=lambda setting: results[setting].rmse)
+    for (reg_param, alpha), row in results.items():
+        _assert_counts(row, *sides)
+        assert row.rmse <= 1.05 * row.zero_rmse and row.train_ratio < 1
+        assert results[reg_param, 10].train_ratio < results[reg_param, 1].train_ratio
+        assert row.is_best == ((reg_param, alpha) == best)
+    assert training.recorded_settings(folder) == FitSettings(RANK, *best)
 
 
 def test_folds_are_averaged_unweighted_and_none_is_skipped(spark):
