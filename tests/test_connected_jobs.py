@@ -35,7 +35,7 @@ def test_an_export_with_its_own_offset_is_tuned_trained_and_served(spark, small_
     export_dir, out = TsvExport(folder / "export").files_path(), folder / "out"
     with open(f"{export_dir}/stray.csv", "w") as file:
         file.write("no playtime here\n")
-    assert extract.export_reconciliation(spark, small_ids_dir, export_dir=export_dir).isEmpty()
+    assert extract.export_reconciliation(spark, small_ids_dir, export_dir=export_dir, id_offset=1000).isEmpty()
 
     trials = [FitSettings(3, 0.01, 40, iterations=2, seed=7), FitSettings(2, 0.5, 2, iterations=2, seed=8)]
     report = sorted(tuning.export_tune_and_train(spark, "unused", out.path, export_dir, 1000, trials, "mae").collect())
