@@ -18,7 +18,7 @@ from playshelf.llm.bin_completion import Plan, complete_bins
 from playshelf.llm.corpus import spare_name
 from playshelf.llm.prefix_sums import with_total_before
 from playshelf.llm.text import offsets_of, portions, ranges, strings
-from playshelf.llm.tokens import PORTION_BYTES, Encoder, Vocabulary
+from playshelf.llm.tokens import Encoder, Vocabulary
 from playshelf.storage.scratch import stage
 
 # The pieces of one length numbered from `first` up to `end` go into consecutive sequences, `each` at a time.
@@ -35,7 +35,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_
 
     def cut(batches: Batches) -> Batches:
         encoder = Encoder(vocabulary)
-        for batch in (batch[rows] for batch in batches for rows in portions(batch["text"], PORTION_BYTES)):
+        for batch in (batch[rows] for batch in batches for rows in portions(batch["text"])):
             ids, offsets = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids.astype("<u4"), offsets[1:], end_id), np.diff(offsets) + 1
             n_pieces = -(-sizes // capacity)

@@ -30,10 +30,12 @@ def portions(texts: pa.Array, n_bytes: int = _PORTION_BYTES) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(ends, used + n_bytes, "right")))
         yield slice(start, stop)
         start = stop
+    # Workers are reused, and Arrow would keep the peak of one operator for the whole application.
+    pa.default_memory_pool().release_unused()
 
 
-def in_portions(batches: Iterable[pa.Array], n_bytes: int = _PORTION_BYTES) -> Iterator[pa.Array]:
-    return (texts[rows] for texts in batches for rows in portions(texts, n_bytes))
+def in_portions(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    return (texts[rows] for texts in batches for rows in portions(texts))
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

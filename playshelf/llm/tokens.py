@@ -29,9 +29,8 @@ from playshelf.llm.text import in_portions, offsets_of, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A task encodes this much text at a time, and forgets its merged pre-tokens once they take this much memory.
-PORTION_BYTES = 6 * 2**20
-_MEMO_BYTES = 24 * 2**20
+# A task forgets its merged pre-tokens once they take this much memory.
+_MEMO_BYTES = 16 * 2**20
 
 # Longer pre-tokens are left to the library, whose cost isn't quadratic in their length.
 _MAX_BATCHED_BYTES = 256
@@ -53,7 +52,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("n_tokens bigint, n_pre_tokens bigint, n_whole_tokens bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
-        for texts in in_portions(batches, PORTION_BYTES):
+        for texts in in_portions(batches):
             yield pa.StructArray.from_arrays(encoder.count(texts), ["n_tokens", "n_pre_tokens", "n_whole_tokens"])
 
     return with_fields(docs, count(F.make_valid_utf8("text")))
