@@ -6,7 +6,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -38,24 +38,24 @@ _JOB_MODULES = (
 _SOLVERS = {"sweeps": SweepSolver, "mllib": MllibSolver}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions of the job modules that take a session first."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if next(iter(inspect.signature(function).parameters)) == "spark"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playshelf", description="Run one job and show the start of its result.")
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
     parser.add_argument("--conf", type=_key_value, action="append", default=[], metavar="KEY=VALUE", help="for Spark")
     parser.add_argument("--save-to", metavar="FOLDER", help="write the whole result to this new Parquet folder instead")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -63,10 +63,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    options = vars(build_parser().parse_args(arguments))
-    job, save_to = jobs()[options.pop("job")], options.pop("save_to")
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, save_to = jobs(modules)[options.pop("job")], options.pop("save_to")
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
     result = job(spark, **options)
     if save_to:
