@@ -104,7 +104,8 @@ def _around_longest(counts: np.ndarray, bins_left: int, steps: Iterator[int]) ->
     max_waste = bins_left * capacity - int(counts @ np.arange(capacity + 1))
     others = counts.tolist()
     others[longest] -= 1
-    return ((longest, *rest) for rest in undominated_fillings(others, capacity - longest, max_waste, steps))
+    for rest in undominated_fillings(others, capacity - longest, max_waste, steps):
+        yield longest, *rest
 
 
 def undominated_fillings(counts: list[int], room: int, max_waste: int, steps: Iterator[int]) -> Iterator[Filling]:

@@ -59,6 +59,10 @@ def test_bin_completion_finds_the_optimum_also_where_best_fit_does_not():
     assert n_improved >= 5
 
 
+def test_nothing_needs_no_bins():
+    assert complete_bins(np.zeros(9, np.int64)) == []
+
+
 def test_only_undominated_fillings_are_tried():
     counts = np.bincount([9, 7, 4, 3, 3, 2], minlength=11).tolist()
     assert list(undominated_fillings(counts, 10, 10, itertools.count())) == [(7, 3), (9,)]
