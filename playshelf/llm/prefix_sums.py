@@ -5,20 +5,25 @@ from pyspark.sql import functions as F
 
 from playshelf.llm.corpus import spare_name
 
-# A group is cut into 2 ** _SPLIT_BITS ranges by the leading bits of its rows' hashes.
-_SPLIT_BITS = 12
+_BITS_PER_LEVEL = 8
 
 
-def with_total_before(rows: DataFrame, output: str, value: Column, group: str, order_hash: Column) -> DataFrame:
+def with_total_before(
+    rows: DataFrame, output: str, value: Column, group: str, order_hash: Column, n_levels: int = 2
+) -> DataFrame:
     """Add the sum of `value` over the earlier rows of the group, in the order of a 64-bit hash.
 
-    No task sees a whole group: each range of hashes is summed on its own, and then shifted by the
-    totals of the ranges before it. `rows` is read twice, so it should be staged; `group` is never null.
+    No task sees a whole group. It is cut into 256 ** `n_levels` ranges of hashes, each summed on its
+    own and shifted by the total of the ranges before it, which is found in the same way. `rows` is
+    read twice, so it should be staged; `group` is never null.
     """
-    key, part, shift = spare_name(), spare_name(), spare_name()
-    rows = rows.withColumns({key: F.col(group), part: F.shiftright(order_hash, 64 - _SPLIT_BITS)})
-    totals = rows.groupBy(key, part).agg(F.sum(value).alias(shift))
-    shifts = totals.withColumn(shift, F.sum(shift).over(Window.partitionBy(key).orderBy(part)) - F.col(shift))
+    key, part, total, shift = (spare_name() for _ in range(4))
+    leading_bits = order_hash.bitwiseAND(-1 << 64 - _BITS_PER_LEVEL * n_levels) if n_levels else F.lit(0)
+    rows = rows.withColumns({key: F.col(group), part: leading_bits})
+    if n_levels:
+        totals = rows.groupBy(key, part).agg(F.sum(value).alias(total))
+        rows = rows.join(with_total_before(totals, shift, F.col(total), key, F.col(part), n_levels - 1), [key, part])
+    else:
+        rows = rows.withColumn(shift, F.lit(0))
     so_far = Window.partitionBy(key, part).orderBy(order_hash).rowsBetween(Window.unboundedPreceding, 0)
-    shifted = rows.join(shifts, [key, part])
-    return shifted.withColumn(output, F.col(shift) + F.sum(value).over(so_far) - value).drop(key, part, shift)
+    return rows.withColumn(output, F.col(shift) + F.sum(value).over(so_far) - value).drop(key, part, total, shift)
