@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.arrow import Batches, local_frame, ragged_lists
@@ -21,6 +21,7 @@ from playshelf.llm.corpus import spare_name, with_fields
 from playshelf.llm.crf import ChainCrf, Chains
 from playshelf.llm.text import Words, combine, in_portions, offsets_of, portions, ranges, utf8
 from playshelf.operators.ranking import first_n
+from playshelf.storage.scratch import scratch_scope, stage
 
 UNDETERMINED = "und"
 
@@ -143,13 +144,24 @@ def _count_lexicon(labelled: DataFrame, languages: pa.Array, size: int) -> Lexic
     counts = labelled.mapInArrow(count_words, "label bigint, word string, n bigint").where("word != ''")
     # A word seen only once or twice would be listed just because it is in the training sample.
     totals = counts.groupBy("label", "word").agg(F.sum("n").alias("n")).where("n > 2")
-    listed = first_n(totals, ["label"], [F.desc("n"), "word"], size).toArrow()
+    with scratch_scope(labelled.sparkSession):
+        listed = _most_frequent(stage(totals), size).toArrow()
     words = listed["word"].combine_chunks().cast(pa.large_string()).dictionary_encode()
     rank_bands = np.zeros((len(words.dictionary) + 1, len(languages)), np.uint8)
     rank_bands[words.indices.to_numpy(), listed["label"].to_numpy()] = np.frexp(listed["pos"].to_numpy())[1]
     return Lexicon(words.dictionary, rank_bands)
 
 
+def _most_frequent(totals: DataFrame, size: int) -> DataFrame:
+    """Each label's `size` most frequent words. A histogram of the counts leaves hardly more to be ranked."""
+    banded = totals.withColumn("band", F.floor(8 * F.log2("n")))
+    n_above = F.sum("count").over(Window.partitionBy("label").orderBy(F.desc("band"))) - F.col("count")
+    top_bands = banded.groupBy("label", "band").count().withColumn("n_above", n_above).where(F.col("n_above") < size)
+    # A 64-bit count falls into one of 512 bands.
+    contenders = banded.join(F.broadcast(top_bands), ["label", "band"], "left_semi")
+    return first_n(contenders, ["label"], [F.desc("n"), "word"], size)
+
+
 def _judge(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     names = pa.array([*model.languages, UNDETERMINED])
     winners, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
