@@ -19,14 +19,14 @@ def connected_components(links: DataFrame, chunk_size: int = 1_000_000) -> DataF
     executor repeats part of one pass at most.
     """
 
-    def contract(batches: Batches) -> Batches:
+    def to_stars(batches: Batches) -> Batches:
         for chunk in gather(batches, "ends", 2 * chunk_size):
             nodes, ends = np.unique(chunk["ends"].combine_chunks().flatten(), return_inverse=True)
             roots = nodes[local_roots(len(nodes), ends[::2], ends[1::2])]
             yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
 
     packed = links.select(F.array(*links.columns).alias("ends")).hint("rebalance")
-    edges = stage(packed.mapInArrow(contract, "node bigint, root bigint"))
+    edges = stage(packed.mapInArrow(to_stars, "node bigint, root bigint"))
     while True:
         parents = stage(edges.groupBy("node").agg(F.min("root").alias("parent"), F.max("root").alias("largest")))
         forks = parents.where("parent != largest")

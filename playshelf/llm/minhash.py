@@ -3,7 +3,7 @@
 A document gets m half keys of a few minhashes each, and every pair of half keys is the key of one
 table (Andoni and Indyk, E2LSH, 2005). That makes m * (m - 1) / 2 tables from as many minhashes as
 m / 2 ordinary bands need. Documents that share a key are candidates, and are linked if their full
-shingle sets are similar enough.
+sets of shingles, each a 64-bit hash, are similar enough.
 
 Only the components are wanted, so the pairs of a bucket are never listed. Each set is first
 compared with the two bucket leaders that it meets most often, which joins up groups of copies at

@@ -69,7 +69,7 @@ def _has_phone_length(number: Column) -> Column:
 
 _CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "tel", "tél", "call", "mobile", "móvil", "fax")
-_REFERENCE_WORDS = ("order", "invoice", "tracking", "serial", "isbn")
+_PAPERWORK_WORDS = ("order", "invoice", "tracking", "serial", "isbn")
 
 # Possessive repeats and look-behinds change no match; they keep long runs from taking quadratic time or deep stacks.
 BASE_KINDS = (
@@ -98,7 +98,7 @@ BASE_KINDS = (
         score=0.7,
         confirm=lambda match: passes_luhn(match, 16, 19),
         for_words=_CARD_WORDS,
-        against_words=_REFERENCE_WORDS,
+        against_words=_PAPERWORK_WORDS,
         always=True,
     ),
     Kind(
@@ -131,7 +131,7 @@ FURTHER_KINDS = (
         score=0.55,
         confirm=lambda match: passes_luhn(match, 14, 19),
         for_words=_CARD_WORDS,
-        against_words=_REFERENCE_WORDS,
+        against_words=_PAPERWORK_WORDS,
     ),
     # North American numbers, whose brackets or dashes give them away.
     Kind(
@@ -140,7 +140,7 @@ FURTHER_KINDS = (
         needs=digits,
         score=0.55,
         for_words=_PHONE_WORDS,
-        against_words=_REFERENCE_WORDS,
+        against_words=_PAPERWORK_WORDS,
     ),
     # Numbers with a trunk prefix look like many other things, so they need a context word.
     Kind("dialled", r"\b0[0-9](?:[ ./-]?[0-9])++", digits, 0.3, _has_phone_length, _PHONE_WORDS),
