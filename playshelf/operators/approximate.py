@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from playshelf.functions.arrow import Batches, slices, to_matrix
 from playshelf.operators.scoring import MAX_BLOCK_GAMES, GameBlock, best_columns, rank_by_blocks, with_rankings
 from playshelf.operators.segments import Tastes, learn_tastes
-from playshelf.storage.scratch import stage
 
 # (1 + tanh(0.85 x)) / 2 is within 0.01 of the normal distribution function.
 _NORMAL_SLOPE = 0.85
@@ -37,7 +36,7 @@ def approximate_top_games(
     # Each vector is followed by a flag per taste, so that any block of games knows who scores them.
     flags = F.expr(f"transform(sequence(0, {n_tastes - 1}), taste -> double(array_contains(tastes, taste)))")
     in_play = games_in_play(games, tastes, n, recall).groupBy("app_id").agg(F.collect_list("taste").alias("tastes"))
-    flagged = games.join(stage(in_play), "app_id").select("app_id", F.concat("features", flags).alias("features"))
+    flagged = games.join(in_play.hint("merge"), "app_id").withColumn("features", F.concat("features", flags))
 
     def kernel(batches: Batches, block: GameBlock) -> Batches:
         for batch in slices(batches, 10_000):
@@ -52,7 +51,7 @@ def approximate_top_games(
                     app_ids[part, : len(listed)] = block.ids[listed[best]]
             yield with_rankings(batch.drop_columns(["features"]), app_ids, scores)
 
-    return rank_by_blocks(users, flagged, rank + n_tastes, n, kernel, ["features"], max_block)
+    return rank_by_blocks(users.hint("rebalance"), flagged, rank + n_tastes, n, kernel, ["features"], max_block)
 
 
 def games_in_play(games: DataFrame, tastes: Tastes, n: int, recall: float) -> DataFrame:

@@ -15,15 +15,17 @@ class StoredShelves:
     """Shelves of one model, beside what they were made from: shortlists and the games on offer.
 
     Only new users and those with a new library are scored. Where a game came or went, the shelves
-    of the users who have it on their shortlist are cut from that stored shortlist again.
+    of the users who have it on their shortlist are cut from that stored shortlist again. Under
+    another `model_id` than the stored one, everybody is scored.
     """
 
-    def __init__(self, folder: Folder, model: FactorModel, limits: ShelfLimits = DEFAULT_LIMITS):
+    def __init__(self, folder: Folder, model: FactorModel, limits: ShelfLimits = DEFAULT_LIMITS, model_id: str = ""):
         self._shelves = KeyedTable(folder / "shelves", ["user_id"])
         self._shortlists = KeyedTable(folder / "shortlists", ["user_id"])
         self._on_offer = Table(folder / "on_offer")
         self._moves = Table(folder / "moves")
         self._model = model
+        self._model_id = model_id
         self._limits = limits
 
     def exists(self) -> bool:
@@ -34,7 +36,7 @@ class StoredShelves:
         return self._shelves.read()
 
     def build(self, users: DataFrame, libraries: DataFrame, catalog: DataFrame) -> None:
-        self._shortlists.replace(self._shortlisted(users.join(libraries, "user_id", "left")))
+        self._shortlists.replace(self._shortlisted(users.join(libraries, "user_id", "left")), model_id=self._model_id)
         on_offer = self._on_offer.replace(_on_offer(catalog))
         self._shelves.replace(shelves_from_shortlists(self._shortlists.read(), on_offer, self._limits.shelf_size))
 
@@ -45,11 +47,7 @@ class StoredShelves:
         made from. So a stopped refresh finds the same work again, and gives the same report.
         """
         stored, on_offer = self._shortlists.read(), stage(_on_offer(catalog))
-        known = users.join(self._model.users, "user_id", "left_semi").join(libraries, "user_id", "left")
-        made_from = stored.selectExpr("user_id AS stored_user", "fetch_id AS stored_fetch")
-        is_current = F.expr("user_id = stored_user AND fetch_id <=> stored_fetch")
-        renewed = stage(known.join(made_from, is_current, "left_anti"))
-        rescored = stored.limit(0) if renewed.isEmpty() else stage(self._shortlisted(renewed))
+        rescored = self._rescored(users.join(libraries, "user_id", "left"), stored)
 
         came_or_went = on_offer.unionByName(self._on_offer.read()).groupBy("app_id").count().where("count = 1")
         shortlisted = stored.selectExpr("user_id", "explode(shortlist) AS app_id")
@@ -62,10 +60,21 @@ class StoredShelves:
             self._moves.replace(shelf_moves(self._shelves.lookup(affected), after), inputs_id=inputs_id)
         if not affected.isEmpty():
             self._shelves.merge(after, clear=affected)
-            self._shortlists.merge(rescored)
+            self._shortlists.merge(rescored, model_id=self._model_id)
             self._on_offer.replace(on_offer)
         return self._moves.read()
 
+    def _rescored(self, libraries: DataFrame, stored: DataFrame) -> DataFrame:
+        """New shortlists in place of the missing and outdated ones; empty ones for users whom a new model lacks."""
+        known = libraries.join(self._model.users, "user_id", "left_semi")
+        if self._shortlists.note("model_id") != self._model_id:
+            dropped = stored.join(self._model.users, "user_id", "left_anti").withColumn("shortlist", F.array())
+            return stage(self._shortlisted(known).unionByName(dropped))
+        made_from = stored.selectExpr("user_id AS stored_user", "fetch_id AS stored_fetch")
+        is_current = F.expr("user_id = stored_user AND fetch_id <=> stored_fetch")
+        renewed = stage(known.join(made_from, is_current, "left_anti"))
+        return stored.limit(0) if renewed.isEmpty() else stage(self._shortlisted(renewed))
+
     def _shortlisted(self, libraries: DataFrame) -> DataFrame:
         return shortlists(libraries.selectExpr("user_id", "fetch_id", "app_ids AS owned"), self._model, self._limits)
 

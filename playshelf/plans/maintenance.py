@@ -90,7 +90,8 @@ def shelf_refresh(
     inputs = Inputs(spark, data_dir, model_dir)
     inputs_id, users = inputs.fingerprint(SHELF_TABLES, built_at), inputs.requesters()
     with resumable_folder(spark, "shelf_refresh", inputs_id, output_dir) as out:
-        stored = StoredShelves(out, inputs.deployed_model())
+        model_id = inputs.fingerprint(["user_factors", "game_factors"])
+        stored = StoredShelves(out, inputs.deployed_model(), model_id=model_id)
         if not stored.exists():
             stored.build(users, inputs.libraries(users, before=built_at), inputs.catalog(before=built_at))
         return stored.refresh(users, inputs.libraries(users), inputs.catalog(), inputs_id)

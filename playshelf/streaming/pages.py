@@ -87,22 +87,24 @@ class HitMatcher:
         asked = set(cells.agg(F.collect_set("cell")).first()[0])
         in_buckets = F.col("bucket").isin({cell % self._n_buckets for cell in asked})
 
-        self._store_new_shelves(requests, in_buckets, batch_id)
+        users = requests.select("user_id").distinct()
+        self._store_new_shelves(users, in_buckets, batch_id)
         append_once(self._requests, requests, batch_id)
         append_once(self._sessions, sessions, batch_id)
 
         played = self._sessions.read().where(F.col("cell").isin(asked | {cell + self._n_buckets for cell in asked}))
         shown = numbered(self._shelves.read().where(in_buckets), "app_ids", "app_id", keep=["user_id"])
-        touched = shown.join(requests, "user_id", "left_semi").unionByName(shown.join(sessions, PAIR, "left_semi"))
-        touched = stage(stage(touched.distinct()).join(played, PAIR, "left_semi"))
+        just_played = shown.join(sessions.select(*PAIR).distinct(), PAIR, "left_semi")
+        touched = shown.join(users, "user_id", "left_semi").unionByName(just_played).distinct()
+        touched = stage(touched.join(played.select(*PAIR).distinct(), PAIR, "left_semi"))
         showings = self._requests.read().where(F.col("cell").isin(asked)).drop("cell").join(touched, "user_id")
         found = played_showings(showings, played, among=touched)
         self.hits.merge(found.select("request_id", "app_id", "user_id", "pos", "n_sessions", "total_minutes"))
 
-    def _store_new_shelves(self, requests: DataFrame, in_buckets: Column, batch_id: int) -> None:
+    def _store_new_shelves(self, users: DataFrame, in_buckets: Column, batch_id: int) -> None:
         if self._shelves.exists():
-            requests = requests.join(self._shelves.read().where(in_buckets), "user_id", "left_anti")
-        personal = self._storefront.personal_shelves(requests, self._model)
+            users = users.join(self._shelves.read().where(in_buckets), "user_id", "left_anti")
+        personal = self._storefront.personal_shelves(users, self._model)
         lists = personal.groupBy("user_id").agg(shelves.in_shelf_order().alias("app_ids"))
         bucketed = lists.withColumn("bucket", bucket_of("user_id", self._n_buckets))
         append_once(self._shelves, bucketed, batch_id, n_buckets=self._n_buckets)

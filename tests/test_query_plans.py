@@ -49,6 +49,7 @@ def test_parsing_stays_in_the_jvm(plan_of, job):
 
 
 def test_a_library_payload_is_validated_once(plan_of):
+    """One validation hashes the payload twice: to append the marker, and to look for it."""
     assert plan_of(serving.unowned_shortlist).count("xxhash64(payload") == 2
 
 

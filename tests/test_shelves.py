@@ -86,6 +86,14 @@ def test_a_refresh_deletes_dropped_rows_and_a_second_one_changes_nothing(spark,
     assert stored.read().collect() == [(KNOWN, 1, 2)]
 
 
+def test_a_refresh_under_a_new_model_scores_everybody(spark, users, model, folder):
+    limits, answers = shelves.ShelfLimits(shelf_size=1), (_libraries(spark, []), _catalog(spark, []))
+    StoredShelves(folder, model, limits, "old").build(users, *answers)
+    other = FactorModel(model.users.selectExpr(f"{UNKNOWN}L AS user_id", "features"), model.games, rank=1)
+    moves = StoredShelves(folder, other, limits, "new").refresh(users, *answers, "inputs")
+    assert sorted(moves.collect()) == [(KNOWN, 1, 1, None, "removed"), (UNKNOWN, 1, None, 1, "added")]
+
+
 def test_the_feed_sets_bad_requests_aside_and_replaces_the_earlier_feed(spark, awkward_dir, folder):
     Table(folder / "feed").replace(spark.range(3))
     feed = recommendation_feed(spark, awkward_dir, folder.path, shelf_size=1)
