@@ -39,6 +39,10 @@ _SYNONYMS = {
 }
 _WORD = r"[a-z0-9]+"
 
+# Words that nearly every English text has, which would be useless as anchors.
+_COMMON_WORDS = {"a", "an", "and", "as", "by", "for", "in", "is", "it", "of", "on", "or", "that", "the", "this", "to"}
+_LONG_WORD_LENGTH = 8
+
 _SENTENCE_END, _LINE_END, _PARAGRAPH_END = r"(?<=[^.]{3}[.!?])\s+", r"\n", r"\n[^\p{L}\p{N}\n]*+\n"
 _TEMPLATE_LIST = "array<struct<license string, family string, size int, bigrams array<string>>>"
 
@@ -99,13 +103,15 @@ def _passages(text: Column, anchors: list[str]) -> Column:
     """The distinct passages of a lower-case text that hold an anchor."""
 
     def has_anchor(passage: Column) -> Column:
-        return F.exists(F.regexp_extract_all(passage, F.lit(long_word), 0), lambda word: word.isin(anchors))
+        return F.exists(F.regexp_extract_all(passage, F.lit(possible_anchor), 0), lambda word: word.isin(anchors))
 
     def runs(separator: str) -> Column:
         parts = F.transform(F.split(text, separator), lambda part: F.when(has_anchor(part), part).otherwise("\0"))
         return F.split(F.array_join(parts, "\n"), "\0")
 
-    long_word = rf"[a-z0-9]{{{min(map(len, anchors), default=1)},}}"
+    # Long words are looked up among the anchors. The few short anchors are spelled out, to skip all other short words.
+    choices = [f"[a-z0-9]{{{_LONG_WORD_LENGTH},}}+", *(word for word in anchors if len(word) < _LONG_WORD_LENGTH)]
+    possible_anchor = f"(?<![a-z0-9])(?:{'|'.join(choices)})(?![a-z0-9])"
     parts = [F.split(text, separator) for separator in (_SENTENCE_END, _LINE_END, _PARAGRAPH_END)]
     # Sentences are also taken line by line, for those next to a line without a full stop.
     parts.append(F.split(text, f"{_SENTENCE_END}|{_LINE_END}"))
@@ -129,9 +135,9 @@ def _template_bigrams(template: Template) -> set[tuple[str, str]]:
 
 
 def _anchors(bigrams: set[tuple[str, str]], min_ratio: float) -> list[str]:
-    """A template's longest words, until the bigrams without any of them are too few for a match."""
+    """A template's longest uncommon words, until the bigrams without any of them are too few for a match."""
     anchors, untouched = [], bigrams
-    for word in sorted(set(chain(*bigrams)), key=lambda word: (-len(word), word)):
+    for word in sorted(set(chain(*bigrams)), key=lambda word: (word in _COMMON_WORDS, -len(word), word)):
         if len(untouched) < min_ratio * len(bigrams):
             break
         anchors.append(word)
