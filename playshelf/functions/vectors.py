@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 
 def dot(left: str, right: str, length: int) -> Column:
-    """The dot product of two vectors of a known length, written out so that Spark compiles it."""
-    return F.expr(" + ".join(["0D", *(f"double({left}[{place}]) * {right}[{place}]" for place in range(length))]))
+    """The dot product of two vectors of a known length, written out so that Spark compiles it.
+
+    Whole-stage code would put all terms into one method, which the JVM only interprets beyond 8,000
+    bytes. Starting from an empty fold keeps the sum out of that code, and Spark then splits it up.
+    """
+    terms = (f"double({left}[{place}]) * {right}[{place}]" for place in range(length))
+    return F.expr(" + ".join(["aggregate(array(), 0D, (total, value) -> total)", *terms]))
 
 
 def is_zero(vector: str) -> Column:

@@ -66,3 +66,10 @@ def test_no_window_holds_all_rows_of_a_user(plan_of):
 )
 def test_rankings_pair_no_tables_row_by_row(plan_of, job):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(job))
+
+
+def test_predictions_run_in_methods_that_the_jvm_compiles(spark, sample_dir, capsys):
+    predictions = evaluation.holdout_predictions(spark, sample_dir)
+    predictions.collect()
+    predictions.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
