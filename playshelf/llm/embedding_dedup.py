@@ -8,6 +8,7 @@ can be counted without being listed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,16 +29,23 @@ class PermutationIndex:
     """The shape of the index.
 
     The reference points come from a sample of at most `n_pivots` vectors; more make shorter lists.
+    Unless it is given, that number grows with the table, from `min_pivots` up to `max_pivots`.
     A vector keeps its `n_nearest` and is listed under the first `n_lists` of them. Candidates have
     `min_shared` of their nearest in common. A list is compared in blocks of `block_size` vectors.
     With one pivot, every pair of a label is a candidate, which gives the exact result to measure recall by.
     """
 
-    n_pivots: int = 512
+    n_pivots: int | None = None
     n_nearest: int = 12
     n_lists: int = 4
     min_shared: int = 4
     block_size: int = 1024
+    min_pivots: int = 512
+    max_pivots: int = 16_384
+
+    def pivots_for(self, n_vectors: int) -> int:
+        """Describing n vectors by p pivots costs n * p, and comparing their lists n * n / p, so p follows the root."""
+        return self.n_pivots or min(max(2 * math.isqrt(n_vectors), self.min_pivots), self.max_pivots)
 
 
 def embedding_near_duplicates(
@@ -61,7 +69,8 @@ def embedding_near_duplicates(
         copies = rows.where("digest IS NOT NULL").groupBy("digest", "label", F.col("embedding").alias("vector"))
         nodes = copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_copies"))
         nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
-        pivots = _spread_out(_unit(sample_vectors(nodes, index.n_pivots)), min_cosine)
+        largest_label = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+        pivots = _spread_out(_unit(sample_vectors(nodes, index.pivots_for(largest_label))), min_cosine)
         found = stage(_compare_lists(nodes, pivots, min_cosine, index))
 
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -94,18 +103,19 @@ def _spread_out(sample: np.ndarray, min_cosine: float) -> np.ndarray:
 
 def _compare_lists(nodes: DataFrame, pivots: np.ndarray, min_cosine: float, index: PermutationIndex) -> DataFrame:
     """(node, root, n_links) for every linked node of every tile; the root is a node it is connected with."""
+    width = pivots.shape[1]
 
     @F.arrow_udf("array<int>")
     def nearest_pivots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         n_nearest, n_rows = min(index.n_nearest, len(pivots)), 2**21 // (len(pivots) + 1) + 1
         for vectors in (batch[start : start + n_rows] for batch in batches for start in range(0, len(batch), n_rows)):
-            remoteness = -_unit(padded(vectors, pivots.shape[1])) @ pivots.T
+            remoteness = -_unit(padded(vectors, width)) @ pivots.T
             nearest = np.argpartition(remoteness, n_nearest - 1, axis=1)[:, :n_nearest]
             order = np.argsort(np.take_along_axis(remoteness, nearest, axis=1), axis=1)
             yield to_lists(np.take_along_axis(nearest, order, axis=1).astype(np.int32))
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, pivots.shape[1], min_cosine, index)
+        return _link_tile(tile, width, min_cosine, index)
 
     described = stage(nodes.select("node", "n_copies", "label", "vector", nearest_pivots("vector").alias("nearest")))
     postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.n_lists)))

@@ -25,6 +25,8 @@ from playshelf.storage.scratch import stage
 _MAX_SQUARED_LENGTH = 2.0**62
 _NO_SCORE = np.iinfo(np.int64).min + 1
 _HITS = "query_id bigint, vec_id bigint, score bigint"
+# The most distances between vectors and pivots that are held at a time.
+_DISTANCES_PER_STEP = 2**18
 
 
 class Annuli(NamedTuple):
@@ -52,15 +54,26 @@ class PivotIndex:
     cells: Annuli
 
     @classmethod
-    def build(cls, vectors: DataFrame, n_pivots: int = 64, sample_size: int = 8192) -> PivotIndex:
-        """Index (vec_id, vector), a list of whole numbers. The pivots are k-means of `sample_size` vectors at most.
+    def build(
+        cls,
+        vectors: DataFrame,
+        n_pivots: int = 64,
+        sample_size: int = 8192,
+        cell_size: int = 16_384,
+        max_pivots: int = 4096,
+    ) -> PivotIndex:
+        """Index (vec_id, vector), a list of whole numbers. The pivots change the work of a search, not its result.
+
+        There are `n_pivots`, or one per `cell_size` vectors if that is more, up to `max_pivots`.
+        They are k-means of a sample of `sample_size` vectors, or of eight per pivot if that is more.
 
         A row takes no part if its id or vector is null, a component is null, or the vector is so
         long that a score could overflow. Components that a shorter vector lacks count as zero.
         Other columns are ignored.
         """
         usable = vectors.select("vec_id", "vector").where(F.col("vec_id").isNotNull() & is_finite("vector"))
-        pivots = _k_means(sample_vectors(usable, sample_size), n_pivots)
+        n_pivots = max(n_pivots, min(vectors.count() // cell_size, max_pivots))
+        pivots = _k_means(sample_vectors(usable, max(sample_size, 8 * n_pivots)), n_pivots)
         entries = stage(_keyed(usable, pivots))
         extents = entries.groupBy("pivot").agg(F.min("distance"), F.max("distance"), F.max("square")).collect()
         bounds = np.zeros((3, len(pivots)))
@@ -170,7 +183,7 @@ def _keyed(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     def assign(batches: Batches) -> Batches:
         for batch in slices(batches, 4096):
             vectors = padded(batch["vector"], pivots.shape[1])
-            nearest, squares = _distances(vectors, pivots).argmin(axis=1), _squares(vectors)
+            nearest, squares = _nearest(vectors, pivots), _squares(vectors)
             columns = [*batch.columns, nearest, np.sqrt(_squares(vectors - pivots[nearest])), squares]
             keyed = pa.record_batch(columns, [*batch.column_names, "pivot", "distance", "square"])
             yield keyed.filter(squares <= _MAX_SQUARED_LENGTH)
@@ -183,12 +196,17 @@ def _k_means(sample: np.ndarray, k: int, n_steps: int = 8) -> np.ndarray:
     sample = sample[_squares(sample) <= _MAX_SQUARED_LENGTH]
     centers = sample[:k].copy() if len(sample) else np.zeros((1, sample.shape[1]))
     for _ in range(n_steps):
-        nearest = _distances(sample, centers).argmin(axis=1)
+        nearest = _nearest(sample, centers)
         for center in np.unique(nearest):
             centers[center] = sample[nearest == center].mean(axis=0)
     return centers
 
 
+def _nearest(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    parts = np.array_split(vectors, len(vectors) * len(pivots) // _DISTANCES_PER_STEP or 1)
+    return np.concatenate([_distances(part, pivots).argmin(axis=1) for part in parts])
+
+
 def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(_squares(vectors)[:, None] - 2 * vectors @ pivots.T + _squares(pivots), 0))
 
