@@ -1,6 +1,6 @@
 """Answering page requests as they arrive, and following up on what was shown."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.defaults import FOLLOW_UP_DAYS, N_USER_BUCKETS
@@ -14,7 +14,7 @@ from playshelf.operators.timeline import played_showings
 from playshelf.plans.inputs import SHELF_TABLES, Inputs
 from playshelf.sources.requests import invalid_requests, valid_requests
 from playshelf.storage.folders import Folder
-from playshelf.storage.runs import resumable_folder
+from playshelf.storage.runs import digest, resumable_folder
 from playshelf.storage.scratch import stage
 from playshelf.storage.tables import KeyedTable, Table, bucket_of
 from playshelf.streaming.runner import append_once, run_stream
@@ -27,32 +27,64 @@ class _Storefront:
         self.catalog = stage(inputs.catalog())
         self._libraries = stage(inputs.libraries())
 
-    def personal_shelves(self, requests: DataFrame, model: FactorModel) -> DataFrame:
-        """A user is scored once, however many of the batch's requests are theirs."""
-        users = stage(requests.select("user_id").distinct())
-        return shelves.personal_shelves(users, model, narrowed_to(self._libraries, users), self.catalog).drop("score")
+    def personal_shelves(self, users: DataFrame, model: FactorModel) -> DataFrame:
+        """(user_id, app_ids) for each of the distinct, staged `users`; the list may be empty."""
+        rows = shelves.personal_shelves(users, model, narrowed_to(self._libraries, users), self.catalog)
+        lists = rows.groupBy("user_id").agg(shelves.in_shelf_order().alias("app_ids"))
+        return users.join(lists, "user_id", "left").withColumn("app_ids", F.coalesce("app_ids", F.array()))
+
+
+class _ShelfStore:
+    """Personal shelves, scored at a user's first request and then kept by bucket of users."""
+
+    def __init__(self, folder: Folder, storefront: _Storefront, model: FactorModel, n_buckets: int):
+        self._table = Table(folder, partition_by=["bucket"])
+        self._storefront = storefront
+        self._model = model
+        self.n_buckets = self._table.note("n_buckets", n_buckets)
+        self.bucket = bucket_of("user_id", self.n_buckets)
+
+    def add(self, users: DataFrame, buckets: set[int], batch_id: int) -> None:
+        """Score those of the distinct, staged `users` who have no shelf yet. All of them lie in `buckets`."""
+        if self._table.exists():
+            users = stage(users.join(narrowed_to(self.read(buckets), users), "user_id", "left_anti"))
+        lists = self._storefront.personal_shelves(users, self._model)
+        append_once(self._table, lists.withColumn("bucket", self.bucket), batch_id, n_buckets=self.n_buckets)
+
+    def read(self, buckets: set[int]) -> DataFrame:
+        """(user_id, app_ids) from the files of these buckets."""
+        return self._table.read().where(F.col("bucket").isin(buckets)).drop("bucket")
 
 
 class PageServer:
-    """Answers micro-batches of requests."""
+    """Answers micro-batches of requests.
 
-    def __init__(self, inputs: Inputs, out: Folder):
+    A returning user gets their stored shelf. Another model, or other libraries or details after a
+    restart, begin a new store, so no answer is stale.
+    """
+
+    def __init__(self, inputs: Inputs, out: Folder, n_buckets: int = N_USER_BUCKETS):
         self.answers = Table(out / "answers")
         self._invalid = Table(out / "invalid_requests")
+        self._stores = out / "shelves"
+        self._n_buckets = n_buckets
+        self._inputs_id = inputs.fingerprint([name for name in SHELF_TABLES if name != "page_requests"])
         self._storefront = _Storefront(inputs)
         popular = shelves.popular_shelf(inputs.chart(), self._storefront.catalog)
         [self._popular] = popular.agg(shelves.in_shelf_order()).first()
 
     def answer(self, requests: DataFrame, batch_id: int, model: FactorModel, **labels) -> None:
-        """Store both shelves for each valid request, with `labels` as further columns."""
+        """Store both shelves for each valid request, with the `labels` that name the model as further columns."""
         valid = valid_requests(requests, model.id_offset)
-        personal = self._storefront.personal_shelves(valid, model)
-        lists = stage(personal.groupBy("user_id").agg(shelves.in_shelf_order().alias("personal")))
-        answers = valid.join(lists, "user_id", "left").select(
+        store = _ShelfStore(self._stores / digest(self._inputs_id, labels), self._storefront, model, self._n_buckets)
+        users = stage(valid.select("user_id").distinct())
+        buckets = set(users.agg(F.collect_set(store.bucket)).first()[0])
+        store.add(users, buckets, batch_id)
+        answers = valid.join(narrowed_to(store.read(buckets), users), "user_id", "left").select(
             "request_id",
             "user_id",
             *(F.lit(value).alias(name) for name, value in labels.items()),
-            F.coalesce("personal", F.array()).alias("personal"),
+            F.coalesce("app_ids", F.array()).alias("personal"),
             F.lit(self._popular).cast("array<bigint>").alias("popular"),
         )
         append_once(self._invalid, invalid_requests(requests, model.id_offset), batch_id)
@@ -70,30 +102,28 @@ class HitMatcher:
 
     def __init__(self, inputs: Inputs, out: Folder, n_buckets: int = N_USER_BUCKETS):
         self.hits = KeyedTable(out / "hits", ["request_id", "app_id"])
-        self._shelves = Table(out / "shelves", partition_by=["bucket"])
+        self._shelves = _ShelfStore(out / "shelves", _Storefront(inputs), inputs.deployed_model(), n_buckets)
         self._requests = Table(out / "requests", partition_by=["cell"])
         self._sessions = Table(out / "sessions", partition_by=["cell"])
-        self._n_buckets = self._shelves.note("n_buckets", n_buckets)
-        self._storefront = _Storefront(inputs)
-        self._model = inputs.deployed_model()
+        self._n_buckets = self._shelves.n_buckets
 
     def match(self, events: DataFrame, batch_id: int) -> None:
         week = F.floor(since_epoch("DAY", F.coalesce("requested_at", "started_at")) / FOLLOW_UP_DAYS)
-        events = events.withColumn("cell", week * self._n_buckets + bucket_of("user_id", self._n_buckets))
+        events = events.withColumn("cell", week * self._n_buckets + self._shelves.bucket)
         requests = events.where("request_id IS NOT NULL").select("request_id", "user_id", "requested_at", "cell")
         sessions = events.where("session_id IS NOT NULL").select(*PAIR, "started_at", "minutes_played", "cell")
         # The cells whose requests may have new hits. The calendar and the buckets bound their number.
         cells = events.select("cell").union(sessions.select(F.col("cell") - self._n_buckets))
         asked = set(cells.agg(F.collect_set("cell")).first()[0])
-        in_buckets = F.col("bucket").isin({cell % self._n_buckets for cell in asked})
+        buckets = {cell % self._n_buckets for cell in asked}
 
-        users = requests.select("user_id").distinct()
-        self._store_new_shelves(users, in_buckets, batch_id)
+        users = stage(requests.select("user_id").distinct())
+        self._shelves.add(users, buckets, batch_id)
         append_once(self._requests, requests, batch_id)
         append_once(self._sessions, sessions, batch_id)
 
         played = self._sessions.read().where(F.col("cell").isin(asked | {cell + self._n_buckets for cell in asked}))
-        shown = numbered(self._shelves.read().where(in_buckets), "app_ids", "app_id", keep=["user_id"])
+        shown = numbered(self._shelves.read(buckets), "app_ids", "app_id", keep=["user_id"])
         just_played = shown.join(sessions.select(*PAIR).distinct(), PAIR, "left_semi")
         touched = shown.join(users, "user_id", "left_semi").unionByName(just_played).distinct()
         touched = stage(touched.join(played.select(*PAIR).distinct(), PAIR, "left_semi"))
@@ -101,14 +131,6 @@ class HitMatcher:
         found = played_showings(showings, played, among=touched)
         self.hits.merge(found.select("request_id", "app_id", "user_id", "pos", "n_sessions", "total_minutes"))
 
-    def _store_new_shelves(self, users: DataFrame, in_buckets: Column, batch_id: int) -> None:
-        if self._shelves.exists():
-            users = users.join(self._shelves.read().where(in_buckets), "user_id", "left_anti")
-        personal = self._storefront.personal_shelves(users, self._model)
-        lists = personal.groupBy("user_id").agg(shelves.in_shelf_order().alias("app_ids"))
-        bucketed = lists.withColumn("bucket", bucket_of("user_id", self._n_buckets))
-        append_once(self._shelves, bucketed, batch_id, n_buckets=self._n_buckets)
-
 
 def stream_recommendation_feed(
     spark: SparkSession,
@@ -116,12 +138,13 @@ def stream_recommendation_feed(
     output_dir: str | None = None,
     interval: str | None = None,
     model_dir: str | None = None,
+    n_buckets: int = N_USER_BUCKETS,
 ) -> DataFrame:
     """Answer each page request once, as it arrives, with its personal and its popular shelf."""
     inputs = Inputs(spark, data_dir, model_dir)
     inputs_id = inputs.fingerprint([*SHELF_TABLES, "chart_responses"])
     with resumable_folder(spark, "stream_recommendation_feed", inputs_id, output_dir) as out:
-        server, model = PageServer(inputs, out), inputs.deployed_model()
+        server, model = PageServer(inputs, out, n_buckets), inputs.deployed_model()
         requests = inputs.stream("page_requests").dropDuplicates(["request_id"])
         run_stream(requests, out, lambda batch, batch_id: server.answer(batch, batch_id, model), interval)
     return server.answers.read()

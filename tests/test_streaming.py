@@ -1,5 +1,6 @@
 """Streams reach the batch result when rows come in any order, in several deliveries, with a stop between."""
 
+import json
 import os
 import time
 from datetime import datetime, timedelta
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from playshelf.defaults import N_USER_BUCKETS, USER_ID_OFFSET
+from playshelf.operators import shelves
 from playshelf.operators.timeline import played_showings
 from playshelf.plans import extract_sql
 from playshelf.plans.inputs import Inputs
@@ -22,7 +24,7 @@ from tests.comparing import assert_same_rows, rows_through, run_sql
 
 # Each job with the tables it streams, its SQL, and the number of commits it makes per micro-batch.
 STREAMS = [
-    (pages.stream_recommendation_feed, ["page_requests"], pages_sql.ANSWERS, 2),
+    (pages.stream_recommendation_feed, ["page_requests"], pages_sql.ANSWERS, 3),
     (pages.stream_recommendation_hits, ["page_requests", "play_sessions"], pages_sql.HITS, 4),
     (loading.stream_session_playtime, ["play_sessions"], loading_sql.SESSION_TOTALS, 1),
     (loading.stream_owned_games, ["library_responses"], loading_sql.CURRENT_LIBRARIES, 2),
@@ -52,6 +54,32 @@ def test_a_stream_loses_and_doubles_nothing(spark, tmp_path, stopped_at_commit,
     assert_same_rows(job(spark, data_dir, out).toArrow(), expected)
 
 
+def test_a_returning_user_is_scored_again_only_after_their_inputs_change(spark, tmp_path, monkeypatch):
+    asked_at, stranger, scored = datetime(2024, 3, 1), USER_ID_OFFSET + 987_654, []
+    data_dir, out = write_tables(tmp_path / "data", **tables() | {"page_requests": []}), str(tmp_path / "out")
+    personal_shelves = shelves.personal_shelves
+
+    def counting(users, *others):
+        scored.append(sorted(row.user_id for row in users.collect()))
+        return personal_shelves(users, *others)
+
+    def ask(request_id: int) -> list[int]:
+        requests = [(request_id, asked_at, str(BUSY_USER)), (-request_id, asked_at, str(stranger))]
+        write_tables(tmp_path / "data", page_requests=requests)
+        answers = {row.request_id: row for row in pages.stream_recommendation_feed(spark, data_dir, out).collect()}
+        assert answers[-request_id].personal == []
+        return answers[request_id].personal
+
+    monkeypatch.setattr(shelves, "personal_shelves", counting)
+    bought, *others = ask(1)
+    assert ask(2) == [bought, *others]
+    assert scored == [[BUSY_USER, stranger], []]
+
+    library = json.dumps({"response": {"games": [{"appid": bought}]}})
+    write_tables(tmp_path / "data", library_responses=[(10**6, BUSY_USER, datetime(2030, 1, 1), library)])
+    assert bought not in ask(3)
+
+
 def test_sessions_find_the_requests_of_the_week_before_them(spark, tmp_path):
     rows, out, cut = tables(), str(tmp_path / "out"), datetime(2024, 3, 14)
     requests, sessions = rows["page_requests"], rows["play_sessions"]
