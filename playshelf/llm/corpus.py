@@ -13,8 +13,23 @@ from playshelf.storage.scratch import scratch_folder, scratch_scope
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 
+# Just under a power of two, because Arrow's buffers grow by doubling.
+BATCH_SIZE_SETTING, _TEXT_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python a few megabytes at a time, unless its user has chosen a size.
+
+    Every task holds its batch several times over outside the heap, in the JVM and in its worker.
+    A longer text still arrives whole, and no result depends on the size.
+    """
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, _TEXT_BATCH_SIZE)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a data folder. Also prepares the session for them with `limit_text_batches`."""
+    limit_text_batches(spark)
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 

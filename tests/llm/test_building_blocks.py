@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.arrow import local_frame
 from playshelf.llm.components import connected_components, local_roots
+from playshelf.llm.corpus import BATCH_SIZE_SETTING, limit_text_batches
 from playshelf.llm.prefix_sums import with_total_before
 from playshelf.llm.text import Words, portions
 from tests.llm.made_up import smallest_reachable, words_of
@@ -52,3 +53,19 @@ def test_running_totals_follow_the_hash_order(spark):
     for row in with_total_before(rows, "before", F.col("size"), "kind", F.col("draw")).orderBy("draw").collect():
         assert row.before == totals[row.kind]
         totals[row.kind] += row.size
+
+
+def test_texts_reach_python_whole_in_small_batches_unless_the_user_chose_a_size(spark):
+    def megabytes_per_batch(session) -> list[int]:
+        def measure(batches):
+            for batch in batches:
+                yield pa.record_batch({"size": [batch["text"].nbytes // 2**20]})
+
+        limit_text_batches(session)
+        texts = session.range(0, 15, 1, 1).selectExpr(f"repeat('a', if(id = 0, 20, 1) * {2**20}) AS text")
+        return [row.size for row in texts.mapInArrow(measure, "size bigint").collect()]
+
+    chosen = spark.newSession()
+    chosen.conf.set(BATCH_SIZE_SETTING, "50m")
+    assert megabytes_per_batch(spark.newSession()) == [20, 7, 7]
+    assert megabytes_per_batch(chosen) == [34]
