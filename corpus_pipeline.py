@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.llm.corpus import read_documents, stage_result
+from playshelf.llm.corpus import limit_text_batches, read_documents, stage_result
 from playshelf.llm.language import fit_language_model, keep_identified
 from playshelf.llm.minhash import drop_near_duplicates
 from playshelf.llm.mixing import plan_mix
@@ -24,6 +24,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null lang is filled in. If no document is labelled there is nothing to judge by, and all stay.
     """
+    limit_text_batches(spark)
     model = fit_language_model(docs)
     return keep_identified(docs, model) if model.languages else docs
 
@@ -33,6 +34,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts that are null or have no words duplicate nothing, and stay.
     """
+    limit_text_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -46,11 +48,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts that are null or have no words are left out.
     """
+    limit_text_batches(spark)
     return plan_mix(docs, MIX_WEIGHTS, MIX_BUDGET, MAX_EPOCHS, whole_documents=True).apply(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in training sequences, and return one row per piece. A null text is one end token."""
+    limit_text_batches(spark)
     return packing_manifest(docs)
 
 
