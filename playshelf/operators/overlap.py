@@ -20,6 +20,9 @@ from playshelf.operators.scoring import best_columns
 from playshelf.storage.scratch import stage
 
 ENTRIES_PER_SHARD = 8_000_000
+# A task holds its stripe's counts, of four bytes each, and one chunk of libraries at a time.
+_COUNTS_PER_STRIPE = 5_000_000
+_ENTRIES_PER_CHUNK = 250_000
 
 
 def with_shared_players(pairs: DataFrame, played: DataFrame) -> DataFrame:
@@ -61,27 +64,27 @@ def most_overlapping(played: DataFrame, n: int, entries_per_shard: int = ENTRIES
     """
     players = stage(played.select(*PAIR).distinct())
     sizes = stage(players.groupBy("app_id").agg(F.count("*").alias("size")))
-    base, n_entries = sizes.agg(F.zeroifnull(F.max("size")) + 1, F.zeroifnull(F.sum("size"))).first()
+    totals = sizes.agg(F.zeroifnull(F.max("size")) + 1, F.count("*"), F.zeroifnull(F.sum("size")))
+    base, n_games, n_entries = totals.first()
     numbered = number_in_order(sizes, "app_id", "game_no").join(sizes, "app_id")
     keys = stage(numbered.select("app_id", (F.col("game_no") * base + F.col("size")).alias("key")))
     libraries = games_per_user(players.join(keys, "app_id").selectExpr("user_id", "key AS app_id"), "app_ids")
-    best = _best_of_shards(_count_in_tiles(libraries, n_entries, entries_per_shard), base, n)
+    fewest_tiles = max(1, math.ceil(n_entries / entries_per_shard))
+    best = _best_of_shards(_count_in_tiles(libraries, base, n_games, fewest_tiles), base, n)
     named = best.join(keys, "key").join(keys.toDF("other_app_id", "other_key"), "other_key")
     return named.select("app_id", "pos", "other_app_id", "n_shared_players", "jaccard")
 
 
-def _count_in_tiles(libraries: DataFrame, n_entries: int, entries_per_shard: int) -> DataFrame:
-    """One row of counts per game and shard. Games are striped only while the shards are too few for the cores."""
+def _count_in_tiles(libraries: DataFrame, base: int, n_games: int, fewest_tiles: int) -> DataFrame:
+    """One row of counts per game and shard. Games are striped to fit a task's memory, and to fill idle cores."""
     cores = libraries.sparkSession.sparkContext.defaultParallelism
-    fewest_shards = max(1, math.ceil(n_entries / entries_per_shard))
-    n_stripes = max(1, cores // fewest_shards)
-    n_shards = max(fewest_shards, cores // n_stripes)
+    n_stripes = max(1, cores // fewest_tiles, math.ceil(n_games**2 / _COUNTS_PER_STRIPE))
+    n_shards = max(math.ceil(fewest_tiles / n_stripes), cores // n_stripes)
 
     def kernel(batches: Batches) -> Batches:
-        for tile in gather(batches, "app_ids", 2 * entries_per_shard):
-            yield from _overlap_rows(tile)
+        return _tile_rows(batches, base, n_games, n_stripes)
 
-    stripe_of_game = f"pmod(hash(game), {n_stripes})"
+    stripe_of_game = f"int(game div {base} % {n_stripes})"
     return (
         libraries.where("size(app_ids) > 1")
         .selectExpr("*", f"explode(array_distinct(transform(app_ids, game -> {stripe_of_game}))) AS stripe")
@@ -105,33 +108,48 @@ def _best_of_shards(partial_rows: DataFrame, base: int, n: int) -> DataFrame:
     return partial_rows.groupBy("app_id").applyInArrow(kernel, schema)
 
 
-def _overlap_rows(tile: pa.Table) -> Batches:
+def _tile_rows(tile: Batches, base: int, n_games: int, n_stripes: int) -> Batches:
     """For each game of the tile's stripe, the other games of its players and how many have each."""
-    ids, game_nos = np.unique(pc.list_flatten(tile["app_ids"]).to_numpy(), return_inverse=True)
-    lengths = list_lengths(tile["app_ids"])
+    totals = np.zeros((math.ceil(n_games / n_stripes), n_games), np.int32)
+    row_keys, column_keys = np.zeros(len(totals), np.int64), np.zeros(n_games, np.int64)
+    for chunk in gather(tile, "app_ids", _ENTRIES_PER_CHUNK):
+        keys = pc.list_flatten(chunk["app_ids"]).to_numpy()
+        game_nos = keys // base
+        column_keys[game_nos] = keys
+        for key, counts in _overlap_rows(chunk, game_nos, n_games):
+            counts[key // base] = 0
+            row = key // base // n_stripes
+            row_keys[row] = key
+            totals[row] += counts
+    for key, counts in zip(row_keys, totals, strict=True):
+        others = np.flatnonzero(counts)
+        if len(others):
+            lists = to_lists(column_keys[None, others]), to_lists(counts[None, others])
+            yield pa.record_batch([[key], *lists], ["app_id", "others", "counts"])
+
+
+def _overlap_rows(chunk: pa.Table, game_nos: np.ndarray, n_games: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each game of the stripe, its key and how many of its players in this chunk have each game."""
+    lengths = list_lengths(chunk["app_ids"])
     libraries = ragged_lists(game_nos, lengths)
 
     # Adding a collector's library is faster as a row of flags than game by game.
-    is_collector = lengths * 16 > len(ids)
+    is_collector = lengths * 16 > n_games
     flag_rows = np.cumsum(is_collector) - 1
-    flags = np.zeros((is_collector.sum(), len(ids)), np.uint8)
+    flags = np.zeros((is_collector.sum(), n_games), np.uint8)
     flags[np.repeat(flag_rows[is_collector], lengths[is_collector]), game_nos[np.repeat(is_collector, lengths)]] = 1
 
     members = pa.table(
         {
-            "app_id": pc.list_flatten(tile["in_stripe"]),
-            "user_no": np.repeat(np.arange(len(lengths)), list_lengths(tile["in_stripe"])),
+            "app_id": pc.list_flatten(chunk["in_stripe"]),
+            "user_no": np.repeat(np.arange(len(lengths)), list_lengths(chunk["in_stripe"])),
         }
     )
     games = members.group_by("app_id", use_threads=False).aggregate([("user_no", "list")])
     for app_id, players in zip(games["app_id"].to_numpy(), games["user_no_list"].to_numpy(), strict=True):
         counts = flags[flag_rows[players[is_collector[players]]]].sum(axis=0, dtype=np.int32)
-        counts += np.bincount(libraries.take(players[~is_collector[players]]).flatten(), minlength=len(ids))
-        counts[np.searchsorted(ids, app_id)] = 0
-        others = np.flatnonzero(counts)
-        if len(others):
-            lists = to_lists(ids[None, others]), to_lists(counts[None, others])
-            yield pa.record_batch([[app_id], *lists], ["app_id", "others", "counts"])
+        counts += np.bincount(libraries.take(players[~is_collector[players]]).flatten(), minlength=n_games)
+        yield app_id, counts
 
 
 def _add_sparse_rows(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
