@@ -31,8 +31,9 @@ def ragged_lists(values: np.ndarray, lengths: np.ndarray | Sequence[int]) -> pa.
 
 
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The length of every list, with 0 for null."""
-    return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+    """The length of every list, with 0 for null. A binary value counts as a list of bytes."""
+    length = pc.binary_length if lists.type in (pa.binary(), pa.large_binary()) else pc.list_value_length
+    return length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_rows: int) -> Batches:

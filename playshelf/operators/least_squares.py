@@ -30,8 +30,12 @@ CELL_SUMS = ["abs_z", "liked_z", "n_liked"]
 EQUATION_SCHEMA = "id bigint, equation binary"
 
 # NumPy works in steps of these sizes, whose temporaries stay in the processor's cache.
-_CELLS_IN_CACHE = 2048
+_CELLS_IN_CACHE = 4096
 _EQUATIONS_IN_CACHE = 128
+# Up to this many unknowns, calling LAPACK once per system costs more than the arithmetic.
+_FEW_UNKNOWNS = 16
+# BLAS multiplies small matrices row by row fastest from this width on.
+_FAST_WIDTH = 32
 
 
 @dataclass(frozen=True)
@@ -171,6 +175,41 @@ def equations(vectors: np.ndarray, vector_nos: np.ndarray, cells: Cells, lengths
     return packed
 
 
+class EquationSums:
+    """The equations of a fixed set of ids, added up in place as the other side's vectors pass by."""
+
+    def __init__(self, n_ids: int, rank: int, precision: DTypeLike):
+        self._left, self._right = np.zeros((n_ids, rank, rank), precision), np.zeros((n_ids, rank), precision)
+        self._penalties, self._loss_terms = np.zeros(n_ids), np.zeros(n_ids)
+        self._gram = np.zeros((rank, rank))
+
+    def add(self, vectors: np.ndarray, lengths: np.ndarray, id_nos: np.ndarray, cells: Cells) -> None:
+        """Add a run of cells per vector, and the vectors' share of G. Cell i goes to equation `id_nos[i]`."""
+        n_ids, precision = len(self._left), self._left.dtype
+        vectors = vectors.astype(precision, copy=False)
+        self._gram += vectors.T @ vectors
+        squares = np.einsum("ij,ij->i", vectors, vectors).repeat(lengths)
+        self._penalties += np.bincount(id_nos, cells.penalty, n_ids)
+        self._loss_terms += np.bincount(id_nos, cells.target + cells.penalty * squares, n_ids)
+
+        by_id, cells_per_id = np.argsort(id_nos, kind="stable"), np.bincount(id_nos, minlength=n_ids)
+        vector_nos = np.arange(len(vectors)).repeat(lengths)
+        columns = [values.take(by_id) for values in (vector_nos, *(part.astype(precision) for part in cells[:2]))]
+        for runs, (nos, weight, target) in _padded_runs(cells_per_id, cells_per_id > 0, columns):
+            for first in range(0, nos.shape[1], _CELLS_IN_CACHE):
+                part = slice(first, first + _CELLS_IN_CACHE)
+                fixed = vectors.take(nos[:, part], axis=0)
+                self._right[runs] += (target[:, None, part] @ fixed)[:, 0]
+                self._left[runs] += np.einsum("icr,ic->icr", fixed, weight[:, part]).mT @ fixed
+
+    def packed(self, id_nos: slice) -> np.ndarray:
+        """Some of the equations, laid out as `equation_width` describes."""
+        rows, columns = np.triu_indices(len(self._gram))
+        upper = self._left[id_nos][:, rows, columns] + self._gram[rows, columns]
+        upper[:, rows == columns] += self._penalties[id_nos, None]
+        return np.hstack([upper, self._right[id_nos], self._loss_terms[id_nos, None]], dtype=self._left.dtype)
+
+
 def solve_runs(vectors: np.ndarray, vector_nos: np.ndarray, cells: Cells, lengths: np.ndarray) -> np.ndarray:
     """Solve each run of cells against `vectors`, which must be all vectors of the other side.
 
@@ -179,22 +218,67 @@ def solve_runs(vectors: np.ndarray, vector_nos: np.ndarray, cells: Cells, length
     """
     rank = vectors.shape[1]
     eigenvalues, basis = np.linalg.eigh(vectors.T @ vectors)
-    rotated = vectors @ basis
+    if 3 * _FAST_WIDTH // 4 <= rank < _FAST_WIDTH:
+        extra = (0, _FAST_WIDTH - rank)
+        eigenvalues, basis = np.pad(eigenvalues, extra), np.pad(basis, ((0, 0), extra))
+    rotated, width = vectors @ basis, len(eigenvalues)
     penalties = np.add.reduceat(cells.penalty, np.cumsum(lengths) - lengths)
+    distinct_penalties, penalty_nos = np.unique(penalties, return_inverse=True)
+    diagonals = eigenvalues + distinct_penalties[:, None]
+    inverses = np.divide(1, diagonals, out=np.zeros_like(diagonals), where=diagonals != 0)
     solved = np.zeros((len(lengths), rank))
-    for runs, positions in equally_long_runs(lengths, penalties > 0):
-        weight, target = cells.weight[positions, None], cells.target[positions, None]
-        fixed = rotated.take(vector_nos[positions], axis=0)
-        diagonal = eigenvalues + penalties[runs, None]
-        if positions.shape[1] < rank:
-            damped = (fixed * (1 / diagonal)[:, None, :]).mT
-            small = weight * (fixed @ damped) + np.eye(positions.shape[1])
-            solved[runs] = (damped @ np.linalg.solve(small, target))[:, :, 0]
+    for runs, (nos, weight, target) in _padded_runs(lengths, penalties > 0, [vector_nos, cells.weight, cells.target]):
+        fixed, length = rotated.take(nos, axis=0), nos.shape[1]
+        if length < rank:
+            damped = np.einsum("icr,ir->icr", fixed, inverses.take(penalty_nos[runs], axis=0))
+            small = fixed @ (damped.mT if width >= _FAST_WIDTH else np.ascontiguousarray(damped.mT))
+            small *= weight[:, :, None]
+            small.reshape(len(runs), -1)[:, :: length + 1] += 1
+            solution = (_solve_each(small, target)[:, None, :] @ damped)[:, 0]
         else:
-            left = (fixed * weight).mT @ fixed
-            left[:, range(rank), range(rank)] += diagonal
-            solved[runs] = np.linalg.solve(left, fixed.mT @ target)[:, :, 0]
-    return solved @ basis.T
+            left = np.einsum("icr,ic->icr", fixed, weight).mT @ fixed
+            left.reshape(len(runs), -1)[:, :: width + 1] += diagonals[penalty_nos[runs]]
+            solution = _solve_each(left, (target[:, None, :] @ fixed)[:, 0])
+        solved[runs] = solution @ basis.T
+    return solved
+
+
+def _padded_runs(
+    lengths: np.ndarray, wanted: np.ndarray, columns: list[np.ndarray]
+) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Group the wanted runs by similar length: (run numbers, a matrix per column with a row per run).
+
+    Zeros fill a run up to the next length of three significant bits, which leaves few and large groups.
+    """
+    units = 2 ** np.maximum(np.frexp(lengths)[1] - 3, 0)
+    widths = -(-lengths // units) * units
+    chosen = np.flatnonzero(wanted)
+    chosen = chosen[np.argsort(widths[chosen].astype(np.min_scalar_type(widths.max(initial=0))), kind="stable")]
+    starts, lengths, widths = (np.cumsum(lengths) - lengths)[chosen], lengths[chosen], widths[chosen]
+    first = 0
+    while first < len(chosen):
+        width = int(widths[first])
+        end = min(int(widths.searchsorted(width, "right")), first + max(1, _CELLS_IN_CACHE // width))
+        offsets = np.arange(width)
+        positions, is_inside = starts[first:end, None] + offsets, offsets < lengths[first:end, None]
+        yield chosen[first:end], [values.take(positions, mode="clip") * is_inside for values in columns]
+        first = end
+
+
+def _solve_each(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve a stack of systems that are positive definite up to the scale of their rows, and so need no pivoting."""
+    n_systems, size = right.shape
+    if size > _FEW_UNKNOWNS or n_systems < 8 * size:
+        return np.linalg.solve(left, right[:, :, None])[:, :, 0]
+    rows = np.empty((size, size + 1, n_systems))
+    rows[:, :size], rows[:, size] = left.transpose(1, 2, 0), right.T
+    for pivot in range(size):
+        later = slice(pivot + 1, None)
+        rows[pivot, later] /= rows[pivot, pivot]
+        rows[later, later] -= rows[later, pivot, None] * rows[pivot, later]
+    for pivot in range(size - 1, 0, -1):
+        rows[:pivot, size] -= rows[:pivot, pivot] * rows[pivot, size]
+    return np.ascontiguousarray(rows[:, size].T)
 
 
 def equally_long_runs(lengths: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

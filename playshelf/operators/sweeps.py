@@ -16,17 +16,22 @@ from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.functions.arrow import Batches, gather, list_lengths, slices, to_lists
+from playshelf.functions.arrow import Batches, gather, to_lists
+from playshelf.functions.records import pack_by_key, unpack
 from playshelf.operators import least_squares
-from playshelf.operators.least_squares import CELL_SUMS, EQUATION_SCHEMA, Cells, FitSettings
+from playshelf.operators.least_squares import CELL_SUMS, EQUATION_SCHEMA, Cells, EquationSums, FitSettings
 from playshelf.operators.scoring import GameBlock, collect_block
 from playshelf.storage.scratch import stage
 
-# The memory a task may spend on the equations of all games: about 67,000 games at rank 30.
+# The packed equations of all games may be this large: about 67,000 games at rank 30. A task holds twice that.
 MAX_EQUATION_BYTES = 256 * 2**20
 _CELLS_PER_CHUNK = 500_000
+_PREDICTIONS_PER_STEP = 2048
 _EQUATIONS_PER_BATCH = 256
 _USER_SCHEMA = "user_id bigint, features array<double>"
+_CELL_SCHEMA = "user_id bigint, app_id bigint, abs_z double, liked_z double, n_liked bigint"
+_CELL = np.dtype([("app_id", "<i8"), ("abs_z", "<f8"), ("liked_z", "<f8"), ("n_liked", "<i8")])
+_RATED_CELL = np.dtype([("app_id", "<i8"), ("is_held_out", "?"), ("n", "<i8"), ("z", "<f8"), ("zz", "<f8")])
 
 
 class RatingMatrix:
@@ -37,17 +42,22 @@ class RatingMatrix:
     """
 
     def __init__(self, scaled: DataFrame, concurrent_fits: int = 1):
-        cells = F.collect_list(F.struct("app_id", *CELL_SUMS)).alias("cells")
-        likes_any = F.bool_or(F.col("n_liked") > 0).alias("likes_any")
-        by_user = stage(least_squares.matrix_cells(scaled).groupBy("user_id").agg(cells, likes_any))
+        packed = pack_by_key(least_squares.matrix_cells(scaled), "user_id", _CELL, "cells", any_of="n_liked")
+        by_user = stage(packed.withColumnRenamed("n_liked", "likes_any"))
         self.n_tasks = max(2, by_user.rdd.getNumPartitions() // concurrent_fits)
         self.by_user = by_user.coalesce(self.n_tasks)
         # A user who likes nothing has the zero vector, which adds nothing to any game.
         self.liking_users = self.by_user.where("likes_any")
-        self.game_ids = by_user.selectExpr("explode(cells.app_id) AS app_id").distinct()
+        self.game_ids = stage(by_user.select("cells").mapInArrow(_distinct_games, "app_id bigint").distinct())
 
     def cells(self) -> DataFrame:
-        return self.by_user.selectExpr("user_id", "inline(cells)")
+        def kernel(batches: Batches) -> Batches:
+            for users in _in_chunks(batches):
+                cells, lengths = unpack(users["cells"], _CELL)
+                user_ids = users["user_id"].to_numpy().repeat(lengths)
+                yield pa.record_batch({"user_id": user_ids, **{name: cells[name] for name in _CELL.names}})
+
+        return self.by_user.mapInArrow(kernel, _CELL_SCHEMA)
 
 
 class RatedRows:
@@ -56,7 +66,7 @@ class RatedRows:
     def __init__(self, matrix: RatingMatrix, scaled: DataFrame, is_held_out: Column):
         sums = F.count("*").alias("n"), F.sum("z").alias("z"), F.sum(F.col("z") * F.col("z")).alias("zz")
         cells = scaled.groupBy("user_id", "app_id", is_held_out.alias("is_held_out")).agg(*sums)
-        rated = cells.groupBy("user_id").agg(F.collect_list(F.struct(*cells.columns[1:])).alias("rated"))
+        rated = pack_by_key(cells, "user_id", _RATED_CELL, "rated").hint("merge")
         self._by_user = stage(matrix.by_user.join(rated, "user_id")).coalesce(matrix.n_tasks)
 
     def errors(self, games: DataFrame, settings: FitSettings) -> DataFrame | None:
@@ -71,13 +81,12 @@ class RatedRows:
 
         def kernel(batches: Batches) -> Batches:
             ids, vectors = shared.value
-            for users in gather(batches, "rated", _CELLS_PER_CHUNK // 8):
-                solved = np.vstack([chunk.solve_users(vectors) for chunk in _chunks(users.to_batches(), ids, settings)])
-                cells = pa.Table.from_struct_array(pc.list_flatten(users["rated"]))
-                game_nos = pc.index_in(cells["app_id"], pa.array(ids)).fill_null(-1).to_numpy()
-                cell_users = solved.repeat(list_lengths(users["rated"]), axis=0)
-                predicted = np.einsum("ij,ij->i", cell_users, vectors[game_nos])
-                side, n, z, zz = (cells[name].to_numpy() for name in ("is_held_out", "n", "z", "zz"))
+            for users in gather(batches, "rated", _CELLS_PER_CHUNK // 2 * _RATED_CELL.itemsize):
+                solved = _Chunk.of(users, ids, settings).solve_users(vectors)
+                cells, lengths = unpack(users["rated"], _RATED_CELL)
+                game_nos = _game_numbers(cells, ids)
+                predicted = _dot_products(solved, np.arange(len(solved)).repeat(lengths), vectors, game_nos)
+                side, n, z, zz = (cells[name] for name in ("is_held_out", "n", "z", "zz"))
                 terms = {"n": n, "zz": zz, "errors": np.maximum(predicted * (n * predicted - 2 * z) + zz, 0)}
                 totals = {name: np.bincount(side, term * (game_nos >= 0), 2) for name, term in terms.items()}
                 yield pa.record_batch({"is_held_out": [False, True], **totals})
@@ -153,12 +162,7 @@ class _BroadcastSweeps(Sweeps):
         settings, shared = self._settings, self._spark.sparkContext.broadcast(tuple(self._block))
 
         def kernel(batches: Batches) -> Batches:
-            ids, vectors = shared.value
-            totals = np.zeros((len(ids), least_squares.equation_width(settings.rank)), precision)
-            for chunk in _chunks(batches, ids, settings):
-                users = _random_directions(chunk.user_ids, settings) if random_users else chunk.solve_users(vectors)
-                totals += chunk.game_equations(users.astype(precision), len(ids))
-            yield from slices([least_squares.equation_batch(ids, totals)], _EQUATIONS_PER_BATCH)
+            return _game_equations(batches, GameBlock(*shared.value), settings, random_users, precision)
 
         partials = self._matrix.liking_users.mapInArrow(kernel, EQUATION_SCHEMA)
         no_gram = np.zeros((settings.rank, settings.rank))
@@ -206,27 +210,59 @@ class _Chunk(NamedTuple):
     game_nos: np.ndarray
     cells: Cells
 
+    @classmethod
+    def of(cls, users: pa.Table, game_ids: np.ndarray, settings: FitSettings) -> "_Chunk":
+        cells, lengths = unpack(users["cells"], _CELL)
+        # NumPy sorts small integers by radix, so the game numbers get the smallest type that holds them.
+        game_nos = _game_numbers(cells, game_ids).astype(np.min_scalar_type(len(game_ids)))
+        sums = pa.table({name: cells[name] for name in CELL_SUMS})
+        return cls(users["user_id"].to_numpy(), lengths, game_nos, Cells.from_arrow(sums, settings))
+
     def solve_users(self, games: np.ndarray) -> np.ndarray:
         return least_squares.solve_runs(games, self.game_nos, self.cells, self.cells_per_user)
 
-    def game_equations(self, users: np.ndarray, n_games: int) -> np.ndarray:
-        """These users' part of every game's equation. It includes their share of G, which saves a pass."""
-        user_nos = np.repeat(np.arange(len(users)), self.cells_per_user)
-        by_game = np.argsort(self.game_nos, kind="stable")
-        cells_per_game = np.bincount(self.game_nos, minlength=n_games)
-        equations = least_squares.equations(users, user_nos[by_game], self.cells.at(by_game), cells_per_game)
-        gram = (users.T @ users)[np.triu_indices(users.shape[1])]
-        equations[:, : len(gram)] += gram
-        return equations
+
+def _in_chunks(batches: Batches) -> Iterator[pa.Table]:
+    return gather(batches, "cells", _CELLS_PER_CHUNK * _CELL.itemsize)
 
 
 def _chunks(batches: Batches, game_ids: np.ndarray, settings: FitSettings) -> Iterator[_Chunk]:
-    for users in gather(batches, "cells", _CELLS_PER_CHUNK):
-        cells = pa.Table.from_struct_array(pc.list_flatten(users["cells"]))
-        # NumPy sorts small integers by radix, so the game numbers get the smallest type that holds them.
-        game_nos = pc.index_in(cells["app_id"], pa.array(game_ids)).to_numpy().astype(np.min_scalar_type(len(game_ids)))
-        user_ids = users["user_id"].to_numpy()
-        yield _Chunk(user_ids, list_lengths(users["cells"]), game_nos, Cells.from_arrow(cells, settings))
+    return (_Chunk.of(users, game_ids, settings) for users in _in_chunks(batches))
+
+
+def _game_equations(
+    batches: Batches, games: GameBlock, settings: FitSettings, random_users: bool, precision: DTypeLike
+) -> Batches:
+    """These users' part of every game's equation. It includes their share of G, which saves a pass."""
+
+    def users_of(chunk: _Chunk) -> np.ndarray:
+        return _random_directions(chunk.user_ids, settings) if random_users else chunk.solve_users(games.vectors)
+
+    sums = EquationSums(len(games.ids), settings.rank, precision)
+    for chunk in _chunks(batches, games.ids, settings):
+        sums.add(users_of(chunk), chunk.cells_per_user, chunk.game_nos, chunk.cells)
+    for first in range(0, len(games.ids), _EQUATIONS_PER_BATCH):
+        part = slice(first, first + _EQUATIONS_PER_BATCH)
+        yield least_squares.equation_batch(games.ids[part], sums.packed(part))
+
+
+def _distinct_games(batches: Batches) -> Batches:
+    for users in _in_chunks(batches):
+        cells, _ = unpack(users["cells"], _CELL)
+        yield pa.record_batch({"app_id": pa.array(cells["app_id"]).unique()})
+
+
+def _game_numbers(cells: np.ndarray, game_ids: np.ndarray) -> np.ndarray:
+    """The place of each cell's game among `game_ids`, or -1."""
+    return pc.index_in(np.ascontiguousarray(cells["app_id"]), pa.array(game_ids)).fill_null(-1).to_numpy()
+
+
+def _dot_products(users: np.ndarray, user_nos: np.ndarray, games: np.ndarray, game_nos: np.ndarray) -> np.ndarray:
+    products = np.empty(len(user_nos))
+    for first in range(0, len(products), _PREDICTIONS_PER_STEP):
+        part = slice(first, first + _PREDICTIONS_PER_STEP)
+        products[part] = np.einsum("ij,ij->i", users.take(user_nos[part], axis=0), games.take(game_nos[part], axis=0))
+    return products
 
 
 def _random_directions(ids: np.ndarray, settings: FitSettings) -> np.ndarray:
