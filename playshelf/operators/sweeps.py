@@ -25,6 +25,7 @@ from playshelf.storage.scratch import stage
 
 # The packed equations of all games may be this large: about 67,000 games at rank 30. A task holds twice that.
 MAX_EQUATION_BYTES = 256 * 2**20
+_USERS_PER_TASK = 750_000
 _CELLS_PER_CHUNK = 500_000
 _PREDICTIONS_PER_STEP = 2048
 _EQUATIONS_PER_BATCH = 256
@@ -38,13 +39,17 @@ class RatingMatrix:
     """Scaled rows (user_id, app_id, z), regrouped once for any number of sweeps and fits.
 
     Each task of a sweep sends an equation per game however few rows it has. So when several fits
-    share the cluster, each reads the matrix in correspondingly fewer tasks.
+    share the cluster, each reads a small matrix in correspondingly fewer tasks. A large one keeps its
+    tasks, so that the last fits of a search still fill the cores.
     """
 
     def __init__(self, scaled: DataFrame, concurrent_fits: int = 1):
         packed = pack_by_key(least_squares.matrix_cells(scaled), "user_id", _CELL, "cells", any_of="n_liked")
         by_user = stage(packed.withColumnRenamed("n_liked", "likes_any"))
-        self.n_tasks = max(2, by_user.rdd.getNumPartitions() // concurrent_fits)
+        n_parts = by_user.rdd.getNumPartitions()
+        self.n_tasks = max(2, n_parts // concurrent_fits)
+        if self.n_tasks < n_parts:
+            self.n_tasks = min(n_parts, max(self.n_tasks, by_user.count() // _USERS_PER_TASK))
         self.by_user = by_user.coalesce(self.n_tasks)
         # A user who likes nothing has the zero vector, which adds nothing to any game.
         self.liking_users = self.by_user.where("likes_any")
