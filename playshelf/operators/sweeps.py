@@ -26,7 +26,7 @@ from playshelf.storage.scratch import stage
 # The packed equations of all games may be this large: about 67,000 games at rank 30. A task holds twice that.
 MAX_EQUATION_BYTES = 256 * 2**20
 _USERS_PER_TASK = 750_000
-_CELLS_PER_CHUNK = 500_000
+_CELLS_PER_CHUNK = 150_000
 _PREDICTIONS_PER_STEP = 2048
 _EQUATIONS_PER_BATCH = 256
 _USER_SCHEMA = "user_id bigint, features array<double>"
@@ -275,7 +275,10 @@ def _random_directions(ids: np.ndarray, settings: FitSettings) -> np.ndarray:
     salts = np.random.default_rng(settings.seed).integers(2**64, size=settings.rank, dtype=np.uint64)
     bits = ids.astype(np.uint64)[:, None] + salts
     # The mixing function of the SplitMix64 generator (Steele, Lea and Flood, 2014).
-    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-    values = (bits ^ (bits >> 31)).view(np.int64).astype(np.float64)
-    return values / np.linalg.norm(values, axis=1, keepdims=True)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> shift
+        bits *= factor
+    bits ^= bits >> 31
+    values = bits.view(np.int64).astype(np.float64)
+    values /= np.sqrt(np.einsum("ij,ij->i", values, values))[:, None]
+    return values
