@@ -1,5 +1,6 @@
 """Reports on the playtime table that explain what training will and won't see."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -13,6 +14,7 @@ from playshelf.operators.splits import evaluation_names, evaluation_rows
 from playshelf.storage.scratch import stage
 
 _ROW_CLASSES = ("n_null", "n_negative", "n_short", "n_bad_id", "n_kept")
+_COMPARED_ROWS_PER_TASK = 500_000
 
 
 def quality_by_game(playtime: DataFrame, min_minutes: int = MIN_MINUTES) -> DataFrame:
@@ -45,12 +47,16 @@ def quality_by_game(playtime: DataFrame, min_minutes: int = MIN_MINUTES) -> Data
 def export_differences(source: DataFrame, export: DataFrame) -> DataFrame:
     """The pairs for which some number of minutes occurs more often on one side than on the other.
 
-    Both sides are counted together, so there is no join for a much repeated pair to multiply.
+    Both sides are counted together, so there is no join for a much repeated pair to multiply. Nearly
+    every row is a group of its own, so the rows are first dealt into tasks of a bounded size.
     """
     sides = {"source": source, "export": export}
     tagged = (rows.select(*PAIR, "playtime_forever", F.lit(side).alias("side")) for side, rows in sides.items())
     counts = (F.count_if(F.col("side") == side).alias(f"n_{side}") for side in sides)
-    per_value = reduce(DataFrame.union, tagged).groupBy(*PAIR, "playtime_forever").agg(*counts)
+    both = reduce(DataFrame.union, tagged)
+    cores = both.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(both.count() / _COMPARED_ROWS_PER_TASK))
+    per_value = both.repartition(n_tasks, *PAIR).groupBy(*PAIR, "playtime_forever").agg(*counts)
     per_pair = per_value.groupBy(*PAIR).agg(
         F.expr("bool_or(n_source != n_export) AS differs"),
         *(F.sum(f"n_{side}").alias(f"n_{side}") for side in sides),
