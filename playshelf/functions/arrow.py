@@ -43,12 +43,16 @@ def slices(batches: Iterable[pa.RecordBatch], max_rows: int) -> Batches:
             yield batch.slice(start, max_rows)
 
 
-def gather(batches: Iterable[pa.RecordBatch], list_column: str, n_entries: int) -> Iterator[pa.Table]:
-    """Regroup rows into tables whose lists hold about `n_entries` entries together; an empty list counts as one."""
+def gather(batches: Iterable[pa.RecordBatch], list_column: str | None, n_entries: int) -> Iterator[pa.Table]:
+    """Regroup rows into tables whose lists hold about `n_entries` entries together.
+
+    An empty list counts as one entry, and so does every row if no column is named.
+    """
     held, room = [], n_entries
     for batch in batches:
         while batch.num_rows:
-            totals = np.cumsum(np.maximum(list_lengths(batch[list_column]), 1))
+            lengths = list_lengths(batch[list_column]) if list_column else np.ones(batch.num_rows, np.int64)
+            totals = np.cumsum(np.maximum(lengths, 1))
             n_rows = min(int(np.searchsorted(totals, room)) + 1, batch.num_rows)
             held.append(batch.slice(0, n_rows))
             batch, room = batch.slice(n_rows), room - totals[n_rows - 1]

@@ -3,48 +3,123 @@
 Spark converts a list of structs to Arrow number by number, whereas it copies a binary value at once.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from playshelf.functions.arrow import Batches, list_lengths
+from playshelf.functions.arrow import Batches, gather, list_lengths
+
+_RECORDS_PER_CHUNK = 100_000
+_BUNDLE_BYTES = 512
+_INTEGER = np.dtype("<i8")
+
+
+class Groups(NamedTuple):
+    """Distinct keys, the records of one key after the other, and how many each key has."""
+
+    keys: np.ndarray
+    records: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def summed(cls, keys: np.ndarray, records: np.ndarray, by: Sequence[str]) -> "Groups":
+        """Add up the records that agree in their key and in the fields `by`. A sum of flags is true if any is."""
+        order = np.lexsort([*(records[name] for name in reversed(by)), keys])
+        keys, records = keys.take(order), records.take(order)
+        firsts = _run_starts(keys, *(records[name] for name in by))
+        sums = records.take(firsts)
+        if len(sums) < len(records):
+            for name in set(records.dtype.names) - set(by):
+                sums[name] = np.add.reduceat(records[name], firsts)
+        starts = _run_starts(keys[firsts])
+        return cls(keys[firsts[starts]], sums, np.diff(starts, append=len(sums)))
+
+    def where(self, wanted: np.ndarray) -> "Groups":
+        return Groups(self.keys[wanted], self.records.compress(wanted.repeat(self.lengths)), self.lengths[wanted])
+
+    def count_nonzero(self, field: str) -> np.ndarray:
+        """Per key, the number of records in which `field` isn't zero."""
+        return np.add.reduceat(self.records[field] != 0, np.cumsum(self.lengths) - self.lengths, dtype=np.int64)
 
+    def bundles(self) -> pa.RecordBatch:
+        """Binary columns (keys, lengths, records) with several small groups to a row, as Spark pays by the row."""
+        ends = np.cumsum(self.lengths)
+        starts = _run_starts(ends * self.records.itemsize // _BUNDLE_BYTES)
+        n_keys, n_records = np.diff(starts, append=len(ends)), np.add.reduceat(self.lengths, starts)
+        keys, lengths = (pack(values.astype(_INTEGER), n_keys) for values in (self.keys, self.lengths))
+        return pa.record_batch({"keys": keys, "lengths": lengths, "records": pack(self.records, n_records)})
 
-def pack_by_key(rows: DataFrame, key: str, record: np.dtype, output: str, any_of: str | None = None) -> DataFrame:
-    """One row per bigint `key`, with its rows' `record` fields in `output`. No value may be null.
 
-    `any_of` names a field that also becomes a column, true if it isn't zero in any row of the key.
+def unbundle(bundles: Batches, key: str, record: np.dtype, output: str) -> Batches:
+    """From `Groups.bundles`, one row per `key` with its packed records in `output`."""
+    for batch in filter(len, bundles):
+        keys, lengths = (unpack(pa.chunked_array([batch[name]]), _INTEGER)[0] for name in ("keys", "lengths"))
+        records, _ = unpack(pa.chunked_array([batch["records"]]), record)
+        yield pa.record_batch({key: keys, output: pack(records, lengths)})
+
+
+def map_sums(
+    rows: DataFrame,
+    key: str,
+    by: Sequence[str],
+    record: np.dtype,
+    kernel: Callable[[Iterator[Groups]], Batches],
+    schema: str,
+) -> DataFrame:
+    """Sum the rows' `record` fields per bigint `key` and fields `by`, and pass complete keys to `kernel`.
+
+    This takes one shuffle. Tasks add up their rows before it too, so a much repeated row doesn't
+    travel to its key's task copy by copy. No value may be null.
     """
 
-    def packed(keys: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        offsets = np.append(starts, len(keys)) * record.itemsize
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
-        values = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
-        flags = {any_of: np.logical_or.reduceat(records[any_of] != 0, starts)} if any_of else {}
-        return pa.record_batch({key: keys[starts], output: values, **flags})
-
-    def kernel(batches: Batches) -> Batches:
-        keys, records = np.empty(0, np.int64), np.empty(0, record)
-        for batch in filter(len, batches):
-            arrived = np.empty(batch.num_rows, record)
+    def partial_sums(batches: Batches) -> Batches:
+        for chunk in gather(batches, None, _RECORDS_PER_CHUNK):
+            records = np.empty(chunk.num_rows, record)
             for name in record.names:
-                arrived[name] = batch[name].to_numpy(zero_copy_only=False)
-            keys, records = np.append(keys, batch[key].to_numpy()), np.concatenate([records, arrived])
-            # The last key may go on in the next batch.
-            if n_complete := np.searchsorted(keys, keys[-1]):
-                yield packed(keys[:n_complete], records[:n_complete])
-                keys, records = keys[n_complete:], records[n_complete:]
-        if len(keys):
-            yield packed(keys, records)
+                records[name] = chunk[name].to_numpy()
+            groups = Groups.summed(chunk[key].to_numpy().astype(np.int64, copy=False), records, by)
+            yield pa.record_batch({key: groups.keys, "records": pack(groups.records, groups.lengths)})
+
+    def whole_sums(batches: Batches) -> Iterator[Groups]:
+        last = Groups(np.empty(0, np.int64), np.empty(0, record), np.empty(0, np.int64))
+        for chunk in gather(batches, "records", _RECORDS_PER_CHUNK * record.itemsize):
+            records, lengths = unpack(chunk["records"], record)
+            keys = np.append(last.keys, chunk[key].to_numpy()).repeat(np.append(last.lengths, lengths))
+            groups = Groups.summed(keys, np.concatenate([last.records, records]), by)
+            # The last key may go on in the next chunk.
+            is_last = groups.keys == groups.keys[-1]
+            last = groups.where(is_last)
+            if len(groups.keys) > 1:
+                yield groups.where(~is_last)
+        if len(last.keys):
+            yield last
 
-    schema = f"{key} bigint, {output} binary" + (f", {any_of} boolean" if any_of else "")
-    return rows.select(key, *record.names).repartition(key).sortWithinPartitions(key).mapInArrow(kernel, schema)
+    partials = rows.select(key, *record.names).mapInArrow(partial_sums, f"{key} bigint, records binary")
+    by_key = partials.repartition(key).sortWithinPartitions(key)
+    return by_key.mapInArrow(lambda batches: kernel(whole_sums(batches)), schema)
+
+
+def pack(records: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of `records` as one binary value each."""
+    offsets = np.append(0, np.cumsum(lengths)) * records.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
 def unpack(values: pa.ChunkedArray, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of all packed values, one value after the other, and how many each value holds."""
     lengths = list_lengths(values) // record.itemsize
-    joined = values.cast(pa.large_binary()).combine_chunks()
+    wide = values.cast(pa.large_binary())
+    joined = wide.chunk(0) if wide.num_chunks == 1 else wide.combine_chunks()
     _, offsets, data = joined.buffers()
     return np.frombuffer(data, record, lengths.sum(), np.frombuffer(offsets, np.int64)[joined.offset]), lengths
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The first position, and those at which any of the columns changes."""
+    is_start = np.ones(len(columns[0]), bool)
+    is_start[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
+    return np.flatnonzero(is_start)

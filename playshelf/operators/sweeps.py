@@ -1,12 +1,12 @@
 """Sweeps of alternating least squares: set all user vectors, then all game vectors.
 
-The rows are shuffled once, into one row per user. While the games are few enough to broadcast, a
+The rows are shuffled once, and are packed by user. While the games are few enough to broadcast, a
 sweep is then a single pass: a task solves its users and at once adds them to the games' equations,
 so user vectors are neither stored nor shuffled. With more games, each half-step is a join.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.arrow import Batches, gather, to_lists
-from playshelf.functions.records import pack_by_key, unpack
+from playshelf.functions.records import Groups, map_sums, pack, unbundle, unpack
 from playshelf.operators import least_squares
 from playshelf.operators.least_squares import CELL_SUMS, EQUATION_SCHEMA, Cells, EquationSums, FitSettings
 from playshelf.operators.scoring import GameBlock, collect_block
@@ -29,10 +29,13 @@ _USERS_PER_TASK = 750_000
 _CELLS_PER_CHUNK = 150_000
 _PREDICTIONS_PER_STEP = 2048
 _EQUATIONS_PER_BATCH = 256
+_BUNDLE_SCHEMA = "keys binary, lengths binary, records binary, likes_any boolean"
+_BY_USER_SCHEMA = "user_id bigint, cells binary, likes_any boolean"
 _USER_SCHEMA = "user_id bigint, features array<double>"
 _CELL_SCHEMA = "user_id bigint, app_id bigint, abs_z double, liked_z double, n_liked bigint"
 _CELL = np.dtype([("app_id", "<i8"), ("abs_z", "<f8"), ("liked_z", "<f8"), ("n_liked", "<i8")])
 _RATED_CELL = np.dtype([("app_id", "<i8"), ("is_held_out", "?"), ("n", "<i8"), ("z", "<f8"), ("zz", "<f8")])
+_RATED_BY = ["app_id", "is_held_out"]
 
 
 class RatingMatrix:
@@ -44,16 +47,32 @@ class RatingMatrix:
     """
 
     def __init__(self, scaled: DataFrame, concurrent_fits: int = 1):
-        packed = pack_by_key(least_squares.matrix_cells(scaled), "user_id", _CELL, "cells", any_of="n_liked")
-        by_user = stage(packed.withColumnRenamed("n_liked", "likes_any"))
-        n_parts = by_user.rdd.getNumPartitions()
+        terms = "abs(z) AS abs_z", "greatest(z, 0) AS liked_z", "z > 0 AS n_liked"
+        rows = scaled.selectExpr("user_id", "app_id", *terms)
+        bundles = stage(map_sums(rows, "user_id", ["app_id"], _CELL, _bundled_by_taste, _BUNDLE_SCHEMA))
+        n_parts = bundles.rdd.getNumPartitions()
         self.n_tasks = max(2, n_parts // concurrent_fits)
         if self.n_tasks < n_parts:
-            self.n_tasks = min(n_parts, max(self.n_tasks, by_user.count() // _USERS_PER_TASK))
-        self.by_user = by_user.coalesce(self.n_tasks)
-        # A user who likes nothing has the zero vector, which adds nothing to any game.
-        self.liking_users = self.by_user.where("likes_any")
-        self.game_ids = stage(by_user.select("cells").mapInArrow(_distinct_games, "app_id bigint").distinct())
+            [n_users] = bundles.selectExpr("zeroifnull(sum(length(keys))) div 8").first()
+            self.n_tasks = min(n_parts, max(self.n_tasks, n_users // _USERS_PER_TASK))
+        self._bundles = bundles.coalesce(self.n_tasks)
+        self.game_ids = stage(bundles.select("records").mapInArrow(_distinct_games, "app_id bigint").distinct())
+
+    def map_users(self, kernel: Callable[[Batches], Batches], schema: str, only_liking: bool = False) -> DataFrame:
+        """Run `kernel` over batches of (user_id, cells): of all users, or of those who like any game."""
+        bundles = (self._bundles.where("likes_any") if only_liking else self._bundles).drop("likes_any")
+        return bundles.mapInArrow(lambda batches: kernel(unbundle(batches, "user_id", _CELL, "cells")), schema)
+
+    @property
+    def by_user(self) -> DataFrame:
+        """One row (user_id, cells, likes_any) per user, for joins."""
+
+        def kernel(batches: Batches) -> Batches:
+            for users in _in_chunks(batches):
+                groups = Groups(users["user_id"].to_numpy(), *unpack(users["cells"], _CELL))
+                yield from users.append_column("likes_any", pa.array(groups.count_nonzero("n_liked") > 0)).to_batches()
+
+        return self.map_users(kernel, _BY_USER_SCHEMA)
 
     def cells(self) -> DataFrame:
         def kernel(batches: Batches) -> Batches:
@@ -62,16 +81,19 @@ class RatingMatrix:
                 user_ids = users["user_id"].to_numpy().repeat(lengths)
                 yield pa.record_batch({"user_id": user_ids, **{name: cells[name] for name in _CELL.names}})
 
-        return self.by_user.mapInArrow(kernel, _CELL_SCHEMA)
+        return self.map_users(kernel, _CELL_SCHEMA)
 
 
 class RatedRows:
     """Scaled rows, held out or not, laid beside their user's training cells once for any number of fits."""
 
     def __init__(self, matrix: RatingMatrix, scaled: DataFrame, is_held_out: Column):
-        sums = F.count("*").alias("n"), F.sum("z").alias("z"), F.sum(F.col("z") * F.col("z")).alias("zz")
-        cells = scaled.groupBy("user_id", "app_id", is_held_out.alias("is_held_out")).agg(*sums)
-        rated = pack_by_key(cells, "user_id", _RATED_CELL, "rated").hint("merge")
+        def packed(chunks: Iterator[Groups]) -> Batches:
+            for users in chunks:
+                yield pa.record_batch({"user_id": users.keys, "rated": pack(users.records, users.lengths)})
+
+        rows = scaled.withColumns({"is_held_out": is_held_out, "n": F.lit(1), "zz": F.col("z") * F.col("z")})
+        rated = map_sums(rows, "user_id", _RATED_BY, _RATED_CELL, packed, "user_id bigint, rated binary").hint("merge")
         self._by_user = stage(matrix.by_user.join(rated, "user_id")).coalesce(matrix.n_tasks)
 
     def errors(self, games: DataFrame, settings: FitSettings) -> DataFrame | None:
@@ -146,7 +168,7 @@ def _broadcast_block(games: DataFrame, rank: int, max_equation_bytes: int) -> Ga
 class _BroadcastSweeps(Sweeps):
     def __init__(self, matrix: RatingMatrix, settings: FitSettings, block: GameBlock):
         super().__init__(matrix, settings)
-        self._spark = matrix.by_user.sparkSession
+        self._spark = matrix.game_ids.sparkSession
         self._block = block
 
     def games(self) -> DataFrame:
@@ -161,7 +183,7 @@ class _BroadcastSweeps(Sweeps):
             for chunk in _chunks(batches, ids, settings):
                 yield pa.record_batch({"user_id": chunk.user_ids, "features": to_lists(chunk.solve_users(vectors))})
 
-        return self._matrix.by_user.mapInArrow(kernel, _USER_SCHEMA)
+        return self._matrix.map_users(kernel, _USER_SCHEMA)
 
     def sweep(self, random_users: bool = False, precision: DTypeLike = np.float64) -> float:
         settings, shared = self._settings, self._spark.sparkContext.broadcast(tuple(self._block))
@@ -169,7 +191,8 @@ class _BroadcastSweeps(Sweeps):
         def kernel(batches: Batches) -> Batches:
             return _game_equations(batches, GameBlock(*shared.value), settings, random_users, precision)
 
-        partials = self._matrix.liking_users.mapInArrow(kernel, EQUATION_SCHEMA)
+        # A user who likes nothing has the zero vector, which adds nothing to any game.
+        partials = self._matrix.map_users(kernel, EQUATION_SCHEMA, only_liking=True)
         no_gram = np.zeros((settings.rank, settings.rank))
         n_solvers = min(self._matrix.n_tasks, len(self._block.ids) + 1)
         solved = least_squares.solve_equations(partials, no_gram, precision, n_solvers).toArrow()
@@ -251,9 +274,17 @@ def _game_equations(
         yield least_squares.equation_batch(games.ids[part], sums.packed(part))
 
 
+def _bundled_by_taste(chunks: Iterator[Groups]) -> Batches:
+    for users in chunks:
+        likes_any = users.count_nonzero("n_liked") > 0
+        for taste in np.unique(likes_any):
+            bundles = users.where(likes_any == taste).bundles()
+            yield bundles.append_column("likes_any", pa.array(np.full(bundles.num_rows, taste)))
+
+
 def _distinct_games(batches: Batches) -> Batches:
-    for users in _in_chunks(batches):
-        cells, _ = unpack(users["cells"], _CELL)
+    for bundles in gather(batches, "records", _CELLS_PER_CHUNK * _CELL.itemsize):
+        cells, _ = unpack(bundles["records"], _CELL)
         yield pa.record_batch({"app_id": pa.array(cells["app_id"]).unique()})
 
 
