@@ -94,7 +94,9 @@ class RatedRows:
 
         rows = scaled.withColumns({"is_held_out": is_held_out, "n": F.lit(1), "zz": F.col("z") * F.col("z")})
         rated = map_sums(rows, "user_id", _RATED_BY, _RATED_CELL, packed, "user_id bigint, rated binary").hint("merge")
-        self._by_user = stage(matrix.by_user.join(rated, "user_id")).coalesce(matrix.n_tasks)
+        users = matrix.by_user.join(rated, "user_id")
+        pooled = users.mapInArrow(_pool_users_without_taste, users.schema)
+        self._by_user = stage(pooled.drop("likes_any")).coalesce(matrix.n_tasks)
 
     def errors(self, games: DataFrame, settings: FitSettings) -> DataFrame | None:
         """Per side, the errors of the users that fit `games`, summed in the pass that solves those users.
@@ -282,6 +284,20 @@ def _bundled_by_taste(chunks: Iterator[Groups]) -> Batches:
             yield bundles.append_column("likes_any", pa.array(np.full(bundles.num_rows, taste)))
 
 
+def _pool_users_without_taste(batches: Batches) -> Batches:
+    """Every fit predicts zero for users who like nothing, so one of them takes over the rated cells of all."""
+    stand_in, pooled = None, np.empty(0, _RATED_CELL)
+    for users in gather(batches, "rated", _CELLS_PER_CHUNK * _RATED_CELL.itemsize):
+        yield from users.filter(users["likes_any"]).to_batches()
+        others = users.filter(pc.invert(users["likes_any"]))
+        if others.num_rows:
+            cells = np.concatenate([pooled, unpack(others["rated"], _RATED_CELL)[0]])
+            stand_in, pooled = others.take([0]), Groups.summed(np.zeros(len(cells), np.int8), cells, _RATED_BY).records
+    if stand_in is not None:
+        rated = pack(pooled, np.array([len(pooled)]))
+        yield from stand_in.set_column(stand_in.column_names.index("rated"), "rated", rated).to_batches()
+
+
 def _distinct_games(batches: Batches) -> Batches:
     for bundles in gather(batches, "records", _CELLS_PER_CHUNK * _CELL.itemsize):
         cells, _ = unpack(bundles["records"], _CELL)
