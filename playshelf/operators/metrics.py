@@ -1,18 +1,23 @@
 """How good predictions and rankings are."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from playshelf.defaults import SHELF_SIZE
-from playshelf.functions.arrow import local_frame
+from playshelf.functions.arrow import Batches, local_frame, ragged_lists
+from playshelf.functions.records import Groups, map_sums
 from playshelf.operators.model import FactorModel
 from playshelf.operators.scoring import top_games
 from playshelf.storage.scratch import stage
 
+_GAME_ROLES = np.dtype([("app_id", "<i8"), ("relevant", "?"), ("seen", "?"), ("liked", "?")])
+
 
 class FitQuality(NamedTuple):
     """`train_ratio` is the error on the training rows relative to that of predicting zero there."""
@@ -105,16 +110,19 @@ def holdout_users(scaled: DataFrame) -> DataFrame:
 
     `relevant` lists their held-out games with z > 0, and `seen` all their training games.
     """
-    return stage(
-        scaled.groupBy("user_id")
-        .agg(
-            F.expr("collect_set(if(is_test AND z > 0, app_id, NULL)) AS relevant"),
-            F.expr("collect_set(if(is_test, NULL, app_id)) AS seen"),
-            F.expr("bool_or(NOT is_test AND z > 0) AS has_taste"),
-        )
-        .where("has_taste AND size(relevant) > 0")
-        .drop("has_taste")
-    )
+
+    def games(users: Groups, role: str) -> pa.ListArray:
+        return ragged_lists(users.records["app_id"][users.records[role]], users.count_nonzero(role))
+
+    def kernel(chunks: Iterator[Groups]) -> Batches:
+        for chunk in chunks:
+            users = chunk.where((chunk.count_nonzero("liked") > 0) & (chunk.count_nonzero("relevant") > 0))
+            yield pa.record_batch({"user_id": users.keys} | {role: games(users, role) for role in ("relevant", "seen")})
+
+    roles = "is_test AND z > 0 AS relevant", "NOT is_test AS seen", "NOT is_test AND z > 0 AS liked"
+    rows = scaled.selectExpr("user_id", "app_id", *roles)
+    schema = "user_id bigint, relevant array<bigint>, seen array<bigint>"
+    return stage(map_sums(rows, "user_id", ["app_id"], _GAME_ROLES, kernel, schema))
 
 
 def holdout_ranking(model: FactorModel, users: DataFrame, k: int = SHELF_SIZE) -> DataFrame:

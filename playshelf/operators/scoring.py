@@ -25,6 +25,7 @@ from playshelf.storage.scratch import stage
 MAX_BLOCK_GAMES = 50_000
 _ROWS_PER_SHARD = 200_000
 _SCORES_PER_STEP = 500_000
+_MIN_GROUP_SIZE = 8
 
 
 class GameBlock(NamedTuple):
@@ -126,7 +127,31 @@ def nearest_listed_game(
 
 
 def best_columns(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and values of each row's `n` highest scores, best first, ties to the lower column."""
+    """The columns and values of each row's `n` highest scores, best first, ties to the lower column.
+
+    A wide row is dealt into groups. Its best scores lie in the `n` groups with the highest peaks, so
+    only those are searched, unless a tie leaves open which they are.
+    """
+    n_rows, width = scores.shape
+    depth = math.isqrt(width // n) if n > 0 else 0
+    if depth < _MIN_GROUP_SIZE:
+        return _best_of_all(scores, n)
+    n_groups, n_left_over = divmod(width, depth)
+    peaks = scores[:, : depth * n_groups].reshape(n_rows, depth, n_groups).max(axis=1)
+    leading = np.argpartition(peaks, -n - 1, axis=1)[:, -n - 1 :]
+    members = np.sort(leading[:, 1:], axis=1)[:, None, :] + n_groups * np.arange(depth)[:, None]
+    left_over = np.broadcast_to(np.arange(width - n_left_over, width), (n_rows, n_left_over))
+    candidates = np.hstack([members.reshape(n_rows, depth * n), left_over])
+    places, values = _best_of_all(np.take_along_axis(scores, candidates, axis=1), n)
+    columns = np.take_along_axis(candidates, places, axis=1)
+    leading_peaks = np.take_along_axis(peaks, leading, axis=1)
+    undecided = ~(leading_peaks[:, 1:].min(axis=1) > leading_peaks[:, 0])
+    if undecided.any():
+        columns[undecided], values[undecided] = _best_of_all(scores[undecided], n)
+    return columns, values
+
+
+def _best_of_all(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     n_taken = min(n + 1, scores.shape[1])
     taken = np.sort(np.argpartition(scores, -n_taken, axis=1)[:, -n_taken:], axis=1)
     columns = np.take_along_axis(taken, _best_first(np.take_along_axis(scores, taken, axis=1)), axis=1)

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from playshelf.functions.key_filter import split_by_keys
 from playshelf.storage.folders import Folder
+from playshelf.storage.scratch import scratch_scope, stage
 
 _FAN_IN = 16
 
@@ -203,7 +204,15 @@ class RankedTable(KeyedTable):
         self._n_buckets = n_buckets and self.note("n_buckets", n_buckets)
 
     def replace(self, rows: DataFrame, **notes) -> None:
-        super().replace(self._with_bucket(self._newest([rows])), **notes, n_buckets=self._n_buckets)
+        """Make the winners among `rows`, which are read several times, the whole table.
+
+        Counting keys costs far less than sorting whole rows, so only the rows of repeated keys compete.
+        """
+        with scratch_scope(self.folder.spark):
+            counts = rows.groupBy(*self.keys).agg(F.count("*").alias("_n_rows"))
+            contested, single = split_by_keys(rows, stage(counts.where("_n_rows > 1")), *self.keys)
+            winners = single.union(self._newest([contested]))
+            super().replace(self._with_bucket(winners), **notes, n_buckets=self._n_buckets)
 
     def merge(self, rows: DataFrame, **notes) -> None:
         if self.exists():

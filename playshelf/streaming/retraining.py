@@ -4,6 +4,7 @@ The two streams share nothing but a model store. One publishes to it, and the ot
 current model at the start of every micro-batch, so each request is answered by exactly one model.
 """
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,13 +102,13 @@ class LiveRecommender:
         incumbent = self.models.load(commit)
         scaled, scaler = split_and_scale(self._playtime.read())
         training, settings = scaled.where("NOT is_test"), FitSettings(incumbent.rank)
+        newcomers = stage(fold_in_users(training, incumbent, settings))
         contenders = {
             "incumbent": incumbent,
-            "extended": incumbent.extended(users=stage(fold_in_users(training, incumbent, settings))),
+            "extended": incumbent.extended(users=newcomers),
             "refitted": refit(training, incumbent.games, self._n_sweeps, settings),
         }
-        users = holdout_users(scaled)
-        recalls = {name: _recall(model, users) for name, model in contenders.items()}
+        recalls = _recalls(contenders, holdout_users(scaled), newcomers)
         winner = max(recalls, key=recalls.get)
         if recalls[winner] <= recalls["incumbent"] + _MIN_GAIN:
             return _Trial(n_readings, commit.version, *recalls.values(), "incumbent")
@@ -116,8 +117,21 @@ class LiveRecommender:
         return trial
 
 
-def _recall(model: FactorModel, users: DataFrame) -> float:
-    return holdout_ranking(model, users).select(F.zeroifnull("recall_at_k")).first()[0]
+def _recalls(contenders: dict[str, FactorModel], users: DataFrame, newcomers: DataFrame) -> dict[str, float]:
+    """Each contender's mean recall over all `users`.
+
+    The extended model gives everyone but the `newcomers` the incumbent's list, which is made only once.
+    """
+    n_users, incumbent = _recall(contenders["incumbent"], users)
+    added = stage(users.join(newcomers, "user_id", "left_semi"))
+    n_added, with_vectors = _recall(replace(contenders["extended"], users=newcomers), added)
+    _, without_vectors = _recall(replace(contenders["incumbent"], users=newcomers.limit(0)), added)
+    extended = incumbent + (with_vectors - without_vectors) * n_added / max(n_users, 1)
+    return {"incumbent": incumbent, "extended": extended, "refitted": _recall(contenders["refitted"], users)[1]}
+
+
+def _recall(model: FactorModel, users: DataFrame) -> tuple[int, float]:
+    return holdout_ranking(model, users).select("n_users", F.zeroifnull("recall_at_k")).first()
 
 
 def retrain_while_serving(
