@@ -137,6 +137,7 @@ def export_tune_and_train(
             files = scratch_folder(spark)
             export_files.restore_files(inputs.table("export_lines"), files)
             inputs = Inputs(spark, data_dir, export_dir=files.path, id_offset=id_offset)
+        inputs.stage_export()
         Table(out / "quarantine").replace(export_files.bad_lines(inputs.export_lines()))
         results = _search(_shards(inputs, N_FOLDS), trials, out, inputs_id, id_offset, metric, solver)
         [winner] = results.where("is_best").select("trial").first() or [1]
